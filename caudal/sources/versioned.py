@@ -1,0 +1,154 @@
+"""Parquet tables that incremental jobs can change without ever showing half a change.
+
+Plain Parquet has no MERGE, and overwriting a table that is being read loses it. So every change goes to
+a new folder, and a small JSON file that lists the folders in force is created last. That file also
+carries the job's ``progress``, which therefore moves together with the data. A stop before it leaves
+the previous version in force. Each table expects one writer at a time, and nothing is ever deleted.
+"""
+
+import json
+import uuid
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from caudal.functions.dates import month_start
+from caudal.operators.bounded import distinct_values
+from caudal.operators.versions import latest_per_key
+from caudal.sources.files import Files
+from caudal.sources.tables import no_rows
+
+UNDATED = "undated"
+
+
+def period_of(day: Column | str) -> Column:
+    """The name of the monthly period that a date is stored in."""
+    return F.coalesce(month_start(day).cast("string"), F.lit(UNDATED))
+
+
+def periods_around(rows: DataFrame, day: Column, days_before: int, days_after: int) -> list[str]:
+    """The periods that have a date within these many days of some row's ``day``."""
+    nearby = F.explode(F.sequence(F.date_sub("day", days_before), F.date_add("day", days_after)))
+    return distinct_values(rows.select(day.alias("day")).distinct().select(nearby.alias("day")), period_of("day"))
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table: its folders by period, and those that this version appended."""
+
+    number: int = 0
+    progress: Any = None
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
+
+
+class VersionedTable:
+    """A table that is appended to or replaced period by period, each time in one atomic step.
+
+    Rows are stored by the month of ``dated_by``; without it they all form one period.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, dated_by: Column | str | None = None
+    ):
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.columns = self._schema.names
+        self._period = F.lit(UNDATED) if dated_by is None else period_of(dated_by)
+        self._files = Files(spark, path)
+        self._log = Files(spark, f"{path}/versions")
+        numbers = [int(name.removesuffix(".json")) for name in self._log.names()]
+        self.latest = self.version(max(numbers, default=0))
+
+    def version(self, number: int) -> Version:
+        """A past or present state of the table. Version 0 is the empty table."""
+        return Version(**json.loads(self._log.read_text(f"{number}.json"))) if number else Version()
+
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods that these rows would be stored in."""
+        return distinct_values(rows, self._period)
+
+    def read(self, periods: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The stored rows, of all periods or only the given ones, now or in an earlier version."""
+        folders = (self.latest if version is None else self.version(version)).folders
+        wanted = folders if periods is None else periods
+        return self._scan(folder for period in wanted for folder in folders.get(period, []))
+
+    def appended_after(self, version: int) -> DataFrame:
+        """The rows that were appended since that version."""
+        later = range(version + 1, self.latest.number + 1)
+        return self._scan(folder for number in later for folder in self.version(number).appended)
+
+    def append(self, rows: DataFrame, progress: Any = None) -> None:
+        """Add rows without touching any that are stored."""
+        written = self._write(rows)
+        kept = self.latest.folders
+        grown = {period: [*kept.get(period, []), folder] for period, folder in written.items()}
+        self._commit({**kept, **grown}, list(written.values()), progress)
+
+    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, progress: Any = None) -> None:
+        """Make ``rows`` the whole content of the table, or only of ``periods``, which they must lie in."""
+        written = self._write(rows)
+        periods = {*written, *self.latest.folders} if periods is None else periods
+        if strays := set(written) - set(periods):
+            raise ValueError(f"rows fall outside the periods being replaced: {sorted(strays)}")
+        kept = {period: held for period, held in self.latest.folders.items() if period not in periods}
+        self._commit({**kept, **{period: [folder] for period, folder in written.items()}}, [], progress)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder = f"data/{self.latest.number + 1}-{uuid.uuid4().hex}"
+        typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
+        dated = rows.select(*typed, self._period.alias("period"))
+        dated.write.partitionBy("period").parquet(f"{self._path}/{folder}")
+        return {name.removeprefix("period="): f"{folder}/{name}" for name in self._files.names(folder)}
+
+    def _commit(self, folders: dict[str, list[str]], appended: list[str], progress: Any) -> None:
+        version = Version(self.latest.number + 1, progress, folders, appended)
+        self._log.create_text(f"{version.number}.json", json.dumps(asdict(version)))
+        self.latest = version
+
+
+class KeyedTable(VersionedTable):
+    """A table with one current row per ``key``: the one with the highest ``order``, whenever it came.
+
+    A merge writes only the rows that it brings, so its cost follows the batch and not the table, and
+    replayed or late rows can do no harm. Superseded rows are skipped on reading and left behind for good
+    once a period has more than ``most_folders`` folders. All rows of a key must fall in one period.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        order: Sequence[str],
+        dated_by: Column | str | None = None,
+        most_folders: int = 16,
+    ):
+        super().__init__(spark, path, schema, dated_by)
+        self._key = key
+        self._order = order
+        self._most_folders = most_folders
+
+    def current(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The row that counts for each key."""
+        return latest_per_key(self.read(periods), self._key, self._order)
+
+    def merge(self, rows: DataFrame, progress: Any = None) -> None:
+        """Insert new keys and update the known ones for which ``rows`` has a higher ``order``."""
+        crowded = [period for period, held in self.latest.folders.items() if len(held) >= self._most_folders]
+        if crowded:
+            self.replace(self.current(crowded), crowded, self.latest.progress)
+        self.append(rows, progress)
