@@ -1,0 +1,24 @@
+"""Keeping stored totals current by adding corrections to them."""
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caudal.functions.values import any_of, sums
+from caudal.operators.combine import stack
+from caudal.sources.storage import materialize
+from caudal.sources.versioned import VersionedTable
+
+
+def correct_totals(totals: VersionedTable, corrections: DataFrame, key: Sequence[str], progress: Any) -> None:
+    """Add signed corrections to the totals in one atomic step, writing only the periods that change.
+
+    Every column outside ``key`` is a sum. A row whose ``transactions`` fall to zero is dropped.
+    """
+    measures = [name for name in corrections.columns if name not in key]
+    effective = materialize(corrections.where(any_of(F.col(name) != 0 for name in measures)))
+    periods = totals.periods_of(effective)
+    summed = stack([totals.read(periods), effective]).groupBy(*key).agg(*sums(*measures))
+    totals.replace(summed.where(F.col("transactions") > 0), periods, progress)
