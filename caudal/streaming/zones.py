@@ -1,0 +1,25 @@
+"""Sending each row of a stream to exactly one of several tables."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+QUARANTINE = "quarantine"
+
+
+class ZonedSink:
+    """Appends a stream to ``<folder>/tables/zone=<zone>``, by the column ``zone`` of each row.
+
+    Spark's file sink commits all zones of a batch together and exactly once. Read them through ``read``,
+    which follows the sink's log and so never sees the files of a batch that was cut short.
+    """
+
+    def __init__(self, rows: DataFrame, folder: str):
+        self._rows = rows
+        self._folder = folder
+
+    def writer(self) -> DataStreamWriter:
+        writer = self._rows.writeStream.format("parquet").partitionBy("zone")
+        return writer.options(path=f"{self._folder}/tables", checkpointLocation=f"{self._folder}/checkpoint")
+
+    def read(self) -> DataFrame:
+        return self._rows.sparkSession.read.schema(self._rows.schema).parquet(f"{self._folder}/tables")
