@@ -14,7 +14,8 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caudal.functions.labels import recode
+from caudal.functions.labels import by_label, recode
+from caudal.functions.values import once
 
 DEFAULT_SEED = 42
 
@@ -64,21 +65,40 @@ class Draws:
 
     def choice(self, name: str, options: Sequence | Mapping) -> Column:
         """One of the options: evenly from a sequence, by weight from a mapping of option to weight."""
-        values = F.lit(list(options))
-        if not isinstance(options, Mapping):
-            return self.element(name, values)
-        *steps, whole = accumulate(options.values())
-        unit = self.unit(name)
-        return F.get(values, sum(((unit >= step / whole).cast("int") for step in steps), F.lit(0)))
+        bits = self.bits(name)
+        if isinstance(options, Mapping):
+            *steps, whole = accumulate(options.values())
+            limits = [min(round(step / whole * 2**64) - 2**63, 2**63 - 1) for step in steps]
+            position = sum(((bits >= limit).cast("int") for limit in limits), F.lit(0))
+        else:
+            position = F.pmod(bits, F.lit(len(options))).cast("int")
+        return F.get(F.lit(list(options)), position)
 
     def choice_by(self, name: str, label: Column | str, options: Mapping[str, Sequence | Mapping]) -> Column:
         """A ``choice`` among the options listed for the row's label; null for any other label."""
-        return recode(label, {known: self.choice(name, among) for known, among in options.items()})
+        return by_label(label, {known: self.choice(name, among) for known, among in options.items()})
 
-    def repeats(self, name: str, chance: Number, most: int) -> Column:
-        """With the given chance a number from 1 to ``most``, each equally likely; otherwise 0."""
-        step = F.floor(F.try_divide(self.unit(name) * most, F.lit(chance)))
-        return F.greatest(most - step, F.lit(0)).cast("int")
+    def thin_and_repeat(self, name: str, items: Column, chance: Number, most: int) -> Column:
+        """An array that has each of the distinct ``items`` with the given chance, and then 1 to ``most`` times.
+
+        Spark interprets the body of a lambda instead of compiling it, so all that doesn't depend on the item
+        is worked out beforehand.
+        """
+        limit = F.lit(chance) * 2.0**64 - 2.0**63
+        row = F.struct(
+            self.bits(f"{name}/kept").alias("kept"),
+            self.bits(f"{name}/copies").alias("copies"),
+            F.greatest(F.least(limit, F.lit(2.0**63 - 1024)), F.lit(-(2.0**63))).cast("long").alias("limit"),
+        )
+
+        def drawn(own: Column) -> Column:
+            def copies(item: Column) -> Column:
+                return F.array_repeat(item, F.pmod(F.hash(own["copies"], item), F.lit(most)) + 1)
+
+            kept = F.filter(items, lambda item: F.xxhash64(own["kept"], item) < own["limit"])
+            return F.flatten(F.transform(kept, copies))
+
+        return once(row, drawn)
 
 
 def to_places(number: Column, places: int) -> Column:

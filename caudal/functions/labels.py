@@ -9,12 +9,14 @@ from caudal.functions.values import as_column
 
 
 def recode(label: Column | str, mapping: Mapping, default=None) -> Column:
-    """The value or column that ``mapping`` holds for exactly this label, else ``default``."""
-    label = as_column(label)
-    cases = F.when(F.lit(False), default)
-    for known, value in mapping.items():
-        cases = cases.when(label == known, value)
-    return cases.otherwise(default)
+    """The constant that ``mapping`` holds for exactly this label, else ``default``."""
+    pairs = [F.lit(part) for pair in mapping.items() for part in pair]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), as_column(label)), F.lit(default))
+
+
+def by_label(label: Column | str, cases: Mapping[str, Column]) -> Column:
+    """The expression listed for exactly this label, else null. Only that one is evaluated."""
+    return F.coalesce(*[F.when(as_column(label) == known, value) for known, value in cases.items()])
 
 
 def band(number: Column | str, starts: Mapping) -> Column:

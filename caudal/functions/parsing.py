@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caudal.functions.values import once
+
 _CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _CSV_OPTIONS = {"escape": '"'}
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -27,15 +29,10 @@ def json_record(text: Column, fields: str) -> Column:
     The text is parsed as the first element of an array whose second is a seal made from the text's
     own hash. The seal lands in second place only if nothing is missing or left over before it.
     """
-    seal = F.xxhash64(text)
+    seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", _JSON_OPTIONS)
-
-    def opened(items: Column) -> Column:
-        return F.when(F.get(items, 1)["_seal"] == seal.cast("string"), F.get(items, 0))
-
-    # Passing the parsed array to a lambda names it, so that the text is parsed only once.
-    return F.transform(F.array(parsed), opened)[0]
+    return once(parsed, lambda items: F.when(F.get(items, 1)["_seal"] == seal, F.get(items, 0)))
 
 
 def iso_date(text: Column) -> Column:

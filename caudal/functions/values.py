@@ -1,6 +1,6 @@
 """Missing values and safe sums. In a double, NaN means missing, just as null does."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -13,6 +13,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once per row however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def nan_to_null(number: Column | str) -> Column:
     """The double with NaN as null. Spark sorts NaN above every number, so comparisons need this."""
     return F.nanvl(number, F.lit(None).cast("double"))
@@ -33,6 +38,11 @@ def total(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
+def array_total(numbers: Column, kind: str) -> Column:
+    """The sum, of type ``kind``, of one row's array of numbers; 0 if it is empty or null."""
+    return F.zeroifnull(F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number))
+
+
 def share_of_rows(condition: Column) -> Column:
     """Aggregate: the share of all rows that meet the condition, or null without rows."""
     return F.try_divide(F.count_if(condition), F.count("*"))

@@ -2,6 +2,7 @@
 
 from caudal.plans.aml.alerts import aml_alerts
 from caudal.plans.aml.behaviour import aml_behaviour_clusters
+from caudal.plans.aml.cases import aml_alert_briefs, aml_cases
 from caudal.plans.aml.network import aml_linked_groups
 from caudal.plans.aml.peers import aml_peer_outliers
 from caudal.plans.defects.planting import (
@@ -14,6 +15,7 @@ from caudal.plans.defects.planting import (
 from caudal.plans.defects.recall import defect_detection_recall
 from caudal.plans.governance.access import row_filtering, secure_loan_extracts
 from caudal.plans.governance.masking import column_masking
+from caudal.plans.governance.review import access_review, reidentification_risk
 from caudal.plans.loanbook.history import loan_history
 from caudal.plans.loanbook.month_ends import delinquency_projection, month_end_vintages, roll_rates
 from caudal.plans.loanbook.schedule import loan_balances
@@ -30,6 +32,7 @@ from caudal.plans.medallion.silver import (
     silver_loans,
     silver_transactions,
 )
+from caudal.plans.quality.anomalies import check_double_charges, load_anomalies
 from caudal.plans.quality.audit import quality_audit_trail, sample_exact
 from caudal.plans.quality.checks import (
     check_bucket,
@@ -62,6 +65,7 @@ from caudal.plans.risk.metrics import borrower_risk_cube, delinquency_aging, por
 from caudal.plans.scoring.batch import credit_batch_score
 from caudal.plans.scoring.features import credit_features
 from caudal.plans.scoring.grouped import grouped_default_model, grouped_model_fit
+from caudal.plans.scoring.losses import expected_credit_loss, score_calibration
 from caudal.plans.scoring.monitoring import score_discrimination, score_drift
 from caudal.plans.scoring.training import credit_model_selection, credit_model_train
 from caudal.plans.synthesis.dataset import build_bank_dataset
@@ -70,7 +74,7 @@ from caudal.plans.synthesis.kpis import generate_daily_kpis
 from caudal.plans.synthesis.loans import assign_foreign_key, generate_loan_delinquency, generate_loans
 from caudal.plans.synthesis.spine import expand_entities
 from caudal.plans.synthesis.transactions import generate_transactions
-from caudal.plans.training.progress import completion_progress
+from caudal.plans.training.progress import completion_progress, track_step_funnel
 from caudal.plans.training.tracks import track_catalog, track_lookup
 from caudal.streaming.daily_totals import stream_daily_totals
 from caudal.streaming.ingest import stream_file_ingest
@@ -101,6 +105,8 @@ BY_SUBJECT = {
         defect_detection_recall,
     ],
     "Data quality": [
+        check_double_charges,
+        load_anomalies,
         quality_audit_trail,
         sample_exact,
         check_completeness,
@@ -168,6 +174,8 @@ BY_SUBJECT = {
         credit_features,
         grouped_model_fit,
         grouped_default_model,
+        expected_credit_loss,
+        score_calibration,
         score_discrimination,
         score_drift,
         credit_model_train,
@@ -176,6 +184,8 @@ BY_SUBJECT = {
     "Money laundering": [
         aml_alerts,
         aml_behaviour_clusters,
+        aml_alert_briefs,
+        aml_cases,
         aml_linked_groups,
         aml_peer_outliers,
     ],
@@ -183,9 +193,12 @@ BY_SUBJECT = {
         row_filtering,
         secure_loan_extracts,
         column_masking,
+        access_review,
+        reidentification_risk,
     ],
     "Staff training": [
         completion_progress,
+        track_step_funnel,
         track_catalog,
         track_lookup,
     ],

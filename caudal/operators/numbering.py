@@ -43,7 +43,9 @@ def number_rows(
         (_sum_before("rows", group.orderBy("_slice")) - F.col("start") + 1).alias("_shift"),
         *([F.sum("rows").over(group).alias(size)] if size else []),
     )
-    numbered = lookup(laid, materialize(shifts), ["_slice", *by], nulls_match=True)
+    # Without groups there is one shift per shuffle partition, which is certainly few enough to broadcast.
+    shifts = materialize(shifts) if by else F.broadcast(shifts)
+    numbered = lookup(laid, shifts, ["_slice", *by], nulls_match=True)
     return numbered.withColumn(name, F.col("_position") + F.col("_shift")).drop(
         "_slice", "_position", "_shift"
     )
@@ -55,8 +57,12 @@ def reserve_numbers(rows: DataFrame, name: str, key: str, count: Column) -> Data
     Together the blocks run from 1 without gaps. Their order follows a hash of the unique ``key``, so it
     doesn't depend on partitioning, and the rows come back spread over all tasks, ready to be expanded.
     """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(RESERVATION_BUCKETS)))
-    counted = bucketed.repartition(parallelism(rows.sparkSession), "_bucket").withColumn("_count", count)
+    tasks = parallelism(rows.sparkSession)
+    counted = materialize(
+        rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(RESERVATION_BUCKETS)))
+        .repartition(tasks, "_bucket")
+        .withColumn("_count", count)
+    )
     # One row per bucket, so never more than RESERVATION_BUCKETS rows are sorted and broadcast.
     starts = (
         counted.groupBy("_bucket")
@@ -64,7 +70,8 @@ def reserve_numbers(rows: DataFrame, name: str, key: str, count: Column) -> Data
         .select("_bucket", _sum_before("_count", Window.orderBy("_bucket")).alias("_start"))
     )
     return (
-        counted.withColumn(name, _sum_before("_count", Window.partitionBy("_bucket").orderBy(key)))
+        counted.repartition(tasks, "_bucket")
+        .withColumn(name, _sum_before("_count", Window.partitionBy("_bucket").orderBy(key)))
         .join(F.broadcast(starts), "_bucket", "left")
         .withColumn(name, F.col(name) + F.col("_start"))
         .drop("_bucket", "_count", "_start")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal import bank
@@ -17,9 +17,14 @@ EVERY_COUNTRY = "*"
 UNMASKING_ROLE = "auditor"
 
 
-def grants_in_force(grants: DataFrame, day: date) -> DataFrame:
-    """The grants that have begun and not ended; both dates are inclusive."""
-    return grants.where((F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") >= day)))
+def is_in_force(day: date) -> Column:
+    """Whether a grant has begun and not ended; both of its dates are inclusive."""
+    return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") >= day))
+
+
+def scopes_of(country: str) -> Column:
+    """The codes that a grant may have to cover a row of this country."""
+    return F.array_distinct(F.array(country, F.lit(EVERY_COUNTRY)))
 
 
 def visible_rows(rows: DataFrame, grants: DataFrame, principal: str, day: date) -> DataFrame:
@@ -27,17 +32,16 @@ def visible_rows(rows: DataFrame, grants: DataFrame, principal: str, day: date)
 
     The grants become a plain predicate, so overlapping ones can't multiply rows and Spark can push it down.
     """
-    held = grants_in_force(grants, day).where(F.col("principal") == principal)
+    held = grants.where(is_in_force(day) & (F.col("principal") == principal))
     codes = distinct_values(held, "country_code")
     return rows if EVERY_COUNTRY in codes else rows.where(F.col("country_code").isin(codes))
 
 
 def entitlements(codes: DataFrame, grants: DataFrame, day: date) -> DataFrame:
     """One row per ``country_code`` of ``codes`` and ``principal`` who may see it, and whether ``unmasked``."""
-    scopes = codes.select("country_code").distinct()
-    scopes = scopes.withColumn("scope", F.explode(F.array("country_code", F.lit(EVERY_COUNTRY))))
+    scopes = codes.select("country_code").distinct().withColumn("scope", F.explode(scopes_of("country_code")))
     return (
-        scopes.join(grants_in_force(grants, day).withColumnRenamed("country_code", "scope"), "scope")
+        scopes.join(grants.where(is_in_force(day)).withColumnRenamed("country_code", "scope"), "scope")
         .groupBy("country_code", "principal")
         .agg(F.bool_or(F.col("role_name") == UNMASKING_ROLE).alias("unmasked"))
     )

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.functions.labels import recode
+from caudal.functions.labels import by_label
 from caudal.operators.bounded import distinct_values
 from caudal.sources.schemas import COLUMNS, CUSTOMERS, GRANTS
 from caudal.sources.tables import read_tables
@@ -63,7 +63,7 @@ def mask_columns(
         if name in always_shown:
             return F.col(name)
         treated = {role: columns[name](F.col(name)) for role, columns in policy.items() if name in columns}
-        return (recode("role_name", treated) if treated else F.lit(None).cast(rows.schema[name].dataType)).alias(name)
+        return (by_label("role_name", treated) if treated else F.lit(None).cast(rows.schema[name].dataType)).alias(name)
 
     per_role = rows.withColumn("role_name", F.explode(F.lit(list(roles)).cast("array<string>")))
     return per_role.select("role_name", *map(seen, rows.columns))

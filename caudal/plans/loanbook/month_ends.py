@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caudal import bank
 from caudal.functions.credit import dpd_bucket
-from caudal.functions.values import nan_to_null, total
+from caudal.functions.values import array_total, nan_to_null, total
 from caudal.plans.loanbook.changes import CHANGE_ORDER, is_delete, loan_versions
 from caudal.plans.risk.metrics import risk_metrics
 from caudal.sources.schemas import LOAN_CHANGES, LOANS
@@ -95,17 +95,14 @@ def projection(counted_moves: DataFrame, months: int) -> DataFrame:
     def count(*move: Column) -> Column:
         return F.zeroifnull(F.try_element_at("counts", F.concat_ws(">", *move)))
 
-    def added(numbers: Column) -> Column:
-        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
     def chance(origin: Column, target: Column) -> Column:
-        leaving = added(F.transform(states, lambda other: count(origin, other)))
+        leaving = array_total(F.transform(states, lambda other: count(origin, other)), "double")
         return F.coalesce(F.try_divide(count(origin, target), leaving), (origin == target).cast("double"))
 
     def one_month_on(path: Column, _: Column) -> Column:
         mix = F.element_at(path, -1)
-        later = F.transform("chances_into", lambda chances: added(F.zip_with(mix, chances, lambda n, p: n * p)))
-        return F.array_append(path, later)
+        inflows = F.transform("chances_into", lambda chances: F.zip_with(mix, chances, lambda n, p: n * p))
+        return F.array_append(path, F.transform(inflows, lambda loans: array_total(loans, "double")))
 
     matrix = F.transform(states, lambda target: F.transform(states, lambda origin: chance(origin, target)))
     start = F.array(F.transform(states, lambda state: count(state))).cast("array<array<double>>")

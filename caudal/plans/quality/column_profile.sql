@@ -1,20 +1,33 @@
-WITH typed AS (
-    SELECT 'dim_clientes' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM dim_clientes
+-- The weightless blank row keeps the columns of an empty table.
+WITH blank AS (
+    SELECT NULL::BIGINT AS row_id
+), typed AS (
+    SELECT 'dim_clientes' AS table_name, (row_id IS NOT NULL)::INT AS weight,
+        [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR]
+    FROM (FROM dim_clientes UNION ALL BY NAME FROM blank)
     UNION ALL BY NAME
-    SELECT 'dim_sucursales' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM dim_sucursales
+    SELECT 'dim_sucursales' AS table_name, (row_id IS NOT NULL)::INT AS weight,
+        [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR]
+    FROM (FROM dim_sucursales UNION ALL BY NAME FROM blank)
     UNION ALL BY NAME
-    SELECT 'fact_transacciones' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM fact_transacciones
+    SELECT 'fact_transacciones' AS table_name, (row_id IS NOT NULL)::INT AS weight,
+        [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR]
+    FROM (FROM fact_transacciones UNION ALL BY NAME FROM blank)
     UNION ALL BY NAME
-    SELECT 'fact_cartera_creditos' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM fact_cartera_creditos
+    SELECT 'fact_cartera_creditos' AS table_name, (row_id IS NOT NULL)::INT AS weight,
+        [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR]
+    FROM (FROM fact_cartera_creditos UNION ALL BY NAME FROM blank)
     UNION ALL BY NAME
-    SELECT 'fact_kpis_diarios' AS table_name, [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR] FROM fact_kpis_diarios
+    SELECT 'fact_kpis_diarios' AS table_name, (row_id IS NOT NULL)::INT AS weight,
+        [typeof(COLUMNS(*)), COLUMNS(*)::VARCHAR]
+    FROM (FROM fact_kpis_diarios UNION ALL BY NAME FROM blank)
 ), cells AS (
-    UNPIVOT typed ON COLUMNS(* EXCLUDE table_name) INTO NAME column_name VALUE cell
+    UNPIVOT typed ON COLUMNS(* EXCLUDE (table_name, weight)) INTO NAME column_name VALUE cell
 ), frequencies AS (
     SELECT table_name, column_name, cell[1] AS kind,
         CASE WHEN cell[1] <> 'DOUBLE' THEN cell[2] WHEN cell[2] = '-0.0' THEN '0.0'
              WHEN cell[2] NOT LIKE '%nan' THEN cell[2] END AS content,
-        count(*) AS n
+        sum(weight)::BIGINT AS n
     FROM cells
     GROUP BY ALL
 )

@@ -36,10 +36,10 @@ class LogisticModel:
 
 
 def score_loans(loans: DataFrame, customers: DataFrame, model: LogisticModel) -> DataFrame:
-    """Each loan's chance of default and risk band, with the inputs used and whether any was ``imputed``."""
+    """Add each loan's chance of default and risk band, with the inputs used and whether any was ``imputed``."""
     score, rate = valid_score(), nan_to_null("interest_rate")
     inputs = with_customer(loans, customers, "credit_score").select(
-        "loan_id",
+        *loans.columns,
         F.coalesce(score, F.lit(model.default_score)).alias("score_used"),
         F.coalesce(rate, F.lit(model.default_rate)).alias("rate_used"),
         (score.isNull() | rate.isNull()).alias("imputed"),
@@ -54,4 +54,5 @@ def credit_batch_score(
 ) -> DataFrame:
     """Score every loan with a stored model, assign risk bands and replace the table of scores."""
     scores = score_loans(*read_tables(spark, data_dir, LOANS, CUSTOMERS), LogisticModel.load(spark, model_path))
+    scores = scores.select("loan_id", "score_used", "rate_used", "imputed", "probability", "risk_band")
     return replace_table(scores, f"{output_folder(spark, out_dir)}/credit_scores")

@@ -55,10 +55,6 @@ def draw_transactions(
     def of_segment(name: str) -> Column:
         return recode("segment", profile.setting(profile.SEGMENTS, name), getattr(profile.UNLISTED_SEGMENT, name))
 
-    def transactions_on(day: Column) -> Column:
-        daily = Draws(seed, "activity", "customer_bits", day)
-        return F.array_repeat(day, daily.repeats("count", F.col("chance"), profile.MOST_TRANSACTIONS_A_DAY))
-
     code = F.coalesce("country_code", F.lit(bank.HOME_COUNTRY)).alias("country_code")
     pools = _branch_pools(branches, customers.select(code).distinct())
     priced = lookup(
@@ -74,7 +70,9 @@ def draw_transactions(
         (of_segment("base_amount") * F.coalesce("amount_factor", F.lit(1.0))).alias("usual_amount"),
     )
 
-    days = F.flatten(F.transform(calendar(first_day, last_day), transactions_on))
+    days = Draws(seed, "activity", "customer_bits").thin_and_repeat(
+        "days", calendar(first_day, last_day), F.col("chance"), profile.MOST_TRANSACTIONS_A_DAY
+    )
     numbered = reserve_numbers(habits, "numbers_before", "customer_id", F.size(days))
     events = pools.locate(numbered).select("*", F.posexplode(days).alias("place", "transaction_date"))
 

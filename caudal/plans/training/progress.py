@@ -29,6 +29,32 @@ def progress(toggles: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def step_funnel(toggles: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per step of each track the ``learners`` who have touched the track, and those who have the step done."""
+    states = step_states(toggles)
+    learners = states.groupBy(*TRACK_KEY).agg(F.count_distinct("user_id").alias("learners"))
+    finishers = states.groupBy(*TRACK_KEY, "step_id").agg(F.count_if("done").alias("learners_done"))
+    steps = (
+        tracks_by_id(documents, F.col("track.steps.id").alias("step_ids"))
+        .join(learners, TRACK_KEY)
+        .select(*TRACK_KEY, "learners", F.posexplode("step_ids").alias("index", "step_id"))
+    )
+    done = F.zeroifnull("learners_done")
+    return steps.join(finishers, [*TRACK_KEY, "step_id"], "left").select(
+        *TRACK_KEY,
+        (F.col("index") + 1).alias("step_position"),
+        "step_id",
+        "learners",
+        done.alias("learners_done"),
+        (done / F.col("learners")).alias("done_share"),
+    )
+
+
 def completion_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every user's completion percentage per training track."""
     return progress(*read_tables(spark, data_dir, STEP_TOGGLES, TRACK_DOCS))
+
+
+def track_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many of a track's learners have done each of its steps, to see where they give up."""
+    return step_funnel(*read_tables(spark, data_dir, STEP_TOGGLES, TRACK_DOCS))

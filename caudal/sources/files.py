@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# For a file stream's ``maxFileAge``. By default it skips a new file that is dated over a week behind the rest.
+ANY_AGE = "36500d"
+
 
 class Files:
     """The Hadoop file system that holds ``folder``. Names are relative to that folder."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caudal.sources.files import Files
+from caudal.sources.files import ANY_AGE, Files
 from caudal.sources.tables import no_rows
 
 _FILE = "batch_date date, file_name string"
@@ -43,5 +43,5 @@ def landed_parts(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, landing: str, parts_per_batch: int) -> DataFrame:
     """The same lines as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(_LINES).option("maxFilesPerTrigger", parts_per_batch)
+    reader = spark.readStream.schema(_LINES).options(maxFilesPerTrigger=parts_per_batch, maxFileAge=ANY_AGE)
     return reader.text(landing, lineSep="\n")

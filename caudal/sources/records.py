@@ -25,6 +25,14 @@ def has_format(suffix: str) -> Column:
     return F.col("file_name").endswith(suffix)
 
 
+def _extra_keys(line: Column) -> Column:
+    """Every key needs a colon, so a line with no more colons than known fields is spared a second parse."""
+    known = sum(F.col(name).isNotNull().cast("int") for name in FIELDS)
+    colons = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(":")))
+    others = F.sort_array(F.array_except(F.json_object_keys(line), F.lit(FIELDS)))
+    return F.when(colons > known, F.array_join(others, ",")).otherwise("")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace ``raw_line`` by the ten transaction fields, ``extra_keys`` and ``corrupt_record``.
 
@@ -41,18 +49,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         }
     )
 
-    json_amount = F.col("json.amount")
-    is_json_number = F.schema_of_variant(json_amount).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    json_amount = F.nullif(F.to_json("json.amount"), F.lit("null"))
     values = {name: F.coalesce(f"csv.{name}", f"json.{name}") for name in FIELDS if name != "amount"}
-    typed = parsed.withColumns(
+    typed = parsed.withColumn("json_amount", json_amount).withColumns(
         {
             **values,
             "transaction_date": iso_date(values["transaction_date"]),
-            "amount": F.coalesce(
-                plain_number(F.col("csv.amount")), F.when(is_json_number, json_amount.try_cast("double"))
-            ),
+            "amount": F.coalesce(plain_number(F.col("csv.amount")), F.col("json_amount").try_cast("double")),
             "date_given": values["transaction_date"].isNotNull(),
-            "amount_given": F.coalesce("csv.amount", json_amount.cast("string")).isNotNull(),
+            "amount_given": F.coalesce("csv.amount", "json_amount").isNotNull(),
         }
     )
 
@@ -61,10 +66,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         & (F.col("transaction_date").isNotNull() == F.col("date_given"))
         & (F.col("amount").isNotNull() == F.col("amount_given"))
     )
-    extra_keys = F.array_join(F.sort_array(F.array_except(F.json_object_keys(line), F.lit(FIELDS))), ",")
     return typed.select(
         *lineage,
         *[F.when(well_formed, F.col(name)).alias(name) for name in FIELDS],
-        F.when(well_formed & has_format(JSON_LINES), extra_keys).alias("extra_keys"),
+        F.when(well_formed & has_format(JSON_LINES), _extra_keys(line)).alias("extra_keys"),
         F.when(~well_formed, line).alias("corrupt_record"),
     )

@@ -16,24 +16,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from caudal.functions.dates import month_start
 from caudal.operators.bounded import distinct_values
 from caudal.operators.versions import latest_per_key
 from caudal.sources.files import Files
 from caudal.sources.tables import no_rows
 
-UNDATED = "undated"
+UNDATED = "0"
 
 
 def period_of(day: Column | str) -> Column:
-    """The name of the monthly period that a date is stored in."""
-    return F.coalesce(month_start(day).cast("string"), F.lit(UNDATED))
+    """The monthly period that a date is stored in, as the number yyyymm; 0 without a date."""
+    return F.zeroifnull(F.year(day) * 100 + F.month(day))
 
 
-def periods_around(rows: DataFrame, day: Column, days_before: int, days_after: int) -> list[str]:
-    """The periods that have a date within these many days of some row's ``day``."""
-    nearby = F.explode(F.sequence(F.date_sub("day", days_before), F.date_add("day", days_after)))
-    return distinct_values(rows.select(day.alias("day")).distinct().select(nearby.alias("day")), period_of("day"))
+def periods_around(rows: DataFrame, day: Column, days: int) -> list[str]:
+    """The periods that have a date within ``days`` of some row's ``day``."""
+    # No month is shorter than 28 days, so steps of that length skip none.
+    nearby = F.array(*[period_of(F.date_add(day, step)) for step in [*range(-days, days, 28), days]])
+    return [str(period) for period in distinct_values(rows, F.explode(nearby))]
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ class VersionedTable:
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns = self._schema.names
-        self._period = F.lit(UNDATED) if dated_by is None else period_of(dated_by)
+        self._period = None if dated_by is None else period_of(dated_by)
         self._files = Files(spark, path)
         self._log = Files(spark, f"{path}/versions")
         numbers = [int(name.removesuffix(".json")) for name in self._log.names()]
@@ -71,7 +71,9 @@ class VersionedTable:
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that these rows would be stored in."""
-        return distinct_values(rows, self._period)
+        if self._period is None:
+            return [UNDATED]
+        return [str(period) for period in distinct_values(rows, self._period)]
 
     def read(self, periods: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The stored rows, of all periods or only the given ones, now or in an earlier version."""
@@ -109,6 +111,9 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{self.latest.number + 1}-{uuid.uuid4().hex}"
         typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
+        if self._period is None:
+            rows.select(*typed).write.parquet(f"{self._path}/{folder}")
+            return {UNDATED: folder}
         dated = rows.select(*typed, self._period.alias("period"))
         dated.write.partitionBy("period").parquet(f"{self._path}/{folder}")
         return {name.removeprefix("period="): f"{folder}/{name}" for name in self._files.names(folder)}

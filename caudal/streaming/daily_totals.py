@@ -15,6 +15,7 @@ from caudal.streaming.feeds import BATCHES, catch_up, table_feed
 DAYS_OPEN = 7
 STATE_PARTITIONS = 4
 _KEY = ["transaction_date", "channel"]
+_NEEDED = [*_KEY, "amount", "status", "load_date"]
 _TOTALS = f"""
     transaction_date date, channel string, transactions bigint, rejected bigint, approved_amount {MONEY},
     late_rows bigint, late_approved_amount {MONEY}
@@ -71,5 +72,5 @@ def stream_daily_totals(
     # Spark opens a state store per shuffle partition, and this state is far too small for a cluster's worth.
     streaming = spark.newSession()
     streaming.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-    catch_up(totals.writer(table_feed(streaming, data_dir, TRANSACTIONS, totals.folder, batches)))
+    catch_up(totals.writer(table_feed(streaming, data_dir, TRANSACTIONS, totals.folder, batches, _NEEDED)))
     return totals.read()

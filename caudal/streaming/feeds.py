@@ -1,24 +1,17 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from caudal.sources.files import Files
-from caudal.sources.schemas import LEDGER, LOAN_CHANGES, TRANSACTIONS
-from caudal.sources.storage import replace_table
+from caudal.sources.files import ANY_AGE, Files
 from caudal.sources.tables import read_table, table_path
 
 BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
-
-# The columns that put each feed's rows in the order in which they arrived.
-_ARRIVAL = {
-    TRANSACTIONS: ["load_date", "row_id"],
-    LEDGER: ["posted_at", "entry_id"],
-    LOAN_CHANGES: ["batch_date", "change_id"],
-}
+MOST_ROWS_PER_DELIVERY = 250_000
 
 
 def files_per_batch(files: int, batches: int) -> int:
@@ -26,20 +19,23 @@ def files_per_batch(files: int, batches: int) -> int:
     return max(1, min(math.ceil(files / batches), MOST_FILES_PER_BATCH))
 
 
-def table_feed(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = BATCHES) -> DataFrame:
-    """All rows of a table as a file stream.
+def table_feed(
+    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """All rows of a table, with the ``columns`` that a job needs, as a file stream.
 
     A table that is a folder is followed in place, so files added later are picked up. A table that is one
-    file would arrive all at once; it is first cut into deliveries, once, under ``folder``.
+    file would arrive all at once; it is first cut into deliveries, once and in parallel, under ``folder``.
     """
-    path, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
+    path, rows = table_path(data_dir, table), read_table(spark, data_dir, table).select(*columns)
     if not Files(spark, path).is_folder():
         path = f"{folder}/deliveries/{table}"
         if not Files(spark, path).exists("_SUCCESS"):
-            replace_table(rows.repartitionByRange(batches, *_ARRIVAL[table]), path)
+            size = min(math.ceil(rows.count() / batches), MOST_ROWS_PER_DELIVERY)
+            rows.write.option("maxRecordsPerFile", size).parquet(path, mode="overwrite")
     files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch(files, batches))
-    return reader.parquet(path)
+    return reader.option("maxFileAge", ANY_AGE).parquet(path).select(*rows.columns)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

@@ -1,4 +1,4 @@
-"""The memory of a stream: every row it has seen, once."""
+"""The memory of a stream: the rows that it has seen, stored by month."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,12 +9,29 @@ def is_applied(table: VersionedTable, batch_no: int) -> bool:
     """Whether this batch is already in the table, as it may be when Spark repeats a batch after a stop."""
     last = table.latest.progress
     if last is not None and batch_no < last:
-        raise RuntimeError(f"batch {batch_no} is older than the table's {last}: the stream lost its checkpoint")
+        raise RuntimeError(f"batch {batch_no} is older than the table's {last}: the checkpoint was lost")
     return batch_no == last
 
 
 class Journal(VersionedTable):
-    """An append-only table of a feed that may deliver a row again at any later time.
+    """An append-only table that takes each batch of a stream exactly once."""
+
+    def record(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Append a batch and return the rows that it added. A repeated batch returns them again."""
+        if not is_applied(self, batch_no):
+            self.append(self._admitted(batch.select(*self.columns)), batch_no)
+        return self.appended_after(self.latest.number - 1)
+
+    def earlier(self, periods: list[str]) -> DataFrame:
+        """The rows that these periods had before the last batch."""
+        return self.read(periods, version=self.latest.number - 1)
+
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class DistinctJournal(Journal):
+    """The journal of a feed that may deliver a row again at any later time. It keeps each row once.
 
     Rows with the same ``key`` must be exact copies. They then share their date, so a batch is compared
     with the keys of just the months that it has rows in.
@@ -24,12 +41,10 @@ class Journal(VersionedTable):
         super().__init__(spark, path, schema, dated_by)
         self._key = key
 
-    def record(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Append the rows that are new and return them. A repeated batch returns the same rows again."""
-        if not is_applied(self, batch_no):
-            rows = batch.select(*self.columns)
-            stored = self.read(self.periods_of(rows)).select(self._key)
-            # Narrowing the stored keys by the batch first lets a small batch be broadcast past them.
-            repeats = stored.join(rows.select(self._key).distinct(), self._key, "left_semi")
-            self.append(rows.distinct().join(repeats, self._key, "left_anti"), batch_no)
-        return self.appended_after(self.latest.number - 1)
+    def _admitted(self, rows: DataFrame) -> DataFrame:
+        if not self.latest.folders:
+            return rows.distinct()
+        stored = self.read(self.periods_of(rows)).select(self._key)
+        # Narrowing the stored keys by the batch first lets a small batch be broadcast past them.
+        repeats = stored.join(rows.select(self._key).distinct(), self._key, "left_semi")
+        return rows.distinct().join(repeats, self._key, "left_anti")

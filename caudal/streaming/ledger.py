@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from caudal.sources.schemas import COLUMNS, LEDGER, ddl
 from caudal.sources.storage import output_folder
 from caudal.streaming.feeds import BATCHES, catch_up, table_feed
-from caudal.streaming.journal import Journal
+from caudal.streaming.journal import DistinctJournal
 
 
 class DistinctLedger:
@@ -14,7 +14,7 @@ class DistinctLedger:
 
     def __init__(self, spark: SparkSession, out_dir: str | None):
         self.folder = f"{output_folder(spark, out_dir)}/distinct_ledger"
-        self._entries = Journal(spark, f"{self.folder}/entries", ddl(COLUMNS[LEDGER]), "entry_id", "value_date")
+        self._entries = DistinctJournal(spark, f"{self.folder}/entries", ddl(COLUMNS[LEDGER]), "entry_id", "value_date")
 
     def writer(self, ledger: DataFrame) -> DataStreamWriter:
         return ledger.writeStream.foreachBatch(self._entries.record).option(

@@ -8,16 +8,14 @@ from caudal.functions.values import nan_to_null
 from caudal.operators.combine import stack
 from caudal.operators.versions import latest_per_key
 from caudal.plans.loanbook.changes import CHANGE_ORDER, is_delete
-from caudal.sources.schemas import LOAN_CHANGES
+from caudal.sources.schemas import COLUMNS, LOAN_CHANGES, ddl
 from caudal.sources.storage import output_folder
 from caudal.sources.versioned import KeyedTable
 from caudal.streaming.feeds import BATCHES, catch_up, table_feed
-from caudal.streaming.journal import Journal, is_applied
+from caudal.streaming.journal import DistinctJournal, is_applied
 
-_CHANGES = """
-    change_id bigint, loan_id string, op string, effective_date date,
-    outstanding_balance double, days_past_due bigint
-"""
+_NEEDED = ["change_id", "loan_id", "op", "effective_date", "outstanding_balance", "days_past_due"]
+_CHANGES = ddl({name: COLUMNS[LOAN_CHANGES][name] for name in _NEEDED})
 _STATE = """
     loan_id string, change_id bigint, effective_date date, deleted boolean, outstanding_balance double,
     days_past_due bigint, changes bigint, worst_days_past_due bigint
@@ -54,7 +52,7 @@ class LoanStates:
 
     def __init__(self, spark: SparkSession, out_dir: str | None):
         self.folder = f"{output_folder(spark, out_dir)}/loan_states"
-        self._changes = Journal(spark, f"{self.folder}/changes", _CHANGES, "change_id", "effective_date")
+        self._changes = DistinctJournal(spark, f"{self.folder}/changes", _CHANGES, "change_id", "effective_date")
         self._states = KeyedTable(spark, f"{self.folder}/states", _STATE, ["loan_id"], ["changes"])
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
@@ -76,5 +74,5 @@ def stream_loan_state(
 ) -> DataFrame:
     """Keep each loan's current delinquency despite late, repeated and deleting changes."""
     states = LoanStates(spark, out_dir)
-    catch_up(states.writer(table_feed(spark, data_dir, LOAN_CHANGES, states.folder, batches)))
+    catch_up(states.writer(table_feed(spark, data_dir, LOAN_CHANGES, states.folder, batches, _NEEDED)))
     return states.read()

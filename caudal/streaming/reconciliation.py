@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.functions.dates import utc_day
 from caudal.functions.money import MONEY, decimal_cents, to_money
+from caudal.functions.values import array_total
 from caudal.operators.combine import lookup, stack
 from caudal.plans.views import is_approved
 from caudal.sources.schemas import LEDGER, TRANSACTIONS
@@ -19,62 +20,56 @@ from caudal.streaming.feeds import BATCHES, catch_up, table_feed
 from caudal.streaming.journal import Journal
 
 DAYS_TO_POST = 3
+_NEEDED = {
+    TRANSACTIONS: ["row_id", "transaction_id", "transaction_date", "status"],
+    LEDGER: ["entry_id", "transaction_id", "posted_at", "amount"],
+}
 _APPROVED = "row_id bigint, transaction_id string, day date"
-_POSTINGS = "entry_id bigint, transaction_id string, day date, posted_at timestamp, cents bigint"
+_EVENTS = f"{_APPROVED}, entry_id bigint, posted_at timestamp, cents bigint"
 _OUTCOMES = f"{_APPROVED}, entries bigint, posted_amount {MONEY}, first_posted_at timestamp, outcome string"
 
 
 def posting_outcomes(approved: DataFrame, postings: DataFrame, days_to_post: int) -> DataFrame:
     """Each approved row with the postings made in the ``days_to_post`` UTC days that begin with its ``day``.
 
-    Postings are summed under each transaction day that they would be in time for. The join then finds one
-    row per transaction, even if an id is repeated many times on both sides.
+    Postings are summed per id and day, and an id's days, which the calendar bounds, go in one array. The
+    join then finds one row per id, even if that id is repeated many times on both sides.
     """
-    in_time = (
-        postings.withColumn("day", F.explode(F.sequence(F.date_sub("day", days_to_post - 1), "day")))
-        .groupBy("transaction_id", "day")
-        .agg(
-            F.count("*").alias("entries"),
-            F.sum("cents").alias("cents"),
-            F.min("posted_at").alias("first_posted_at"),
-        )
+    posted_days = (
+        postings.groupBy("transaction_id", "day")
+        .agg(F.count("*").alias("entries"), F.sum("cents").alias("cents"), F.min("posted_at").alias("first"))
+        .groupBy("transaction_id")
+        .agg(F.collect_list(F.struct("day", "entries", "cents", "first")).alias("days"))
     )
-    return lookup(approved, in_time, ["transaction_id", "day"]).withColumns(
-        {
-            "entries": F.zeroifnull("entries"),
-            "posted_amount": to_money(F.zeroifnull("cents")),
-            "outcome": F.when(F.col("entries") > 0, "posted").otherwise("overdue"),
-        }
+    in_time = F.filter("days", lambda posted: F.datediff(posted["day"], "day").between(0, days_to_post - 1))
+    return lookup(approved, posted_days, ["transaction_id"]).withColumn("days", in_time).select(
+        *approved.columns,
+        array_total(F.col("days.entries"), "bigint").alias("entries"),
+        to_money(array_total(F.col("days.cents"), "bigint")).alias("posted_amount"),
+        F.array_min("days.first").alias("first_posted_at"),
+        F.when(F.array_size("days") > 0, "posted").otherwise("overdue").alias("outcome"),
     )
 
 
 class PostingMonitor:
-    """The stored outcome of every approved row. One that is overdue turns posted if a timely entry turns up."""
+    """The stored outcome of every approved row. An overdue one turns posted if a timely entry turns up."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None, days_to_post: int = DAYS_TO_POST):
         self.folder = f"{output_folder(spark, out_dir)}/posting_monitor"
         self._days = days_to_post
-        self._approved = Journal(spark, f"{self.folder}/approved", _APPROVED, "row_id", "day")
-        self._postings = Journal(spark, f"{self.folder}/postings", _POSTINGS, "entry_id", "day")
+        self._events = Journal(spark, f"{self.folder}/events", _EVENTS, "day")
         # A row only ever gains entries, so its outcome with the most is the newest.
         self._outcomes = KeyedTable(spark, f"{self.folder}/outcomes", _OUTCOMES, ["row_id"], ["entries"], "day")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        is_posting = F.col("entry_id").isNotNull()
-        new = stack(
-            [
-                self._approved.record(batch.where(~is_posting), batch_no),
-                self._postings.record(batch.where(is_posting), batch_no),
-            ]
-        )
+        new = self._events.record(batch, batch_no)
         # A row near the edge of these periods may miss postings beyond them. It is then not one that the
         # batch changes, and its stored outcome has at least as many entries and stays in force.
-        periods = periods_around(new, F.col("day"), self._days - 1, self._days - 1)
-        ids = new.select("transaction_id").distinct()
-        approved, postings = (
-            lookup(journal.read(periods), ids, ["transaction_id"], "left_semi")
-            for journal in (self._approved, self._postings)
-        )
+        nearby = self._events.earlier(periods_around(new, F.col("day"), self._days - 1))
+        related = lookup(nearby, new.select("transaction_id").distinct(), ["transaction_id"], "left_semi")
+        events = stack([related, new])
+        approved = events.where(F.col("row_id").isNotNull()).select("row_id", "transaction_id", "day")
+        postings = events.where(F.col("entry_id").isNotNull()).drop("row_id").distinct()
         self._outcomes.merge(posting_outcomes(approved, postings, self._days), batch_no)
 
     def writer(self, transactions: DataFrame, ledger: DataFrame) -> DataStreamWriter:
@@ -105,6 +100,6 @@ def stream_reconciliation(
 ) -> DataFrame:
     """Match transactions with ledger postings continuously and report those not posted in time."""
     monitor = PostingMonitor(spark, out_dir, days_to_post)
-    feeds = [table_feed(spark, data_dir, table, monitor.folder, batches) for table in (TRANSACTIONS, LEDGER)]
+    feeds = [table_feed(spark, data_dir, table, monitor.folder, batches, _NEEDED[table]) for table in _NEEDED]
     catch_up(monitor.writer(*feeds))
     return monitor.read()

@@ -15,6 +15,7 @@ from caudal.sources.versioned import KeyedTable, periods_around
 from caudal.streaming.feeds import BATCHES, catch_up, table_feed
 from caudal.streaming.journal import Journal
 
+_NEEDED = ["entry_id", "customer_id", "posted_at", "amount"]
 _ENTRY = "entry_id bigint, customer_id string, posted_at timestamp"
 
 
@@ -29,7 +30,7 @@ class StructuringAlerts:
         self.folder = f"{output_folder(spark, out_dir)}/structuring"
         self._limits = limits
         day = utc_day("posted_at")
-        self._suspects = Journal(spark, f"{self.folder}/suspects", f"{_ENTRY}, cents bigint", "entry_id", day)
+        self._suspects = Journal(spark, f"{self.folder}/suspects", f"{_ENTRY}, cents bigint", day)
         # Windows only ever gain entries, so an alert is never withdrawn and its fullest version is the newest.
         alerts = f"{_ENTRY}, window_entries bigint, window_amount {MONEY}"
         self._alerts = KeyedTable(spark, f"{self.folder}/alerts", alerts, ["entry_id"], ["window_entries"], day)
@@ -45,8 +46,8 @@ class StructuringAlerts:
             .groupBy("customer_id", (slot + F.col("step")).alias("slot"))
             .agg((F.max("step") >= 0).alias("affected"))
         )
-        nearby = self._suspects.read(periods_around(new, utc_day("posted_at"), 2 * days, 2 * days))
-        context = lookup(nearby.withColumn("slot", slot), needed, ["customer_id", "slot"], "inner")
+        nearby = self._suspects.read(periods_around(new, utc_day("posted_at"), 2 * days))
+        context = lookup(nearby.withColumn("slot", slot), needed, ["customer_id", "slot"], "inner").distinct()
 
         windows = with_trailing_totals(context, "customer_id", "posted_at", "cents", span)
         raised = windows.where(F.col("affected") & (F.col("window_rows") >= self._limits.structuring_count))
@@ -72,5 +73,5 @@ def stream_aml_structuring(
 ) -> DataFrame:
     """Raise structuring alerts continuously from ledger postings just below the reporting limit."""
     alerts = StructuringAlerts(spark, out_dir, limits)
-    catch_up(alerts.writer(table_feed(spark, data_dir, LEDGER, alerts.folder, batches)))
+    catch_up(alerts.writer(table_feed(spark, data_dir, LEDGER, alerts.folder, batches, _NEEDED)))
     return alerts.read()

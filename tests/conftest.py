@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from caudal.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_bank import write_awkward_bank
+from tests.support import session_with
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that plans as if the tables were large: rows stay spread out and nothing is small."""
+    return session_with(
+        spark,
+        {
+            "spark.sql.shuffle.partitions": "3",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        },
+    )
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return write_awkward_bank(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data at each size."""

@@ -3,11 +3,14 @@
 import math
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -129,29 +132,30 @@ def assert_uniform(values: list[float], low: float, high: float, slack: float =
     assert_moments(values, (low + high) / 2, (high - low) / math.sqrt(12))
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Another session on the same Spark, with some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+class SimulatedStop(Exception):
+    """Stands for a job being killed."""
+
+
 @contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]):
-    """Session settings that hold for a block."""
-    before = {name: spark.conf.get(name, None) for name in changed}
-    try:
-        for name, value in changed.items():
-            spark.conf.set(name, value)
+def stopping_at(owner: type, method: str, call_no: int):
+    """Expect the block to be stopped just before the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **keywords):
+        if next(calls) == call_no:
+            raise SimulatedStop("simulated stop")
+        return original(*arguments, **keywords)
+
+    with mock.patch.object(owner, method, interrupted), pytest.raises(Exception, match="simulated stop"):
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
-def like_a_cluster(spark: SparkSession):
-    """Many small partitions and no automatic broadcast, as if the tables were large."""
-    return settings(
-        spark,
-        {
-            "spark.sql.shuffle.partitions": "13",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        },
-    )
 
 
 def executed_plan(rows: DataFrame) -> str:

@@ -1,14 +1,33 @@
 """Every job that has plain SQL beside it returns just what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from caudal.jobs import BY_NAME
 from caudal.statements import sql_for
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_tables
+
+STATED = [name for name, job in BY_NAME.items() if sql_for(job)]
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, cluster, small, awkward, tmp_path_factory):
+    """The comparisons of all selected jobs on one bank, running a few at a time to save waiting."""
+    session, data_dir = {
+        "sample": (spark, small),
+        "awkward": (cluster, awkward),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }[request.param]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(BY_NAME[name](session, data_dir), BY_NAME[name], data_dir)
 
-STATED = [pytest.param(job, id=name) for name, job in BY_NAME.items() if sql_for(job)]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case["job"]: pool.submit(compare, case["job"]) for case in cases if case["comparisons"] == request.param}
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_on_the_sample_bank(spark, small, tmp_path, job):
-    assert_matches_sql(job(spark, small), job, small)
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
