@@ -86,15 +86,14 @@ def save_model(classifier: Transformer, path: str) -> None:
 
 def predict(model: Transformer, rows: DataFrame) -> DataFrame:
     """The rows with the model's ``probability`` of default."""
-    probability = to_places(vector_to_array(F.col("probability"))[1], PROBABILITY_PLACES)
+    # A forest that has never seen a default gives only the chance of no default.
+    probability = to_places(1 - vector_to_array(F.col("probability"))[0], PROBABILITY_PLACES)
     return model.transform(rows).select(*rows.columns, probability.alias("probability"))
 
 
 def vectorized(features: DataFrame, *columns: str) -> DataFrame:
-    """``label``, the ``features`` vector and ``columns``, ready to fit on even if one label is absent."""
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    label = F.col("label").cast("double").alias("label", metadata=two_classes)
-    return preparation().transform(features).select(label, "features", *columns)
+    """``label``, the ``features`` vector and ``columns``, ready to fit on."""
+    return preparation().transform(features).select("label", "features", *columns)
 
 
 def accuracy(predictions: DataFrame, *by: str) -> DataFrame:

@@ -37,8 +37,8 @@ def landed_parts(spark: SparkSession, landing: str) -> DataFrame:
     """``batch_date`` and ``file_name`` once for each landed part, from the listing alone."""
     if not Files(spark, landing).names():
         return no_rows(spark, StructType.fromDDL(_FILE))
-    listing = spark.read.format("binaryFile").schema(f"path string, {_FILE}").load(landing)
-    return listing.drop("path")
+    listing = spark.read.format("binaryFile").load(landing)
+    return listing.select("batch_date", F.col("file_name").cast("string"))
 
 
 def stream_landed(spark: SparkSession, landing: str, parts_per_batch: int) -> DataFrame:

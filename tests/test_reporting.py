@@ -103,5 +103,6 @@ def test_the_forecast_copes_with_thin_history_and_never_sees_the_future(spark, t
     rows = records(jobs.portfolio_forecast(spark, write_tables(tmp_path, dim_paises=COUNTRIES, fact_kpis_diarios=kpis)))
     assert len(rows) == 3 * 120
     for row in rows:
-        assert row["forecast"] == pytest.approx({"NI": 100, "CR": 50, "PA": None}[row["country_code"]], rel=0.01)
+        level = {"NI": 100, "CR": 50}.get(row["country_code"])
+        assert row["forecast"] == (level and pytest.approx(level, rel=0.01))
         assert row["actual"] == (7.0 if row["kpi_date"] == date(2026, 1, 5) else None)
