@@ -44,16 +44,14 @@ def repayment_schedule(
     ``speed`` above 1 repays early and ``markup`` above 1 adds fees to the instalment. Everything is
     null unless the loan matures after its disbursement.
     """
-    days = F.datediff("maturity_date", "disbursement_date")
-    term_days = F.when(days > 0, days)
-    passed = F.datediff(F.lit(as_of), "disbursement_date") / term_days
-    elapsed = F.when(passed < 0, 0.0).when(passed > 1, 1.0).otherwise(passed)
-    left = 1 - elapsed * speed
+    term_days = F.datediff("maturity_date", "disbursement_date")
     term_months = term_days / bank.DAYS_PER_LOAN_MONTH
+    elapsed = F.least(F.greatest(F.datediff(F.lit(as_of), "disbursement_date") / term_days, F.lit(0.0)), F.lit(1.0))
     principal = nan_to_null("original_amount")
-    return {
+    schedule = {
         "term_months": term_months,
         "elapsed": elapsed,
-        "scheduled_balance": principal * F.when(left < 0, 0.0).otherwise(left),
+        "scheduled_balance": principal * F.greatest(1 - elapsed * speed, F.lit(0.0)),
         "scheduled_payment": principal / term_months * markup,
     }
+    return {name: F.when(term_days > 0, value) for name, value in schedule.items()}

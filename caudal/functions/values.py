@@ -38,9 +38,9 @@ def total(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
-def array_total(numbers: Column, kind: str) -> Column:
-    """The sum, of type ``kind``, of one row's array of numbers; 0 if it is empty or null."""
-    return F.zeroifnull(F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number))
+def array_total(numbers: Column) -> Column:
+    """The sum of one row's array of doubles."""
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
 def share_of_rows(condition: Column) -> Column:

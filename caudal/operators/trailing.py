@@ -16,10 +16,10 @@ def with_trailing_totals(events: DataFrame, key: str, time: str, value: str, spa
     A sliding frame would sort a key in one task and add up each window anew, which is quadratic for
     a busy key. Instead every event enters the totals at its time and leaves them ``span_micros`` later,
     so that a window is a running sum. That sum is taken within ten-minute slices of a key, in parallel,
-    and each slice is then raised by the total of the earlier ones. ``key`` must not be null, and
-    ``value`` should be an integer so that leaving undoes entering exactly.
+    and each slice is then raised by the total of the earlier ones. Events without a key or a time are
+    left out, and ``value`` should be an integer so that leaving undoes entering exactly.
     """
-    timed = events.withColumn("_at", F.unix_micros(time))
+    timed = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn("_at", F.unix_micros(time))
     step = F.col("_step")
     instants = (
         timed.withColumn("_step", F.explode(F.lit([1, -1])))

@@ -80,16 +80,14 @@ def manifest_path(folder: str, table: str) -> str:
     return f"{folder}/defect_manifest/table_name={table}"
 
 
-def plant(table: DataFrame, defects: Mapping[int, Defect], seed: int, path: str) -> tuple[DataFrame, DataFrame]:
-    """The damaged table and its manifest, which is written to ``path``."""
-    manifest = replace_table(draw_hits(table, defects, seed), path)
-    return apply_hits(table, defects, manifest, seed), manifest
+def plant(table: DataFrame, defects: Mapping[int, Defect], seed: int, path: str) -> DataFrame:
+    """The damaged table. Its manifest is written to ``path``."""
+    return apply_hits(table, defects, replace_table(draw_hits(table, defects, seed), path), seed)
 
 
 def _plant_standard(spark: SparkSession, data_dir: str, out_dir: str | None, table: str, seed: int) -> DataFrame:
     path = manifest_path(output_folder(spark, out_dir), table)
-    damaged, _ = plant(read_table(spark, data_dir, table), standard_defects(table), seed, path)
-    return damaged
+    return plant(read_table(spark, data_dir, table), standard_defects(table), seed, path)
 
 
 def plant_customer_defects(

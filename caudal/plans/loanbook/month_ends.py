@@ -96,13 +96,13 @@ def projection(counted_moves: DataFrame, months: int) -> DataFrame:
         return F.zeroifnull(F.try_element_at("counts", F.concat_ws(">", *move)))
 
     def chance(origin: Column, target: Column) -> Column:
-        leaving = array_total(F.transform(states, lambda other: count(origin, other)), "double")
+        leaving = array_total(F.transform(states, lambda other: count(origin, other)))
         return F.coalesce(F.try_divide(count(origin, target), leaving), (origin == target).cast("double"))
 
     def one_month_on(path: Column, _: Column) -> Column:
         mix = F.element_at(path, -1)
         inflows = F.transform("chances_into", lambda chances: F.zip_with(mix, chances, lambda n, p: n * p))
-        return F.array_append(path, F.transform(inflows, lambda loans: array_total(loans, "double")))
+        return F.array_append(path, F.transform(inflows, array_total))
 
     matrix = F.transform(states, lambda target: F.transform(states, lambda origin: chance(origin, target)))
     start = F.array(F.transform(states, lambda state: count(state))).cast("array<array<double>>")

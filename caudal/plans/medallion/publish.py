@@ -10,7 +10,7 @@ from caudal.operators.combine import stack
 from caudal.session import side_by_side
 from caudal.sources.catalog import Schema
 from caudal.sources.schemas import COLUMNS
-from caudal.sources.storage import output_folder, replace_table
+from caudal.sources.storage import folder_for_bank, replace_table
 from caudal.sources.tables import conform, read_bank
 
 
@@ -54,7 +54,7 @@ def publish_gold_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, schema: str = "gold"
 ) -> DataFrame:
     """Replace the five bank tables in the gold schema, with NaN as null, and validate the load."""
-    return publish_tables(spark, read_bank(spark, data_dir), schema, output_folder(spark, out_dir))
+    return publish_tables(spark, read_bank(spark, data_dir), schema, folder_for_bank(spark, out_dir, data_dir))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH repaired AS (
         coalesce(([label FOR label IN ['Sucursal', 'Agencia', 'Corresponsal', 'Digital']
                    IF lower(label) = lower(trim(branch_type, ' '))])[1], branch_type) AS branch_type,
         coalesce(
-            (SELECT min(p.country_code) FROM dim_paises p WHERE lower(p.country_code) = lower(trim(t.country_code, ' '))),
+            (SELECT min(p.country_code) FROM dim_paises p
+             WHERE lower(p.country_code) = lower(trim(t.country_code, ' '))),
             (SELECT min(p.country_code) FROM dim_paises p WHERE p.country_name = t.country_name),
             t.country_code
         ) AS country_code

@@ -3,7 +3,8 @@ WITH repaired AS (
         coalesce(([label FOR label IN ['Retail', 'PYME', 'Corporativo', 'Premium']
                    IF lower(label) = lower(trim(segment, ' '))])[1], segment) AS segment,
         coalesce(
-            (SELECT min(p.country_code) FROM dim_paises p WHERE lower(p.country_code) = lower(trim(t.country_code, ' '))),
+            (SELECT min(p.country_code) FROM dim_paises p
+             WHERE lower(p.country_code) = lower(trim(t.country_code, ' '))),
             (SELECT min(p.country_code) FROM dim_paises p WHERE p.country_name = t.country_name),
             t.country_code
         ) AS country_code,

@@ -1,11 +1,13 @@
 WITH repaired AS (
     SELECT row_id, kpi_date,
         coalesce(
-            (SELECT min(p.country_code) FROM dim_paises p WHERE lower(p.country_code) = lower(trim(t.country_code, ' '))),
+            (SELECT min(p.country_code) FROM dim_paises p
+             WHERE lower(p.country_code) = lower(trim(t.country_code, ' '))),
             (SELECT min(p.country_code) FROM dim_paises p WHERE p.country_name = t.country_name),
             t.country_code
         ) AS country_code,
-        if(isnan(total_portfolio), NULL, total_portfolio) AS total_portfolio, if(isnan(npl_ratio), NULL, npl_ratio) AS npl_ratio,
+        if(isnan(total_portfolio), NULL, total_portfolio) AS total_portfolio,
+        if(isnan(npl_ratio), NULL, npl_ratio) AS npl_ratio,
         nullif(if(isnan(yoy_portfolio_growth), NULL, yoy_portfolio_growth), 999.99) AS yoy_portfolio_growth,
         if(isnan(new_disbursements), NULL, new_disbursements) AS new_disbursements
     FROM fact_kpis_diarios t

@@ -67,7 +67,7 @@ def growth_is_real() -> Rule:
 
 
 def transaction_rules(customers: DataFrame, branches: DataFrame | None = None) -> dict[str, Rule]:
-    """The rules that judge a transaction on its own, so that they suit a load or a stream."""
+    """The rules that look at a transaction on its own, so that they suit a load or a stream."""
     return {
         "approved_zero": no_approved_zero(),
         "missing_date": not_null("transaction_date"),

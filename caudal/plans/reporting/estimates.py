@@ -17,7 +17,7 @@ ALL_CHANNELS = "ALL"
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 # A percentile is off by at most one in this many positions.
-QUANTILE_ACCURACY = 5_000
+QUANTILE_ACCURACY = 2_000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -63,9 +63,10 @@ def trailing_active_customers(transactions: DataFrame, first_day: date, last_day
 
 def amount_quantiles(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Exact count and extremes, and approximate percentiles, of approved amounts per country and segment."""
-    paid = with_customer(transactions.where(is_approved() & is_positive("amount")), customers, "country_code", "segment")
+    group = ["country_code", "segment"]
+    paid = with_customer(transactions.where(is_approved() & is_positive("amount")), customers, *group)
     percentiles = F.percentile_approx("amount", list(PERCENTILES.values()), QUANTILE_ACCURACY)
-    return paid.groupBy("country_code", "segment").agg(
+    return paid.groupBy(*group).agg(
         F.count("*").alias("transactions"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),

@@ -6,7 +6,8 @@ WITH customers AS (
     SELECT country_code, customer_id, count(*) AS loans,
         sum(outstanding_balance::VARCHAR::DECIMAL(18, 2))::DECIMAL(18, 2) AS exposure
     FROM fact_cartera_creditos
-    WHERE customer_id IS NOT NULL AND country_code IS NOT NULL AND outstanding_balance > 0 AND NOT isnan(outstanding_balance)
+    WHERE customer_id IS NOT NULL AND country_code IS NOT NULL
+        AND outstanding_balance > 0 AND NOT isnan(outstanding_balance)
     GROUP BY country_code, customer_id
 )
 SELECT e.country_code, (row_number() OVER ranking)::INT AS place, customer_id, segment, loans, exposure,

@@ -15,7 +15,8 @@ WITH customers AS (
     GROUP BY customer_id
 )
 SELECT loan_id, (days_past_due > 90)::INT AS label, product_type,
-    if(isnan(original_amount), NULL, original_amount) AS original_amount, if(isnan(interest_rate), NULL, interest_rate) AS interest_rate,
+    if(isnan(original_amount), NULL, original_amount) AS original_amount,
+    if(isnan(interest_rate), NULL, interest_rate) AS interest_rate,
     segment, risk_profile, kyc_status,
     CASE WHEN credit_score BETWEEN 300 AND 850 THEN credit_score END AS credit_score,
     CASE WHEN acquisition_date <= DATE '2026-04-30' THEN DATE '2026-04-30' - acquisition_date END::INT

@@ -1,61 +1,22 @@
 """Country settings to start from when there is no country table yet."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.sources.schemas import COLUMNS, COUNTRIES
-from caudal.sources.tables import conform
-
-_FIELDS = (
-    "country_name",
-    "customers",
-    "branches",
-    "base_portfolio",
-    "amount_factor",
-    "npl_base",
-    "lat_min",
-    "lat_max",
-    "lon_min",
-    "lon_max",
-)
-
-# The standard eight-country bank, in generation order, with the fields listed above.
-_SETTINGS = {
-    "NI": ("Nicaragua", 500, 28, 180e6, 1.0, 0.042, 11.0, 15.0, -87.5, -83.0),
-    "CR": ("Costa Rica", 380, 22, 220e6, 1.8, 0.028, 8.0, 11.2, -85.9, -82.5),
-    "HN": ("Honduras", 320, 18, 140e6, 0.9, 0.051, 13.0, 16.5, -89.2, -83.2),
-    "PA": ("Panamá", 270, 15, 260e6, 2.2, 0.022, 7.2, 9.6, -83.0, -77.2),
-    "DO": ("Rep. Dominicana", 250, 14, 120e6, 1.0, 0.055, 17.5, 19.9, -72.0, -68.3),
-    "SV": ("El Salvador", 220, 13, 100e6, 0.95, 0.048, 13.1, 14.4, -90.1, -87.7),
-    "GT": ("Guatemala", 170, 10, 90e6, 0.85, 0.062, 13.7, 17.8, -92.2, -88.2),
-    "CO": ("Colombia", 290, 16, 195e6, 1.3, 0.035, -4.2, 12.5, -77.0, -66.9),
-}
-
-# The cities that each country's customers and branches are placed in.
-_CITIES = {
-    "NI": ["Managua", "León", "Granada", "Masaya", "Estelí", "Matagalpa", "Chinandega", "Rivas"],
-    "CR": ["San José", "Heredia", "Alajuela", "Cartago", "Liberia", "Pérez Zeledón"],
-    "HN": ["Tegucigalpa", "San Pedro Sula", "Choloma", "La Ceiba", "El Progreso"],
-    "PA": ["Ciudad de Panamá", "David", "Santiago", "Colón", "La Chorrera"],
-    "DO": ["Santo Domingo", "Santiago", "La Romana", "San Pedro de Macorís", "Puerto Plata"],
-    "SV": ["San Salvador", "Santa Ana", "San Miguel", "Soyapango", "Nueva San Salvador"],
-    "GT": ["Ciudad de Guatemala", "Quetzaltenango", "Villa Nueva", "Escuintla", "Cobán"],
-    "CO": ["Bogotá", "Medellín", "Cali", "Barranquilla", "Cartagena", "Bucaramanga", "Pereira"],
-}
+from caudal.sources.schemas import COLUMNS, COUNTRIES, ddl
 
 
 def standard_countries(spark: SparkSession) -> DataFrame:
-    """The settings of a bank with 2,400 customers, 136 branches and 52,200 loans."""
-    rows = [
-        F.struct(
-            F.lit(code).alias("country_code"),
-            F.lit(position).alias("country_order"),
-            F.lit(_CITIES[code]).alias("cities"),
-            *[F.lit(value).alias(name) for name, value in zip(_FIELDS, values, strict=True)],
-        )
-        for position, (code, values) in enumerate(_SETTINGS.items(), start=1)
-    ]
-    return conform(spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))), COLUMNS[COUNTRIES])
+    """The standard bank: 2,400 customers, 136 branches and 52,200 loans in eight countries.
+
+    ``standard_countries.json`` holds its country table: cities, planned sizes, price levels, usual
+    non-performing shares and bounding boxes.
+    """
+    listed = (resources.files(__package__) / "standard_countries.json").read_text(encoding="utf-8")
+    rows = F.from_json(F.lit(listed), f"array<struct<{ddl(COLUMNS[COUNTRIES])}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def scaled(countries: DataFrame, factor: float) -> DataFrame:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from caudal import bank
 from caudal.functions.draws import DEFAULT_SEED
-from caudal.operators.combine import lookup, stack
+from caudal.operators.combine import stack
 from caudal.operators.sampling import first_keys
 from caudal.plans.defects.catalogue import standard_defects
-from caudal.plans.defects.planting import manifest_path, plant
+from caudal.plans.defects.planting import apply_hits, draw_hits, manifest_path
+from caudal.plans.medallion.publish import row_counts
 from caudal.plans.synthesis.countries import scaled, standard_countries
 from caudal.plans.synthesis.dimensions import draw_branches, draw_customers
 from caudal.plans.synthesis.kpis import draw_daily_kpis
@@ -18,9 +19,9 @@ from caudal.plans.synthesis.spine import spine
 from caudal.plans.synthesis.transactions import draw_transactions
 from caudal.session import side_by_side
 from caudal.sources.catalog import Schema
-from caudal.sources.schemas import BANK_TABLES, BRANCHES, COLUMNS, COUNTRIES, CUSTOMERS, KPIS, LOANS, TRANSACTIONS
-from caudal.sources.storage import materialize, output_folder, replace_table
-from caudal.sources.tables import conform, read_table, table_path
+from caudal.sources.schemas import BRANCHES, COLUMNS, COUNTRIES, CUSTOMERS, KPIS, LOANS, TRANSACTIONS
+from caudal.sources.storage import folder_for_bank, materialize, replace_table
+from caudal.sources.tables import read_table, table_path
 
 
 def build_bank(
@@ -42,42 +43,40 @@ def build_bank(
     spark = countries.sparkSession
     target = Schema(spark, schema, folder)
     countries = replace_table(countries, table_path(folder, COUNTRIES))
-    branches = draw_branches(spine(countries, F.col("branches")), seed, prefix)
-    published: dict[str, DataFrame] = {}
+    reports = []
 
-    def customers() -> DataFrame:
-        return draw_customers(spine(countries, F.col("customers")), seed, prefix)
+    def publish(table: str, clean: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+        defects = standard_defects(table, prefix)
+        hits = draw_hits(clean if candidates is None else candidates, defects, seed)
+        manifest = replace_table(hits, manifest_path(folder, table))
+        published = target.publish(table, apply_hits(clean, defects, manifest, seed).select(*COLUMNS[table]))
+        planted = manifest.agg(F.count("*")).scalar()
+        reports.append(row_counts({table: published}).withColumn("defects_planted", planted))
+        return published
 
-    def transactions() -> DataFrame:
-        active = published[CUSTOMERS]
-        if transacting_customers is not None:
-            first = first_keys(active, "customer_id", transacting_customers)
-            active = lookup(active, first, ["customer_id"], "left_semi")
-        return draw_transactions(active, branches, countries, seed)
+    def publish_facts(table: str, clean: DataFrame) -> None:
+        # Rows are numbered without gaps, so the hits can be drawn without generating the facts for each defect.
+        publish(table, clean, candidates=spark.range(1, clean.count() + 1).toDF("row_id"))
+
+    customers = publish(CUSTOMERS, materialize(draw_customers(spine(countries, F.col("customers")), seed, prefix)))
+    branches = materialize(draw_branches(spine(countries, F.col("branches")), seed, prefix))
+    active = customers
+    if transacting_customers is not None:
+        active = customers.join(first_keys(customers, "customer_id", transacting_customers), "customer_id", "left_semi")
 
     def loans() -> DataFrame:
         slots = spine(countries, F.floor(F.col("base_portfolio") / LOAN_SLOT))
-        contracts = draw_loans(slots, published[CUSTOMERS], seed, prefix=prefix)
-        return with_drawn_delinquency(contracts, published[CUSTOMERS], seed)
-
-    generators = {
-        CUSTOMERS: customers,
-        BRANCHES: lambda: branches,
-        TRANSACTIONS: transactions,
-        LOANS: loans,
-        KPIS: lambda: draw_daily_kpis(countries, seed),
-    }
-
-    def build(table: str) -> DataFrame:
-        clean = materialize(conform(generators[table](), COLUMNS[table]))
-        damaged, manifest = plant(clean, standard_defects(table, prefix), seed, manifest_path(folder, table))
-        published[table] = target.publish(table, damaged.drop("defects"))
-        return published[table].agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-        ).withColumn("defects_planted", manifest.agg(F.count("*")).scalar())
+        # In one stage all the draws would compile to a method too long for the JVM to optimize.
+        granted = materialize(draw_loans(slots, customers, seed, prefix=prefix))
+        return with_drawn_delinquency(granted, customers, seed)
 
-    reports = [build(CUSTOMERS), *side_by_side(spark, build, BANK_TABLES[1:])]
+    steps = [
+        lambda: publish_facts(TRANSACTIONS, draw_transactions(active, branches, countries, seed)),
+        lambda: publish_facts(LOANS, loans()),
+        lambda: publish(BRANCHES, branches),
+        lambda: publish(KPIS, materialize(draw_daily_kpis(countries, seed))),
+    ]
+    side_by_side(spark, lambda step: step(), steps)
     return replace_table(stack(reports), f"{folder}/build_report")
 
 
@@ -98,5 +97,5 @@ def build_bank_dataset(
     multiplies the customers and the portfolio.
     """
     countries = read_table(spark, data_dir, COUNTRIES) if data_dir else standard_countries(spark)
-    folder = output_folder(spark, out_dir)
+    folder = folder_for_bank(spark, out_dir, data_dir)
     return build_bank(scaled(countries, scale), folder, seed, schema, prefix, transacting_customers)

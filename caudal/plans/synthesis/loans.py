@@ -41,7 +41,7 @@ def draw_loans(
     term = draws.choice_by("term", "product_type", setting(PRODUCTS, "term_months"))
     principal = draws.uniform("principal", *bounds_by("product_type", setting(PRODUCTS, "principal")))
     rate = draws.uniform("rate", *bounds_by("product_type", setting(PRODUCTS, "rate")))
-    contracts = (
+    granted = (
         with_random_borrower(slots.select("row_id", "country_code"), customers, seed, prefix)
         .withColumn("product_type", draws.choice("product", setting(PRODUCTS, "weight")))
         .withColumn("disbursement_date", draws.day("start", profile.DISBURSED_FROM, profile.DISBURSEMENT_DAYS))
@@ -55,7 +55,7 @@ def draw_loans(
         markup=draws.uniform("markup", *profile.INSTALMENT_MARKUP),
     )
     product_code = recode("product_type", {product: product[:3].upper() for product in PRODUCTS})
-    return contracts.select(
+    return granted.select(
         "row_id",
         business_key(prefix, F.col("country_code"), product_code, padded("row_id", 6)).alias("loan_id"),
         "customer_id",

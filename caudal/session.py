@@ -1,7 +1,8 @@
 """Starting a Spark session, and using all of it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these settings, so the jobs also run in a session made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,9 +34,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a step should use when its output is far larger than its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a step should use when its output is far larger than its input.
+
+    A cluster may not have all its executors yet, so there the number of shuffle partitions counts too.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Use this many shuffle partitions within a block. A stream that starts there keeps them for good."""
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def side_by_side(

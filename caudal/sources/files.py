@@ -20,6 +20,10 @@ class Files:
     def _path(self, name: str):
         return self._new_path(f"{self._folder}/{name}")
 
+    def address(self) -> str:
+        """The folder's full address, which is the same however its path was spelled."""
+        return self._system.makeQualified(self._path("")).toString().rstrip("/")
+
     def exists(self, name: str = "") -> bool:
         return self._system.exists(self._path(name))
 

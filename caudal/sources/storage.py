@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caudal.session import is_local
 from caudal.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,11 +20,10 @@ def _local_folder() -> str:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return f"{folder}/caudal"
-    if context.master.startswith("local"):
+    if is_local(spark):
         return _local_folder()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
@@ -33,6 +33,14 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def folder_for_bank(spark: SparkSession, out_dir: str | None, data_dir: str | None) -> str:
+    """The output folder of a job whose tables are named like its inputs, which it must not overwrite."""
+    folder = output_folder(spark, out_dir)
+    if data_dir and Files(spark, folder).address() == Files(spark, data_dir).address():
+        raise ValueError(f"{folder} holds the input tables; choose another folder for the output")
+    return folder
+
+
 def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*partition_by).parquet(path)

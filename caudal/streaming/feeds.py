@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,9 +39,10 @@ def table_feed(
     return reader.option("maxFileAge", ANY_AGE).parquet(path).select(*rows.columns)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(writer: DataStreamWriter, started_with: AbstractContextManager | None = None) -> None:
     """Process everything that has arrived, batch by batch, and then stop."""
-    query = writer.trigger(availableNow=True).start()
+    with started_with or nullcontext():
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

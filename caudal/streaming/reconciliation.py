@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.functions.dates import utc_day
 from caudal.functions.money import MONEY, decimal_cents, to_money
-from caudal.functions.values import array_total
 from caudal.operators.combine import lookup, stack
 from caudal.plans.views import is_approved
 from caudal.sources.schemas import LEDGER, TRANSACTIONS
@@ -32,22 +31,20 @@ _OUTCOMES = f"{_APPROVED}, entries bigint, posted_amount {MONEY}, first_posted_a
 def posting_outcomes(approved: DataFrame, postings: DataFrame, days_to_post: int) -> DataFrame:
     """Each approved row with the postings made in the ``days_to_post`` UTC days that begin with its ``day``.
 
-    Postings are summed per id and day, and an id's days, which the calendar bounds, go in one array. The
-    join then finds one row per id, even if that id is repeated many times on both sides.
+    Postings are summed under each transaction day that they would be in time for. The join then finds one
+    row per transaction, even if an id is repeated many times on both sides.
     """
-    posted_days = (
-        postings.groupBy("transaction_id", "day")
-        .agg(F.count("*").alias("entries"), F.sum("cents").alias("cents"), F.min("posted_at").alias("first"))
-        .groupBy("transaction_id")
-        .agg(F.collect_list(F.struct("day", "entries", "cents", "first")).alias("days"))
+    in_time = (
+        postings.withColumn("day", F.explode(F.array(*[F.date_sub("day", wait) for wait in range(days_to_post)])))
+        .groupBy("transaction_id", "day")
+        .agg(F.count("*").alias("entries"), F.sum("cents").alias("cents"), F.min("posted_at").alias("first_posted_at"))
     )
-    in_time = F.filter("days", lambda posted: F.datediff(posted["day"], "day").between(0, days_to_post - 1))
-    return lookup(approved, posted_days, ["transaction_id"]).withColumn("days", in_time).select(
+    return lookup(approved, in_time, ["transaction_id", "day"]).select(
         *approved.columns,
-        array_total(F.col("days.entries"), "bigint").alias("entries"),
-        to_money(array_total(F.col("days.cents"), "bigint")).alias("posted_amount"),
-        F.array_min("days.first").alias("first_posted_at"),
-        F.when(F.array_size("days") > 0, "posted").otherwise("overdue").alias("outcome"),
+        F.zeroifnull("entries").alias("entries"),
+        to_money(F.zeroifnull("cents")).alias("posted_amount"),
+        "first_posted_at",
+        F.when(F.col("entries") > 0, "posted").otherwise("overdue").alias("outcome"),
     )
 
 

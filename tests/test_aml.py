@@ -61,7 +61,7 @@ def test_thresholds_are_parameters_and_a_rerun_replaces_the_alerts(spark, tmp_pa
 def test_clusters_are_consistent_tight_and_reproducible(spark, cluster, request, bank_name):
     data_dir = request.getfixturevalue(bank_name)
     used = {row["customer_id"]: row["channels"] for row in query(data_dir, CHANNEL_USE).to_pylist()}
-    profiles = {name: tuple(channels.count(c) / len(channels) for c in bank.CHANNELS) for name, channels in used.items()}
+    profiles = {name: tuple(own.count(channel) / len(own) for channel in bank.CHANNELS) for name, own in used.items()}
 
     def distances(assignment: dict) -> dict[str, float]:
         members = defaultdict(list)
@@ -72,7 +72,8 @@ def test_clusters_are_consistent_tight_and_reproducible(spark, cluster, request,
 
     rows = records(jobs.aml_behaviour_clusters(spark, data_dir))
     found = {row["customer_id"]: row["cluster_no"] for row in rows}
-    assert sorted((row["customer_id"], row["transactions"]) for row in rows) == sorted((k, len(v)) for k, v in used.items())
+    assert len(rows) == len(found) == len(used)
+    assert all(row["transactions"] == len(used[row["customer_id"]]) for row in rows)
     assert set(found.values()) <= set(range(5))
     assert len({(profiles[name], number) for name, number in found.items()}) == len(set(profiles.values()))
     assert {row["customer_id"]: row["distance"] for row in rows} == pytest.approx(distances(found), abs=1e-7)

@@ -25,7 +25,8 @@ def test_keyword_parameters_become_typed_options():
 def test_running_a_job_saves_its_result(spark, tiny, tmp_path):
     with mock.patch.object(cli, "build_session", return_value=spark):
         cli.main(["portfolio_risk_metrics", "--data", tiny, "--by", "status", "--save", str(tmp_path / "result")])
-    assert spark.read.parquet(str(tmp_path / "result")).columns == ["status", "loans", "balance", "npl_ratio", "mora_ratio"]
+    saved = spark.read.parquet(str(tmp_path / "result"))
+    assert saved.columns == ["status", "loans", "balance", "npl_ratio", "mora_ratio"]
 
 
 def test_every_job_is_in_the_help_and_the_readme():

@@ -130,7 +130,8 @@ def test_only_the_seed_decides(spark, small):
 def test_the_drill_stops_planting_when_good_rows_run_out(spark, tmp_path):
     good = {"transaction_id": "T", "customer_id": "BANK-XX-CLI-900000", "transaction_date": bank.AS_OF, "amount": 5.0}
     transactions = [good] * 190 + [good | {"amount": -1.0}, good | {"amount": NAN}]
-    data_dir = write_tables(tmp_path, fact_transacciones=transactions, dim_clientes=[{"customer_id": good["customer_id"]}])
+    customers = [{"customer_id": good["customer_id"]}]
+    data_dir = write_tables(tmp_path, fact_transacciones=transactions, dim_clientes=customers)
     assert tuples(jobs.defect_detection_recall(spark, data_dir, seed=3)) == [
         ("approved_zero", 0, 150, 150, 150),
         ("missing_date", 0, 30, 30, 30),

@@ -9,7 +9,8 @@ from tests.support import records, session_with, stored_rows, tuples, write_tabl
 
 
 def grant(principal: str, role: str, code: str | None, until: date | None = None) -> dict:
-    return {"principal": principal, "role_name": role, "country_code": code, "valid_from": bank.AS_OF, "valid_to": until}
+    validity = {"valid_from": bank.AS_OF, "valid_to": until}
+    return {"principal": principal, "role_name": role, "country_code": code, **validity}
 
 
 def as_seen_by(role: str, customer: dict) -> dict:
@@ -19,7 +20,8 @@ def as_seen_by(role: str, customer: dict) -> dict:
     if role == "analista":
         name, score = customer["customer_name"], customer["credit_score"]
         seen |= {column: customer[column] for column in ("segment", "country_code", "risk_profile")}
-        seen |= {"customer_name": None if name is None else f"{name[:1]}***", "credit_score": score and score // 50 * 50}
+        seen["customer_name"] = None if name is None else f"{name[:1]}***"
+        seen["credit_score"] = None if score is None else score // 50 * 50
     return seen
 
 
@@ -44,7 +46,8 @@ def test_policy_and_salt_are_parameters(spark, awkward):
 
     # The salts are made up for the test.
     salted = view(spark, salt="pepper")
-    assert {name for row in salted for name in row if row[name] is not None} == {"role_name", "row_id", "customer_token"}
+    shown = {name for row in salted for name in row if row[name] is not None}
+    assert shown == {"role_name", "row_id", "customer_token"}
     assert view(session_with(spark, {SALT_SETTING: "pepper"})) == salted
     assert not {row["customer_token"] for row in salted} & {row["customer_token"] for row in view(spark, salt="clove")}
 
@@ -54,11 +57,16 @@ def test_rows_follow_the_principal_and_the_day(spark, tmp_path):
         tmp_path,
         dim_clientes=[{"customer_id": code, "country_code": code} for code in ("NI", "CR")],
         fact_transacciones=[{"customer_id": customer_id} for customer_id in ("NI", "CR", None)],
-        permisos_acceso=[grant("all", "soporte", "*"), grant("one", "soporte", "CR", bank.AS_OF), grant("none", "x", None)],
+        permisos_acceso=[
+            grant("all", "soporte", "*"),
+            grant("one", "soporte", "CR", until=bank.AS_OF),
+            grant("none", "soporte", None),
+        ],
     )
 
     def visible(principal: str, day: date = bank.AS_OF) -> list[int]:
-        return [row_id for (row_id,) in tuples(jobs.row_filtering(spark, data_dir, principal=principal, day=day), "row_id")]
+        rows = jobs.row_filtering(spark, data_dir, principal=principal, day=day)
+        return [row_id for (row_id,) in tuples(rows, "row_id")]
 
     assert visible("all") == [1, 2, 3]
     assert visible("one") == [2]
@@ -67,7 +75,8 @@ def test_rows_follow_the_principal_and_the_day(spark, tmp_path):
 
 
 def test_extracts_are_per_principal_and_end_with_the_grants(spark, tmp_path):
-    grants = [grant("mixed", "auditor", "NI"), grant("mixed", "analista", "*"), grant("leaver", "auditor", "CR", bank.AS_OF)]
+    grants = [grant("mixed", "auditor", "NI"), grant("mixed", "analista", "*")]
+    grants.append(grant("leaver", "auditor", "CR", until=bank.AS_OF))
     data_dir = write_tables(
         tmp_path / "data",
         dim_clientes=[{"customer_id": "C", "customer_name": "Cliente"}],

@@ -36,7 +36,7 @@ def test_loading_a_night_again_adds_no_rows(spark, awkward, tmp_path, job):
         (jobs.silver_kpis, silver.cleanse_kpis, KPIS, [COUNTRIES]),
     ],
 )
-def test_silver_and_quarantine_are_replaced_and_silver_is_clean(spark, tiny, small, tmp_path, job, cleanse, name, lookups):
+def test_both_zones_are_replaced_and_silver_is_clean(spark, tiny, small, tmp_path, job, cleanse, name, lookups):
     job(spark, tiny, str(tmp_path))
     job(spark, small, str(tmp_path))
     kept, quarantined = (spark.read.parquet(f"{tmp_path}/{name}/zone={zone}") for zone in ("silver", "quarantine"))
@@ -51,20 +51,20 @@ def test_late_loads_rewrite_only_the_months_they_change(spark, tmp_path):
         dates = {"transaction_date": month and date(2026, month, 1), "load_date": date(2026, loaded_in, 2)}
         return {"transaction_id": transaction_id, "amount": amount, "status": "Aprobada", **dates}
 
-    first = [sent("stays", 1, 1.0, 1), sent("moves", 2, 20.0, 2), sent("grows", 3, 300.0, 3), sent("undated", 3, 4.0, 3)]
-    later = [sent("stays", 1, 1.0, 4), sent("moves", 4, 20.0, 4), sent("grows", 3, 350.0, 5), sent("undated", None, 4.0, 5)]
+    first = [sent("stays", 1, 1.0, 1), sent("moves", 2, 20.0, 2), sent("grows", 3, 300.0, 3)]
+    first.append(sent("undated", 3, 4.0, 3))
+    later = [sent("stays", 1, 1.0, 4), sent("moves", 4, 20.0, 4), sent("grows", 3, 350.0, 5)]
+    later.append(sent("undated", None, 4.0, 5))
     data_dir, out_dir = write_tables(tmp_path / "data", fact_transacciones=first + later), str(tmp_path / "out")
     expected = [
+        (date(2026, 1, 1), None, 1, Decimal(1), 1, Decimal(1), False),
         (date(2026, 3, 1), None, 1, Decimal(350), 2, Decimal(304), True),
         (date(2026, 4, 1), None, 1, Decimal(20), None, None, False),
     ]
     with stopping_at(VersionedTable, "_commit", 2):
         jobs.gold_late_refresh(spark, data_dir, out_dir)
     for _ in range(2):
-        assert tuples(jobs.gold_late_refresh(spark, data_dir, out_dir)) == [
-            (date(2026, 1, 1), None, 1, Decimal(1), 1, Decimal(1), False),
-            *expected,
-        ]
+        assert tuples(jobs.gold_late_refresh(spark, data_dir, out_dir)) == expected
     gold = branch_totals_table(spark, out_dir)
     assert gold.latest.number == 2
     assert gold.latest.folders["202601"] == gold.version(1).folders["202601"]
@@ -80,7 +80,7 @@ def test_a_correction_leaves_its_old_day_and_an_invalid_one_replaces_nothing(spa
     out_dir = str(tmp_path / "out")
 
     first_night = jobs.nightly_medallion_run(spark, data_dir, out_dir, through=date(2026, 5, 2))
-    assert tuples(first_night, "transaction_date", "approved_amount") == [(date(2026, 4, 30), 0.1), (date(2026, 5, 1), 0.2)]
+    assert tuples(first_night) == [(date(2026, 4, 30), None, 1, 1, 0.1), (date(2026, 5, 1), None, 1, 1, 0.2)]
     final = [(date(2026, 5, 1), None, 2, 2, 5.2)]
     assert tuples(jobs.nightly_medallion_run(spark, data_dir, out_dir)) == final
 
@@ -114,3 +114,9 @@ def test_a_short_load_is_an_error(spark, awkward, tmp_path):
     lossy = mock.patch.object(Schema, "publish", lambda _, name, rows: rows.limit(3) if name == LOANS else rows)
     with lossy, pytest.raises(IncompleteLoadError, match=LOANS):
         jobs.publish_gold_tables(spark, awkward, str(tmp_path), schema="lossy")
+
+
+@pytest.mark.parametrize("job", [jobs.publish_gold_tables, jobs.build_bank_dataset])
+def test_the_input_tables_are_never_overwritten(spark, tmp_path, job):
+    with pytest.raises(ValueError, match="holds the input tables"):
+        job(spark, write_tables(tmp_path), f"file:{tmp_path}/./")

@@ -62,14 +62,16 @@ def test_estimates_ignore_repeats_and_order(spark):
 
 
 def test_percentiles_stand_near_their_rank(spark, data_dir):
-    groups = {(row["country_code"], row["segment"]): row["amounts"] for row in query(data_dir, SORTED_AMOUNTS).to_pylist()}
+    exact = query(data_dir, SORTED_AMOUNTS).to_pylist()
+    groups = {(row["country_code"], row["segment"]): row["amounts"] for row in exact}
     estimates = records(jobs.approx_amount_quantiles(spark, data_dir))
     assert len(estimates) == len(groups)
     for row in estimates:
         amounts = groups[row["country_code"], row["segment"]]
         assert (row["transactions"], row["min_amount"], row["max_amount"]) == (len(amounts), amounts[0], amounts[-1])
         for name, fraction in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
-            first, last, slack = bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name]), 0.001 * len(amounts) + 1
+            first, last = bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name])
+            slack = 0.001 * len(amounts) + 1
             assert first <= last and first - slack <= fraction * len(amounts) <= last + slack
 
 

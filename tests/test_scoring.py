@@ -62,8 +62,8 @@ def test_a_book_without_defaults_has_no_auc(spark, tmp_path):
     book = [{"loan_id": f"L{number}", "customer_id": f"C{number}", "days_past_due": 0} for number in range(40)]
     data_dir = write_tables(tmp_path, fact_cartera_creditos=book)
     assert set(tuples(jobs.credit_model_train(spark, data_dir), "probability", "test_auc")) == {(0, None)}
-    selection = tuples(jobs.credit_model_selection(spark, data_dir), "candidate_no", "loans_scored", "mean_auc", "chosen")
-    assert selection == [(number, 40, None, number == 1) for number in (1, 2, 3, 4)]
+    selection = tuples(jobs.credit_model_selection(spark, data_dir).drop("description"))
+    assert selection == [(number, 40, 0, None, number == 1) for number in (1, 2, 3, 4)]
 
 
 def test_selection_scores_every_loan_once_and_saves_the_best(spark, large, tmp_path):
@@ -77,7 +77,8 @@ def test_selection_scores_every_loan_once_and_saves_the_best(spark, large, tmp_p
 
     log = records(spark.read.parquet(str(tmp_path / "model_runs")))
     assert len({(row["description"], row["split"]) for row in log}) == len(log) == 12
-    assert mean(row["auc"] for row in log if row["description"] == best["description"]) == pytest.approx(best["mean_auc"])
+    folds = [row["auc"] for row in log if row["description"] == best["description"]]
+    assert mean(folds) == pytest.approx(best["mean_auc"])
     refitted = predict(PipelineModel.load(log[0]["model_path"]), labelled_features(spark, large))
     assert auc_of_all_pairs(tuples(refitted, "probability", "label")) > best["mean_auc"] - 0.01
 

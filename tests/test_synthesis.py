@@ -81,7 +81,8 @@ def test_customers(spark, large):
 def test_branches(spark, tmp_path):
     countries = [country("PA", 2, "Panamá", branches=10_500), country("CR", 2, "Costa Rica", branches=3)]
     countries.append(country("NI", 1, "Nicaragua", branches=0))
-    rows = on_spine(jobs.generate_branches(spark, write_tables(tmp_path, dim_paises=countries)), {"CR": 3, "PA": 10_500})
+    data_dir = write_tables(tmp_path, dim_paises=countries)
+    rows = on_spine(jobs.generate_branches(spark, data_dir), {"CR": 3, "PA": 10_500})
     for row in rows:
         assert row["branch_id"] == f"SUC-{row['country_code']}-{row['row_id']:04d}"
         assert row["branch_name"] == f"BANK {row['city']} #{row['local_no']}"
@@ -125,8 +126,8 @@ def test_loans(spark, large):
 
 def test_delinquency_follows_the_borrowers_risk(spark, large):
     rows = records(jobs.generate_loan_delinquency(spark, large))
-    customers = first_customers(large)
-    risks = {row["loan_id"]: customers.get(row["customer_id"], {}).get("risk_profile") for row in stored_rows(large, LOANS)}
+    customers, loans = first_customers(large), stored_rows(large, LOANS)
+    risks = {row["loan_id"]: customers.get(row["customer_id"], {}).get("risk_profile") for row in loans}
     weights = {
         "A": [0.90, 0.06, 0.025, 0.01, 0.005],
         "B": [0.82, 0.10, 0.045, 0.025, 0.01],
@@ -246,10 +247,10 @@ def test_standard_settings_scale(spark):
 
 def test_building_a_bank_survives_a_stop_and_its_defects_are_found(spark, cluster, awkward, tmp_path):
     clean_run, stopped_run = str(tmp_path / "clean"), str(tmp_path / "stopped")
-    report = {name: counts for name, *counts in tuples(jobs.build_bank_dataset(spark, awkward, clean_run, schema="once"))}
+    report = tuples(jobs.build_bank_dataset(spark, awkward, clean_run, schema="once"))
     transactions = spark.table(f"once.{TRANSACTIONS}").count()
     assert transactions == pytest.approx(90 * 383, rel=0.2)
-    assert report == {
+    assert {name: counts for name, *counts in report} == {
         CUSTOMERS: [90, 54],
         BRANCHES: [36, 21],
         TRANSACTIONS: [transactions, 265],

@@ -16,8 +16,11 @@ def listed_tracks(body: str) -> list:
         return []
 
 
-def without_nulls(text: str):
-    return json.loads(text, object_hook=lambda fields: {k: v for k, v in fields.items() if v is not None and k != "owner"})
+def declared_content(text: str):
+    def declared(fields: dict) -> dict:
+        return {name: value for name, value in fields.items() if value is not None and name != "owner"}
+
+    return json.loads(text, object_hook=declared)
 
 
 @pytest.mark.parametrize("bank", ["small", "awkward"])
@@ -39,7 +42,7 @@ def test_lookup_returns_the_last_track_with_the_id(spark, request, bank):
             continue
         position, track = known[key]
         steps = track.get("steps") or []
-        assert without_nulls(answer.pop("track_json")) == without_nulls(json.dumps(track))
+        assert declared_content(answer.pop("track_json")) == declared_content(json.dumps(track))
         assert answer == {
             "track_position": position,
             "title": track.get("title"),
@@ -52,5 +55,6 @@ def test_lookup_returns_the_last_track_with_the_id(spark, request, bank):
 def test_one_step_of_eight_rounds_up_to_thirteen_percent(spark, tmp_path):
     body = json.dumps({"tracks": [{"id": "t", "steps": []}, {"id": "t", "steps": [{}] * 8}]})
     toggles = [{"user_id": 1, "doc_id": 1, "track_id": "t", "step_id": step} for step in "abb"]
-    data_dir = write_tables(tmp_path, track_docs=[{"body": body}], step_toggles=[*toggles, toggles[0] | {"toggle_id": 1}])
+    toggles.append(toggles[0] | {"toggle_id": 1})
+    data_dir = write_tables(tmp_path, track_docs=[{"body": body}], step_toggles=toggles)
     assert tuples(jobs.completion_progress(spark, data_dir)) == [(1, 1, "t", 1, 8, 13)]
