@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import json
+import os
 import types
 import typing
 from collections.abc import Callable, Sequence
@@ -45,7 +46,8 @@ def _add_job(commands, job: Callable) -> None:
             parser.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
     parser.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if it isn't saved")
-    parser.add_argument("--master", help="the Spark master, if not run through spark-submit")
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    parser.add_argument("--master", default=None if submitted else "local[*]", help="not needed with spark-submit")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,62 +1,87 @@
-"""Column profiles, the first look at an unfamiliar table."""
+"""Column profiles, the first look at unfamiliar tables.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+All columns of one kind, from whichever table, are unpivoted into one narrow stream of values and share a
+pre-aggregated shuffle. So each column is read once, and no value is turned into text to be compared.
+"""
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FractionalType, IntegralType, StructField
+from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType
 
 from caudal.functions.values import nan_to_null, total
 from caudal.operators.combine import stack
 from caudal.sources.tables import read_bank
 
-# A cell holds its value in the one slot of its kind, so that all columns can share an aggregation
-# without losing anything in a conversion to text.
-_SLOTS = {"whole": "bigint", "fraction": "double", "day": "date", "text": "string"}
+_KINDS = {IntegralType: "bigint", FractionalType: "double", DateType: "date", DataType: "string"}
+
 
+class _Profiled(NamedTuple):
+    table: str
+    name: str
+    kind: str
 
-def _slot(column: StructField) -> str:
-    kinds = {IntegralType: "whole", FractionalType: "fraction", DateType: "day"}
-    return next((slot for kind, slot in kinds.items() if isinstance(column.dataType, kind)), "text")
 
+def _kind(data_type: DataType) -> str:
+    return next(kind for family, kind in _KINDS.items() if isinstance(data_type, family))
 
-def _cell(position: int, column: StructField) -> list[Column]:
-    own = _slot(column)
-    value = F.col(column.name).cast(_SLOTS[own])
-    value = nan_to_null(value) if own == "fraction" else value
-    return [F.lit(position), *[value if slot == own else F.lit(None).cast(kind) for slot, kind in _SLOTS.items()]]
 
+def _statistics(tables: Mapping[str, DataFrame], columns: Mapping[int, _Profiled], kind: str) -> DataFrame:
+    """The profile of the numbered columns, which are all of one kind."""
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """Exact counts and extremes of every column, from one scan and one pre-aggregated shuffle."""
-    columns = table.schema.fields
-    cells = [part for position, column in enumerate(columns) for part in _cell(position, column)]
-    values = table.select(F.stack(F.lit(len(columns)), *cells).alias("position", *_SLOTS))
-    frequencies = values.groupBy("position", *_SLOTS).agg(F.count("*").alias("rows"))
+    def cells(table: str) -> DataFrame:
+        own = {number: column.name for number, column in columns.items() if column.table == table}
+        pairs = [part for number, name in own.items() for part in (F.lit(number), F.col(name).cast(kind))]
+        return tables[table].select(F.stack(F.lit(len(own)), *pairs).alias("column_no", "value"))
 
-    number = F.coalesce("fraction", "whole")
-    missing = number.isNull() & F.col("day").isNull() & F.col("text").isNull()
+    value = F.col("value")
+    frequencies = (
+        stack(map(cells, sorted({column.table for column in columns.values()})))
+        .groupBy("column_no", (nan_to_null(value) if kind == "double" else value).alias("value"))
+        .agg(F.count("*").alias("rows"))
+    )
     # One weightless row per column keeps the columns of an empty table in the profile.
-    placeholders = table.sparkSession.range(len(columns)).select(F.col("id").cast("int").alias("position"))
-    name = F.get(F.lit(table.columns), "position")
+    listed = frequencies.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))))
+
+    number = (value if kind in ("bigint", "double") else F.lit(None)).cast("double")
+    day, text = ((value if kind == wanted else F.lit(None)).cast(wanted) for wanted in ("date", "string"))
     return (
-        stack([frequencies, placeholders])
-        .groupBy(name.alias("column_name"))
+        stack([frequencies, listed.toDF("column_no")])
+        .groupBy("column_no")
         .agg(
             total("rows").alias("row_count"),
-            total(F.when(missing, F.col("rows"))).alias("missing"),
-            F.count_if(~missing).alias("distinct_values"),
-            F.zeroifnull(F.max(F.when(~missing, F.col("rows")))).alias("top_count"),
+            total(F.when(value.isNull(), F.col("rows"))).alias("missing"),
+            F.count(value).alias("distinct_values"),
+            F.zeroifnull(F.max(F.when(value.isNotNull(), F.col("rows")))).alias("top_count"),
             F.min(number).alias("min_number"),
             F.max(number).alias("max_number"),
-            F.min("day").alias("min_date"),
-            F.max("day").alias("max_date"),
-            F.max(F.length("text")).alias("max_length"),
+            F.min(day).alias("min_date"),
+            F.max(day).alias("max_date"),
+            F.max(F.length(text)).alias("max_length"),
         )
     )
 
 
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Exact counts and extremes of every column. Null and NaN are missing; empty text is a value."""
+    columns = [
+        _Profiled(name, column.name, _kind(column.dataType))
+        for name, table in tables.items()
+        for column in table.schema
+    ]
+    profiles = stack(
+        _statistics(tables, {number: column for number, column in enumerate(columns) if column.kind == kind}, kind)
+        for kind in sorted({column.kind for column in columns})
+    )
+    return profiles.select(
+        F.get(F.lit([column.table for column in columns]), "column_no").alias("table_name"),
+        F.get(F.lit([column.name for column in columns]), "column_no").alias("column_name"),
+        *profiles.drop("column_no").columns,
+    )
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the five bank tables."""
-    return stack(
-        profile_columns(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in read_bank(spark, data_dir).items()
-    )
+    return profile_tables(read_bank(spark, data_dir))

@@ -24,14 +24,18 @@ from caudal.sources.storage import materialize, output_folder
 STANDARD_MODEL = Candidate("logistic regression", {"regParam": 0.01, "tol": 1e-4})
 CANDIDATES = (
     STANDARD_MODEL,
-    Candidate("logistic regression", {"regParam": 0.002, "elasticNetParam": 1.0, "tol": 1e-4}),
-    Candidate("random forest", {"numTrees": 20, "maxDepth": 5, "featureSubsetStrategy": "onethird"}),
-    Candidate("gradient-boosted trees", {"maxIter": 8, "maxDepth": 3, "stepSize": 0.3}),
+    Candidate("logistic regression", {"regParam": 0.1, "tol": 1e-4}),
+    Candidate("random forest", {"numTrees": 12, "maxDepth": 5, "featureSubsetStrategy": "onethird"}),
+    Candidate("gradient-boosted trees", {"maxIter": 6, "maxDepth": 3, "stepSize": 0.3}),
 )
 
 
-def _with_borrower(features: DataFrame) -> DataFrame:
-    return features.where(F.col("customer_id").isNotNull())
+def _training_table(features: DataFrame) -> DataFrame:
+    """The loans that have a borrower to split by, computed once for the many passes of the fits."""
+    loans = materialize(features.where(F.col("customer_id").isNotNull()))
+    if loans.isEmpty():
+        raise ValueError("there is no loan with a borrower and a known outcome to learn from")
+    return loans
 
 
 def train(
@@ -44,7 +48,7 @@ def train(
     """Fit on the training customers, then score all loans with the model as it was saved and loaded."""
     run = Run(folder, "train", seed=seed, test_share=test_share, **candidate.settings)
     held_out = Draws(seed, "split", "customer_id").unit("test") < test_share
-    loans = materialize(_with_borrower(features).withColumn("split", F.when(held_out, "test").otherwise("train")))
+    loans = _training_table(features.withColumn("split", F.when(held_out, "test").otherwise("train")))
     save_model(candidate.estimator(seed).fit(vectorized(loans.where(F.col("split") == "train"))), run.model_path)
 
     predictions = predict(PipelineModel.load(run.model_path), loans)
@@ -64,7 +68,7 @@ def cross_validate(
     """Score every loan once per candidate while held out, then refit the best on all loans and save it."""
     run = Run(folder, "select", seed=seed, folds=folds)
     fold_no = Draws(seed, "split", "customer_id").integer("fold", 1, folds + 1)
-    loans = materialize(vectorized(_with_borrower(features).withColumn("fold", fold_no), "fold"))
+    loans = _training_table(vectorized(features.withColumn("fold", fold_no), "customer_id", "fold"))
     numbered = dict(enumerate(candidates, start=1))
 
     def held_out_predictions(trial: tuple[int, int]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting a Spark session, and using all of it."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,10 +28,20 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# On one machine the tables are small, so it pays to cut them finer than Spark does to keep all cores busy.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    SHUFFLE_PARTITIONS: str(os.cpu_count()),
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; without ``master`` that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("caudal").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("caudal").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

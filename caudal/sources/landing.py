@@ -1,11 +1,13 @@
 """The landing zone, where transaction files arrive as text.
 
-Its layout is ``batch_date=<night>/file_name=<name>/<parts>``. A file is a folder of any number of
-parts, so that a very large one is written and read by many tasks.
+A zone has one of two layouts. Senders drop plain files as ``batch_date=<night>/<name>``. Lines that are
+laid out from a table go to ``batch_date=<night>/file_name=<name>/<parts>``, where a file is a folder of any
+number of parts, so that a very large one is written by many tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from caudal.sources.files import ANY_AGE, Files
@@ -26,22 +28,33 @@ def land_lines(lines: DataFrame, landing: str) -> None:
     writer.partitionBy("batch_date", "file_name").text(landing, lineSep="\n")
 
 
+def _first_entry(spark: SparkSession, landing: str) -> str:
+    zone = Files(spark, landing)
+    return next((name for night in zone.names() for name in zone.names(night)), "")
+
+
+def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    if _first_entry(spark, landing).startswith("file_name="):
+        return reader.schema(_LINES).text(landing, lineSep="\n")
+    # Spark gives the name as in a URL, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return reader.schema("raw_line string, batch_date date").text(landing).withColumn("file_name", name)
+
+
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed line with its ``batch_date`` and ``file_name``. Filters on those two skip whole files."""
-    if not Files(spark, landing).names():
+    if not _first_entry(spark, landing):
         return no_rows(spark, StructType.fromDDL(_LINES))
-    return spark.read.schema(_LINES).text(landing, lineSep="\n")
+    return _lines(spark, spark.read, landing)
 
 
-def landed_parts(spark: SparkSession, landing: str) -> DataFrame:
-    """``batch_date`` and ``file_name`` once for each landed part, from the listing alone."""
-    if not Files(spark, landing).names():
-        return no_rows(spark, StructType.fromDDL(_FILE))
-    listing = spark.read.format("binaryFile").load(landing)
-    return listing.select("batch_date", F.col("file_name").cast("string"))
+def stream_landed(spark: SparkSession, landing: str, parts_per_batch: int) -> DataFrame:
+    """The same lines as a stream that picks up files as they land. The first must be there already."""
+    return _lines(spark, spark.readStream.options(maxFilesPerTrigger=parts_per_batch, maxFileAge=ANY_AGE), landing)
 
 
-def stream_landed(spark: SparkSession, landing: str, parts_per_batch: int) -> DataFrame:
-    """The same lines as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(_LINES).options(maxFilesPerTrigger=parts_per_batch, maxFileAge=ANY_AGE)
-    return reader.text(landing, lineSep="\n")
+def laid_out_parts(spark: SparkSession, landing: str) -> DataFrame:
+    """``batch_date`` and ``file_name`` once for each part that ``land_lines`` wrote, from the listing alone."""
+    if not _first_entry(spark, landing):
+        return no_rows(spark, StructType.fromDDL(_FILE))
+    return spark.read.format("binaryFile").load(landing).select("batch_date", F.col("file_name").cast("string"))

@@ -22,6 +22,7 @@ from caudal.sources.files import Files
 from caudal.sources.tables import no_rows
 
 UNDATED = "0"
+FOLDERS_PER_TIER = 16
 
 
 def period_of(day: Column | str) -> Column:
@@ -36,6 +37,10 @@ def periods_around(rows: DataFrame, day: Column, days: int) -> list[str]:
     return [str(period) for period in distinct_values(rows, F.explode(nearby))]
 
 
+def _tier(folder: str) -> int:
+    return int(folder.split("/")[0].removeprefix("tier-"))
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table: its folders by period, and those that this version appended."""
@@ -49,21 +54,20 @@ class Version:
 class VersionedTable:
     """A table that is appended to or replaced period by period, each time in one atomic step.
 
-    Rows are stored by the month of ``dated_by``; without it they all form one period.
+    Rows are stored by the month of ``dated_by``; without it they all form one period. So that appends don't
+    pile up small files, every ``FOLDERS_PER_TIER`` folders of a tier are rewritten as one of the next. A row
+    is thus rewritten a few times in the life of the table, however long that is.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, dated_by: Column | str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: Column | str | None = None):
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.columns = self._schema.names
+        self._schema = StructType.fromDDL(schema)
         self._period = None if dated_by is None else period_of(dated_by)
         self._files = Files(spark, path)
         self._log = Files(spark, f"{path}/versions")
-        numbers = [int(name.removesuffix(".json")) for name in self._log.names()]
-        self.latest = self.version(max(numbers, default=0))
+        self.columns = self._schema.names
+        self.latest = self.version(max((int(name.removesuffix(".json")) for name in self._log.names()), default=0))
 
     def version(self, number: int) -> Version:
         """A past or present state of the table. Version 0 is the empty table."""
@@ -87,7 +91,9 @@ class VersionedTable:
         return self._scan(folder for number in later for folder in self.version(number).appended)
 
     def append(self, rows: DataFrame, progress: Any = None) -> None:
-        """Add rows without touching any that are stored."""
+        """Add rows to those that are stored."""
+        for period in list(self.latest.folders):
+            self._compact(period)
         written = self._write(rows)
         kept = self.latest.folders
         grown = {period: [*kept.get(period, []), folder] for period, folder in written.items()}
@@ -102,14 +108,25 @@ class VersionedTable:
         kept = {period: held for period, held in self.latest.folders.items() if period not in periods}
         self._commit({**kept, **{period: [folder] for period, folder in written.items()}}, [], progress)
 
+    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _compact(self, period: str) -> None:
+        held = self.latest.folders[period]
+        older, newest = held[:-FOLDERS_PER_TIER], held[-FOLDERS_PER_TIER:]
+        if len(newest) == FOLDERS_PER_TIER and _tier(newest[0]) == _tier(newest[-1]):
+            merged = self._write(self._worth_keeping(self._scan(newest)), _tier(newest[0]) + 1)[period]
+            self._commit({**self.latest.folders, period: [*older, merged]}, [], self.latest.progress)
+            self._compact(period)
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         if not paths:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{self.latest.number + 1}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, tier: int = 0) -> dict[str, str]:
+        folder = f"tier-{tier}/{self.latest.number + 1}-{uuid.uuid4().hex}"
         typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
         if self._period is None:
             rows.select(*typed).write.parquet(f"{self._path}/{folder}")
@@ -128,32 +145,30 @@ class KeyedTable(VersionedTable):
     """A table with one current row per ``key``: the one with the highest ``order``, whenever it came.
 
     A merge writes only the rows that it brings, so its cost follows the batch and not the table, and
-    replayed or late rows can do no harm. Superseded rows are skipped on reading and left behind for good
-    once a period has more than ``most_folders`` folders. All rows of a key must fall in one period.
+    replayed or late rows can do no harm. Superseded rows are skipped on reading and dropped when folders are
+    compacted. All rows of a key must fall in one period.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: str,
         key: Sequence[str],
         order: Sequence[str],
         dated_by: Column | str | None = None,
-        most_folders: int = 16,
     ):
         super().__init__(spark, path, schema, dated_by)
         self._key = key
         self._order = order
-        self._most_folders = most_folders
 
     def current(self, periods: Collection[str] | None = None) -> DataFrame:
         """The row that counts for each key."""
-        return latest_per_key(self.read(periods), self._key, self._order)
+        return self._worth_keeping(self.read(periods))
 
     def merge(self, rows: DataFrame, progress: Any = None) -> None:
         """Insert new keys and update the known ones for which ``rows`` has a higher ``order``."""
-        crowded = [period for period, held in self.latest.folders.items() if len(held) >= self._most_folders]
-        if crowded:
-            self.replace(self.current(crowded), crowded, self.latest.progress)
         self.append(rows, progress)
+
+    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._key, self._order)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caudal.functions.money import to_cents, to_money
 from caudal.functions.values import total
 from caudal.operators.combine import lookup
-from caudal.sources.landing import land_lines, landed_parts, stream_landed
+from caudal.sources.landing import laid_out_parts, land_lines, stream_landed
 from caudal.sources.records import HEADER, parse_lines
 from caudal.sources.schemas import LANDED_LINES
 from caudal.sources.storage import materialize, output_folder
@@ -41,12 +41,12 @@ def stream_file_ingest(
     landing = f"{folder}/landing"
     lines = read_table(spark, data_dir, LANDED_LINES)
     # Landing a file again would give it new parts, which the stream would take for new lines.
-    landed = landed_parts(spark, landing)
+    landed = laid_out_parts(spark, landing)
     if not landed.isEmpty():
         lines = lookup(lines, materialize(landed.distinct()), landed.columns, "left_anti")
     land_lines(lines, landing)
 
-    parts = len(landed_parts(spark, landing).inputFiles())
+    parts = len(laid_out_parts(spark, landing).inputFiles())
     if not parts:
         return file_control_totals(parse_lines(lines))
     bronze = bronze_sink(stream_landed(spark, landing, files_per_batch(parts, batches)), folder)

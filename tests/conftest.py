@@ -13,7 +13,6 @@ from tests.support import session_with
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone, so the tests run in one that is not UTC.

@@ -5,10 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from caudal.sources.landing import land_lines, read_landed
+from caudal.sources.landing import land_lines, read_landed, stream_landed
+from caudal.sources.records import HEADER, parse_lines
 from caudal.sources.storage import materialize, replace_table, shared_folder
 from caudal.sources.tables import conform
 from caudal.sources.versioned import KeyedTable, VersionedTable
+from caudal.streaming.feeds import catch_up
+from caudal.streaming.ingest import bronze_sink
 from tests.support import NAN, frame, session_with, stopping_at, tuples
 
 DATED = "day date, value bigint"
@@ -53,6 +56,19 @@ def test_landed_lines_come_back_unchanged(spark, tmp_path):
     assert tuples(read_landed(spark, str(tmp_path)).where("raw_line != ''")) == sorted(lines)
 
 
+def test_plain_files_from_a_sender_are_read_as_a_table_and_as_a_stream(spark, tmp_path):
+    night = tmp_path / "landing" / f"batch_date={APRIL}"
+    night.mkdir(parents=True)
+    assert read_landed(spark, str(night.parent)).isEmpty()
+    (night / "tx 1+%.csv").write_bytes(f"{HEADER}\r\nT1,,,,2.5,,,,,Aprobada\r\ncut off".encode("utf-8-sig"))
+    expected = [("tx 1+%.csv", APRIL, None, "cut off"), ("tx 1+%.csv", APRIL, "Aprobada", None)]
+
+    sink = bronze_sink(stream_landed(spark, str(night.parent), parts_per_batch=1), str(tmp_path))
+    catch_up(sink.writer())
+    for bronze in (parse_lines(read_landed(spark, str(night.parent))), sink.read()):
+        assert tuples(bronze, "file_name", "batch_date", "status", "corrupt_record") == expected
+
+
 def test_replacing_a_period_leaves_the_others_and_the_past(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), DATED, dated_by="day")
     assert tuples(table.read()) == []
@@ -83,9 +99,20 @@ def test_a_second_writer_fails_instead_of_overwriting(spark, tmp_path):
         second.append(frame(spark, DATED, [(APRIL, 2)]))
 
 
-def test_merging_keeps_the_highest_order_and_sheds_old_rows(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), DATED, ["day"], ["value"], most_folders=2)
-    for batch in ([(MARCH, None), (APRIL, 5)], [(MARCH, 1)], [(APRIL, 2)], [(MARCH, 1)]):
+def test_merging_keeps_the_highest_order_and_compaction_sheds_the_rest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("caudal.sources.versioned.FOLDERS_PER_TIER", 2)
+    table = KeyedTable(spark, str(tmp_path), DATED, ["day"], ["value"])
+    for batch in ([(MARCH, None), (APRIL, 5)], [(MARCH, 1)], [(APRIL, 2)], [], [(MARCH, 1)]):
         table.merge(frame(spark, DATED, batch))
     assert tuples(table.current()) == [(MARCH, 1), (APRIL, 5)]
     assert table.read().count() == 3
+
+
+def test_compaction_changes_neither_the_rows_nor_what_counts_as_appended(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("caudal.sources.versioned.FOLDERS_PER_TIER", 2)
+    table = VersionedTable(spark, str(tmp_path), DATED, dated_by="day")
+    rows = [(MARCH, 0), *[(APRIL, 1)] * 7]
+    for row in rows:
+        table.append(frame(spark, DATED, [row]))
+    assert tuples(table.read()) == tuples(table.appended_after(0)) == rows
+    assert [folder[:6] for folder in table.latest.folders["202604"]] == ["tier-2", "tier-1", "tier-0"]
