@@ -61,9 +61,12 @@ def _contract(edges: DataFrame, pass_no: int, edges_in_memory: int) -> DataFrame
         F.struct(F.xxhash64(end, F.lit(pass_no)).alias("ticket"), F.col(end).alias("node"))
         for end in edges.columns
     ]
-    # Rebalancing splits the edges of a hub over several tasks.
-    dealt = edges.select(F.least(*ends).alias("early"), F.greatest(*ends).alias("late")).hint(
-        "rebalance", "late"
+    # Rebalancing splits the edges of a hub over several tasks. Sorting keeps a node's edges in one chunk, and
+    # makes a task that is rerun after a lost executor cut the same chunks and so choose the same roots.
+    dealt = (
+        edges.select(F.least(*ends).alias("early"), F.greatest(*ends).alias("late"))
+        .hint("rebalance", "late")
+        .sortWithinPartitions("late.ticket", "late", "early")
     )
     roots = _merge_within_tasks(dealt, edges_in_memory).repartition("node").distinct()
     return materialize(roots.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.draws import Draws
@@ -11,9 +11,11 @@ from caudal.operators.numbering import number_rows
 from caudal.sources.storage import materialize
 
 
-def leading_rows(rows: DataFrame, order: Sequence[Column | str], count: int, place: str) -> DataFrame:
+def leading_rows(rows: DataFrame, order: Sequence[str], count: int, place: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task keeps a heap that size; nothing is sorted whole."""
-    return rows.orderBy(*order).limit(count).withColumn(place, F.row_number().over(Window.orderBy(*order)))
+    entry = F.struct(*order, F.struct(*rows.columns).alias("row"))
+    leading = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return leading.select(F.posexplode("entries")).select("col.row.*", (F.col("pos") + 1).alias(place))
 
 
 def first_keys(rows: DataFrame, key: str, count: int, order: str = "row_id") -> DataFrame:

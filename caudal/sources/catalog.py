@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caudal.sources.files import Files
 from caudal.sources.tables import table_path
 
 
@@ -20,8 +21,9 @@ class Schema:
     def __init__(self, spark: SparkSession, name: str, folder: str):
         self._spark = spark
         self._parts = name.split(".")
-        self._folder = folder
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        # The catalog would take a relative path as relative to its warehouse.
+        self._folder = Files(spark, folder).address()
+        location = self._folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(*self._parts)} LOCATION '{location}'")
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def read_bank(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table: read_table(spark, data_dir, table) for table in BANK_TABLES}
 
 
+def file_count(table: DataFrame) -> int:
+    """How many files a table is read from, without fetching their names."""
+    return len(table._jdf.inputFiles())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.sources.files import ANY_AGE, Files
-from caudal.sources.tables import read_table, table_path
+from caudal.sources.tables import file_count, read_table, table_path
 
 BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
@@ -34,7 +34,7 @@ def table_feed(
         if not Files(spark, path).exists("_SUCCESS"):
             size = min(math.ceil(rows.count() / batches), MOST_ROWS_PER_DELIVERY)
             rows.write.option("maxRecordsPerFile", size).parquet(path, mode="overwrite")
-    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    files = file_count(spark.read.schema(rows.schema).parquet(path))
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch(files, batches))
     return reader.option("maxFileAge", ANY_AGE).parquet(path).select(*rows.columns)
 

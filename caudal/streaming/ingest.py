@@ -10,7 +10,7 @@ from caudal.sources.landing import laid_out_parts, land_lines, stream_landed
 from caudal.sources.records import HEADER, parse_lines
 from caudal.sources.schemas import LANDED_LINES
 from caudal.sources.storage import materialize, output_folder
-from caudal.sources.tables import read_table
+from caudal.sources.tables import file_count, read_table
 from caudal.streaming.feeds import BATCHES, catch_up, files_per_batch
 from caudal.streaming.zones import QUARANTINE, ZonedSink
 
@@ -46,7 +46,7 @@ def stream_file_ingest(
         lines = lookup(lines, materialize(landed.distinct()), landed.columns, "left_anti")
     land_lines(lines, landing)
 
-    parts = len(laid_out_parts(spark, landing).inputFiles())
+    parts = file_count(laid_out_parts(spark, landing))
     if not parts:
         return file_control_totals(parse_lines(lines))
     bronze = bronze_sink(stream_landed(spark, landing, files_per_batch(parts, batches)), folder)

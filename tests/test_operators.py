@@ -17,7 +17,7 @@ from caudal.operators.quantiles import with_group_quantiles
 from caudal.operators.sampling import Pools, exact_sample, first_keys
 from caudal.operators.trailing import with_trailing_totals
 from caudal.operators.versions import first_per_key, latest_per_key, net_changes, with_copies
-from tests.support import assert_even, frame, records, tuples
+from tests.support import assert_even, frame, records, session_with, tuples
 
 KEYED = "row_id bigint, key string, value bigint"
 
@@ -143,7 +143,8 @@ def test_trailing_totals_equal_a_scan_of_every_window(cluster):
     assert tuples(totals, "row_id", "window_rows", "window_sum") == expected
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(cluster):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+    in_chunks = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "60"})
     draw = random.Random(11)
     chain = [f"chain {number}" for number in draw.sample(range(900), 900)]
     edges = list(zip(chain, chain[1:], strict=False))
@@ -155,5 +156,5 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(cluster):
     for left, right in edges:
         joined = groups[left] | groups[right]
         groups.update(dict.fromkeys(joined, joined))
-    found = connected_components(frame(cluster, "a string, b string", edges), "a", "b")
+    found = connected_components(frame(in_chunks, "a string, b string", edges), "a", "b", edges_in_memory=100)
     assert tuples(found) == sorted((node, min(group), len(group)) for node, group in groups.items())

@@ -106,3 +106,8 @@ def test_batch_scoring_takes_everything_from_the_stored_model(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", fact_cartera_creditos=[{"loan_id": "L"}])
     jobs.credit_batch_score(spark, data_dir, str(tmp_path), model_path=str(tmp_path / "model.json"))
     assert tuples(spark.read.parquet(str(tmp_path / "credit_scores"))) == [("L", 500, 0.5, True, 0.5, "watch")]
+
+
+def test_an_empty_book_trains_nothing(spark, tmp_path):
+    with pytest.raises(ValueError, match="no loan"):
+        jobs.credit_model_train(spark, write_tables(tmp_path))
