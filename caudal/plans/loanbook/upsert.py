@@ -14,28 +14,32 @@ from caudal.sources.tables import conform, read_tables
 from caudal.sources.versioned import KeyedTable
 
 # A deleted loan stays as a row marked so, which keeps an older change that arrives late from reviving it.
-_STORED = {**LOAN_FIELDS, "effective_date": "date", "change_id": "bigint", "row_id": "bigint", "deleted": "boolean"}
+_STORED = {**LOAN_FIELDS, "effective_date": "date", "change_id": "bigint", "deleted": "boolean"}
+# Changes are spread over the whole book, so rewriting it for each batch would cost far more than the batch.
+BATCHES_PER_REWRITE = 4
 
 
 class LoanBook:
     """The stored loan book. Each merge is atomic and records the nights that it includes."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        order = [*CHANGE_ORDER, "row_id"]
-        self.table = KeyedTable(spark, f"{folder}/loan_book", ddl(_STORED), ["loan_id"], order)
+        self.table = KeyedTable(spark, f"{folder}/loan_book", ddl(_STORED), ["loan_id"], CHANGE_ORDER)
 
     def start_from(self, loans: DataFrame) -> None:
         """Store the starting book unless there is one. Any change beats its rows."""
         if self.table.latest.number == 0:
-            self.table.merge(conform(loans.withColumn("deleted", F.lit(False)), _STORED), progress=[])
+            book = latest_per_key(loans, ["loan_id"]).withColumn("deleted", F.lit(False))
+            self.table.merge(conform(book, _STORED), progress=[])
 
     def merge(self, changes: DataFrame, nights: list[date]) -> None:
         """Apply the inserts, updates and deletes that arrived on these nights."""
         batch = latest_per_key(changes.where(F.col("batch_date").isin(nights)), ["loan_id"], CHANGE_ORDER)
         rows = conform(batch.withColumn("deleted", is_delete()), _STORED)
         self.table.merge(rows, with_nights(self.merged_nights(), nights))
+        self.table.consolidate(most_folders=BATCHES_PER_REWRITE)
 
     def merged_nights(self) -> list[str]:
+        """The nights that the book includes, as ISO dates."""
         return self.table.latest.progress or []
 
     def loans(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.values import holds, is_positive, total
-from caudal.operators.versions import net_changes
+from caudal.operators.versions import latest_per_key, net_changes
 from caudal.plans.medallion.bronze import load_bronze
 from caudal.plans.medallion.totals import correct_totals
 from caudal.plans.nights import pending_batches, with_nights
@@ -64,7 +64,8 @@ class Layers:
 
         rejected = judged.where(F.col("reason").isNotNull()).select(*bronze.columns, "reason")
         replace_partitions(rejected, self.quarantine_path, ["batch_date"])
-        self.silver.merge(judged.where(F.col("reason").isNull()), with_nights(self.finished_nights(), nights))
+        valid = latest_per_key(judged.where(F.col("reason").isNull()), _ID, _ARRIVAL)
+        self.silver.merge(valid, with_nights(self.finished_nights(), nights))
         self.refresh_gold()
 
     def refresh_gold(self) -> None:

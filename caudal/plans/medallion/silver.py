@@ -46,6 +46,13 @@ def store_cleansed(cleansed: DataFrame, out_dir: str | None, table: str) -> Data
     return replace_table(zoned, f"{output_folder(cleansed.sparkSession, out_dir)}/{table}", ["zone"])
 
 
+def read_cleansed(spark: SparkSession, out_dir: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """The silver table, with just the input's columns, and the quarantine, which adds ``reasons``."""
+    stored, columns = spark.read.parquet(f"{out_dir}/{table}"), list(COLUMNS[table])
+    in_silver = F.col("zone") == "silver"
+    return stored.where(in_silver).select(*columns), stored.where(~in_silver).select(*columns, "reasons")
+
+
 def _listed(column: str, values: Sequence[str]) -> Rule:
     return required(column, in_domain(column, values))
 

@@ -162,13 +162,23 @@ class KeyedTable(VersionedTable):
         self._key = key
         self._order = order
 
-    def current(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The row that counts for each key."""
-        return self._worth_keeping(self.read(periods))
+    def current(self) -> DataFrame:
+        """The row that counts for each key. A period with a single folder is read without a shuffle."""
+        layered = self._periods_with_over(1)
+        settled = self.read([period for period in self.latest.folders if period not in layered])
+        return settled.union(self._worth_keeping(self.read(layered)))
 
     def merge(self, rows: DataFrame, progress: Any = None) -> None:
-        """Insert new keys and update the known ones for which ``rows`` has a higher ``order``."""
+        """Insert new keys and update the known ones where ``order`` is higher. ``rows`` has one row per key."""
         self.append(rows, progress)
 
+    def consolidate(self, most_folders: int) -> None:
+        """Rewrite the periods that have more folders than that as one row per key, for the sake of readers."""
+        if crowded := self._periods_with_over(most_folders):
+            self.replace(self._worth_keeping(self.read(crowded)), crowded, self.latest.progress)
+
+    def _periods_with_over(self, folders: int) -> list[str]:
+        return [period for period, held in self.latest.folders.items() if len(held) > folders]
+
     def _worth_keeping(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, self._order)

@@ -39,11 +39,12 @@ def test_loading_a_night_again_adds_no_rows(spark, awkward, tmp_path, job):
 def test_both_zones_are_replaced_and_silver_is_clean(spark, tiny, small, tmp_path, job, cleanse, name, lookups):
     job(spark, tiny, str(tmp_path))
     job(spark, small, str(tmp_path))
-    kept, quarantined = (spark.read.parquet(f"{tmp_path}/{name}/zone={zone}") for zone in ("silver", "quarantine"))
-    assert tuples(kept.union(quarantined), "row_id") == tuples(read_table(spark, small, name), "row_id")
+    kept, quarantined = silver.read_cleansed(spark, str(tmp_path), name)
+    assert spark.read.parquet(f"{tmp_path}/{name}/zone=silver").count() == kept.count()
+    assert tuples(kept.union(quarantined.drop("reasons")), "row_id") == tuples(read_table(spark, small, name), "row_id")
     assert ("",) not in tuples(quarantined, "reasons")
-    columns = [*COLUMNS[name], "reasons"]
-    assert_same_rows(cleanse(kept, *read_tables(spark, small, *lookups)).select(columns), kept.select(columns))
+    again = cleanse(kept, *read_tables(spark, small, *lookups))
+    assert_same_rows(again.where("kept").select(*COLUMNS[name]), kept)
 
 
 def test_late_loads_rewrite_only_the_months_they_change(spark, tmp_path):

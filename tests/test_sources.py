@@ -12,7 +12,7 @@ from caudal.sources.tables import conform
 from caudal.sources.versioned import KeyedTable, VersionedTable
 from caudal.streaming.feeds import catch_up
 from caudal.streaming.ingest import bronze_sink
-from tests.support import NAN, frame, session_with, stopping_at, tuples
+from tests.support import NAN, executed_plan, frame, session_with, stopping_at, tuples
 
 DATED = "day date, value bigint"
 MARCH, APRIL = date(2026, 3, 31), date(2026, 4, 1)
@@ -106,6 +106,9 @@ def test_merging_keeps_the_highest_order_and_compaction_sheds_the_rest(spark, tm
         table.merge(frame(spark, DATED, batch))
     assert tuples(table.current()) == [(MARCH, 1), (APRIL, 5)]
     assert table.read().count() == 3
+    table.consolidate(most_folders=1)
+    assert tuples(table.read()) == [(MARCH, 1), (APRIL, 5)]
+    assert "Exchange" not in executed_plan(table.current())
 
 
 def test_compaction_changes_neither_the_rows_nor_what_counts_as_appended(spark, tmp_path, monkeypatch):

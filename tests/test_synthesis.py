@@ -10,6 +10,7 @@ import pytest
 from caudal import bank, jobs
 from caudal.plans.synthesis.countries import scaled, standard_countries
 from caudal.plans.synthesis.transactions import draw_transactions
+from caudal.session import side_by_side
 from caudal.sources.catalog import Schema
 from caudal.sources.schemas import BANK_TABLES, BRANCHES, COUNTRIES, CUSTOMERS, KPIS, LOANS, TRANSACTIONS
 from tests.awkward_bank import country
@@ -235,9 +236,9 @@ def test_daily_kpis(spark, tiny):
     ],
 )
 def test_only_the_seed_decides(spark, cluster, awkward, job):
-    drawn = tuples(job(spark, awkward))
-    assert tuples(job(cluster, awkward)) == drawn
-    assert tuples(job(spark, awkward, seed=7)) != drawn
+    runs = [(spark, 42), (cluster, 42), (spark, 7)]
+    drawn, spread_out, reseeded = side_by_side(spark, lambda run: tuples(job(run[0], awkward, seed=run[1])), runs)
+    assert spread_out == drawn != reseeded
 
 
 def test_standard_settings_scale(spark):
