@@ -15,7 +15,9 @@ SAME_CHARGE = ["customer_id", "branch_id", "transaction_date", "amount", "transa
 
 def repeated_charges(transactions: DataFrame) -> DataFrame:
     """Approved transactions that equal one with a lower id in everything else. A missing field equals nothing."""
-    charges = current_transactions(transactions).where(is_approved() & is_positive("amount"))
+    # Spark would add this filter to one side of the join only, and the two could no longer share a shuffle.
+    identified = transactions.where(F.col("transaction_id").isNotNull())
+    charges = current_transactions(identified).where(is_approved() & is_positive("amount"))
     marked = with_copies(charges, SAME_CHARGE, "copies", order="transaction_id")
     return marked.where(F.col("transaction_id") > F.col("copies.first")).select(
         "transaction_id",
