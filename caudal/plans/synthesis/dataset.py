@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from caudal import bank
 from caudal.functions.draws import DEFAULT_SEED
-from caudal.operators.combine import stack
 from caudal.operators.sampling import first_keys
 from caudal.plans.defects.catalogue import standard_defects
 from caudal.plans.defects.planting import apply_hits, draw_hits, manifest_path
@@ -17,13 +16,41 @@ from caudal.plans.synthesis.loans import draw_loans, with_drawn_delinquency
 from caudal.plans.synthesis.profile import LOAN_SLOT
 from caudal.plans.synthesis.spine import spine
 from caudal.plans.synthesis.transactions import draw_transactions
-from caudal.session import side_by_side
+from caudal.session import together
 from caudal.sources.catalog import Schema
 from caudal.sources.schemas import BRANCHES, COLUMNS, COUNTRIES, CUSTOMERS, KPIS, LOANS, TRANSACTIONS
 from caudal.sources.storage import folder_for_bank, materialize, replace_table
 from caudal.sources.tables import read_table, table_path
 
 
+class _Publisher:
+    """Plants a clean table's standard defects, records them and replaces the table in the catalog."""
+
+    def __init__(self, spark: SparkSession, schema: str, folder: str, seed: int, prefix: str):
+        self._schema = Schema(spark, schema, folder)
+        self._folder = folder
+        self._seed = seed
+        self._prefix = prefix
+        self._tables: dict[str, DataFrame] = {}
+        self._manifests: dict[str, DataFrame] = {}
+
+    def publish(self, table: str, clean: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+        defects = standard_defects(table, self._prefix)
+        hits = draw_hits(clean if candidates is None else candidates, defects, self._seed)
+        self._manifests[table] = replace_table(hits, manifest_path(self._folder, table))
+        damaged = apply_hits(clean, defects, self._manifests[table], self._seed)
+        self._tables[table] = self._schema.publish(table, damaged.select(*COLUMNS[table]))
+        return self._tables[table]
+
+    def publish_facts(self, table: str, clean: DataFrame) -> None:
+        """Rows are numbered without gaps, so the hits are drawn without generating the facts for each defect."""
+        self.publish(table, clean, candidates=clean.sparkSession.range(1, clean.count() + 1).toDF("row_id"))
+
+    def report(self) -> DataFrame:
+        planted = row_counts(self._manifests).withColumnRenamed("row_count", "defects_planted")
+        return row_counts(self._tables).join(planted, "table_name")
+
+
 def build_bank(
     countries: DataFrame,
     folder: str,
@@ -41,43 +68,37 @@ def build_bank(
     many of the first customers transact.
     """
     spark = countries.sparkSession
-    target = Schema(spark, schema, folder)
+    publisher = _Publisher(spark, schema, folder, seed, prefix)
     countries = replace_table(countries, table_path(folder, COUNTRIES))
-    reports = []
-
-    def publish(table: str, clean: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
-        defects = standard_defects(table, prefix)
-        hits = draw_hits(clean if candidates is None else candidates, defects, seed)
-        manifest = replace_table(hits, manifest_path(folder, table))
-        published = target.publish(table, apply_hits(clean, defects, manifest, seed).select(*COLUMNS[table]))
-        planted = manifest.agg(F.count("*")).scalar()
-        reports.append(row_counts({table: published}).withColumn("defects_planted", planted))
-        return published
-
-    def publish_facts(table: str, clean: DataFrame) -> None:
-        # Rows are numbered without gaps, so the hits can be drawn without generating the facts for each defect.
-        publish(table, clean, candidates=spark.range(1, clean.count() + 1).toDF("row_id"))
-
-    customers = publish(CUSTOMERS, materialize(draw_customers(spine(countries, F.col("customers")), seed, prefix)))
-    branches = materialize(draw_branches(spine(countries, F.col("branches")), seed, prefix))
-    active = customers
-    if transacting_customers is not None:
-        active = customers.join(first_keys(customers, "customer_id", transacting_customers), "customer_id", "left_semi")
-
-    def loans() -> DataFrame:
+
+    def build_customers() -> DataFrame:
+        clean = materialize(draw_customers(spine(countries, F.col("customers")), seed, prefix))
+        return publisher.publish(CUSTOMERS, clean)
+
+    def build_branches() -> DataFrame:
+        clean = materialize(draw_branches(spine(countries, F.col("branches")), seed, prefix))
+        publisher.publish(BRANCHES, clean)
+        return clean
+
+    customers, branches = together(spark, build_customers, build_branches)
+
+    def build_transactions() -> None:
+        active = customers
+        if transacting_customers is not None:
+            active = active.join(first_keys(active, "customer_id", transacting_customers), "customer_id", "left_semi")
+        publisher.publish_facts(TRANSACTIONS, draw_transactions(active, branches, countries, seed))
+
+    def build_loans() -> None:
         slots = spine(countries, F.floor(F.col("base_portfolio") / LOAN_SLOT))
         # In one stage all the draws would compile to a method too long for the JVM to optimize.
         granted = materialize(draw_loans(slots, customers, seed, prefix=prefix))
-        return with_drawn_delinquency(granted, customers, seed)
-
-    steps = [
-        lambda: publish_facts(TRANSACTIONS, draw_transactions(active, branches, countries, seed)),
-        lambda: publish_facts(LOANS, loans()),
-        lambda: publish(BRANCHES, branches),
-        lambda: publish(KPIS, materialize(draw_daily_kpis(countries, seed))),
-    ]
-    side_by_side(spark, lambda step: step(), steps)
-    return replace_table(stack(reports), f"{folder}/build_report")
+        publisher.publish_facts(LOANS, with_drawn_delinquency(granted, customers, seed))
+
+    def build_kpis() -> None:
+        publisher.publish(KPIS, materialize(draw_daily_kpis(countries, seed)))
+
+    together(spark, build_transactions, build_loans, build_kpis)
+    return replace_table(publisher.report(), f"{folder}/build_report")
 
 
 def build_bank_dataset(

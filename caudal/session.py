@@ -77,3 +77,8 @@ def side_by_side(
     with ThreadPoolExecutor(threads) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at the same time and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -9,7 +9,7 @@ ANY_AGE = "36500d"
 
 
 class Files:
-    """The Hadoop file system that holds ``folder``. Names are relative to that folder."""
+    """The Hadoop file system that holds ``folder``. Names are relative to it, and the empty name is itself."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._jvm = spark._jvm
@@ -30,6 +30,11 @@ class Files:
     def is_folder(self, name: str = "") -> bool:
         return self._system.getFileStatus(self._path(name)).isDirectory()
 
+    def stamp(self, name: str = "") -> str:
+        """A file's length and modification time, which change when it is rewritten."""
+        status = self._system.getFileStatus(self._path(name))
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a folder in order, without those that Spark hides; none if it is absent."""
         if not self.exists(name):

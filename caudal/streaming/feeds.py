@@ -13,6 +13,7 @@ from caudal.sources.tables import file_count, read_table, table_path
 BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
 MOST_ROWS_PER_DELIVERY = 250_000
+_CUT_FROM = "_cut_from"
 
 
 def files_per_batch(files: int, batches: int) -> int:
@@ -20,6 +21,17 @@ def files_per_batch(files: int, batches: int) -> int:
     return max(1, min(math.ceil(files / batches), MOST_FILES_PER_BATCH))
 
 
+def _cut_into_deliveries(rows: DataFrame, source: str, path: str, batches: int) -> str:
+    deliveries, stamp = Files(rows.sparkSession, path), Files(rows.sparkSession, source).stamp()
+    if not deliveries.exists(_CUT_FROM):
+        size = min(math.ceil(rows.count() / batches), MOST_ROWS_PER_DELIVERY)
+        rows.write.option("maxRecordsPerFile", size).parquet(path, mode="overwrite")
+        deliveries.create_text(_CUT_FROM, stamp)
+    elif deliveries.read_text(_CUT_FROM) != stamp:
+        raise ValueError(f"{source} has changed since its stream began; a table that grows must be a folder")
+    return path
+
+
 def table_feed(
     spark: SparkSession, data_dir: str, table: str, folder: str, batches: int, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
@@ -30,10 +42,7 @@ def table_feed(
     """
     path, rows = table_path(data_dir, table), read_table(spark, data_dir, table).select(*columns)
     if not Files(spark, path).is_folder():
-        path = f"{folder}/deliveries/{table}"
-        if not Files(spark, path).exists("_SUCCESS"):
-            size = min(math.ceil(rows.count() / batches), MOST_ROWS_PER_DELIVERY)
-            rows.write.option("maxRecordsPerFile", size).parquet(path, mode="overwrite")
+        path = _cut_into_deliveries(rows, path, f"{folder}/deliveries/{table}", batches)
     files = file_count(spark.read.schema(rows.schema).parquet(path))
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch(files, batches))
     return reader.option("maxFileAge", ANY_AGE).parquet(path).select(*rows.columns)

@@ -11,8 +11,9 @@ from caudal import jobs
 from caudal.sources.schemas import BRANCHES, CUSTOMERS, LANDED_LINES, LEDGER, LOAN_CHANGES, TRANSACTIONS
 from caudal.sources.tables import table_path
 from caudal.sources.versioned import VersionedTable
+from caudal.streaming.feeds import table_feed
 from caudal.streaming.journal import Journal
-from tests.support import assert_matches_sql, stopping_at
+from tests.support import assert_matches_sql, stopping_at, write_tables
 
 FEEDS = {TRANSACTIONS: "load_date", LEDGER: "posted_at", LOAN_CHANGES: "effective_date"}
 DELIVERIES = 3
@@ -74,6 +75,13 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, awkwa
         assert len(batches_run(tmp_path)) == 4
 
 
+def test_a_single_file_that_was_replaced_is_not_silently_ignored(spark, tmp_path):
+    table_feed(spark, write_tables(tmp_path / "data"), LEDGER, str(tmp_path), batches=2)
+    grown = write_tables(tmp_path / "data", core_movimientos=[{}])
+    with pytest.raises(ValueError, match="has changed"):
+        table_feed(spark, grown, LEDGER, str(tmp_path), batches=2)
+
+
 def test_files_that_land_later_are_ingested_once(spark, awkward, tmp_path):
     lines, out_dir = pq.read_table(table_path(awkward, LANDED_LINES)), tmp_path / "out"
     pq.write_table(lines.filter(pc.ends_with(lines["file_name"], ".csv")), table_path(str(tmp_path), LANDED_LINES))

@@ -246,7 +246,22 @@ def test_standard_settings_scale(spark):
     assert tuples(totals) == [(24_000, 136, 522_000 * 25_000)]
 
 
-def test_building_a_bank_survives_a_stop_and_its_defects_are_found(spark, cluster, awkward, tmp_path):
+def test_the_scorecard_finds_just_the_defects_of_the_standard_bank(spark, tmp_path):
+    report = jobs.build_bank_dataset(spark, None, str(tmp_path), schema="standard", transacting_customers=600)
+    assert dict(tuples(report, "table_name", "row_count")) == {
+        CUSTOMERS: 2_400,
+        BRANCHES: 136,
+        TRANSACTIONS: pytest.approx(600 * 383, rel=0.1),
+        LOANS: 52_200,
+        KPIS: 6_808,
+    }
+    # A duplicated id fails on both of its rows.
+    planted = [10, 6, 2 * 5, 15, 18, 8, 2 * 3, 10, 150, 30, 60, 25, 8, 4, 10, 5, 12, 8, 5, 3, 6]
+    found = tuples(jobs.quality_scorecard(spark, str(tmp_path)), "rule_no", "rows_failed")
+    assert found == list(enumerate(planted, start=1))
+
+
+def test_building_a_bank_survives_a_stop(spark, cluster, awkward, tmp_path):
     clean_run, stopped_run = str(tmp_path / "clean"), str(tmp_path / "stopped")
     report = tuples(jobs.build_bank_dataset(spark, awkward, clean_run, schema="once"))
     transactions = spark.table(f"once.{TRANSACTIONS}").count()
@@ -258,7 +273,6 @@ def test_building_a_bank_survives_a_stop_and_its_defects_are_found(spark, cluste
         LOANS: [120, 39],
         KPIS: [3 * 851, 22],
     }
-    assert all(row["rows_failed"] > 0 for row in records(jobs.quality_scorecard(spark, clean_run)))
 
     with stopping_at(Schema, "publish", 2):
         jobs.build_bank_dataset(spark, awkward, stopped_run, schema="twice", seed=7, transacting_customers=5)
