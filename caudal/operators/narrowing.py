@@ -1,0 +1,42 @@
+"""Finding a batch's keys in a long history without shuffling the history.
+
+A batch is soon too large to broadcast while still being tiny beside the history. A Bloom filter of its
+keys is some thirty times smaller than they are, and lets nearly all other rows drop out during the scan.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caudal.operators.combine import lookup
+from caudal.sources.tables import estimated_bytes
+
+# Below this size a history is cheaper to shuffle than to filter.
+SMALL_HISTORY_BYTES = 16 * 2**20
+# The filter is a table of 64-bit words. At four keys a word, it lets one in a hundred other keys through.
+KEYS_PER_WORD = 4
+MOST_WORDS = 2**22
+MOST_KEYS = 16 * MOST_WORDS
+
+
+def probably_among(history: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """All rows whose key is in ``keys``, and a few others. At most ``words`` numbers are broadcast."""
+    bits = F.xxhash64(*keys.columns)
+    word_no = F.pmod(F.shiftrightunsigned(bits, 18), F.lit(words))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(bits, start).bitwiseAND(63).cast("int"))
+        for start in (0, 6, 12)
+    )
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = keys.groupBy(word_no.alias("_word_no")).agg(F.bit_or(mask).alias("_word"))
+    all_set = (word_no == F.col("_word_no")) & (F.bitwise_not("_word").bitwiseAND(mask) == 0)
+    return history.join(F.broadcast(bloom), all_set, "left_semi")
+
+
+def rows_with_keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows of ``history`` whose key occurs in ``batch``."""
+    keys = batch.select(*key)
+    if estimated_bytes(history) > SMALL_HISTORY_BYTES and (count := keys.count()) <= MOST_KEYS:
+        history = probably_among(history, keys, min(count // KEYS_PER_WORD + 1, MOST_WORDS))
+    return lookup(history, keys.distinct(), key, "left_semi")

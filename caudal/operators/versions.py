@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.operators.combine import lookup, stack
+from caudal.operators.narrowing import rows_with_keys
 
 
 def top_per_key(
@@ -50,7 +51,7 @@ def net_changes(
     Gives ``columns`` with ``sign`` -1 for each version that stops counting and +1 for each that starts
     to, so that totals can be corrected without being rebuilt. A late, older version changes nothing.
     """
-    touched = lookup(earlier, arrived.select(*key).distinct(), key, "left_semi")
+    touched = rows_with_keys(earlier, arrived, key)
     versions = stack([touched.withColumn("_earlier", F.lit(True)), arrived])
     record, version = F.struct(*columns), F.struct(*order)
     both = versions.groupBy(*key).agg(

@@ -35,6 +35,11 @@ def file_count(table: DataFrame) -> int:
     return len(table._jdf.inputFiles())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's idea of the size, from the files behind the rows. Nothing is read for it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from caudal.operators.narrowing import rows_with_keys
 from caudal.sources.versioned import VersionedTable
 
 
@@ -45,6 +46,5 @@ class DistinctJournal(Journal):
         if not self.latest.folders:
             return rows.distinct()
         stored = self.read(self.periods_of(rows)).select(self._key)
-        # Narrowing the stored keys by the batch first lets a small batch be broadcast past them.
-        repeats = stored.join(rows.select(self._key).distinct(), self._key, "left_semi")
+        repeats = rows_with_keys(stored, rows, [self._key])
         return rows.distinct().join(repeats, self._key, "left_anti")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.functions.values import nan_to_null
 from caudal.operators.combine import stack
+from caudal.operators.narrowing import rows_with_keys
 from caudal.operators.versions import latest_per_key
 from caudal.plans.loanbook.changes import CHANGE_ORDER, is_delete
 from caudal.sources.schemas import COLUMNS, LOAN_CHANGES, ddl
@@ -58,7 +59,7 @@ class LoanStates:
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         new = self._changes.record(batch, batch_no)
         if not is_applied(self._states, batch_no):
-            touched = self._states.read().join(new.select("loan_id").distinct(), "loan_id", "left_semi")
+            touched = rows_with_keys(self._states.read(), new, ["loan_id"])
             before = latest_per_key(touched, ["loan_id"], ["changes"])
             self._states.merge(_combined(stack([before, _as_states(new)])), batch_no)
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from caudal.functions.dates import utc_day
 from caudal.functions.money import MONEY, decimal_cents, to_money
 from caudal.operators.combine import lookup, stack
+from caudal.operators.narrowing import rows_with_keys
 from caudal.plans.views import is_approved
 from caudal.sources.schemas import LEDGER, TRANSACTIONS
 from caudal.sources.storage import output_folder
@@ -63,8 +64,7 @@ class PostingMonitor:
         # A row near the edge of these periods may miss postings beyond them. It is then not one that the
         # batch changes, and its stored outcome has at least as many entries and stays in force.
         nearby = self._events.earlier(periods_around(new, F.col("day"), self._days - 1))
-        related = lookup(nearby, new.select("transaction_id").distinct(), ["transaction_id"], "left_semi")
-        events = stack([related, new])
+        events = stack([rows_with_keys(nearby, new, ["transaction_id"]), new])
         approved = events.where(F.col("row_id").isNotNull()).select("row_id", "transaction_id", "day")
         postings = events.where(F.col("entry_id").isNotNull()).drop("row_id").distinct()
         self._outcomes.merge(posting_outcomes(approved, postings, self._days), batch_no)
