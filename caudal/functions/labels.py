@@ -47,3 +47,8 @@ def padded(number: Column | str, digits: int) -> Column:
 def business_key(*parts: Column | str) -> Column:
     """An id such as ``SUC-NI-0001``. Text parts stand for themselves, not for columns."""
     return F.concat_ws("-", *map(F.lit, parts))
+
+
+def customer_key(country: Column | str, number: Column, prefix: str) -> Column:
+    """A customer id such as ``BANK-PA-CLI-000001``."""
+    return business_key(prefix, country, "CLI", padded(number, 6))

@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.operators.combine import lookup
-from caudal.sources.tables import estimated_bytes
+from caudal.sources.tables import is_large
 
-# Below this size a history is cheaper to shuffle than to filter.
-SMALL_HISTORY_BYTES = 16 * 2**20
 # The filter is a table of 64-bit words. At four keys a word, it lets one in a hundred other keys through.
 KEYS_PER_WORD = 4
 MOST_WORDS = 2**22
@@ -34,9 +32,14 @@ def probably_among(history: DataFrame, keys: DataFrame, words: int) -> DataFrame
     return history.join(F.broadcast(bloom), all_set, "left_semi")
 
 
+def narrowed(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The history less most rows whose key is not in ``keys``, or all of it where filtering wouldn't pay."""
+    if is_large(history) and (count := keys.count()) <= MOST_KEYS:
+        return probably_among(history, keys, min(count // KEYS_PER_WORD + 1, MOST_WORDS))
+    return history
+
+
 def rows_with_keys(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Exactly the rows of ``history`` whose key occurs in ``batch``."""
     keys = batch.select(*key)
-    if estimated_bytes(history) > SMALL_HISTORY_BYTES and (count := keys.count()) <= MOST_KEYS:
-        history = probably_among(history, keys, min(count // KEYS_PER_WORD + 1, MOST_WORDS))
-    return lookup(history, keys.distinct(), key, "left_semi")
+    return lookup(narrowed(history, keys), keys.distinct(), key, "left_semi")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from caudal import bank
+from caudal.functions.labels import customer_key
 from caudal.functions.values import nan_to_null
 from caudal.plans.defects.injectors import (
     Defect,
@@ -17,7 +18,6 @@ from caudal.plans.defects.injectors import (
     out_of_range,
     wrong_category,
 )
-from caudal.plans.synthesis.dimensions import customer_key
 from caudal.sources.schemas import BRANCHES, CUSTOMERS, KPIS, LOANS, TRANSACTIONS
 
 FIRST_ORPHAN_NUMBER = 900_000

@@ -86,7 +86,7 @@ def _copies_name(key: Sequence[str]) -> str:
 
 def _key_rule(key: Sequence[str], fails: Column) -> Rule:
     name = _copies_name(key)
-    return Rule(fails, lambda rows: rows if name in rows.columns else with_copies(rows, key, name))
+    return Rule(fails, lambda rows: rows if name in rows.columns else with_copies(rows, key, name, stored=True))
 
 
 def unique(*key: str) -> Rule:

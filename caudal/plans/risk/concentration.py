@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from caudal.functions.money import to_cents, to_money
 from caudal.functions.values import is_positive
+from caudal.operators.combine import lookup
 from caudal.operators.versions import top_per_key
 from caudal.plans.views import with_customer
 from caudal.sources.schemas import CUSTOMERS, LOANS
+from caudal.sources.storage import materialize
 from caudal.sources.tables import read_tables
 
 
@@ -21,12 +23,13 @@ def largest_borrowers(loans: DataFrame, customers: DataFrame, places: int) -> Da
     )
     portfolios = owed.groupBy("country_code").agg(F.sum(to_cents("outstanding_balance")).alias("portfolio"))
     so_far = F.sum("cents").over(Window.partitionBy("country_code").orderBy("place"))
-    largest = (
+    largest = materialize(
         top_per_key(exposures, ["country_code"], [F.desc("cents"), "customer_id"], places)
         .withColumn("cents_so_far", so_far)
         .join(portfolios, "country_code")
     )
-    return with_customer(largest, customers, "segment").select(
+    named = lookup(customers, largest.select("customer_id"), ["customer_id"], "left_semi")
+    return with_customer(largest, named, "segment").select(
         "country_code",
         "place",
         "customer_id",

@@ -1,11 +1,11 @@
 """Synthetic customers and branches: a projection over a spine, with no shuffle."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal import bank
 from caudal.functions.draws import DEFAULT_SEED, Draws, bounds_by, to_places
-from caudal.functions.labels import business_key, padded
+from caudal.functions.labels import business_key, customer_key, padded
 from caudal.plans.synthesis import profile
 from caudal.plans.synthesis.profile import setting
 from caudal.plans.synthesis.spine import spine, spine_like
@@ -13,11 +13,6 @@ from caudal.sources.schemas import COUNTRIES, CUSTOMERS
 from caudal.sources.tables import read_table, read_tables
 
 
-def customer_key(country: Column | str, number: Column, prefix: str = bank.ID_PREFIX) -> Column:
-    """A customer id such as ``BANK-PA-CLI-000001``."""
-    return business_key(prefix, country, "CLI", padded(number, 6))
-
-
 def draw_customers(slots: DataFrame, seed: int, prefix: str = bank.ID_PREFIX) -> DataFrame:
     """A clean customer for each row of a spine. The credit score lies in the band of the risk profile."""
     draws = Draws(seed, "customers", "row_id")

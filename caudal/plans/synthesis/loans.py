@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from caudal import bank
 from caudal.functions.credit import loan_status, repayment_schedule
 from caudal.functions.draws import DEFAULT_SEED, Draws, bounds_by, to_places
-from caudal.functions.labels import business_key, padded, recode
+from caudal.functions.labels import business_key, customer_key, padded, recode
 from caudal.operators.sampling import Pools
 from caudal.plans.synthesis import profile
-from caudal.plans.synthesis.dimensions import customer_key
 from caudal.plans.synthesis.profile import PRODUCTS, setting
 from caudal.plans.synthesis.spine import spine_like
 from caudal.plans.views import with_customer

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task writes to few partitions at a time, so it needn't sort its rows by partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Incremental jobs run the same plans batch after batch; these two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from caudal.functions.values import nan_to_null
 from caudal.sources.schemas import BANK_TABLES, COLUMNS, ddl
 
+CHEAP_TO_SHUFFLE_BYTES = 16 * 2**20
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies within a data folder."""
@@ -35,9 +37,9 @@ def file_count(table: DataFrame) -> int:
     return len(table._jdf.inputFiles())
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's idea of the size, from the files behind the rows. Nothing is read for it."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def is_large(rows: DataFrame) -> bool:
+    """Whether sparing these rows a shuffle is worth an extra step, going by the size of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > CHEAP_TO_SHUFFLE_BYTES
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from caudal.functions.dates import MICROS_PER_DAY, utc_day
 from caudal.functions.money import MONEY, decimal_cents, to_money
 from caudal.operators.combine import lookup
+from caudal.operators.narrowing import narrowed
 from caudal.operators.trailing import with_trailing_totals
 from caudal.plans.aml.alerts import STANDARD_THRESHOLDS, Thresholds
 from caudal.sources.schemas import LEDGER
@@ -47,7 +48,8 @@ class StructuringAlerts:
             .agg((F.max("step") >= 0).alias("affected"))
         )
         nearby = self._suspects.read(periods_around(new, utc_day("posted_at"), 2 * days))
-        context = lookup(nearby.withColumn("slot", slot), needed, ["customer_id", "slot"], "inner").distinct()
+        nearby = narrowed(nearby.withColumn("slot", slot), new.select("customer_id"))
+        context = lookup(nearby, needed, ["customer_id", "slot"], "inner").distinct()
 
         windows = with_trailing_totals(context, "customer_id", "posted_at", "cents", span)
         raised = windows.where(F.col("affected") & (F.col("window_rows") >= self._limits.structuring_count))

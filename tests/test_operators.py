@@ -66,7 +66,7 @@ def test_the_bloom_filter_keeps_every_key_and_few_others(spark):
 
 
 def test_narrowing_a_large_history_is_exact(cluster, monkeypatch):
-    monkeypatch.setattr("caudal.operators.narrowing.SMALL_HISTORY_BYTES", 0)
+    monkeypatch.setattr("caudal.sources.tables.CHEAP_TO_SHUFFLE_BYTES", 0)
     rows = skewed_rows()
     batch = frame(cluster, KEYED, [(0, "hot", 3), (1, "hot", 3), (2, None, 3), (3, "new", 1), (4, "alone", 4)])
     found = rows_with_keys(frame(cluster, KEYED, rows), batch, ["key", "value"])

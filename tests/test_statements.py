@@ -1,10 +1,12 @@
 """Every job that has plain SQL beside it returns just what that SQL does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
 from caudal.jobs import BY_NAME
+from caudal.sources import tables
 from caudal.statements import sql_for
 from tests.support import assert_matches_sql, write_tables
 
@@ -24,7 +26,9 @@ def comparisons(request, spark, cluster, small, awkward, tmp_path_factory):
         assert_matches_sql(BY_NAME[name](session, data_dir), BY_NAME[name], data_dir)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
+    # The awkward bank takes the paths meant for large tables, and the others those for small ones.
+    size_limit = 0 if session is cluster else tables.CHEAP_TO_SHUFFLE_BYTES
+    with mock.patch.object(tables, "CHEAP_TO_SHUFFLE_BYTES", size_limit), ThreadPoolExecutor(6) as pool:
         yield {case["job"]: pool.submit(compare, case["job"]) for case in cases if case["comparisons"] == request.param}
 
 
