@@ -82,7 +82,8 @@ def expand(groups: DataFrame, count: Column, order: Sequence[str]) -> DataFrame:
     """Repeat each row of a short list of groups ``count`` times.
 
     ``local_no`` counts within the group and ``global_no`` through all groups in ``order``, both from 1.
-    A group is cut into chunks that are dealt out over all tasks before the rows are made.
+    A group is cut into chunks that are dealt out over all tasks before the rows are made. The planner takes
+    the result for as small as ``groups``, so store it before using it as the lookup side of a join.
     """
     counted = groups.withColumn("_count", count.cast("long")).where(F.col("_count") > 0)
     chunks = (

@@ -17,7 +17,8 @@ def top_per_key(
     """The first ``count`` rows of each key, numbered from 1 in the column ``place``.
 
     Spark plans this as a group limit on both sides of the shuffle: every input task sends at most
-    ``count`` rows per key, so a hot key is never gathered in one task.
+    ``count`` rows per key, so a hot key is never gathered in one task. By default it does so for counts up
+    to 1,000.
     """
     ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     return ranked.where(F.col(place) <= count)

@@ -90,6 +90,14 @@ class VersionedTable:
         later = range(version + 1, self.latest.number + 1)
         return self._scan(folder for number in later for folder in self.version(number).appended)
 
+    def retired_folders(self, oldest_needed: int) -> list[str]:
+        """The folders that only versions before ``oldest_needed`` use, for the storage's owner to remove."""
+        retired = set()
+        for number in range(1, oldest_needed):
+            retired.update(*self.version(number).folders.values())
+        retired.difference_update(*self.version(oldest_needed).folders.values())
+        return [f"{self._path}/{folder}" for folder in sorted(retired)]
+
     def append(self, rows: DataFrame, progress: Any = None) -> None:
         """Add rows to those that are stored."""
         for period in list(self.latest.folders):

@@ -80,6 +80,7 @@ def test_replacing_a_period_leaves_the_others_and_the_past(spark, tmp_path):
     assert tuples(reopened.read()) == [(MARCH, 1), (APRIL, 4)]
     assert tuples(reopened.read(["202604"], version=1)) == [(APRIL, 2)]
     assert reopened.latest.folders["202603"] == reopened.version(1).folders["202603"]
+    assert [folder.split("=")[-1] for folder in reopened.retired_folders(oldest_needed=2)] == ["0", "202604"]
     with pytest.raises(ValueError, match="outside the periods"):
         reopened.replace(frame(spark, DATED, [(MARCH, 5)]), ["202604"])
 
