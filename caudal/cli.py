@@ -51,6 +51,7 @@ def _add_job(commands, job: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="caudal", description="Banking data jobs on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in BY_NAME.values():
@@ -59,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and save or show its result."""
     options = build_parser().parse_args(arguments)
     accepted = inspect.signature(options.job).parameters
     given = {name: value for name, value in vars(options).items() if name in accepted}

@@ -30,6 +30,7 @@ class Thresholds:
     spike_active_days: int = 5
 
     def just_below_limit(self, cents: Column) -> Column:
+        """Whether an amount looks chosen to escape being reported."""
         return (cents >= self.structuring_floor * 100) & (cents < self.reporting_limit * 100)
 
 

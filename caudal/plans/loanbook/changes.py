@@ -10,6 +10,7 @@ CHANGE_ORDER = ("effective_date", "change_id")
 
 
 def is_delete() -> Column:
+    """Whether the change removes its loan. Any other op inserts or replaces it."""
     return F.col("op") == "D"
 
 

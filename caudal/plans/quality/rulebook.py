@@ -25,18 +25,22 @@ from caudal.sources.schemas import BRANCHES, CUSTOMERS, KPIS, LOANS, TRANSACTION
 
 
 def score_on_scale() -> Rule:
+    """A credit score runs from 300 to 850."""
     return in_range("credit_score", bank.MIN_SCORE, bank.MAX_SCORE)
 
 
 def acquired_by(as_of: date) -> Rule:
+    """No customer can have joined after the day that the data describes."""
     return ordered("acquisition_date", F.lit(as_of))
 
 
 def no_approved_zero() -> Rule:
+    """An approved transaction moves some money."""
     return Rule((F.col("amount") == 0) & is_approved())
 
 
 def matures_after_disbursement() -> Rule:
+    """A loan can't fall due before it was paid out; the same day passes."""
     return ordered("disbursement_date", "maturity_date")
 
 
@@ -47,22 +51,27 @@ def balance_within_principal() -> Rule:
 
 
 def rate_given() -> Rule:
+    """Every loan has an interest rate."""
     return not_null(nan_to_null("interest_rate"))
 
 
 def bucket_follows_days() -> Rule:
+    """The stored bucket is that of the days past due. Negative days are left to their own rule."""
     return matches("dpd_bucket", dpd_bucket())
 
 
 def ratio_is_a_share() -> Rule:
+    """The non-performing part of a portfolio lies between none and all of it."""
     return in_range("npl_ratio", 0, 1)
 
 
 def portfolio_behind_disbursements() -> Rule:
+    """A country that lent money that day can't have an empty portfolio."""
     return Rule((F.col("total_portfolio") == 0) & is_positive("new_disbursements"))
 
 
 def growth_is_real() -> Rule:
+    """Reported growth is a figure and not the placeholder for one."""
     return no_sentinels("yoy_portfolio_growth", bank.GROWTH_PLACEHOLDER)
 
 

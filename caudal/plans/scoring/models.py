@@ -51,9 +51,11 @@ class Candidate:
 
     @property
     def description(self) -> str:
+        """The kind and settings, for logs and reports."""
         return f"{self.kind} ({', '.join(f'{name}={value}' for name, value in self.settings.items())})"
 
     def estimator(self, seed: int) -> Estimator:
+        """A new, unfitted classifier."""
         classifier = _KINDS[self.kind](**self.settings)
         return classifier.setSeed(seed) if classifier.hasParam("seed") else classifier
 

@@ -12,10 +12,12 @@ MOST_COUNTRIES = 1_000
 
 
 def is_approved() -> Column:
+    """Whether the transaction was approved, by its exact status."""
     return F.col("status") == bank.APPROVED
 
 
 def is_rejected() -> Column:
+    """Whether the transaction was rejected, by its exact status."""
     return F.col("status") == bank.REJECTED
 
 

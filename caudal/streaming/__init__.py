@@ -5,6 +5,6 @@ Spark's state store grow with the whole history, the history is kept in Parquet
 and a batch reads only the months that it touches. Results don't depend on the order of arrival, on how
 the stream is cut into batches, or on a stop and restart.
 
-Each module has a class whose ``writer`` takes any streaming DataFrame, and a job that feeds it a table
+Each module makes a stream ``writer`` from any streaming DataFrame, and has a job that feeds it a table
 and runs it until it has caught up.
 """

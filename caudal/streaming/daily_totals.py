@@ -11,7 +11,7 @@ from caudal.session import shuffle_partitions
 from caudal.sources.schemas import TRANSACTIONS
 from caudal.sources.storage import output_folder
 from caudal.sources.versioned import KeyedTable
-from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
 
 DAYS_OPEN = 7
 STATE_PARTITIONS = 4
@@ -53,10 +53,12 @@ class DailyTotals:
         self._totals = KeyedTable(spark, f"{self.folder}/totals", _TOTALS, _KEY, ["transactions", "late_rows"])
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
-        changed = channel_totals(transactions, self._days_open).writeStream.outputMode("update")
-        return changed.foreachBatch(self._totals.merge).option("checkpointLocation", f"{self.folder}/checkpoint")
+        """The stream that keeps the totals, ready to be started."""
+        totals = channel_totals(transactions, self._days_open)
+        return each_batch(totals, self._totals.merge, self.folder).outputMode("update")
 
     def read(self) -> DataFrame:
+        """The totals so far."""
         return self._totals.current()
 
 

@@ -1,7 +1,7 @@
 """Reading a table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +48,11 @@ def table_feed(
     return reader.option("maxFileAge", ANY_AGE).parquet(path).select(*rows.columns)
 
 
+def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], object], folder: str) -> DataStreamWriter:
+    """A stream that hands every batch and its number to ``apply``, and keeps its checkpoint under ``folder``."""
+    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
+
+
 def catch_up(writer: DataStreamWriter, started_with: AbstractContextManager | None = None) -> None:
     """Process everything that has arrived, batch by batch, and then stop."""
     with started_with or nullcontext():

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.sources.schemas import COLUMNS, LEDGER, ddl
 from caudal.sources.storage import output_folder
-from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
 from caudal.streaming.journal import DistinctJournal
 
 
@@ -17,11 +17,11 @@ class DistinctLedger:
         self._entries = DistinctJournal(spark, f"{self.folder}/entries", ddl(COLUMNS[LEDGER]), "entry_id", "value_date")
 
     def writer(self, ledger: DataFrame) -> DataStreamWriter:
-        return ledger.writeStream.foreachBatch(self._entries.record).option(
-            "checkpointLocation", f"{self.folder}/checkpoint"
-        )
+        """The stream that appends new entries, ready to be started."""
+        return each_batch(ledger, self._entries.record, self.folder)
 
     def read(self) -> DataFrame:
+        """The entries so far."""
         return self._entries.read()
 
 

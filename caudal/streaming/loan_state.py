@@ -12,7 +12,7 @@ from caudal.plans.loanbook.changes import CHANGE_ORDER, is_delete
 from caudal.sources.schemas import COLUMNS, LOAN_CHANGES, ddl
 from caudal.sources.storage import output_folder
 from caudal.sources.versioned import KeyedTable
-from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
 from caudal.streaming.journal import DistinctJournal, is_applied
 
 _NEEDED = ["change_id", "loan_id", "op", "effective_date", "outstanding_balance", "days_past_due"]
@@ -57,6 +57,7 @@ class LoanStates:
         self._states = KeyedTable(spark, f"{self.folder}/states", _STATE, ["loan_id"], ["changes"])
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Fold the batch's new changes into the states of their loans."""
         new = self._changes.record(batch, batch_no)
         if not is_applied(self._states, batch_no):
             touched = rows_with_keys(self._states.read(), new, ["loan_id"])
@@ -64,9 +65,11 @@ class LoanStates:
             self._states.merge(_combined(stack([before, _as_states(new)])), batch_no)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        return changes.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint")
+        """The stream that keeps the states, ready to be started."""
+        return each_batch(changes, self.apply, self.folder)
 
     def read(self) -> DataFrame:
+        """The current state of every loan, deleted ones included."""
         return self._states.current()
 
 

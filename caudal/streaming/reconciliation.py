@@ -16,7 +16,7 @@ from caudal.plans.views import is_approved
 from caudal.sources.schemas import LEDGER, TRANSACTIONS
 from caudal.sources.storage import output_folder
 from caudal.sources.versioned import KeyedTable, periods_around
-from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
 from caudal.streaming.journal import Journal
 
 DAYS_TO_POST = 3
@@ -60,6 +60,7 @@ class PostingMonitor:
         self._outcomes = KeyedTable(spark, f"{self.folder}/outcomes", _OUTCOMES, ["row_id"], ["entries"], "day")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Journal the batch and settle anew every transaction id that occurs in it."""
         new = self._events.record(batch, batch_no)
         # A row near the edge of these periods may miss postings beyond them. It is then not one that the
         # batch changes, and its stored outcome has at least as many entries and stays in force.
@@ -70,6 +71,7 @@ class PostingMonitor:
         self._outcomes.merge(posting_outcomes(approved, postings, self._days), batch_no)
 
     def writer(self, transactions: DataFrame, ledger: DataFrame) -> DataStreamWriter:
+        """The stream over both feeds that keeps the outcomes, ready to be started."""
         approved = transactions.where(is_approved() & F.col("transaction_date").isNotNull()).select(
             "row_id", "transaction_id", F.col("transaction_date").alias("day")
         )
@@ -80,10 +82,10 @@ class PostingMonitor:
             "posted_at",
             decimal_cents("amount").alias("cents"),
         )
-        both = stack([approved, postings]).writeStream
-        return both.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return each_batch(stack([approved, postings]), self.apply, self.folder)
 
     def read(self) -> DataFrame:
+        """The current outcome of every approved row."""
         return self._outcomes.current().drop("day")
 
 

@@ -13,7 +13,7 @@ from caudal.plans.aml.alerts import STANDARD_THRESHOLDS, Thresholds
 from caudal.sources.schemas import LEDGER
 from caudal.sources.storage import output_folder
 from caudal.sources.versioned import KeyedTable, periods_around
-from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
 from caudal.streaming.journal import Journal
 
 _NEEDED = ["entry_id", "customer_id", "posted_at", "amount"]
@@ -37,6 +37,7 @@ class StructuringAlerts:
         self._alerts = KeyedTable(spark, f"{self.folder}/alerts", alerts, ["entry_id"], ["window_entries"], day)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
+        """Journal a batch of suspect entries and raise or update the alerts that they bear on."""
         days = self._limits.structuring_days
         span = days * MICROS_PER_DAY
         slot = F.floor(F.unix_micros("posted_at") / span)
@@ -57,11 +58,13 @@ class StructuringAlerts:
         self._alerts.merge(raised.withColumns(figures), batch_no)
 
     def writer(self, ledger: DataFrame) -> DataStreamWriter:
+        """The stream that raises the alerts, ready to be started."""
         entries = ledger.select("entry_id", "customer_id", "posted_at", decimal_cents("amount").alias("cents"))
         suspects = entries.where(F.col("customer_id").isNotNull() & self._limits.just_below_limit(F.col("cents")))
-        return suspects.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return each_batch(suspects, self.apply, self.folder)
 
     def read(self) -> DataFrame:
+        """The alerts so far, each with its fullest window."""
         return self._alerts.current()
 
 

@@ -18,8 +18,10 @@ class ZonedSink:
         self._folder = folder
 
     def writer(self) -> DataStreamWriter:
+        """The stream that fills the zones, ready to be started."""
         writer = self._rows.writeStream.format("parquet").partitionBy("zone")
         return writer.options(path=f"{self._folder}/tables", checkpointLocation=f"{self._folder}/checkpoint")
 
     def read(self) -> DataFrame:
+        """The committed rows of all zones."""
         return self._rows.sparkSession.read.schema(self._rows.schema).parquet(f"{self._folder}/tables")

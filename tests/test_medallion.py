@@ -95,6 +95,7 @@ def test_a_correction_leaves_its_old_day_and_an_invalid_one_replaces_nothing(spa
     assert tuples(quarantine, "transaction_id", "reason") == [("T2", "bad_amount"), ("T3", "unknown_customer")]
 
 
+@pytest.mark.usefixtures("early_compaction")
 def test_the_nightly_run_resumes_after_stops_before_silver_and_before_gold(spark, awkward, tmp_path):
     for commit_no, nights_per_batch in [(1, 3), (4, 2)]:
         with stopping_at(VersionedTable, "_commit", commit_no):

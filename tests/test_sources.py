@@ -100,8 +100,7 @@ def test_a_second_writer_fails_instead_of_overwriting(spark, tmp_path):
         second.append(frame(spark, DATED, [(APRIL, 2)]))
 
 
-def test_merging_keeps_the_highest_order_and_compaction_sheds_the_rest(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("caudal.sources.versioned.FOLDERS_PER_TIER", 2)
+def test_merging_keeps_the_highest_order_and_compaction_sheds_the_rest(spark, tmp_path, early_compaction):
     table = KeyedTable(spark, str(tmp_path), DATED, ["day"], ["value"])
     for batch in ([(MARCH, None), (APRIL, 5)], [(MARCH, 1)], [(APRIL, 2)], [], [(MARCH, 1)]):
         table.merge(frame(spark, DATED, batch))
@@ -112,8 +111,7 @@ def test_merging_keeps_the_highest_order_and_compaction_sheds_the_rest(spark, tm
     assert "Exchange" not in executed_plan(table.current())
 
 
-def test_compaction_changes_neither_the_rows_nor_what_counts_as_appended(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("caudal.sources.versioned.FOLDERS_PER_TIER", 2)
+def test_compaction_changes_neither_the_rows_nor_what_counts_as_appended(spark, tmp_path, early_compaction):
     table = VersionedTable(spark, str(tmp_path), DATED, dated_by="day")
     rows = [(MARCH, 0), *[(APRIL, 1)] * 7]
     for row in rows:

@@ -45,6 +45,7 @@ def forget_last_batch(out_dir: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@pytest.mark.usefixtures("early_compaction")
 @pytest.mark.parametrize(
     ("job", "stopped_commit"),
     [
