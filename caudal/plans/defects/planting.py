@@ -20,6 +20,8 @@ from caudal.sources.schemas import BRANCHES, CUSTOMERS, KPIS, LOANS, TRANSACTION
 from caudal.sources.storage import output_folder, replace_table
 from caudal.sources.tables import read_table
 
+MOST_HITS_TO_BROADCAST = 100_000
+
 
 def _no_donation() -> Column:
     return F.lit(None).cast("string").alias("donated")
@@ -64,7 +66,9 @@ def draw_separate_hits(rows: DataFrame, defects: Mapping[int, Defect], seed: int
 def apply_hits(table: DataFrame, defects: Mapping[int, Defect], manifest: DataFrame, seed: int) -> DataFrame:
     """The damaged table. A further column ``defects`` lists the numbers that hit each row."""
     hits = F.map_from_entries(F.collect_list(F.struct("defect_no", F.struct("draw_no", "donated"))))
-    damaged = lookup(table, manifest.groupBy("row_id").agg(hits.alias("_hits")), ["row_id"])
+    by_row = manifest.groupBy("row_id").agg(hits.alias("_hits"))
+    few = sum(defect.rows for defect in defects.values()) <= MOST_HITS_TO_BROADCAST
+    damaged = lookup(table, F.broadcast(by_row) if few else by_row, ["row_id"])
     for number, defect in defects.items():
         hit = F.try_element_at("_hits", F.lit(number))
         changes = defect.change(Hit(hit["draw_no"], hit["donated"], Draws(seed, f"defect {number}", "row_id")))

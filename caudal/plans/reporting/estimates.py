@@ -1,4 +1,4 @@
-"""Figures from mergeable sketches, so that only sketches and never transactions are shuffled for them."""
+"""Figures from mergeable sketches, so that no group's transactions are ever gathered or sorted."""
 
 from datetime import date, timedelta
 

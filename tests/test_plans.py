@@ -86,5 +86,9 @@ def test_nothing_that_grows_is_broadcast_or_paired(cluster, tiny, job):
     assert [operator for operator in UNSCALABLE if operator in plan] == []
 
 
+def test_planting_defects_leaves_the_table_where_it_is(cluster, tiny):
+    assert "SortMergeJoin" not in executed_plan(jobs.plant_transaction_defects(cluster, tiny))
+
+
 def test_documents_are_parsed_once(cluster, tiny):
     assert executed_plan(jobs.track_lookup(cluster, tiny)).count("from_json") == 1
