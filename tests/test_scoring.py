@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from caudal import jobs
 from caudal.plans.scoring.features import labelled_features
 from caudal.plans.scoring.models import predict
+from caudal.session import side_by_side
 from tests.support import assert_shares, query, records, tuples, write_tables
 
 OUTCOMES = """
@@ -61,9 +62,10 @@ def test_training_drops_no_odd_row(cluster, awkward):
 def test_a_book_without_defaults_has_no_auc(spark, tmp_path):
     book = [{"loan_id": f"L{number}", "customer_id": f"C{number}", "days_past_due": 0} for number in range(40)]
     data_dir = write_tables(tmp_path, fact_cartera_creditos=book)
-    assert set(tuples(jobs.credit_model_train(spark, data_dir), "probability", "test_auc")) == {(0, None)}
-    selection = tuples(jobs.credit_model_selection(spark, data_dir).drop("description"))
-    assert selection == [(number, 40, 0, None, number == 1) for number in (1, 2, 3, 4)]
+    training_jobs = [jobs.credit_model_train, jobs.credit_model_selection]
+    trained, selection = side_by_side(spark, lambda job: job(spark, data_dir), training_jobs)
+    assert set(tuples(trained, "probability", "test_auc")) == {(0, None)}
+    assert tuples(selection.drop("description")) == [(number, 40, 0, None, number == 1) for number in (1, 2, 3, 4)]
 
 
 def test_selection_scores_every_loan_once_and_saves_the_best(spark, large, tmp_path):

@@ -10,7 +10,7 @@ import pytest
 from caudal import bank, jobs
 from caudal.plans.synthesis.countries import scaled, standard_countries
 from caudal.plans.synthesis.transactions import draw_transactions
-from caudal.session import side_by_side
+from caudal.session import side_by_side, together
 from caudal.sources.catalog import Schema
 from caudal.sources.schemas import BANK_TABLES, BRANCHES, COUNTRIES, CUSTOMERS, KPIS, LOANS, TRANSACTIONS
 from tests.awkward_bank import country
@@ -262,8 +262,13 @@ def test_the_scorecard_finds_just_the_defects_of_the_standard_bank(spark, tmp_pa
 
 
 def test_building_a_bank_survives_a_stop(spark, cluster, awkward, tmp_path):
-    clean_run, stopped_run = str(tmp_path / "clean"), str(tmp_path / "stopped")
-    report = tuples(jobs.build_bank_dataset(spark, awkward, clean_run, schema="once"))
+    def build(session, name: str, **options):
+        return jobs.build_bank_dataset(session, awkward, str(tmp_path / name), schema=name, **options)
+
+    with stopping_at(Schema, "publish", 2):
+        build(spark, "twice", seed=7)
+    report, _ = together(spark, lambda: tuples(build(spark, "once")), lambda: build(cluster, "twice"))
+
     transactions = spark.table(f"once.{TRANSACTIONS}").count()
     assert transactions == pytest.approx(90 * 383, rel=0.2)
     assert {name: counts for name, *counts in report} == {
@@ -273,9 +278,5 @@ def test_building_a_bank_survives_a_stop(spark, cluster, awkward, tmp_path):
         LOANS: [120, 39],
         KPIS: [3 * 851, 22],
     }
-
-    with stopping_at(Schema, "publish", 2):
-        jobs.build_bank_dataset(spark, awkward, stopped_run, schema="twice", seed=7, transacting_customers=5)
-    jobs.build_bank_dataset(cluster, awkward, stopped_run, schema="twice")
     for name in BANK_TABLES:
         assert_same_rows(cluster.table(f"twice.{name}"), spark.table(f"once.{name}"))
