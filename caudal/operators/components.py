@@ -52,7 +52,8 @@ def _merge_within_tasks(edges: DataFrame, edges_in_memory: int) -> DataFrame:
         if held:
             yield merge(pa.Table.from_batches(held))
 
-    return edges.mapInArrow(merge_chunks, "node string, root string")
+    kind = edges.schema["early"].dataType["node"].dataType.simpleString()
+    return edges.mapInArrow(merge_chunks, f"node {kind}, root {kind}")
 
 
 def _contract(edges: DataFrame, pass_no: int, edges_in_memory: int) -> DataFrame:
@@ -77,8 +78,8 @@ def connected_components(
 ) -> DataFrame:
     """Every ``node`` with its ``component`` (the lowest node in it) and the component's ``size``.
 
-    Nodes are non-null strings and direction plays no part. A task holds about ``edges_in_memory`` edges
-    at a time, however large a component is.
+    Nodes are non-null strings or integers and direction plays no part. A task holds about ``edges_in_memory``
+    edges at a time, however large a component is.
     """
     levels = []
     remaining = edges.select(source, target)
