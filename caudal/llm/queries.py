@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from caudal.llm.boilerplate import remove_boilerplate
 from caudal.llm.chat import rotate_perspectives
 from caudal.llm.corpus import read_corpus
+from caudal.llm.encoders import load_encoder
+from caudal.llm.language_model import fit_language_model, score_documents
 from caudal.llm.mixing import Mix, plan_mix
+from caudal.llm.packing import ID_BYTES, pack_documents
 from caudal.llm.quality import judge_quality
+from caudal.llm.similarity import similarity_classes
+from caudal.llm.token_counts import count_tokens
 from caudal.llm.urls import ALLOW, BLOCK, Rule, judge_urls, path_of
 from caudal.operators.combine import lookup
 
+TOKENIZER = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
 TRAINING_MIX = Mix(weights=(1, 2, 3), max_repeats=3)
 
 URL_RULES = (
@@ -27,12 +34,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_corpus(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "outlying")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer: str = TOKENIZER) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens and list where each piece went, with a checksum of its ids."""
+    sequences = pack_documents(read_corpus(spark, data_dir), load_encoder(spark, tokenizer))
+    ids = F.substring("token_ids", F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
+    return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
+        "doc_id", "start", "length", F.crc32(ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of those linked with it by 85% of their four-word shingles."""
+    return similarity_classes(read_corpus(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the lines that its site repeats. A document's site is its source."""
     cleaned = remove_boilerplate(read_corpus(spark, data_dir), F.col("source"))
     return cleaned.select("doc_id", "source", "text", "n_removed_lines")
 
 
+def token_counts(spark: SparkSession, data_dir: str, *, tokenizer: str = TOKENIZER) -> DataFrame:
+    """Count the bytes and tokens of every document, and flag those that exceed a context of 512."""
+    counts = count_tokens(read_corpus(spark, data_dir), load_encoder(spark, tokenizer))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its address.
 
@@ -50,6 +77,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_corpus(spark, data_dir), TRAINING_MIX)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model learned from four fifths of them, and mark the fifth that was held out."""
+    docs = read_corpus(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.totals.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation once for each participant, with the spans to train on."""
     samples = rotate_perspectives(read_corpus(spark, data_dir, "conversations"))
