@@ -7,90 +7,80 @@ that follows a visible character. What lies on one side of such a space can't ch
 
 import json
 import os
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
-from caudal.llm.batches import positions_in
-
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-REMEMBERED_WORDS = 1_000_000
-TEXTS_PER_CALL = 4_096
-
-# The bytes that may end a white-space character in UTF-8. U+180E was one in older versions of Unicode.
-_MAY_END_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace() or c == 0x180E])
-
-
-def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
-    return pa.array(lists, pa.list_(pa.uint32()))
 
-
-def _cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that surely follows a visible character, and where each text's words begin."""
-    texts = pa.concat_arrays([texts]).cast(pa.large_string())
-    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1)
-    data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & ~_MAY_END_SPACE[data[:-1]]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2])
-    return words, np.searchsorted(cuts, bounds)
+# The pattern by which byte-level tokenizers split a text before merging, and the bytes that stand for themselves in
+# their vocabularies. The other bytes are written as the characters from 256 on.
+_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Very long runs, which are slow to merge by rank, and characters so new that libraries may class them differently.
+_UNUSUAL_TEXT = r"[^ ]{500}| {500}|[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """No branch of the byte-level pattern matches a space after a visible character, and none looks behind."""
+    splitter = definition["pre_tokenizer"] or {}
+    by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    added_tokens_see_spaces = any(
+        " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+        for token in definition["added_tokens"]
+    )
+    return by_pattern and definition["normalizer"] is None and not added_tokens_see_spaces
+
+
+def _as_ranks(tokenizer: tokenizers.Tokenizer, definition: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer as a table of ranks, which encodes five times as fast; None unless it is surely equivalent.
+
+    Merging by rank equals merging by pairs if ids rise in the order of the merges and every token encodes as itself.
+    """
+    model, added = definition["model"], {token["content"]: token["id"] for token in definition["added_tokens"]}
+    if not _is_plain_byte_level(definition) or definition["pre_tokenizer"]["add_prefix_space"]:
+        return None
+    if model["type"] != "BPE" or model["dropout"] or any(one in other != one for one in added for other in added):
+        return None
+    hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    to_byte = {256 + place: byte for place, byte in enumerate(hidden)}
+    merged = [left + right for left, right in model["merges"]]
+    ids = {token: model["vocab"].get(token) for token in [*map(chr, [*_VISIBLE_BYTES, *to_byte]), *merged]}
+    in_order = all(ids[earlier] < ids[later] for earlier, later in pairwise(merged))
+    if not in_order or any([part.id for part in tokenizer.model.tokenize(token)] != [ids[token]] for token in ids):
+        return None
+    ranks = {token.translate(to_byte).encode("latin-1"): number for token, number in ids.items()}
+    return tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 class JsonEncoder:
     """A ``.json`` file of the ``tokenizers`` library."""
 
     def __init__(self, spark: SparkSession, path: Path):
-        definition = path.read_text(encoding="utf-8")
-        tokenizer = tokenizers.Tokenizer.from_str(definition)
+        tokenizer = tokenizers.Tokenizer.from_file(str(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        definition = json.loads(tokenizer.to_str())
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
-        self.cuts_at_spaces = self._is_plain_byte_level(json.loads(definition))
-
-    @staticmethod
-    def _is_plain_byte_level(definition: dict) -> bool:
-        """No branch of the byte-level pattern matches a space after a visible character, and none looks behind."""
-        splitter = definition["pre_tokenizer"] or {}
-        reaches_over_spaces = (
-            " " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"]
-        )
-        by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        return by_pattern and definition["normalizer"] is None and not any(reaches_over_spaces)
-
-    def _encode(self, texts: pa.Array) -> pa.ListArray:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        calls = (texts[first : first + TEXTS_PER_CALL] for first in range(0, len(texts), TEXTS_PER_CALL))
-        encodings = chain.from_iterable(
-            self._tokenizer.value.encode_batch_fast(call.to_numpy(False).tolist(), add_special_tokens=False)
-            for call in calls
-        )
-        return _id_lists(encoding.ids for encoding in encodings)
-
-    def encode_blocks(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-        """Each block with the ids of its texts. Where it is safe, a word is encoded once and then remembered."""
-        known, known_ids = pa.array([], pa.large_string()), _id_lists([])
-        for block in blocks:
-            if not self.cuts_at_spaces:
-                yield block, self._encode(block["text"])
-                continue
-            words, first_words = _cut_at_spaces(block["text"])
-            coded = words.dictionary_encode()
-            places = positions_in(coded.dictionary, known).copy()
-            new = coded.dictionary.filter(places < 0)
-            places[places < 0] = len(known) + np.arange(len(new))
-            known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, self._encode(new)])
-            ids = known_ids.take(places[coded.indices.to_numpy()])
-            yield block, pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
-            known, known_ids = known[:REMEMBERED_WORDS], known_ids[:REMEMBERED_WORDS]
+        self._ranks = spark.sparkContext.broadcast(_as_ranks(tokenizer, definition))
+        self.cuts_at_spaces = _is_plain_byte_level(definition)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        ranks, unusual = self._ranks.value, pc.match_substring_regex(texts, _UNUSUAL_TEXT).to_pylist()
+        for text, is_unusual in zip(texts.to_pylist(), unusual, strict=True):
+            if ranks is None or is_unusual:
+                yield np.array(self._tokenizer.value.encode(text, add_special_tokens=False).ids, np.uint32)
+            else:
+                yield ranks.encode_to_numpy(text, allowed_special="all")
 
     def offsets(self, text: str) -> list[tuple[int, int]]:
         """Where each token starts and ends, in code points."""
@@ -106,10 +96,9 @@ class PieceEncoder:
         pieces = (model.id_to_piece(number) for number in range(model.get_piece_size()))
         self.cuts_at_spaces = not any("▁" in piece.lstrip("▁") for piece in pieces)
 
-    def encode_blocks(self, blocks: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-        """Each block with the ids of its texts."""
-        for block in blocks:
-            yield block, _id_lists(self._model.value.encode(block["text"].to_pylist(), num_threads=1))
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        return (np.array(self._model.value.encode(text), np.uint32) for text in texts.to_pylist())
 
     def offsets(self, text: str) -> list[tuple[int, int]]:
         """Where each token starts and ends, in code points."""
@@ -123,8 +112,3 @@ def load_encoder(spark: SparkSession, file: str) -> Encoder:
     """The tokenizer in a local file. A bare file name is looked up in the folder that ``TOKENIZER_DIR`` names."""
     path = Path(file) if os.path.dirname(file) else Path(os.environ[FOLDER_VARIABLE], file)
     return (PieceEncoder if path.suffix == ".model" else JsonEncoder)(spark, path)
-
-
-def token_totals(ids: pa.Array) -> pa.Array:
-    """How many ids each text has."""
-    return pc.list_value_length(ids).cast(pa.int64())

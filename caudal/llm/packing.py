@@ -99,7 +99,7 @@ def pack(documents: Iterable[Piece], capacity: int, least_gap: int) -> Iterator[
         while len(rest.ids) >= capacity:
             full, rest = rest.cut(capacity)
             yield [full]
-        # A copy, because a view would keep the ids of the whole block in memory while the window is open.
+        # A copy, because a view would keep all ids of the document in memory while the window is open.
         if len(rest.ids) and (window := packer.place(rest._replace(ids=rest.ids.copy()))):
             yield window
         if packer.tokens > TOKENS_IN_OPEN_WINDOWS:
@@ -140,12 +140,9 @@ def pack_documents(
         raise ValueError("capacity and least_gap must be at least 1")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        for block, encoded in encoder.encode_blocks(text_blocks(batches)):
-            ends = encoded.offsets.to_numpy()[1:]
-            ended = np.insert(encoded.values.to_numpy(), ends, end_id)
-            texts = np.split(ended, (ends + np.arange(1, len(ends) + 1))[:-1])
-            for doc_id, ids in zip(block["doc_id"].to_pylist(), texts, strict=True):
-                yield Piece(doc_id, 0, len(ids), ids)
+        for block in text_blocks(batches):
+            for doc_id, ids in zip(block["doc_id"].to_pylist(), encoder.encode(block["text"]), strict=True):
+                yield Piece(doc_id, 0, len(ids) + 1, np.append(ids, np.uint32(end_id)))
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = pack(documents(batches), capacity, least_gap)

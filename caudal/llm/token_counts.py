@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.batches import text_blocks
-from caudal.llm.encoders import Encoder, token_totals
+from caudal.llm.encoders import Encoder
 from caudal.llm.expressions import or_empty
 from caudal.operators.combine import lookup, stack
 from caudal.sources.storage import materialize
@@ -30,8 +30,9 @@ _CARRIED = "doc_id bigint, n_bytes bigint"
 
 def _count_whole(texts: DataFrame, encoder: Encoder) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids in encoder.encode_blocks(text_blocks(batches)):
-            yield block.drop_columns("text").append_column("n_tokens", token_totals(ids))
+        for block in text_blocks(batches):
+            counts = pa.array([len(ids) for ids in encoder.encode(block["text"])])
+            yield block.drop_columns("text").append_column("n_tokens", counts)
 
     return texts.mapInArrow(count, f"{_CARRIED}, n_tokens bigint")
 
