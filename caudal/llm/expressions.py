@@ -1,10 +1,10 @@
 """Column expressions on texts and arrays."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caudal.functions.values import once
+
 # In Spark's regular expressions this is a run of anything but the space and the characters 0x09 to 0x0D.
 WORD = r"\S+"
 
@@ -34,11 +34,6 @@ def worded_lines(text: Column | str) -> Column:
     return F.filter(lines(text), lambda line: line.rlike(WORD))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. A lambda would otherwise recompute it for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def rank_in(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search; 0 if either is null."""
 
@@ -52,4 +47,4 @@ def rank_in(ascending: Column, value: Column) -> Column:
 
 def is_among(ascending: Column, value: Column) -> Column:
     """Whether a sorted array holds the non-null ``value``; a null array holds nothing."""
-    return let(value, lambda sought: F.get(ascending, rank_in(ascending, sought) - 1).eqNullSafe(sought))
+    return once(value, lambda sought: F.get(ascending, rank_in(ascending, sought) - 1).eqNullSafe(sought))

@@ -9,7 +9,8 @@ section and leaves all later ones as they were.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.expressions import let, lines
+from caudal.functions.values import once
+from caudal.llm.expressions import lines
 from caudal.operators.combine import lookup, stack
 from caudal.sources.storage import materialize
 
@@ -42,7 +43,7 @@ def _sections(leaves: Column) -> Column:
 
         return F.transform(F.transform(ends, up_to), _section)
 
-    return let(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes), cut)
+    return once(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes), cut)
 
 
 def merkle_tree(text: Column | str) -> Column:
@@ -54,7 +55,7 @@ def merkle_tree(text: Column | str) -> Column:
     def rooted(sections: Column) -> Column:
         return F.struct(_node_hash("document", sections["hash"]).alias("root"), sections.alias("sections"))
 
-    return let(let(F.transform(lines(text), _leaf), _sections), rooted)
+    return once(once(F.transform(lines(text), _leaf), _sections), rooted)
 
 
 def _leaves(tree: Column) -> Column:

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.functions.values import once
 from caudal.llm import sketches
 from caudal.llm.corpus import join_on
-from caudal.llm.expressions import let, occurrences, worded_lines, words
+from caudal.llm.expressions import occurrences, worded_lines, words
 from caudal.operators.combine import lookup, stack
 from caudal.sources.storage import materialize
 
@@ -82,7 +83,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
     placed = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
     any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(any_repeat, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0).cast("long")
+    return F.when(any_repeat, once(once(F.sort_array(placed), repeated_starts), covered)).otherwise(0).cast("long")
 
 
 def _row_key() -> Column:
