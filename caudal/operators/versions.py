@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.operators.combine import lookup, stack
-from caudal.operators.narrowing import rows_with_keys
-from caudal.sources.storage import materialize
-from caudal.sources.tables import is_large
 
 
 def top_per_key(
@@ -34,19 +31,16 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (
     return top_per_key(rows, key, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
-def with_copies(
-    rows: DataFrame, key: Sequence[str], name: str, order: str = "row_id", stored: bool = False
-) -> DataFrame:
+def with_copies(rows: DataFrame, key: Sequence[str], name: str, order: str = "row_id") -> DataFrame:
     """Add a struct ``name`` of ``count``, ``first`` and ``last`` to the rows whose key is repeated.
 
     It is null on all other rows, those with a null in their key included. The copies are counted by
     a partial aggregation and only repeated keys are joined back, where a window would sort all
-    copies of a key in one task. If the rows are ``stored``, and so cheap to read twice, the repeated keys of
-    a large table are found first. When they turn out to be few, the table itself is not shuffled at all.
+    copies of a key in one task.
     """
     copies = F.struct(F.count("*").alias("count"), F.min(order).alias("first"), F.max(order).alias("last"))
     repeated = rows.groupBy(*key).agg(copies.alias(name)).where(F.col(name)["count"] > 1)
-    return lookup(rows, materialize(repeated) if stored and is_large(rows) else repeated, key)
+    return lookup(rows, repeated, key)
 
 
 def net_changes(
@@ -56,9 +50,9 @@ def net_changes(
 
     Gives ``columns`` with ``sign`` -1 for each version that stops counting and +1 for each that starts
     to, so that totals can be corrected without being rebuilt. A late, older version changes nothing.
+    ``earlier`` need only hold the keys that have ``arrived``.
     """
-    touched = rows_with_keys(earlier, arrived, key)
-    versions = stack([touched.withColumn("_earlier", F.lit(True)), arrived])
+    versions = stack([earlier.withColumn("_earlier", F.lit(True)), arrived])
     record, version = F.struct(*columns), F.struct(*order)
     both = versions.groupBy(*key).agg(
         F.max_by(record, F.when(F.col("_earlier"), version)).alias("was"),

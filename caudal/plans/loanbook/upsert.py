@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators.versions import latest_per_key
 from caudal.plans.loanbook.changes import CHANGE_ORDER, is_delete
-from caudal.plans.nights import pending_batches, with_nights
+from caudal.plans.nights import Marks, changed_nights, in_batches, is_among, night_marks
 from caudal.sources.schemas import LOAN_CHANGES, LOAN_FIELDS, LOANS, ddl
 from caudal.sources.storage import output_folder
 from caudal.sources.tables import conform, read_tables
@@ -29,18 +29,18 @@ class LoanBook:
         """Store the starting book unless there is one. Any change beats its rows."""
         if self.table.latest.number == 0:
             book = latest_per_key(loans, ["loan_id"]).withColumn("deleted", F.lit(False))
-            self.table.merge(conform(book, _STORED), progress=[])
+            self.table.merge(conform(book, _STORED), progress={})
 
-    def merge(self, changes: DataFrame, nights: list[date]) -> None:
+    def merge(self, changes: DataFrame, nights: Marks) -> None:
         """Apply the inserts, updates and deletes that arrived on these nights."""
-        batch = latest_per_key(changes.where(F.col("batch_date").isin(nights)), ["loan_id"], CHANGE_ORDER)
+        batch = latest_per_key(changes.where(is_among(nights)), ["loan_id"], CHANGE_ORDER)
         rows = conform(batch.withColumn("deleted", is_delete()), _STORED)
-        self.table.merge(rows, with_nights(self.merged_nights(), nights))
+        self.table.merge(rows, self.merged_nights() | nights)
         self.table.consolidate(most_folders=BATCHES_PER_REWRITE)
 
-    def merged_nights(self) -> list[str]:
-        """The nights that the book includes, as ISO dates."""
-        return self.table.latest.progress or []
+    def merged_nights(self) -> Marks:
+        """The nights that the book includes, as they stood when they were merged."""
+        return self.table.latest.progress or {}
 
     def loans(self) -> DataFrame:
         """The loans that exist now, each with the change that last set it."""
@@ -56,10 +56,11 @@ def loan_book_upsert(
     through: date | None = None,
     nights_per_batch: int = 31,
 ) -> DataFrame:
-    """Merge the nights of changes that are not merged yet into the loan book and return the book."""
+    """Merge the nights of changes that are new or have grown into the loan book and return the book."""
     loans, changes = read_tables(spark, data_dir, LOANS, LOAN_CHANGES)
     book = LoanBook(spark, output_folder(spark, out_dir))
     book.start_from(loans)
-    for nights in pending_batches(changes, book.merged_nights(), through, nights_per_batch):
+    pending = changed_nights(night_marks(changes, ["change_id"]), book.merged_nights(), through)
+    for nights in in_batches(pending, nights_per_batch):
         book.merge(changes, nights)
     return book.loans()

@@ -21,24 +21,43 @@ def load_bronze(lines: DataFrame, path: str) -> DataFrame:
     return replace_partitions(parse_lines(lines), path, ["batch_date"])
 
 
-def _ingest(spark: SparkSession, data_dir: str, out_dir: str | None, suffix: str, night: date | None) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None, suffix: str, night: date | None, landing_dir: str | None
+) -> DataFrame:
     folder = output_folder(spark, out_dir)
     wanted = has_format(suffix) if night is None else has_format(suffix) & (F.col("batch_date") == night)
-    land_lines(read_table(spark, data_dir, LANDED_LINES).where(wanted), f"{folder}/landing")
-    lines = read_landed(spark, f"{folder}/landing").where(wanted)
-    bronze = load_bronze(lines, f"{folder}/bronze_{suffix.lstrip('.')}")
+    if landing_dir is None:
+        landing_dir = f"{folder}/landing"
+        land_lines(read_table(spark, data_dir, LANDED_LINES).where(wanted), landing_dir)
+    bronze = load_bronze(read_landed(spark, landing_dir).where(wanted), f"{folder}/bronze_{suffix.lstrip('.')}")
     return bronze.select("file_name", "batch_date", *FIELDS, "extra_keys", "corrupt_record")
 
 
 def bronze_ingest_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, night: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    night: date | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Land the CSV files, of all nights or one, in a typed bronze table that keeps malformed lines."""
-    return _ingest(spark, data_dir, out_dir, CSV, night).drop("extra_keys")
+    """Land the CSV files, of all nights or one, in a typed bronze table that keeps malformed lines.
+
+    The files are those in ``landing_dir``. Without it they are first laid out from the table of landed lines.
+    """
+    return _ingest(spark, data_dir, out_dir, CSV, night, landing_dir).drop("extra_keys")
 
 
 def bronze_ingest_json(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, night: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    night: date | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
-    """Land the JSON-lines files in a typed bronze table that keeps malformed lines and notes new keys."""
-    return _ingest(spark, data_dir, out_dir, JSON_LINES, night)
+    """Land the JSON-lines files in a typed bronze table that keeps malformed lines and notes new keys.
+
+    The files are those in ``landing_dir``. Without it they are first laid out from the table of landed lines.
+    """
+    return _ingest(spark, data_dir, out_dir, JSON_LINES, night, landing_dir)

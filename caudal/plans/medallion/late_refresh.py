@@ -8,56 +8,51 @@ from pyspark.sql import functions as F
 from caudal.functions.money import MONEY, to_cents, to_money
 from caudal.functions.values import holds, total
 from caudal.operators.combine import lookup
-from caudal.operators.versions import net_changes
-from caudal.plans.medallion.totals import correct_totals
+from caudal.plans.medallion.totals import follow_changes
+from caudal.plans.nights import Marks, changed_nights, is_among, night_marks
 from caudal.plans.views import current_transactions, is_approved
 from caudal.sources.schemas import TRANSACTIONS
 from caudal.sources.storage import output_folder
 from caudal.sources.tables import read_table
-from caudal.sources.versioned import VersionedTable
+from caudal.sources.versioned import KeyedTable, VersionedTable
 
 FIRST_BUILD_THROUGH = date(2026, 3, 31)
 _KEY = ["transaction_date", "branch_id"]
+_COUNTED = "transaction_id string, row_id bigint, transaction_date date, branch_id string, approved_cents bigint"
+_GOLD = f"transaction_date date, branch_id string, transactions bigint, approved_amount {MONEY}"
 
 
-def branch_totals_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The gold table, stored by month. Its progress is the last load that it includes."""
-    schema = f"transaction_date date, branch_id string, transactions bigint, approved_amount {MONEY}"
-    return VersionedTable(spark, f"{folder}/gold_branch_totals", schema, dated_by="transaction_date")
+class BranchTotals:
+    """The gold table, stored by month, and a narrow table of how each transaction is ``counted`` in it."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        path = f"{folder}/counted_transactions"
+        self.counted = KeyedTable(spark, path, _COUNTED, ["transaction_id"], ["row_id"], bucketed=True)
+        self.gold = VersionedTable(spark, f"{folder}/gold_branch_totals", _GOLD, dated_by="transaction_date")
 
-def fold_in_loads(gold: VersionedTable, transactions: DataFrame, through: date) -> None:
-    """Bring gold up to the load of ``through``, doing nothing if it is there already.
+    def fold_in(self, transactions: DataFrame, loads: Marks, through: date | None = None) -> None:
+        """Bring gold up to date with the loads up to ``through`` that are new or have grown.
 
-    Of earlier loads only the transactions that are sent again matter. Their old version is taken out of
-    the day and branch it was counted under, which need not be those of the new one.
-    """
-    folded = gold.latest.progress and date.fromisoformat(gold.latest.progress)
-    if folded and through <= folded:
-        return
-    loaded = transactions.where(F.col("load_date") <= through)
-    loaded = loaded.withColumn("approved_cents", F.when(is_approved(), to_cents("amount")))
-    if folded:
-        is_new = F.col("load_date") > folded
-        counted = [*_KEY, "approved_cents"]
-        changes = net_changes(loaded.where(~is_new), loaded.where(is_new), ["transaction_id"], ["row_id"], counted)
-    else:
-        changes = current_transactions(loaded).withColumn("sign", F.lit(1))
-    dated = changes.where(F.col("transaction_date").isNotNull())
-    corrections = dated.groupBy(*_KEY).agg(
-        F.sum("sign").alias("transactions"),
-        to_money(total(F.col("sign") * F.col("approved_cents"))).alias("approved_amount"),
-    )
-    correct_totals(gold, corrections, _KEY, through.isoformat())
+        A transaction that is sent again is taken out of the day and branch it was counted under, which need not be
+        those of its new version.
+        """
+        done = self.counted.latest.progress
+        changed = changed_nights(loads, done or {}, through)
+        if changed or done is None:
+            arrived = current_transactions(transactions.where(is_among(changed, "load_date")))
+            cents = F.when(is_approved(), to_cents("amount"))
+            self.counted.merge(arrived.withColumn("approved_cents", cents), (done or {}) | changed)
+        sign = F.when(F.col("transaction_date").isNotNull(), F.col("sign"))
+        measures = {"transactions": total(sign), "approved_amount": to_money(total(sign * F.col("approved_cents")))}
+        follow_changes(self.gold, self.counted, _KEY, ["approved_cents"], measures)
 
-
-def restatements(gold: VersionedTable, since_version: int) -> DataFrame:
-    """The current totals beside those of an earlier version, with ``restated`` where they differ."""
-    before = gold.read(version=since_version).toDF(*_KEY, "transactions_before", "amount_before")
-    differs = (F.col("transactions") != F.col("transactions_before")) | (
-        F.col("approved_amount") != F.col("amount_before")
-    )
-    return lookup(gold.read(), before, _KEY, nulls_match=True).withColumn("restated", holds(differs))
+    def restatements(self, since_version: int) -> DataFrame:
+        """The current totals beside those of an earlier version, with ``restated`` where they differ."""
+        before = self.gold.read(version=since_version).toDF(*_KEY, "transactions_before", "amount_before")
+        differs = (F.col("transactions") != F.col("transactions_before")) | (
+            F.col("approved_amount") != F.col("amount_before")
+        )
+        return lookup(self.gold.read(), before, _KEY, nulls_match=True).withColumn("restated", holds(differs))
 
 
 def gold_late_refresh(
@@ -69,8 +64,8 @@ def gold_late_refresh(
 ) -> DataFrame:
     """Build daily branch totals, fold in all later loads, and show which figures were restated."""
     transactions = read_table(spark, data_dir, TRANSACTIONS)
-    gold = branch_totals_table(spark, output_folder(spark, out_dir))
-    fold_in_loads(gold, transactions, first_build_through)
-    last_load = transactions.agg(F.max("load_date")).first()[0]
-    fold_in_loads(gold, transactions, last_load or first_build_through)
-    return restatements(gold, since_version=1)
+    loads = night_marks(transactions, ["row_id"], "load_date")
+    totals = BranchTotals(spark, output_folder(spark, out_dir))
+    totals.fold_in(transactions, loads, first_build_through)
+    totals.fold_in(transactions, loads)
+    return totals.restatements(since_version=1)

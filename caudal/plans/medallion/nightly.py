@@ -5,21 +5,21 @@ nights in the same atomic step as their rows, and gold records the version of si
 run that stopped between the two just lets gold catch up.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.values import holds, is_positive, total
-from caudal.operators.versions import latest_per_key, net_changes
+from caudal.operators.versions import latest_per_key
 from caudal.plans.medallion.bronze import load_bronze
-from caudal.plans.medallion.totals import correct_totals
-from caudal.plans.nights import pending_batches, with_nights
+from caudal.plans.medallion.totals import follow_changes
+from caudal.plans.nights import Marks, changed_nights, in_batches, is_among, night_marks
 from caudal.plans.views import is_approved, with_customer
+from caudal.sources.landing import landed_files, numbered_lines
 from caudal.sources.schemas import CUSTOMERS, LANDED_LINES, TRANSACTION_FIELDS, ddl
 from caudal.sources.storage import materialize, output_folder, replace_partitions
-from caudal.sources.tables import read_tables
+from caudal.sources.tables import read_table
 from caudal.sources.versioned import KeyedTable, VersionedTable
 
 # Gold sums decimals, so that taking a corrected amount out again leaves no rounding residue.
@@ -48,43 +48,36 @@ class Layers:
     def __init__(self, spark: SparkSession, folder: str):
         self.bronze_path = f"{folder}/bronze_transactions"
         self.quarantine_path = f"{folder}/quarantined_transactions"
-        self.silver = KeyedTable(spark, f"{folder}/silver_transactions", _SILVER, _ID, _ARRIVAL)
+        self.silver = KeyedTable(spark, f"{folder}/silver_transactions", _SILVER, _ID, _ARRIVAL, bucketed=True)
         self.gold = VersionedTable(spark, f"{folder}/gold_daily_totals", _GOLD, dated_by="transaction_date")
 
-    def finished_nights(self) -> list[str]:
-        """The nights that are in silver, as ISO dates."""
-        return self.silver.latest.progress or []
+    def finished_nights(self) -> Marks:
+        """The nights that are in silver, as they stood when they were loaded."""
+        return self.silver.latest.progress or {}
 
-    def load(self, lines: DataFrame, customers: DataFrame, nights: Sequence[date]) -> None:
+    def load(self, lines: DataFrame, customers: DataFrame, nights: Marks) -> None:
         """Take these nights through all layers. Loading a night again changes no figure."""
-        tonight = F.col("batch_date").isin(*nights)
+        tonight = is_among(nights)
         bronze = load_bronze(lines.where(tonight), self.bronze_path).where(tonight)
         placed = with_customer(bronze, customers, "country_code", F.lit(True).alias("customer_known"))
-        judged = materialize(placed.withColumn("reason", rejection_reason()))
+        oversized = F.when(F.col("amount").try_cast(_EXACT).isNull(), "oversized_amount")
+        judged = materialize(placed.withColumn("reason", F.coalesce(rejection_reason(), oversized)))
 
         rejected = judged.where(F.col("reason").isNotNull()).select(*bronze.columns, "reason")
         replace_partitions(rejected, self.quarantine_path, ["batch_date"])
         valid = latest_per_key(judged.where(F.col("reason").isNull()), _ID, _ARRIVAL)
-        self.silver.merge(valid, with_nights(self.finished_nights(), nights))
+        self.silver.merge(valid, self.finished_nights() | nights)
         self.refresh_gold()
 
     def refresh_gold(self) -> None:
         """Correct the days that silver has changed since, including those that a correction left."""
-        reflected = self.gold.latest.progress or 0
-        if reflected == self.silver.latest.number:
-            return
-        earlier, arrived = self.silver.read(version=reflected), self.silver.appended_after(reflected)
         sign = F.col("sign")
-        corrections = (
-            net_changes(earlier, arrived, _ID, _ARRIVAL, [*_DAY, "status", "amount"])
-            .groupBy(*_DAY)
-            .agg(
-                F.sum(sign).alias("transactions"),
-                total(F.when(is_approved(), sign)).alias("approved"),
-                total(F.when(is_approved(), sign * F.col("amount")).try_cast(_EXACT)).alias("approved_amount"),
-            )
-        )
-        correct_totals(self.gold, corrections, _DAY, self.silver.latest.number)
+        measures = {
+            "transactions": F.sum(sign),
+            "approved": total(F.when(is_approved(), sign)),
+            "approved_amount": total(F.when(is_approved(), sign * F.col("amount")).cast(_EXACT)),
+        }
+        follow_changes(self.gold, self.silver, _DAY, ["status", "amount"], measures)
 
 
 def nightly_medallion_run(
@@ -92,13 +85,26 @@ def nightly_medallion_run(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    landing_dir: str | None = None,
     through: date | None = None,
     nights_per_batch: int = 5,
 ) -> DataFrame:
-    """Process the nights that are not done yet, up to ``through``, and return the gold daily totals."""
-    lines, customers = read_tables(spark, data_dir, LANDED_LINES, CUSTOMERS)
+    """Process the nights that are new or have grown, up to ``through``, and return the gold daily totals.
+
+    The lines come from the senders' files in ``landing_dir``, or without it from the table of landed lines.
+    """
+    if landing_dir:
+        marks = night_marks(landed_files(spark, landing_dir), ["file_name", "bytes"])
+    else:
+        marks = night_marks(read_table(spark, data_dir, LANDED_LINES), ["line_id"])
+
+    def lines_of(nights: Marks) -> DataFrame:
+        if landing_dir:
+            return numbered_lines(spark, landing_dir, is_among(nights), ["batch_date"])
+        return read_table(spark, data_dir, LANDED_LINES)
+
     layers = Layers(spark, output_folder(spark, out_dir))
     layers.refresh_gold()
-    for nights in pending_batches(lines, layers.finished_nights(), through, nights_per_batch):
-        layers.load(lines, customers, nights)
+    for nights in in_batches(changed_nights(marks, layers.finished_nights(), through), nights_per_batch):
+        layers.load(lines_of(nights), read_table(spark, data_dir, CUSTOMERS), nights)
     return layers.gold.read().withColumn("approved_amount", F.col("approved_amount").cast("double"))

@@ -32,7 +32,7 @@ WITH customers AS (
 ), silver AS (
     SELECT record[4]::DATE AS transaction_date, country_code, record[5]::DOUBLE AS amount, record[10] AS status
     FROM judged JOIN customers ON customer_id = record[2]
-    WHERE record[1] <> '' AND transaction_date IS NOT NULL AND amount > 0
+    WHERE record[1] <> '' AND transaction_date IS NOT NULL AND amount > 0 AND amount < 1e26
     QUALIFY row_number() OVER (PARTITION BY record[1] ORDER BY batch_date DESC, line_id DESC) = 1
 )
 SELECT transaction_date, country_code, count(*) AS transactions,

@@ -1,15 +1,16 @@
 """Keeping stored totals current by adding corrections to them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.values import any_of, sums
 from caudal.operators.combine import stack
+from caudal.operators.versions import net_changes
 from caudal.sources.storage import materialize
-from caudal.sources.versioned import VersionedTable
+from caudal.sources.versioned import KeyedTable, VersionedTable
 
 
 def correct_totals(totals: VersionedTable, corrections: DataFrame, key: Sequence[str], progress: Any) -> None:
@@ -22,3 +23,20 @@ def correct_totals(totals: VersionedTable, corrections: DataFrame, key: Sequence
     periods = totals.periods_of(effective)
     summed = stack([totals.read(periods), effective]).groupBy(*key).agg(*sums(*measures))
     totals.replace(summed.where(F.col("transactions") > 0), periods, progress)
+
+
+def follow_changes(
+    totals: VersionedTable, source: KeyedTable, key: Sequence[str], inputs: Sequence[str], measures: Mapping[str, Column]
+) -> None:
+    """Correct the totals by all that was merged into the bucketed ``source`` since the version that they reflect.
+
+    ``measures`` are aggregates over the columns ``inputs`` and a ``sign``, which is -1 for a row that stops counting.
+    """
+    reflected = totals.latest.progress or 0
+    if reflected == source.latest.number:
+        return
+    arrived = source.appended_after(reflected)
+    with source.rows_with_keys(arrived, version=reflected) as earlier:
+        changes = net_changes(earlier, arrived, source.key, source.order, [*key, *inputs])
+        corrections = changes.groupBy(*key).agg(*[measure.alias(name) for name, measure in measures.items()])
+        correct_totals(totals, corrections, key, source.latest.number)

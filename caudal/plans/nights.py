@@ -1,32 +1,42 @@
-"""Which nightly deliveries an incremental job still has to process."""
+"""Which nightly deliveries an incremental job still has to process.
 
-from collections.abc import Iterable
+A night is never taken as finished for good, since more of it may arrive at any time. A job records a *mark* for each
+night that it has processed, and does the night again whenever the feed shows another.
+"""
+
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from caudal.operators.bounded import distinct_values
 
+# The number of rows and a checksum of their identities, by ISO date.
+Marks = dict[str, list[int]]
+
+
+def night_marks(feed: DataFrame, identity: Sequence[str], night: str = "batch_date") -> Marks:
+    """The mark of every night in the feed, oldest first. Only the night and ``identity`` columns are read."""
+    marks = feed.groupBy(night).agg(F.count("*").alias("rows"), F.sum(F.hash(*identity)).alias("checksum"))
+    return {day.isoformat(): mark for day, *mark in distinct_values(marks.dropna(), F.struct(*marks.columns))}
+
 
-def pending_batches(
-    feed: DataFrame, done: Iterable[str], through: date | None, nights_per_batch: int
-) -> list[list[date]]:
-    """The ``batch_date`` values up to ``through`` that are not among the ISO dates ``done``, oldest first.
+def changed_nights(marks: Marks, done: Mapping[str, list[int]], through: date | None = None) -> Marks:
+    """The nights up to ``through`` that are new or differ from when they were ``done``."""
+    last = (through or date.max).isoformat()
+    return {night: mark for night, mark in marks.items() if night <= last and mark != done.get(night)}
 
-    An ordinary run finds one night. A backlog is worked off ``nights_per_batch`` at a time, which shares
-    the fixed cost of a batch and bounds the work that a stop can waste.
-    """
+
+def in_batches(nights: Marks, nights_per_batch: int) -> list[Marks]:
+    """A backlog cut into batches, which shares their fixed cost and bounds the work that a stop can waste."""
     if nights_per_batch < 1:
         raise ValueError("a batch needs at least one night")
-    finished = set(done)
-    pending = [
-        night
-        for night in distinct_values(feed, "batch_date")
-        if night.isoformat() not in finished and night <= (through or date.max)
-    ]
-    return [pending[start : start + nights_per_batch] for start in range(0, len(pending), nights_per_batch)]
-
-
-def with_nights(done: Iterable[str], nights: Iterable[date]) -> list[str]:
-    """The record of finished nights after these have been added."""
-    return sorted({*done, *(night.isoformat() for night in nights)})
+    listed = list(nights.items())
+    return [dict(listed[start : start + nights_per_batch]) for start in range(0, len(listed), nights_per_batch)]
+
+
+def is_among(nights: Marks, night: str = "batch_date") -> Column:
+    """Whether a row belongs to one of the nights, in a form that prunes files."""
+    listed = ", ".join(f"DATE '{day}'" for day in nights)
+    return F.expr(f"{night} IN ({listed})") if nights else F.lit(False)

@@ -1,9 +1,8 @@
 """Starting a Spark session, and using all of it."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,8 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A task writes to few partitions at a time, so it needn't sort its rows by partition first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A task writes to few partitions, such as the months of two years, so it needn't sort its rows by them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
     # Incremental jobs run the same plans batch after batch; these two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -62,15 +61,13 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-@contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Use this many shuffle partitions within a block. A stream that starts there keeps them for good."""
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A separate session with the same settings but this many shuffle partitions."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, SHUFFLE_PARTITIONS: count}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
 
 
 def side_by_side(

@@ -1,0 +1,63 @@
+"""Parquet folders in Spark's bucketed layout, so that a batch can be joined to a history that stays where it is.
+
+Spark only knows of buckets through its catalog. The folders are entered there as external tables for as long as they
+are being written or read, and dropping such an entry leaves the files alone.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from caudal.sources.catalog import location_clause
+from caudal.sources.files import Files
+from caudal.sources.tables import no_rows
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    name = f"caudal_buckets_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Folders under ``path`` whose rows are hashed by ``key`` into ``count`` buckets."""
+
+    path: str
+    key: str
+    count: int
+
+    def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Make a new folder with one file per bucket and partition."""
+        spark = rows.sparkSession
+        writer = rows.repartition(self.count, self.key).write.partitionBy(*partition_by).bucketBy(self.count, self.key)
+        with _passing_table(spark) as name:
+            writer.saveAsTable(name, format="parquet", path=f"{Files(spark, self.path).address()}/{folder}")
+
+    @contextmanager
+    def rows_with_keys(self, folders: Sequence[str], schema: StructType, batch: DataFrame) -> Iterator[DataFrame]:
+        """The rows of the folders whose key occurs in ``batch``, for use within the block.
+
+        Only the batch's keys are shuffled. Each task streams its bucket past them, without sorting it.
+        """
+        spark = batch.sparkSession
+        if not folders:
+            yield no_rows(spark, schema)
+            return
+        root = Files(spark, self.path).address()
+        partitions = [f"PARTITION (_folder = {n}) {location_clause(f'{root}/{f}')}" for n, f in enumerate(folders)]
+        with _passing_table(spark) as name:
+            spark.sql(
+                f"CREATE TABLE {name} ({schema.toDDL()}, _folder int) USING parquet PARTITIONED BY (_folder) "
+                f"CLUSTERED BY ({self.key}) INTO {self.count} BUCKETS {location_clause(root)}"
+            )
+            spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+            keys = batch.select(self.key).distinct().repartition(self.count, self.key)
+            yield spark.table(name).join(keys.hint("shuffle_hash"), self.key, "left_semi").select(*schema.names)

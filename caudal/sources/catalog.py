@@ -1,5 +1,7 @@
 """Publishing tables in the session's catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.sources.files import Files
@@ -10,6 +12,12 @@ def _quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
+def location_clause(address: str) -> str:
+    """The SQL that places a schema, table or partition at a full address."""
+    escaped = address.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
 class Schema:
     """A catalog schema, created if it is absent, whose published tables are stored under ``folder``.
 
@@ -23,11 +31,11 @@ class Schema:
         self._parts = name.split(".")
         # The catalog would take a relative path as relative to its warehouse.
         self._folder = Files(spark, folder).address()
-        location = self._folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(*self._parts)} LOCATION '{location}'")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(*self._parts)} {location_clause(self._folder)}")
 
-    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+    def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table whole and return it as read back through the catalog."""
         name = _quoted(*self._parts, table)
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=table_path(self._folder, table))
+        writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.saveAsTable(name, format="parquet", mode="overwrite", path=table_path(self._folder, table))
         return self._spark.table(name)

@@ -5,16 +5,20 @@ laid out from a table go to ``batch_date=<night>/file_name=<name>/<parts>``, whe
 number of parts, so that a very large one is written by many tasks.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from caudal.operators.numbering import number_rows
 from caudal.sources.files import ANY_AGE, Files
 from caudal.sources.tables import no_rows
 
 _FILE = "batch_date date, file_name string"
 _LINES = f"raw_line string, {_FILE}"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -28,17 +32,28 @@ def land_lines(lines: DataFrame, landing: str) -> None:
     writer.partitionBy("batch_date", "file_name").text(landing, lineSep="\n")
 
 
+def land_in_order(lines: DataFrame, landing: str) -> None:
+    """Lay lines out so that each file has them in the order of their ``line_id``, across its parts too."""
+    order = ["batch_date", "file_name", "line_id"]
+    land_lines(lines.repartitionByRange(*order).sortWithinPartitions(*order), landing)
+
+
 def _first_entry(spark: SparkSession, landing: str) -> str:
     zone = Files(spark, landing)
     return next((name for night in zone.names() for name in zone.names(night)), "")
 
 
-def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+def _with_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str, content: str) -> DataFrame:
+    """What the reader makes of the zone in either layout: the columns ``content``, ``batch_date`` and ``file_name``."""
     if _first_entry(spark, landing).startswith("file_name="):
-        return reader.schema(_LINES).text(landing, lineSep="\n")
+        return reader.schema(f"{content}, {_FILE}").load(landing, lineSep="\n")
     # Spark gives the name as in a URL, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return reader.schema("raw_line string, batch_date date").text(landing).withColumn("file_name", name)
+    return reader.schema(f"{content}, batch_date date").load(landing).withColumn("file_name", name)
+
+
+def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    return _with_files(spark, reader.format("text"), landing, "raw_line string")
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
@@ -53,8 +68,16 @@ def stream_landed(spark: SparkSession, landing: str, parts_per_batch: int) -> Da
     return _lines(spark, spark.readStream.options(maxFilesPerTrigger=parts_per_batch, maxFileAge=ANY_AGE), landing)
 
 
-def laid_out_parts(spark: SparkSession, landing: str) -> DataFrame:
-    """``batch_date`` and ``file_name`` once for each part that ``land_lines`` wrote, from the listing alone."""
+def landed_files(spark: SparkSession, landing: str) -> DataFrame:
+    """``batch_date``, ``file_name`` and size in ``bytes`` of every file, from the listing alone."""
     if not _first_entry(spark, landing):
-        return no_rows(spark, StructType.fromDDL(_FILE))
-    return spark.read.format("binaryFile").load(landing).select("batch_date", F.col("file_name").cast("string"))
+        return no_rows(spark, StructType.fromDDL(f"{_FILE}, bytes bigint"))
+    parts = _with_files(spark, spark.read.format("binaryFile"), landing, _LISTING)
+    return parts.groupBy("batch_date", "file_name").agg(F.sum("length").alias("bytes"))
+
+
+def numbered_lines(spark: SparkSession, landing: str, wanted: Column, by: Sequence[str]) -> DataFrame:
+    """The lines of the ``wanted`` files, with a ``line_id`` that counts within ``by``: file by file, top to bottom."""
+    place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    placed = _lines(spark, spark.read, landing).where(wanted).withColumn("place", place)
+    return number_rows(placed, "line_id", [F.struct("file_name", "place")], by).drop("place")

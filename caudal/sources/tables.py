@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 from caudal.functions.values import nan_to_null
 from caudal.sources.schemas import BANK_TABLES, COLUMNS, ddl
 
-CHEAP_TO_SHUFFLE_BYTES = 16 * 2**20
-
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies within a data folder."""
@@ -19,7 +17,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as stored, defects included, under its declared schema."""
-    return spark.read.schema(ddl(COLUMNS[table])).parquet(table_path(data_dir, table))
+    return spark.read.schema(ddl(COLUMNS[table])).parquet(table_path(data_dir, table)).select(*COLUMNS[table])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -37,11 +35,6 @@ def file_count(table: DataFrame) -> int:
     return len(table._jdf.inputFiles())
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Whether sparing these rows a shuffle is worth an extra step, going by the size of their files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > CHEAP_TO_SHUFFLE_BYTES
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -9,6 +9,7 @@ the previous version in force. Each table expects one writer at a time, and noth
 import json
 import uuid
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from caudal.operators.bounded import distinct_values
 from caudal.operators.versions import latest_per_key
+from caudal.session import SHUFFLE_PARTITIONS
+from caudal.sources.buckets import Buckets
 from caudal.sources.files import Files
 from caudal.sources.tables import no_rows
 
@@ -49,6 +52,7 @@ class Version:
     progress: Any = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     appended: list[str] = field(default_factory=list)
+    buckets: int | None = None
 
 
 class VersionedTable:
@@ -57,9 +61,19 @@ class VersionedTable:
     Rows are stored by the month of ``dated_by``; without it they all form one period. So that appends don't
     pile up small files, every ``FOLDERS_PER_TIER`` folders of a tier are rewritten as one of the next. A row
     is thus rewritten a few times in the life of the table, however long that is.
+
+    A table that batches are joined to is ``bucketed_by`` the key of that join. It keeps as many buckets as the session
+    that first wrote it had shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: Column | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        dated_by: Column | str | None = None,
+        bucketed_by: str | None = None,
+    ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
@@ -68,6 +82,8 @@ class VersionedTable:
         self._log = Files(spark, f"{path}/versions")
         self.columns = self._schema.names
         self.latest = self.version(max((int(name.removesuffix(".json")) for name in self._log.names()), default=0))
+        count = self.latest.buckets or int(spark.conf.get(SHUFFLE_PARTITIONS))
+        self._buckets = Buckets(path, bucketed_by, count) if bucketed_by else None
 
     def version(self, number: int) -> Version:
         """A past or present state of the table. Version 0 is the empty table."""
@@ -81,9 +97,13 @@ class VersionedTable:
 
     def read(self, periods: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The stored rows, of all periods or only the given ones, now or in an earlier version."""
-        folders = (self.latest if version is None else self.version(version)).folders
-        wanted = folders if periods is None else periods
-        return self._scan(folder for period in wanted for folder in folders.get(period, []))
+        return self._scan(self._folders(periods, version))
+
+    def rows_with_keys(
+        self, batch: DataFrame, periods: Collection[str] | None = None, version: int | None = None
+    ) -> AbstractContextManager[DataFrame]:
+        """Of those rows, the ones whose bucket key occurs in ``batch``. The table is not shuffled to find them."""
+        return self._buckets.rows_with_keys(self._folders(periods, version), self._schema, batch)
 
     def appended_after(self, version: int) -> DataFrame:
         """The rows that were appended since that version."""
@@ -127,6 +147,10 @@ class VersionedTable:
             self._commit({**self.latest.folders, period: [*older, merged]}, [], self.latest.progress)
             self._compact(period)
 
+    def _folders(self, periods: Collection[str] | None, version: int | None) -> list[str]:
+        folders = (self.latest if version is None else self.version(version)).folders
+        return [folder for period in (folders if periods is None else periods) for folder in folders.get(period, [])]
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
         if not paths:
@@ -136,15 +160,18 @@ class VersionedTable:
     def _write(self, rows: DataFrame, tier: int = 0) -> dict[str, str]:
         folder = f"tier-{tier}/{self.latest.number + 1}-{uuid.uuid4().hex}"
         typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
-        if self._period is None:
-            rows.select(*typed).write.parquet(f"{self._path}/{folder}")
+        partitions = {} if self._period is None else {"period": self._period}
+        rows = rows.select(*typed).withColumns(partitions) if partitions else rows.select(*typed)
+        if self._buckets:
+            self._buckets.write(rows, folder, list(partitions))
+        else:
+            rows.write.partitionBy(*partitions).parquet(f"{self._path}/{folder}")
+        if not partitions:
             return {UNDATED: folder}
-        dated = rows.select(*typed, self._period.alias("period"))
-        dated.write.partitionBy("period").parquet(f"{self._path}/{folder}")
         return {name.removeprefix("period="): f"{folder}/{name}" for name in self._files.names(folder)}
 
     def _commit(self, folders: dict[str, list[str]], appended: list[str], progress: Any) -> None:
-        version = Version(self.latest.number + 1, progress, folders, appended)
+        version = Version(self.latest.number + 1, progress, folders, appended, self._buckets and self._buckets.count)
         self._log.create_text(f"{version.number}.json", json.dumps(asdict(version)))
         self.latest = version
 
@@ -165,10 +192,11 @@ class KeyedTable(VersionedTable):
         key: Sequence[str],
         order: Sequence[str],
         dated_by: Column | str | None = None,
+        bucketed: bool = False,
     ):
-        super().__init__(spark, path, schema, dated_by)
-        self._key = key
-        self._order = order
+        super().__init__(spark, path, schema, dated_by, key[0] if bucketed else None)
+        self.key = key
+        self.order = order
 
     def current(self) -> DataFrame:
         """The row that counts for each key. A period with a single folder is read without a shuffle."""
@@ -189,4 +217,4 @@ class KeyedTable(VersionedTable):
         return [period for period, held in self.latest.folders.items() if len(held) > folders]
 
     def _worth_keeping(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._key, self._order)
+        return latest_per_key(rows, self.key, self.order)

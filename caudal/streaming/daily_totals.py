@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from caudal.functions.money import MONEY, to_cents, to_money
 from caudal.functions.values import total
 from caudal.plans.views import is_approved, is_rejected
-from caudal.session import shuffle_partitions
+from caudal.session import with_shuffle_partitions
 from caudal.sources.schemas import TRANSACTIONS
 from caudal.sources.storage import output_folder
 from caudal.sources.versioned import KeyedTable
@@ -72,7 +72,7 @@ def stream_daily_totals(
 ) -> DataFrame:
     """Keep daily totals per channel, accounting apart for rows that arrive after the day was closed."""
     totals = DailyTotals(spark, out_dir, days_open)
-    transactions = table_feed(spark, data_dir, TRANSACTIONS, totals.folder, batches, _NEEDED)
     # Spark opens a state store per shuffle partition, and this state is far too small for a cluster's worth.
-    catch_up(totals.writer(transactions), started_with=shuffle_partitions(spark, STATE_PARTITIONS))
+    streaming = with_shuffle_partitions(spark, STATE_PARTITIONS)
+    catch_up(totals.writer(table_feed(streaming, data_dir, TRANSACTIONS, totals.folder, batches, _NEEDED)))
     return totals.read()

@@ -2,10 +2,10 @@
 
 import math
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from caudal.sources.files import ANY_AGE, Files
 from caudal.sources.tables import file_count, read_table, table_path
@@ -21,11 +21,23 @@ def files_per_batch(files: int, batches: int) -> int:
     return max(1, min(math.ceil(files / batches), MOST_FILES_PER_BATCH))
 
 
+def write_deliveries(rows: DataFrame, count: int, path: str, batches: int, mode: str) -> None:
+    """Write about ``count`` rows as files small enough to be streamed in ``batches`` steps."""
+    size = min(math.ceil(count / batches), MOST_ROWS_PER_DELIVERY)
+    rows.write.option("maxRecordsPerFile", size).parquet(path, mode=mode)
+
+
+def stream_folder(spark: SparkSession, path: str, schema: StructType, batches: int) -> DataFrame:
+    """The Parquet files of a folder, and those added later, as a stream."""
+    files = file_count(spark.read.schema(schema).parquet(path))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch(files, batches))
+    return reader.option("maxFileAge", ANY_AGE).parquet(path).select(*schema.names)
+
+
 def _cut_into_deliveries(rows: DataFrame, source: str, path: str, batches: int) -> str:
     deliveries, stamp = Files(rows.sparkSession, path), Files(rows.sparkSession, source).stamp()
     if not deliveries.exists(_CUT_FROM):
-        size = min(math.ceil(rows.count() / batches), MOST_ROWS_PER_DELIVERY)
-        rows.write.option("maxRecordsPerFile", size).parquet(path, mode="overwrite")
+        write_deliveries(rows, rows.count(), path, batches, "overwrite")
         deliveries.create_text(_CUT_FROM, stamp)
     elif deliveries.read_text(_CUT_FROM) != stamp:
         raise ValueError(f"{source} has changed since its stream began; a table that grows must be a folder")
@@ -43,9 +55,7 @@ def table_feed(
     path, rows = table_path(data_dir, table), read_table(spark, data_dir, table).select(*columns)
     if not Files(spark, path).is_folder():
         path = _cut_into_deliveries(rows, path, f"{folder}/deliveries/{table}", batches)
-    files = file_count(spark.read.schema(rows.schema).parquet(path))
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch(files, batches))
-    return reader.option("maxFileAge", ANY_AGE).parquet(path).select(*rows.columns)
+    return stream_folder(spark, path, rows.schema, batches)
 
 
 def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], object], folder: str) -> DataStreamWriter:
@@ -53,10 +63,9 @@ def each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], object], folde
     return rows.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def catch_up(writer: DataStreamWriter, started_with: AbstractContextManager | None = None) -> None:
+def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, batch by batch, and then stop."""
-    with started_with or nullcontext():
-        query = writer.trigger(availableNow=True).start()
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

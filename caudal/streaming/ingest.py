@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from caudal.functions.money import to_cents, to_money
 from caudal.functions.values import total
 from caudal.operators.combine import lookup
-from caudal.sources.landing import laid_out_parts, land_lines, stream_landed
+from caudal.plans.nights import changed_nights, is_among, night_marks
+from caudal.sources.files import Files
+from caudal.sources.landing import read_landed, stream_landed
 from caudal.sources.records import HEADER, parse_lines
 from caudal.sources.schemas import LANDED_LINES
-from caudal.sources.storage import materialize, output_folder
-from caudal.sources.tables import file_count, read_table
-from caudal.streaming.feeds import BATCHES, catch_up, files_per_batch
+from caudal.sources.storage import output_folder
+from caudal.sources.tables import file_count, no_rows, read_table
+from caudal.streaming.feeds import BATCHES, catch_up, files_per_batch, stream_folder, write_deliveries
 from caudal.streaming.zones import QUARANTINE, ZonedSink
 
 BRONZE = "bronze"
@@ -33,22 +35,39 @@ def file_control_totals(records: DataFrame) -> DataFrame:
     )
 
 
+def _deliver_new_lines(lines: DataFrame, path: str, batches: int) -> None:
+    """Append the lines that ``path`` doesn't have yet. Only the nights in which the two differ are compared."""
+    spark = lines.sparkSession
+    started = Files(spark, path).exists()
+    delivered = spark.read.schema(lines.schema).parquet(path) if started else no_rows(spark, lines.schema)
+    if nights := changed_nights(night_marks(lines, ["line_id"]), night_marks(delivered, ["line_id"])):
+        known = delivered.where(is_among(nights)).select("line_id")
+        new = lookup(lines.where(is_among(nights)), known, ["line_id"], "left_anti")
+        write_deliveries(new, sum(rows for rows, _ in nights.values()), path, batches, "append")
+
+
 def stream_file_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    landing_dir: str | None = None,
+    batches: int = BATCHES,
 ) -> DataFrame:
-    """Ingest each landed file exactly once and return control totals of what was written."""
+    """Ingest each landed line exactly once and return control totals of what was written.
+
+    The table of landed lines is followed line by line, so its files may grow. With ``landing_dir`` the senders' files
+    are followed instead, each of which is read once and must therefore be moved into place whole.
+    """
     folder = f"{output_folder(spark, out_dir)}/file_ingest"
-    landing = f"{folder}/landing"
-    lines = read_table(spark, data_dir, LANDED_LINES)
-    # Landing a file again would give it new parts, which the stream would take for new lines.
-    landed = laid_out_parts(spark, landing)
-    if not landed.isEmpty():
-        lines = lookup(lines, materialize(landed.distinct()), landed.columns, "left_anti")
-    land_lines(lines, landing)
-
-    parts = file_count(laid_out_parts(spark, landing))
-    if not parts:
+    lines = read_landed(spark, landing_dir) if landing_dir else read_table(spark, data_dir, LANDED_LINES)
+    if lines.isEmpty() and not Files(spark, folder).exists():
         return file_control_totals(parse_lines(lines))
-    bronze = bronze_sink(stream_landed(spark, landing, files_per_batch(parts, batches)), folder)
+    if landing_dir:
+        feed = stream_landed(spark, landing_dir, files_per_batch(file_count(lines), batches))
+    else:
+        _deliver_new_lines(lines, f"{folder}/deliveries", batches)
+        feed = stream_folder(spark, f"{folder}/deliveries", lines.schema, batches)
+    bronze = bronze_sink(feed, folder)
     catch_up(bronze.writer())
     return file_control_totals(bronze.read())

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from caudal.operators.narrowing import rows_with_keys
 from caudal.sources.versioned import VersionedTable
 
 
@@ -20,31 +19,24 @@ class Journal(VersionedTable):
     def record(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Append a batch and return the rows that it added. A repeated batch returns them again."""
         if not is_applied(self, batch_no):
-            self.append(self._admitted(batch.select(*self.columns)), batch_no)
+            self._admit(batch.select(*self.columns), batch_no)
         return self.appended_after(self.latest.number - 1)
 
-    def earlier(self, periods: list[str]) -> DataFrame:
-        """The rows that these periods had before the last batch."""
-        return self.read(periods, version=self.latest.number - 1)
-
-    def _admitted(self, rows: DataFrame) -> DataFrame:
-        return rows
+    def _admit(self, rows: DataFrame, batch_no: int) -> None:
+        self.append(rows, batch_no)
 
 
 class DistinctJournal(Journal):
     """The journal of a feed that may deliver a row again at any later time. It keeps each row once.
 
     Rows with the same ``key`` must be exact copies. They then share their date, so a batch is compared
-    with the keys of just the months that it has rows in.
+    with the keys of just the months that it has rows in, bucket by bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, dated_by: Column | str):
-        super().__init__(spark, path, schema, dated_by)
+        super().__init__(spark, path, schema, dated_by, bucketed_by=key)
         self._key = key
 
-    def _admitted(self, rows: DataFrame) -> DataFrame:
-        if not self.latest.folders:
-            return rows.distinct()
-        stored = self.read(self.periods_of(rows)).select(self._key)
-        repeats = rows_with_keys(stored, rows, [self._key])
-        return rows.distinct().join(repeats, self._key, "left_anti")
+    def _admit(self, rows: DataFrame, batch_no: int) -> None:
+        with self.rows_with_keys(rows, self.periods_of(rows) if self.latest.folders else []) as repeats:
+            self.append(rows.distinct().join(repeats.select(self._key), self._key, "left_anti"), batch_no)

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.functions.values import nan_to_null
 from caudal.operators.combine import stack
-from caudal.operators.narrowing import rows_with_keys
 from caudal.operators.versions import latest_per_key
 from caudal.plans.loanbook.changes import CHANGE_ORDER, is_delete
 from caudal.sources.schemas import COLUMNS, LOAN_CHANGES, ddl
@@ -54,15 +53,15 @@ class LoanStates:
     def __init__(self, spark: SparkSession, out_dir: str | None):
         self.folder = f"{output_folder(spark, out_dir)}/loan_states"
         self._changes = DistinctJournal(spark, f"{self.folder}/changes", _CHANGES, "change_id", "effective_date")
-        self._states = KeyedTable(spark, f"{self.folder}/states", _STATE, ["loan_id"], ["changes"])
+        self._states = KeyedTable(spark, f"{self.folder}/states", _STATE, ["loan_id"], ["changes"], bucketed=True)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Fold the batch's new changes into the states of their loans."""
         new = self._changes.record(batch, batch_no)
         if not is_applied(self._states, batch_no):
-            touched = rows_with_keys(self._states.read(), new, ["loan_id"])
-            before = latest_per_key(touched, ["loan_id"], ["changes"])
-            self._states.merge(_combined(stack([before, _as_states(new)])), batch_no)
+            with self._states.rows_with_keys(new) as touched:
+                before = latest_per_key(touched, ["loan_id"], ["changes"])
+                self._states.merge(_combined(stack([before, _as_states(new)])), batch_no)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         """The stream that keeps the states, ready to be started."""

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from caudal.functions.dates import utc_day
 from caudal.functions.money import MONEY, decimal_cents, to_money
 from caudal.operators.combine import lookup, stack
-from caudal.operators.narrowing import rows_with_keys
 from caudal.plans.views import is_approved
 from caudal.sources.schemas import LEDGER, TRANSACTIONS
 from caudal.sources.storage import output_folder
@@ -55,7 +54,7 @@ class PostingMonitor:
     def __init__(self, spark: SparkSession, out_dir: str | None, days_to_post: int = DAYS_TO_POST):
         self.folder = f"{output_folder(spark, out_dir)}/posting_monitor"
         self._days = days_to_post
-        self._events = Journal(spark, f"{self.folder}/events", _EVENTS, "day")
+        self._events = Journal(spark, f"{self.folder}/events", _EVENTS, "day", bucketed_by="transaction_id")
         # A row only ever gains entries, so its outcome with the most is the newest.
         self._outcomes = KeyedTable(spark, f"{self.folder}/outcomes", _OUTCOMES, ["row_id"], ["entries"], "day")
 
@@ -64,11 +63,11 @@ class PostingMonitor:
         new = self._events.record(batch, batch_no)
         # A row near the edge of these periods may miss postings beyond them. It is then not one that the
         # batch changes, and its stored outcome has at least as many entries and stays in force.
-        nearby = self._events.earlier(periods_around(new, F.col("day"), self._days - 1))
-        events = stack([rows_with_keys(nearby, new, ["transaction_id"]), new])
-        approved = events.where(F.col("row_id").isNotNull()).select("row_id", "transaction_id", "day")
-        postings = events.where(F.col("entry_id").isNotNull()).drop("row_id").distinct()
-        self._outcomes.merge(posting_outcomes(approved, postings, self._days), batch_no)
+        nearby = periods_around(new, F.col("day"), self._days - 1)
+        with self._events.rows_with_keys(new, nearby) as events:
+            approved = events.where(F.col("row_id").isNotNull()).select("row_id", "transaction_id", "day")
+            postings = events.where(F.col("entry_id").isNotNull()).drop("row_id").distinct()
+            self._outcomes.merge(posting_outcomes(approved, postings, self._days), batch_no)
 
     def writer(self, transactions: DataFrame, ledger: DataFrame) -> DataStreamWriter:
         """The stream over both feeds that keeps the outcomes, ready to be started."""

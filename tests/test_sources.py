@@ -118,3 +118,16 @@ def test_compaction_changes_neither_the_rows_nor_what_counts_as_appended(spark,
         table.append(frame(spark, DATED, [row]))
     assert tuples(table.read()) == tuples(table.appended_after(0)) == rows
     assert [folder[:6] for folder in table.latest.folders["202604"]] == ["tier-2", "tier-1", "tier-0"]
+
+
+@pytest.mark.parametrize("dated_by", [None, "day"])
+def test_a_batch_meets_a_bucketed_history_without_shuffling_it(spark, cluster, tmp_path, dated_by):
+    """The table keeps the three buckets of the session that began it, also for one with eight partitions."""
+    for session, day in [(cluster, MARCH), (spark, APRIL)]:
+        history = VersionedTable(session, str(tmp_path / "it's 100%"), DATED, dated_by, bucketed_by="value")
+        history.append(frame(session, DATED, [(day, value) for value in [*range(50), None]]))
+    with history.rows_with_keys(frame(spark, DATED, [(None, 7), (None, 7), (None, 99), (None, None)])) as found:
+        assert tuples(found) == [(MARCH, 7), (APRIL, 7)]
+        history_side = executed_plan(found).split("FileScan")[0]
+        assert "Exchange" not in history_side and "Sort" not in history_side
+    assert history.read().count() == 102 and not spark.catalog.listTables()
