@@ -1,6 +1,7 @@
 """The bank's vocabulary: its reporting dates, code lists and delinquency limits."""
 
 from datetime import date
+from fractions import Fraction
 
 AS_OF = date(2026, 4, 30)
 TRANSACTIONS_FROM = date(2025, 1, 1)
@@ -39,7 +40,7 @@ DAYS_PER_LOAN_MONTH = 30
 
 MIN_SCORE = 300
 MAX_SCORE = 850
-MAX_BALANCE_TO_PRINCIPAL = 1.2
+MAX_BALANCE_TO_PRINCIPAL = Fraction("1.2")
 GROWTH_PLACEHOLDER = 999.99
 
 # The portfolio plan: linear yearly growth, and a seasonal factor per month from January.

@@ -14,7 +14,11 @@ WITH classified AS (
                  THEN 'unknown_customer' END,
             CASE WHEN days_past_due IS NULL OR days_past_due < 0 THEN 'bad_days' END,
             CASE WHEN maturity_date < disbursement_date THEN 'bad_maturity' END,
-            CASE WHEN outstanding_balance > 1.2 * original_amount AND NOT isnan(outstanding_balance)
+            CASE WHEN coalesce(
+                 5 * try_cast(outstanding_balance::VARCHAR AS DECIMAL(34, 18))
+                     > 6 * try_cast(original_amount::VARCHAR AS DECIMAL(34, 18)),
+                 outstanding_balance > 1.2 * original_amount
+             ) AND NOT isnan(outstanding_balance)
                  THEN 'inflated_balance' END,
             CASE WHEN coalesce(isnan(interest_rate), true) THEN 'missing_rate' END
         ) AS reasons

@@ -30,7 +30,11 @@ WITH shared_customers AS (
     SELECT 'fact_cartera_creditos', count(*), [13, 14, 15, 16, 17], [
         count(*) FILTER (days_past_due < 0),
         count(*) FILTER (maturity_date < disbursement_date),
-        count(*) FILTER (outstanding_balance > 1.2 * original_amount AND NOT isnan(outstanding_balance)),
+        count(*) FILTER (coalesce(
+            5 * try_cast(outstanding_balance::VARCHAR AS DECIMAL(34, 18))
+                > 6 * try_cast(original_amount::VARCHAR AS DECIMAL(34, 18)),
+            outstanding_balance > 1.2 * original_amount
+        ) AND NOT isnan(outstanding_balance)),
         count(*) FILTER (coalesce(isnan(interest_rate), true)),
         count(*) FILTER (dpd_bucket <>
         CASE WHEN days_past_due > 90 THEN 'Mayor_90' WHEN days_past_due > 60 THEN '61-90'

@@ -45,9 +45,16 @@ def matures_after_disbursement() -> Rule:
 
 
 def balance_within_principal() -> Rule:
-    """Capitalized interest may lift a balance somewhat above the principal, but no further."""
-    ceiling = nan_to_null("original_amount") * bank.MAX_BALANCE_TO_PRINCIPAL
-    return ordered(nan_to_null("outstanding_balance"), ceiling)
+    """Capitalized interest may lift a balance somewhat above the principal, but no further.
+
+    Near the bound, where rounding error could decide, the amounts are compared by their decimal digits.
+    """
+    balance, principal = nan_to_null("outstanding_balance"), nan_to_null("original_amount")
+    limit, digits = bank.MAX_BALANCE_TO_PRINCIPAL, "decimal(34,18)"
+    ceiling = principal * float(limit)
+    exactly_above = balance.try_cast(digits) * limit.denominator > principal.try_cast(digits) * limit.numerator
+    is_close = F.abs(balance - ceiling) <= 1e-9 * F.abs(ceiling)
+    return Rule(F.coalesce(F.when(is_close, exactly_above), balance > ceiling))
 
 
 def rate_given() -> Rule:
