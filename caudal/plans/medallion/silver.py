@@ -1,8 +1,8 @@
 """Silver: repair what can be repaired without guessing, and quarantine the rest with its reasons.
 
-A table's silver rows go to ``<table>/zone=silver`` and the others to ``<table>/zone=quarantine``. Each
-is a Parquet table of its own, but one write replaces both. So the checks run once, nothing has to be
-cached, and no row can end up in both tables or in neither.
+A table's silver rows are stored under its own name, so the output folder can be given to any job in place of the raw
+one. The other rows go to a table of that name in the subfolder ``quarantine``. Both are copied from one stored verdict,
+so the checks run once and no row can end up in both tables or in neither.
 """
 
 from collections.abc import Mapping, Sequence
@@ -30,9 +30,12 @@ from caudal.plans.quality.rules import (
     with_reasons,
 )
 from caudal.plans.views import country_names
+from caudal.session import side_by_side
 from caudal.sources.schemas import BRANCHES, COLUMNS, COUNTRIES, CUSTOMERS, KPIS, LOANS, TRANSACTIONS
-from caudal.sources.storage import output_folder, replace_table
-from caudal.sources.tables import conform, read_tables
+from caudal.sources.storage import folder_for_bank, materialize, replace_table
+from caudal.sources.tables import conform, read_table, read_tables, table_path
+
+QUARANTINE = "quarantine"
 
 
 def cleanse(rows: DataFrame, repairs: Mapping[str, Column], rules: Rules) -> DataFrame:
@@ -40,17 +43,20 @@ def cleanse(rows: DataFrame, repairs: Mapping[str, Column], rules: Rules) -> Dat
     return with_reasons(rows.withColumns(dict(repairs)), rules).withColumn("kept", F.col("reasons") == "")
 
 
-def store_cleansed(cleansed: DataFrame, out_dir: str | None, table: str) -> DataFrame:
-    """Replace the silver and the quarantine table and return the rows of both as read back."""
-    zoned = cleansed.withColumn("zone", F.when(F.col("kept"), "silver").otherwise("quarantine"))
-    return replace_table(zoned, f"{output_folder(cleansed.sparkSession, out_dir)}/{table}", ["zone"])
+def store_cleansed(cleansed: DataFrame, folder: str, table: str) -> DataFrame:
+    """Replace the silver and the quarantine table, which exist even if empty, and return the rows of both."""
+    judged, columns = materialize(cleansed), list(COLUMNS[table])
+    parts = {
+        table_path(folder, table): judged.where("kept").select(*columns),
+        table_path(f"{folder}/{QUARANTINE}", table): judged.where(~F.col("kept")).select(*columns, "reasons"),
+    }
+    side_by_side(cleansed.sparkSession, lambda path: replace_table(parts[path], path), parts)
+    return judged
 
 
-def read_cleansed(spark: SparkSession, out_dir: str, table: str) -> tuple[DataFrame, DataFrame]:
+def read_cleansed(spark: SparkSession, folder: str, table: str) -> tuple[DataFrame, DataFrame]:
     """The silver table, with just the input's columns, and the quarantine, which adds ``reasons``."""
-    stored, columns = spark.read.parquet(f"{out_dir}/{table}"), list(COLUMNS[table])
-    in_silver = F.col("zone") == "silver"
-    return stored.where(in_silver).select(*columns), stored.where(~in_silver).select(*columns, "reasons")
+    return read_table(spark, folder, table), spark.read.parquet(table_path(f"{folder}/{QUARANTINE}", table))
 
 
 def _listed(column: str, values: Sequence[str]) -> Rule:
@@ -146,7 +152,7 @@ def silver_customers(
 ) -> DataFrame:
     """Cleanse customers: restore labels and countries, quarantine duplicates and impossible values."""
     cleansed = cleanse_customers(*read_tables(spark, data_dir, CUSTOMERS, COUNTRIES), as_of)
-    return store_cleansed(cleansed, out_dir, CUSTOMERS).select(
+    return store_cleansed(cleansed, folder_for_bank(spark, out_dir, data_dir), CUSTOMERS).select(
         "row_id", "customer_id", "segment", "country_code", "credit_score", "acquisition_date", "kept", "reasons"
     )
 
@@ -154,7 +160,7 @@ def silver_customers(
 def silver_branches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleanse branches: restore labels and countries, quarantine duplicates."""
     cleansed = cleanse_branches(*read_tables(spark, data_dir, BRANCHES, COUNTRIES))
-    return store_cleansed(cleansed, out_dir, BRANCHES).select(
+    return store_cleansed(cleansed, folder_for_bank(spark, out_dir, data_dir), BRANCHES).select(
         "row_id", "branch_id", "branch_type", "country_code", "kept", "reasons"
     )
 
@@ -162,7 +168,7 @@ def silver_branches(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def silver_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleanse transactions: restore labels, quarantine superseded rows, orphans, bad dates and amounts."""
     cleansed = cleanse_transactions(*read_tables(spark, data_dir, TRANSACTIONS, CUSTOMERS, BRANCHES))
-    return store_cleansed(cleansed, out_dir, TRANSACTIONS).select(
+    return store_cleansed(cleansed, folder_for_bank(spark, out_dir, data_dir), TRANSACTIONS).select(
         "row_id",
         "transaction_id",
         "customer_id",
@@ -180,7 +186,7 @@ def silver_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
 def silver_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleanse the loan book: reclassify by days past due, quarantine impossible loans."""
     cleansed = cleanse_loans(*read_tables(spark, data_dir, LOANS, CUSTOMERS))
-    return store_cleansed(cleansed, out_dir, LOANS).select(
+    return store_cleansed(cleansed, folder_for_bank(spark, out_dir, data_dir), LOANS).select(
         "loan_id", "days_past_due", "dpd_bucket", "status", "reclassified", "kept", "reasons"
     )
 
@@ -188,7 +194,7 @@ def silver_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def silver_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleanse the daily figures: restore countries, blank placeholders, quarantine restated or impossible rows."""
     cleansed = cleanse_kpis(*read_tables(spark, data_dir, KPIS, COUNTRIES))
-    return store_cleansed(cleansed, out_dir, KPIS).select(
+    return store_cleansed(cleansed, folder_for_bank(spark, out_dir, data_dir), KPIS).select(
         "row_id",
         "kpi_date",
         "country_code",

@@ -8,7 +8,7 @@ import pytest
 
 from caudal import jobs
 from caudal.plans.medallion import silver
-from caudal.plans.medallion.late_refresh import branch_totals_table
+from caudal.plans.medallion.late_refresh import BranchTotals
 from caudal.plans.medallion.nightly import Layers
 from caudal.plans.medallion.publish import IncompleteLoadError
 from caudal.sources.catalog import Schema
@@ -40,13 +40,19 @@ def test_both_zones_are_replaced_and_silver_is_clean(spark, tiny, small, tmp_pat
     job(spark, tiny, str(tmp_path))
     job(spark, small, str(tmp_path))
     kept, quarantined = silver.read_cleansed(spark, str(tmp_path), name)
-    assert spark.read.parquet(f"{tmp_path}/{name}/zone=silver").count() == kept.count()
+    assert spark.read.parquet(f"{tmp_path}/{name}.parquet").count() == kept.count()
     assert tuples(kept.union(quarantined.drop("reasons")), "row_id") == tuples(read_table(spark, small, name), "row_id")
     assert ("",) not in tuples(quarantined, "reasons")
     again = cleanse(kept, *read_tables(spark, small, *lookups))
     assert_same_rows(again.where("kept").select(*COLUMNS[name]), kept)
 
 
+def test_silver_and_quarantine_are_readable_when_empty(spark, tmp_path):
+    jobs.silver_loans(spark, write_tables(tmp_path / "data"), str(tmp_path))
+    assert [rows.count() for rows in silver.read_cleansed(spark, str(tmp_path), LOANS)] == [0, 0]
+    assert jobs.portfolio_risk_metrics(spark, str(tmp_path)).isEmpty()
+
+
 def test_late_loads_rewrite_only_the_months_they_change(spark, tmp_path):
     def sent(transaction_id: str, month: int | None, amount: float, loaded_in: int) -> dict:
         dates = {"transaction_date": month and date(2026, month, 1), "load_date": date(2026, loaded_in, 2)}
@@ -66,7 +72,7 @@ def test_late_loads_rewrite_only_the_months_they_change(spark, tmp_path):
         jobs.gold_late_refresh(spark, data_dir, out_dir)
     for _ in range(2):
         assert tuples(jobs.gold_late_refresh(spark, data_dir, out_dir)) == expected
-    gold = branch_totals_table(spark, out_dir)
+    gold = BranchTotals(spark, out_dir).gold
     assert gold.latest.number == 2
     assert gold.latest.folders["202601"] == gold.version(1).folders["202601"]
 
@@ -86,9 +92,9 @@ def test_a_correction_leaves_its_old_day_and_an_invalid_one_replaces_nothing(spa
     assert tuples(jobs.nightly_medallion_run(spark, data_dir, out_dir)) == final
 
     layers = Layers(spark, out_dir)
-    layers.load(*read_tables(spark, data_dir, LANDED_LINES, CUSTOMERS), [date(2026, 5, 2)])
+    layers.load(*read_tables(spark, data_dir, LANDED_LINES, CUSTOMERS), dict([min(layers.finished_nights().items())]))
     assert tuples(jobs.nightly_medallion_run(spark, data_dir, out_dir)) == final
-    assert layers.finished_nights() == ["2026-05-02", "2026-05-03"]
+    assert sorted(layers.finished_nights()) == ["2026-05-02", "2026-05-03"]
     assert spark.read.parquet(layers.bronze_path).count() == 5
     assert tuples(layers.silver.current(), "transaction_id", "amount") == [("T1", 5), ("T2", 0.2)]
     quarantine = spark.read.parquet(layers.quarantine_path)
@@ -118,7 +124,7 @@ def test_a_short_load_is_an_error(spark, awkward, tmp_path):
         jobs.publish_gold_tables(spark, awkward, str(tmp_path), schema="lossy")
 
 
-@pytest.mark.parametrize("job", [jobs.publish_gold_tables, jobs.build_bank_dataset])
+@pytest.mark.parametrize("job", [jobs.publish_gold_tables, jobs.build_bank_dataset, jobs.silver_kpis])
 def test_the_input_tables_are_never_overwritten(spark, tmp_path, job):
     with pytest.raises(ValueError, match="holds the input tables"):
         job(spark, write_tables(tmp_path), f"file:{tmp_path}/./")
