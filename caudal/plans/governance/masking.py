@@ -16,8 +16,6 @@ Policy = Mapping[str, Mapping[str, Treatment]]
 
 MOST_ROLES = 1_000
 SALT_SETTING = "spark.caudal.masking.secret"
-# Anyone who knows the salt can test guesses of an id against a token. Use this one for synthetic data only.
-PUBLIC_SALT = "caudal-public-salt"
 
 
 def keep(value: Column) -> Column:
@@ -74,9 +72,13 @@ def column_masking(
 ) -> DataFrame:
     """Produce the customer table as each role may see it: kept, masked, tokenized, banded or null.
 
-    Without ``salt`` the session's ``spark.caudal.masking.secret`` is used, and failing that a public one.
+    Without ``salt`` the session's ``spark.caudal.masking.secret`` is used. There is no default, because anyone who
+    knows the salt can test guesses of an id against a token.
     """
+    salt = salt or spark.conf.get(SALT_SETTING, None)
+    if not salt:
+        raise ValueError(f"masking needs a secret: pass a salt or set {SALT_SETTING}")
     customers, grants = read_tables(spark, data_dir, CUSTOMERS, GRANTS)
-    token = tokenized(salt or spark.conf.get(SALT_SETTING, PUBLIC_SALT))(F.col("customer_id"))
+    token = tokenized(salt)(F.col("customer_id"))
     with_token = customers.select("row_id", token.alias("customer_token"), *customers.drop("row_id").columns)
     return mask_columns(with_token, policy, distinct_values(grants, "role_name", MOST_ROLES))

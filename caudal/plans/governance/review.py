@@ -72,6 +72,11 @@ def reidentification_risk(
     policy: Policy = CUSTOMER_POLICY,
     smallest_crowd: int = 5,
 ) -> DataFrame:
-    """Measure how many customers a role could still single out by the columns left visible to it."""
-    masked = mask_columns(read_table(spark, data_dir, CUSTOMERS).drop("row_id"), policy, [role])
-    return crowd_sizes(masked, smallest_crowd)
+    """Measure how many customers a role could still single out by the columns left visible to it.
+
+    A customer counts once, since repeated rows hide nobody. Different rows without an id are different customers.
+    """
+    rows = read_table(spark, data_dir, CUSTOMERS)
+    unidentified = rows.where(F.col("customer_id").isNull()).drop("row_id").distinct()
+    customers = customer_master(rows, *rows.drop("row_id", "customer_id").columns).unionByName(unidentified)
+    return crowd_sizes(mask_columns(customers, policy, [role]), smallest_crowd)

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from caudal import bank, jobs
 from caudal.plans.governance.masking import SALT_SETTING, keep
 from caudal.sources.schemas import CUSTOMERS, GRANTS
@@ -28,7 +30,7 @@ def as_seen_by(role: str, customer: dict) -> dict:
 def test_each_role_sees_what_the_policy_says(spark, awkward):
     customers = {row["row_id"]: row for row in stored_rows(awkward, CUSTOMERS)}
     roles = {row["role_name"] for row in stored_rows(awkward, GRANTS)}
-    rows, tokens = records(jobs.column_masking(spark, awkward)), set()
+    rows, tokens = records(jobs.column_masking(spark, awkward, salt="made up for the test")), set()
     assert len(rows) == len({(row["role_name"], row["row_id"]) for row in rows}) == len(roles) * len(customers)
     for row in rows:
         role, token, customer = row.pop("role_name"), row.pop("customer_token"), customers[row["row_id"]]
@@ -39,6 +41,12 @@ def test_each_role_sees_what_the_policy_says(spark, awkward):
     assert not any(key and key in token for key, token in tokens)
 
 
+@pytest.mark.parametrize("salt", [None, ""])
+def test_masking_without_a_secret_is_refused(spark, awkward, salt):
+    with pytest.raises(ValueError, match="secret"):
+        jobs.column_masking(spark, awkward, salt=salt)
+
+
 def test_policy_and_salt_are_parameters(spark, awkward):
     def view(session, **salt) -> list[dict]:
         masked = jobs.column_masking(session, awkward, policy={"soporte": {"customer_token": keep}}, **salt)
