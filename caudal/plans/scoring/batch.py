@@ -2,17 +2,22 @@
 
 import json
 from dataclasses import dataclass
+from datetime import date
 from importlib import resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal import bank
 from caudal.functions.credit import valid_score
 from caudal.functions.labels import band
 from caudal.functions.values import nan_to_null
+from caudal.plans.scoring.features import loan_features
+from caudal.plans.scoring.models import NEUTRAL_RATE, NEUTRAL_SCORE, predict
 from caudal.plans.views import with_customer
 from caudal.sources.files import Files
-from caudal.sources.schemas import CUSTOMERS, LOANS
+from caudal.sources.schemas import CUSTOMERS, LOANS, TRANSACTIONS
 from caudal.sources.storage import output_folder, replace_table
 from caudal.sources.tables import read_tables
 
@@ -35,24 +40,49 @@ class LogisticModel:
         return cls(**json.loads(Files(spark, path).read_text() if path else shipped.read_text()))
 
 
-def score_loans(loans: DataFrame, customers: DataFrame, model: LogisticModel) -> DataFrame:
-    """Add each loan's chance of default and risk band, with the inputs used and whether any was ``imputed``."""
+def _inputs_used(default_score: int, default_rate: float) -> list[Column]:
     score, rate = valid_score(), nan_to_null("interest_rate")
-    inputs = with_customer(loans, customers, "credit_score").select(
-        *loans.columns,
-        F.coalesce(score, F.lit(model.default_score)).alias("score_used"),
-        F.coalesce(rate, F.lit(model.default_rate)).alias("rate_used"),
+    return [
+        F.coalesce(score, F.lit(default_score)).alias("score_used"),
+        F.coalesce(rate, F.lit(default_rate)).alias("rate_used"),
         (score.isNull() | rate.isNull()).alias("imputed"),
-    )
+    ]
+
+
+def score_loans(loans: DataFrame, customers: DataFrame, model: LogisticModel) -> DataFrame:
+    """Add each loan's chance of default and risk band, with the inputs used and whether any was ``imputed``."""
+    used = _inputs_used(model.default_score, model.default_rate)
+    inputs = with_customer(loans, customers, "credit_score").select(*loans.columns, *used)
     log_odds = model.intercept + model.score_weight * F.col("score_used") + model.rate_weight * F.col("rate_used")
     scored = inputs.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("risk_band", band("probability", model.band_starts))
 
 
+def score_with_trained_model(
+    loans: DataFrame, customers: DataFrame, transactions: DataFrame, model_path: str, as_of: date = bank.AS_OF
+) -> DataFrame:
+    """Add the same columns, and ``label``, from a model that a training job saved. The bands are the approved ones."""
+    features = loan_features(loans, customers, transactions, as_of, F.struct(*loans.columns).alias("loan"))
+    risk_band = band("probability", LogisticModel.load(loans.sparkSession).band_starts).alias("risk_band")
+    predicted = predict(PipelineModel.load(model_path), features)
+    return predicted.select("loan.*", "label", *_inputs_used(NEUTRAL_SCORE, NEUTRAL_RATE), "probability", risk_band)
+
+
+def scored_book(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
+    """The loan book as scored by a trained model's folder, a JSON file of coefficients, or the approved model."""
+    if model_path and Files(spark, model_path).is_folder():
+        return score_with_trained_model(*read_tables(spark, data_dir, LOANS, CUSTOMERS, TRANSACTIONS), model_path)
+    return score_loans(*read_tables(spark, data_dir, LOANS, CUSTOMERS), LogisticModel.load(spark, model_path))
+
+
 def credit_batch_score(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, model_path: str | None = None
 ) -> DataFrame:
-    """Score every loan with a stored model, assign risk bands and replace the table of scores."""
-    scores = score_loans(*read_tables(spark, data_dir, LOANS, CUSTOMERS), LogisticModel.load(spark, model_path))
+    """Score every loan with a stored model, assign risk bands and replace the table of scores.
+
+    ``model_path`` is a model that a training job saved, or a JSON file of coefficients. Without it the approved model
+    is used.
+    """
+    scores = scored_book(spark, data_dir, model_path)
     scores = scores.select("loan_id", "score_used", "rate_used", "imputed", "probability", "risk_band")
     return replace_table(scores, f"{output_folder(spark, out_dir)}/credit_scores")

@@ -8,8 +8,8 @@ WITH customers AS (
         1 / (1 + exp(-(4 - 0.012::DOUBLE * coalesce(score, 620) + 3 * coalesce(rate, 0.2)))) AS probability
     FROM fact_cartera_creditos l LEFT JOIN customers USING (customer_id)
 ), losses AS (
-    SELECT *, outstanding_balance * if(days_past_due > 90, 1, probability) * CASE product_type
-        WHEN 'Consumo' THEN 0.65 WHEN 'Hipoteca' THEN 0.20 WHEN 'Vehiculo' THEN 0.40 WHEN 'Comercial' THEN 0.45
+    SELECT *, outstanding_balance * if(days_past_due > 90, 1, probability) * CASE lower(trim(product_type))
+        WHEN 'consumo' THEN 0.65 WHEN 'hipoteca' THEN 0.20 WHEN 'vehiculo' THEN 0.40 WHEN 'comercial' THEN 0.45
         ELSE 0.80 END AS loss
     FROM scored
     WHERE outstanding_balance > 0 AND NOT isnan(outstanding_balance)

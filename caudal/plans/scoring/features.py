@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal import bank
@@ -40,9 +40,9 @@ def borrower_features(customers: DataFrame, transactions: DataFrame, as_of: date
 
 
 def loan_features(
-    loans: DataFrame, customers: DataFrame, transactions: DataFrame, as_of: date = bank.AS_OF
+    loans: DataFrame, customers: DataFrame, transactions: DataFrame, as_of: date = bank.AS_OF, *carried: Column
 ) -> DataFrame:
-    """One row per loan with its ids, its features and ``label``, which is null if its delinquency is unknown.
+    """One row per loan with its ids, its features, any ``carried`` columns and ``label``, null if that is unknown.
 
     Days past due define the label, so they and the bucket and status that follow from them are left out.
     """
@@ -61,6 +61,7 @@ def loan_features(
         F.zeroifnull("tx_count").alias("tx_count"),
         "tx_mean_amount",
         "tx_rejection_rate",
+        *carried,
     )
 
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.credit import has_valid_days, is_default
-from caudal.functions.labels import recode
+from caudal.functions.labels import recode, respell
 from caudal.functions.values import is_positive, total
-from caudal.plans.scoring.batch import LogisticModel, score_loans
-from caudal.sources.schemas import CUSTOMERS, LOANS
-from caudal.sources.tables import read_tables
+from caudal.plans.scoring.batch import scored_book
 
 # Planning assumptions: the share of a defaulted balance that is not recovered. Collateral lowers it.
 LOSS_GIVEN_DEFAULT = {"Consumo": 0.65, "Hipoteca": 0.20, "Vehiculo": 0.40, "Comercial": 0.45, "Tarjeta": 0.80}
@@ -19,10 +17,12 @@ LOSS_GIVEN_DEFAULT = {"Consumo": 0.65, "Hipoteca": 0.20, "Vehiculo": 0.40, "Come
 def expected_losses(scored: DataFrame, severities: Mapping[str, float] = LOSS_GIVEN_DEFAULT) -> DataFrame:
     """Balance times chance of default times loss given default, per country and product.
 
-    A non-performing loan has defaulted for certain, and an unlisted product gets the highest severity.
+    A non-performing loan has defaulted for certain, and a product that is unlisted in any letter case gets the
+    highest severity.
     """
     chance = F.when(is_default(), 1.0).otherwise(F.col("probability"))
-    loss = F.col("outstanding_balance") * chance * recode("product_type", severities, max(severities.values()))
+    severity = recode(respell("product_type", severities), severities, max(severities.values()))
+    loss = F.col("outstanding_balance") * chance * severity
     return (
         scored.where(is_positive("outstanding_balance"))
         .groupBy("country_code", "product_type")
@@ -52,15 +52,11 @@ def calibration(scored: DataFrame) -> DataFrame:
     )
 
 
-def _scored_book(spark: SparkSession, data_dir: str, model_path: str | None) -> DataFrame:
-    return score_loans(*read_tables(spark, data_dir, LOANS, CUSTOMERS), LogisticModel.load(spark, model_path))
-
-
 def expected_credit_loss(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Estimate the losses to provide for, per country and product, from the approved default model."""
-    return expected_losses(_scored_book(spark, data_dir, model_path))
+    return expected_losses(scored_book(spark, data_dir, model_path))
 
 
 def score_calibration(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Check that each risk band defaults as often as the approved model predicts."""
-    return calibration(_scored_book(spark, data_dir, model_path))
+    return calibration(scored_book(spark, data_dir, model_path))

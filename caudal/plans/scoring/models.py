@@ -5,11 +5,11 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal import bank
@@ -19,10 +19,13 @@ from caudal.plans.scoring.monitoring import discrimination, score_counts
 # Probabilities are given to six places, which also bounds the distinct values that an AUC has to rank.
 PROBABILITY_PLACES = 6
 
+NEUTRAL_SCORE = 620
+NEUTRAL_RATE = 0.2
+
 # Each number as the models see it, with the neutral value that stands in when it is missing.
 _NUMBERS = {
-    "credit_score": ("credit_score", 620),
-    "interest_rate": ("least(greatest(interest_rate, 0), 5)", 0.2),
+    "credit_score": ("credit_score", NEUTRAL_SCORE),
+    "interest_rate": ("least(greatest(interest_rate, 0), 5)", NEUTRAL_RATE),
     "original_amount": ("ln(least(greatest(original_amount, 1), 1e15))", 10),
     "tenure_days": ("tenure_days", 3_000),
     "tx_count": ("ln(1 + tx_count)", 0),
@@ -54,10 +57,17 @@ class Candidate:
         """The kind and settings, for logs and reports."""
         return f"{self.kind} ({', '.join(f'{name}={value}' for name, value in self.settings.items())})"
 
-    def estimator(self, seed: int) -> Estimator:
-        """A new, unfitted classifier."""
+    def fit(self, loans: DataFrame, seed: int) -> Transformer:
+        """The classifier fitted on vectorized loans. Without any it knows nothing and gives even chances."""
+        if loans.isEmpty():
+            return LogisticRegression(maxIter=0).fit(_one_blank_loan_per_label(loans.sparkSession))
         classifier = _KINDS[self.kind](**self.settings)
-        return classifier.setSeed(seed) if classifier.hasParam("seed") else classifier
+        return (classifier.setSeed(seed) if classifier.hasParam("seed") else classifier).fit(loans)
+
+
+def _one_blank_loan_per_label(spark: SparkSession) -> DataFrame:
+    blank = {name: F.lit(None).cast("double" if name in _NUMBERS else "string") for name in [*_NUMBERS, *_LABELS]}
+    return vectorized(spark.range(2).toDF("label").withColumns(blank))
 
 
 def preparation() -> PipelineModel:
@@ -103,12 +113,17 @@ def accuracy(predictions: DataFrame, *by: str) -> DataFrame:
     return discrimination(score_counts(predictions, by, -F.col("probability"), F.col("label") == 1), by)
 
 
+def model_path(folder: str, run_id: str) -> str:
+    """Where the run of that id has saved its model."""
+    return f"{folder}/models/{run_id}"
+
+
 class Run:
     """One training run. It has a folder of its own, so that no run overwrites the model of another."""
 
-    def __init__(self, folder: str, job: str, **parameters):
-        self.run_id = uuid.uuid4().hex
-        self.model_path = f"{folder}/models/{self.run_id}"
+    def __init__(self, folder: str, job: str, run_id: str | None = None, **parameters):
+        self.run_id = run_id or uuid.uuid4().hex
+        self.model_path = model_path(folder, self.run_id)
         self._log_path = f"{folder}/model_runs"
         self._job = job
         self._parameters = parameters

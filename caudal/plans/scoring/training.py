@@ -44,12 +44,13 @@ def train(
     candidate: Candidate = STANDARD_MODEL,
     test_share: float = 0.2,
     seed: int = DEFAULT_SEED,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Fit on the training customers, then score all loans with the model as it was saved and loaded."""
-    run = Run(folder, "train", seed=seed, test_share=test_share, **candidate.settings)
+    run = Run(folder, "train", run_id, seed=seed, test_share=test_share, **candidate.settings)
     held_out = Draws(seed, "split", "customer_id").unit("test") < test_share
     loans = _training_table(features.withColumn("split", F.when(held_out, "test").otherwise("train")))
-    save_model(candidate.estimator(seed).fit(vectorized(loans.where(F.col("split") == "train"))), run.model_path)
+    save_model(candidate.fit(vectorized(loans.where(F.col("split") == "train")), seed), run.model_path)
 
     predictions = predict(PipelineModel.load(run.model_path), loans)
     predictions = materialize(predictions.select("loan_id", "customer_id", "label", "split", "probability"))
@@ -73,7 +74,7 @@ def cross_validate(
 
     def held_out_predictions(trial: tuple[int, int]) -> DataFrame:
         number, fold = trial
-        model = numbered[number].estimator(seed).fit(loans.where(F.col("fold") != fold))
+        model = numbered[number].fit(loans.where(F.col("fold") != fold), seed)
         return predict(model, loans.where(F.col("fold") == fold)).select(
             F.lit(number).alias("candidate_no"), F.lit(f"fold {fold}").alias("split"), "label", "probability"
         )
@@ -89,7 +90,7 @@ def cross_validate(
     )
 
     best = summary.orderBy(F.desc("mean_auc"), "candidate_no").first()["candidate_no"]
-    save_model(numbered[best].estimator(seed).fit(loans), run.model_path)
+    save_model(numbered[best].fit(loans, seed), run.model_path)
     run.log(metrics)
     return summary.withColumn("chosen", F.col("candidate_no") == best)
 

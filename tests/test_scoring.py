@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from datetime import date
 from statistics import mean
 
 import numpy as np
@@ -10,8 +11,8 @@ from pyspark.ml import PipelineModel
 
 from caudal import jobs
 from caudal.plans.scoring.features import labelled_features
-from caudal.plans.scoring.models import predict
-from caudal.session import side_by_side
+from caudal.plans.scoring.models import model_path, predict
+from caudal.session import side_by_side, together
 from tests.support import assert_shares, query, records, tuples, write_tables
 
 OUTCOMES = """
@@ -113,3 +114,41 @@ def test_batch_scoring_takes_everything_from_the_stored_model(spark, tmp_path):
 def test_an_empty_book_trains_nothing(spark, tmp_path):
     with pytest.raises(ValueError, match="no loan"):
         jobs.credit_model_train(spark, write_tables(tmp_path))
+
+
+def test_a_single_borrower_leaves_one_side_of_every_split_empty(spark, tmp_path):
+    book = [{"loan_id": f"L{days}", "customer_id": "C", "days_past_due": days} for days in (0, 1)]
+    data_dir = write_tables(tmp_path, fact_cartera_creditos=book)
+    trained, selection = together(
+        spark,
+        lambda: jobs.credit_model_train(spark, data_dir, test_share=1),
+        lambda: jobs.credit_model_selection(spark, data_dir),
+    )
+    assert set(tuples(trained, "probability", "test_auc")) == {(0.5, None)}
+    assert tuples(selection.drop("description")) == [(number, 2, 0, None, number == 1) for number in (1, 2, 3, 4)]
+
+
+def test_a_trained_model_scores_the_book_and_a_later_one(spark, tmp_path):
+    def changed(op: str, loan_id: str, month: int, days: int | None = None) -> dict:
+        return {"op": op, "loan_id": loan_id, "effective_date": date(2026, month, 1), "days_past_due": days}
+
+    customers = [{"customer_id": f"C{number}", "credit_score": 400 + 5 * number} for number in range(60)]
+    book = [{"loan_id": f"L{n:02d}", "customer_id": f"C{n}", "days_past_due": 100 * (n < 15)} for n in range(60)]
+    changes = [changed("D", "L00", 5), changed("D", "L01", 9), changed("I", "new", 8, 91), changed("U", "L59", 8, -1)]
+    tables = {"dim_clientes": customers, "fact_cartera_creditos": book, "cambios_cartera": changes}
+    data_dir, out_dir = write_tables(tmp_path / "data", **tables), str(tmp_path)
+
+    served = {row["loan_id"]: row for row in records(jobs.credit_model_serving(spark, data_dir, out_dir))}
+    assert len(served) == 60 and "L00" not in served
+    assert [(served[loan]["is_new"], served[loan]["label"]) for loan in ("L01", "new", "L59")] == [
+        (False, 1),
+        (True, 1),
+        (False, None),
+    ]
+    assert (served["L01"]["risk_band"], served["L58"]["risk_band"]) == ("high", "low")
+
+    (model_id,) = {row["model_id"] for row in served.values()}
+    assert jobs.credit_model_serving(spark, data_dir, out_dir, model_id=model_id).count() == 60
+    batch = jobs.credit_batch_score(spark, data_dir, out_dir, model_path=model_path(out_dir, model_id))
+    assert dict(tuples(batch, "loan_id", "probability"))["L01"] == served["L01"]["probability"]
+    assert len(list((tmp_path / "models").iterdir())) == 1
