@@ -51,16 +51,18 @@ def number_rows(
     )
 
 
-def reserve_numbers(rows: DataFrame, name: str, key: str, count: Column) -> DataFrame:
+def reserve_numbers(rows: DataFrame, name: str, key: str, count: Column, **drawn: Column) -> DataFrame:
     """Give each row its own block of ``count`` numbers, which starts after the column ``name``.
 
     Together the blocks run from 1 without gaps. Their order follows a hash of the unique ``key``, so it
     doesn't depend on partitioning, and the rows come back spread over all tasks, ready to be expanded.
+    Costly columns that ``count`` depends on can be given as ``drawn``, to be computed once and stored with it.
     """
     tasks = parallelism(rows.sparkSession)
     counted = materialize(
         rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(RESERVATION_BUCKETS)))
         .repartition(tasks, "_bucket")
+        .select("*", *[column.alias(label) for label, column in drawn.items()])
         .withColumn("_count", count)
     )
     # One row per bucket, so never more than RESERVATION_BUCKETS rows are sorted and broadcast.

@@ -10,9 +10,16 @@ from caudal.operators.combine import lookup
 from caudal.operators.numbering import number_rows
 from caudal.sources.storage import materialize
 
+MOST_LEADING_ROWS = 1_000_000
+
 
 def leading_rows(rows: DataFrame, order: Sequence[str], count: int, place: str) -> DataFrame:
-    """The first ``count`` rows, numbered from 1. Each task keeps a heap that size; nothing is sorted whole."""
+    """The first ``count`` rows, numbered from 1. Each task keeps a heap that size; nothing is sorted whole.
+
+    They meet in one task, so asking for more than ``MOST_LEADING_ROWS`` is an error. Use ``number_rows`` for that.
+    """
+    if count > MOST_LEADING_ROWS:
+        raise ValueError(f"at most {MOST_LEADING_ROWS} leading rows can be picked, not {count}")
     entry = F.struct(*order, F.struct(*rows.columns).alias("row"))
     leading = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return leading.select(F.posexplode("entries")).select("col.row.*", (F.col("pos") + 1).alias(place))

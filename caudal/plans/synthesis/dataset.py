@@ -1,11 +1,11 @@
 """The whole synthetic bank: generated, damaged on purpose, published and checked."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal import bank
+from caudal.functions.dates import month_start
 from caudal.functions.draws import DEFAULT_SEED
-from caudal.operators.sampling import first_keys
 from caudal.plans.defects.catalogue import standard_defects
 from caudal.plans.defects.planting import apply_hits, draw_hits, manifest_path
 from caudal.plans.medallion.publish import row_counts
@@ -34,17 +34,20 @@ class _Publisher:
         self._tables: dict[str, DataFrame] = {}
         self._manifests: dict[str, DataFrame] = {}
 
-    def publish(self, table: str, clean: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    def publish(
+        self, table: str, clean: DataFrame, candidates: DataFrame | None = None, **partitions: Column
+    ) -> DataFrame:
         defects = standard_defects(table, self._prefix)
         hits = draw_hits(clean if candidates is None else candidates, defects, self._seed)
         self._manifests[table] = replace_table(hits, manifest_path(self._folder, table))
         damaged = apply_hits(clean, defects, self._manifests[table], self._seed)
-        self._tables[table] = self._schema.publish(table, damaged.select(*COLUMNS[table]))
+        rows = damaged.select(*COLUMNS[table], *[value.alias(name) for name, value in partitions.items()])
+        self._tables[table] = self._schema.publish(table, rows, list(partitions))
         return self._tables[table]
 
-    def publish_facts(self, table: str, clean: DataFrame) -> None:
+    def publish_facts(self, table: str, clean: DataFrame, count: int, **partitions: Column) -> None:
         """Rows are numbered without gaps, so the hits are drawn without generating the facts for each defect."""
-        self.publish(table, clean, candidates=clean.sparkSession.range(1, clean.count() + 1).toDF("row_id"))
+        self.publish(table, clean, clean.sparkSession.range(1, count + 1).toDF("row_id"), **partitions)
 
     def report(self) -> DataFrame:
         planted = row_counts(self._manifests).withColumnRenamed("row_count", "defects_planted")
@@ -57,15 +60,13 @@ def build_bank(
     seed: int = DEFAULT_SEED,
     schema: str = "gold",
     prefix: str = bank.ID_PREFIX,
-    transacting_customers: int | None = None,
 ) -> DataFrame:
     """Build the five bank tables from country settings and return their row and defect counts.
 
     The tables are stored in ``folder`` and published in ``schema``. Each is a pure function of the
     settings and the seed and is replaced whole, so a run that stopped anywhere is simply run again.
     Facts are drawn from the damaged customers but from the undamaged branches, so that an overwritten
-    branch id leaves orphans behind. ``transacting_customers`` keeps the bank small by letting only that
-    many of the first customers transact.
+    branch id leaves orphans behind. The transactions are partitioned by ``transaction_month``.
     """
     spark = countries.sparkSession
     publisher = _Publisher(spark, schema, folder, seed, prefix)
@@ -83,16 +84,15 @@ def build_bank(
     customers, branches = together(spark, build_customers, build_branches)
 
     def build_transactions() -> None:
-        active = customers
-        if transacting_customers is not None:
-            active = active.join(first_keys(active, "customer_id", transacting_customers), "customer_id", "left_semi")
-        publisher.publish_facts(TRANSACTIONS, draw_transactions(active, branches, countries, seed))
+        drawn = draw_transactions(customers, branches, countries, seed)
+        month = month_start("transaction_date")
+        publisher.publish_facts(TRANSACTIONS, drawn.rows, drawn.row_count(), transaction_month=month)
 
     def build_loans() -> None:
         slots = spine(countries, F.floor(F.col("base_portfolio") / LOAN_SLOT))
         # In one stage all the draws would compile to a method too long for the JVM to optimize.
         granted = materialize(draw_loans(slots, customers, seed, prefix=prefix))
-        publisher.publish_facts(LOANS, with_drawn_delinquency(granted, customers, seed))
+        publisher.publish_facts(LOANS, with_drawn_delinquency(granted, customers, seed), granted.count())
 
     def build_kpis() -> None:
         publisher.publish(KPIS, materialize(draw_daily_kpis(countries, seed)))
@@ -110,7 +110,6 @@ def build_bank_dataset(
     schema: str = "gold",
     scale: float = 1.0,
     prefix: str = bank.ID_PREFIX,
-    transacting_customers: int | None = None,
 ) -> DataFrame:
     """Generate the five bank tables, plant their defects, publish them and count them back.
 
@@ -119,4 +118,4 @@ def build_bank_dataset(
     """
     countries = read_table(spark, data_dir, COUNTRIES) if data_dir else standard_countries(spark)
     folder = folder_for_bank(spark, out_dir, data_dir)
-    return build_bank(scaled(countries, scale), folder, seed, schema, prefix, transacting_customers)
+    return build_bank(scaled(countries, scale), folder, seed, schema, prefix)

@@ -5,6 +5,7 @@ transactions, some hundreds for each, are then made in one pass and never moved.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,22 @@ from caudal.operators.numbering import reserve_numbers
 from caudal.operators.sampling import Pools, first_keys
 from caudal.plans.synthesis import profile
 from caudal.plans.views import customer_master
+from caudal.session import together
 from caudal.sources.schemas import BRANCHES, COUNTRIES, CUSTOMERS, TRANSACTION_FIELDS
 from caudal.sources.tables import read_tables
 
 
+class DrawnTransactions(NamedTuple):
+    """The ``rows``, and the stored ``activity`` that they are expanded from: each customer's ``days``."""
+
+    rows: DataFrame
+    activity: DataFrame
+
+    def row_count(self) -> int:
+        """How many rows there are, without making them."""
+        return self.activity.agg(F.sum(F.size("days"))).first()[0] or 0
+
+
 def _branch_pools(branches: DataFrame, codes: DataFrame) -> Pools:
     """Per country code the branch ids that contain it, and under a null code the first few branches."""
     ids = branches.groupBy("branch_id").agg(F.min("row_id").alias("first_row_id"))
@@ -43,7 +56,7 @@ def draw_transactions(
     seed: int,
     first_day: date = bank.TRANSACTIONS_FROM,
     last_day: date = bank.AS_OF,
-) -> DataFrame:
+) -> DrawnTransactions:
     """The transactions of every distinct customer, numbered by ``row_id`` and loaded the night after.
 
     The segment sets how often a customer transacts and, with the country's price level, for how much.
@@ -56,7 +69,6 @@ def draw_transactions(
         return recode("segment", profile.setting(profile.SEGMENTS, name), getattr(profile.UNLISTED_SEGMENT, name))
 
     code = F.coalesce("country_code", F.lit(bank.HOME_COUNTRY)).alias("country_code")
-    pools = _branch_pools(branches, customers.select(code).distinct())
     priced = lookup(
         customer_master(customers, "segment", code),
         countries.select("country_code", "amount_factor"),
@@ -73,12 +85,16 @@ def draw_transactions(
     days = Draws(seed, "activity", "customer_bits").thin_and_repeat(
         "days", calendar(first_day, last_day), F.col("chance"), profile.MOST_TRANSACTIONS_A_DAY
     )
-    numbered = reserve_numbers(habits, "numbers_before", "customer_id", F.size(days))
-    events = pools.locate(numbered).select("*", F.posexplode(days).alias("place", "transaction_date"))
+    pools, activity = together(
+        customers.sparkSession,
+        lambda: _branch_pools(branches, customers.select(code).distinct()),
+        lambda: reserve_numbers(habits, "numbers_before", "customer_id", F.size("days"), days=days),
+    )
+    events = pools.locate(activity).select("*", F.posexplode("days").alias("place", "transaction_date"))
 
     row_id = F.col("numbers_before") + F.col("place") + 1
     amount = draws.lognormal("amount", F.col("usual_amount"), profile.AMOUNT_LOG_DEVIATION)
-    return pools.draw(events, draws.unit("branch")).select(
+    rows = pools.draw(events, draws.unit("branch")).select(
         row_id.alias("row_id"),
         business_key("TX", F.col("country_code"), padded(row_id, 8)).alias("transaction_id"),
         "customer_id",
@@ -92,9 +108,10 @@ def draw_transactions(
         draws.choice("status", profile.STATUS_WEIGHTS).alias("status"),
         F.date_add("transaction_date", 1).alias("load_date"),
     )
+    return DrawnTransactions(rows, activity)
 
 
 def generate_transactions(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Generate sixteen months of transactions for every customer."""
     customers, branches, countries = read_tables(spark, data_dir, CUSTOMERS, BRANCHES, COUNTRIES)
-    return draw_transactions(customers, branches, countries, seed).select(*TRANSACTION_FIELDS)
+    return draw_transactions(customers, branches, countries, seed).rows.select(*TRANSACTION_FIELDS)

@@ -12,13 +12,12 @@ from caudal.functions.draws import Draws
 from caudal.operators.bounded import distinct_values
 from caudal.operators.combine import lookup
 from caudal.operators.components import connected_components
-from caudal.operators.narrowing import probably_among, rows_with_keys
 from caudal.operators.numbering import ROWS_PER_CHUNK, expand, number_rows, reserve_numbers
 from caudal.operators.quantiles import with_group_quantiles
-from caudal.operators.sampling import Pools, exact_sample, first_keys
+from caudal.operators.sampling import MOST_LEADING_ROWS, Pools, exact_sample, first_keys
 from caudal.operators.trailing import with_trailing_totals
 from caudal.operators.versions import first_per_key, latest_per_key, net_changes, with_copies
-from tests.support import assert_even, executed_plan, frame, records, session_with, tuples
+from tests.support import assert_even, frame, records, session_with, tuples
 
 KEYED = "row_id bigint, key string, value bigint"
 
@@ -58,20 +57,9 @@ def test_net_changes(spark):
     assert tuples(changes) == [(None, 1), (11, -1), (12, 1)]
 
 
-def test_the_bloom_filter_keeps_every_key_and_few_others(spark):
-    history = spark.range(100_000).select(F.col("id").cast("string").alias("key"))
-    wanted = history.where(F.col("key").endswith("07"))
-    passed = set(tuples(probably_among(history, wanted, words=250)))
-    assert set(tuples(wanted)) <= passed and len(passed) < 2_500
-
-
-def test_narrowing_a_large_history_is_exact(cluster, monkeypatch):
-    monkeypatch.setattr("caudal.sources.tables.CHEAP_TO_SHUFFLE_BYTES", 0)
-    rows = skewed_rows()
-    batch = frame(cluster, KEYED, [(0, "hot", 3), (1, "hot", 3), (2, None, 3), (3, "new", 1), (4, "alone", 4)])
-    found = rows_with_keys(frame(cluster, KEYED, rows), batch, ["key", "value"])
-    assert tuples(found) == sorted(row for row in rows if row[1:] in [("hot", 3), ("alone", 4)])
-    assert "bit_or" in executed_plan(found)
+def test_a_sample_too_large_for_one_task_is_refused(spark):
+    with pytest.raises(ValueError, match="at most"):
+        exact_sample(spark.range(1).toDF("row_id"), MOST_LEADING_ROWS + 1, seed=1, purpose="test")
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])

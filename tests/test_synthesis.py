@@ -193,7 +193,7 @@ def test_dirty_customers_find_a_branch(spark):
     codes = [("twice", "CR"), ("twice", "PA"), ("stateless", None), ("lower", "cr"), (None, "CR")]
     customers = table(spark, CUSTOMERS, [{"customer_id": name, "country_code": code} for name, code in codes])
     branches = table(spark, BRANCHES, [{"branch_id": branch_id} for branch_id in ids])
-    rows = records(draw_transactions(customers, branches, standard_countries(spark), seed=1))
+    rows = records(draw_transactions(customers, branches, standard_countries(spark), seed=1).rows)
     assert set(column(rows, "customer_id")) == {"twice", "stateless", "lower"}
     assert_even(column(rows, "branch_id", customer_id="twice"), ["SUC-CR-1", "SUC-CR-2"])
     assert_even(column(rows, "branch_id", customer_id="stateless"), ["NI-NI-5", "SUC-NI-6"])
@@ -247,14 +247,15 @@ def test_standard_settings_scale(spark):
 
 
 def test_the_scorecard_finds_just_the_defects_of_the_standard_bank(spark, tmp_path):
-    report = jobs.build_bank_dataset(spark, None, str(tmp_path), schema="standard", transacting_customers=600)
+    report = jobs.build_bank_dataset(spark, None, str(tmp_path), schema="standard")
     assert dict(tuples(report, "table_name", "row_count")) == {
         CUSTOMERS: 2_400,
         BRANCHES: 136,
-        TRANSACTIONS: pytest.approx(600 * 383, rel=0.1),
+        TRANSACTIONS: pytest.approx(2_400 * 383, rel=0.1),
         LOANS: 52_200,
         KPIS: 6_808,
     }
+    assert len(list(tmp_path.glob(f"{TRANSACTIONS}.parquet/transaction_month=20*"))) == 16
     # A duplicated id fails on both of its rows.
     planted = [10, 6, 2 * 5, 15, 18, 8, 2 * 3, 10, 150, 30, 60, 25, 8, 4, 10, 5, 12, 8, 5, 3, 6]
     found = tuples(jobs.quality_scorecard(spark, str(tmp_path)), "rule_no", "rows_failed")
@@ -270,7 +271,7 @@ def test_building_a_bank_survives_a_stop(spark, cluster, awkward, tmp_path):
     report, _ = together(spark, lambda: tuples(build(spark, "once")), lambda: build(cluster, "twice"))
 
     transactions = spark.table(f"once.{TRANSACTIONS}").count()
-    assert transactions == pytest.approx(90 * 383, rel=0.2)
+    assert transactions == pytest.approx(90 * 383, rel=0.1)
     assert {name: counts for name, *counts in report} == {
         CUSTOMERS: [90, 54],
         BRANCHES: [36, 21],
