@@ -5,19 +5,17 @@ then joined once to that manifest, whose size is set by the defects and not by t
 """
 
 from collections.abc import Mapping
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.draws import DEFAULT_SEED, Draws
-from caudal.functions.labels import band, recode
 from caudal.operators.combine import lookup, stack
 from caudal.operators.sampling import exact_sample
 from caudal.plans.defects.catalogue import standard_defects
 from caudal.plans.defects.injectors import Defect, Hit
 from caudal.sources.schemas import BRANCHES, CUSTOMERS, KPIS, LOANS, TRANSACTIONS
-from caudal.sources.storage import output_folder, replace_table
+from caudal.sources.storage import materialize, output_folder, replace_table
 from caudal.sources.tables import read_table
 
 MOST_HITS_TO_BROADCAST = 100_000
@@ -52,15 +50,31 @@ def draw_hits(table: DataFrame, defects: Mapping[int, Defect], seed: int) -> Dat
 
 
 def draw_separate_hits(rows: DataFrame, defects: Mapping[int, Defect], seed: int) -> DataFrame:
-    """A manifest in which no row is hit twice: the defects take their turns from a single sample."""
-    if any(defect.eligible is not None or defect.donor_column for defect in defects.values()):
-        raise ValueError("defects that share a sample can have neither conditions nor donors of their own")
-    *taken, wanted = accumulate((defect.rows for defect in defects.values()), initial=0)
-    before = {number: count for number, count in zip(defects, taken, strict=True) if defects[number].rows}
-    sample = exact_sample(rows.select("row_id"), wanted, seed, "separate defects")
-    return sample.withColumn("defect_no", band(F.col("draw_no") - 1, before)).select(
-        "defect_no", "row_id", (F.col("draw_no") - recode("defect_no", before)).alias("draw_no"), _no_donation()
-    )
+    """A manifest in which no row is used twice, as hit or donor: the defects take their turns from a single sample.
+
+    If there are too few rows, the defects that come last get fewer.
+    """
+    if any(defect.eligible is not None for defect in defects.values()):
+        raise ValueError("defects that share a sample can't have conditions of their own")
+    rows_per_hit = {number: 2 if defect.donor_column else 1 for number, defect in defects.items()}
+    donated = {defect.donor_column for defect in defects.values()} - {None}
+    wanted = sum(defect.rows * rows_per_hit[number] for number, defect in defects.items())
+    sample = materialize(exact_sample(rows.select("row_id", *donated), wanted, seed, "separate defects"))
+
+    def turn(after: int, count: int) -> DataFrame:
+        return sample.withColumn("draw_no", F.col("draw_no") - after).where(F.col("draw_no").between(1, count))
+
+    parts, used, drawn = [], 0, sample.count()
+    for number, defect in defects.items():
+        count = min(defect.rows, (drawn - used) // rows_per_hit[number])
+        hits = turn(used, count).select(F.lit(number).alias("defect_no"), "row_id", "draw_no")
+        if defect.donor_column:
+            donors = turn(used + count, count).select("draw_no", F.col(defect.donor_column).alias("donated"))
+            parts.append(lookup(hits, donors, ["draw_no"]))
+        else:
+            parts.append(hits.select("*", _no_donation()))
+        used += count * rows_per_hit[number]
+    return stack(parts)
 
 
 def apply_hits(table: DataFrame, defects: Mapping[int, Defect], manifest: DataFrame, seed: int) -> DataFrame:

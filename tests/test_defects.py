@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from caudal import bank, jobs
 from caudal.plans.defects.catalogue import standard_defects
 from caudal.plans.defects.injectors import duplicate_keys
-from caudal.plans.defects.planting import apply_hits, draw_hits, manifest_path
+from caudal.plans.defects.planting import apply_hits, draw_hits, draw_separate_hits, manifest_path
 from caudal.sources.schemas import BRANCHES, CUSTOMERS, KPIS, LOANS, TRANSACTIONS
 from caudal.sources.tables import read_table
 from tests.support import NAN, records, stored_rows, table, tuples, write_tables
@@ -138,3 +138,18 @@ def test_the_drill_stops_planting_when_good_rows_run_out(spark, tmp_path):
         ("negative_amount", 1, 0, 0, 1),
         ("unknown_customer", 0, 10, 10, 10),
     ]
+
+
+def test_the_drill_finds_every_defect_row_by_row(spark, small):
+    rows = tuples(jobs.bank_defect_drill(spark, small, seed=7).drop("table_name"))
+    planted = [10, 6, 5, 15, 18, 8, 3, 10, 150, 30, 60, 25, 8, 4, 10, 5, 12, 8, 5, 3, 6]
+    assert [row[2] for row in rows] == planted
+    for rule_no, before, count, detected, collateral, after in rows:
+        assert (detected, collateral, after) == (count, count * (rule_no in (3, 7)), before + count + collateral)
+
+
+def test_a_row_that_finds_no_donor_is_left_for_the_next_defect(spark):
+    branches = spark.range(11).selectExpr("id AS row_id", "string(id) AS branch_id")
+    hits = records(draw_separate_hits(branches, standard_defects("dim_sucursales"), seed=1))
+    assert sorted(hit["defect_no"] for hit in hits) == [*[6] * 8, 7, 8]
+    assert len({str(hit["row_id"]) for hit in hits} | {hit["donated"] for hit in hits if hit["donated"]}) == 11
