@@ -5,6 +5,7 @@ that depends on partitioning. This start needs no seed, so a rerun leaves everyo
 and since no step can make the fit worse, the result is at least as tight as grouping by main channel.
 """
 
+import warnings
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,22 +71,27 @@ def _fit(profiles: DataFrame, cluster: Column) -> Fit:
     return Fit({number: centre for number, centre, _, _ in clusters}, error)
 
 
-def cluster_profiles(profiles: DataFrame) -> DataFrame:
-    """Add each customer's ``cluster_no`` and ``distance`` to the mean profile of that cluster."""
+def cluster_profiles(profiles: DataFrame, most_steps: int = MOST_STEPS) -> DataFrame:
+    """Add each customer's ``cluster_no`` and ``distance`` to the mean profile of that cluster.
+
+    There is a warning if the fit hasn't settled after ``most_steps``.
+    """
     profiles = materialize(profiles)
     shares = F.array(*bank.CHANNELS)
     cluster = (F.array_position(shares, F.array_max(shares)) - 1).cast("int")
     fit = _fit(profiles, cluster)
-    for _ in range(MOST_STEPS if fit.centres else 0):
-        cluster = _nearest(fit.centres)
+    settled, steps = not fit.centres, 0
+    while not settled and steps < most_steps:
+        cluster, steps = _nearest(fit.centres), steps + 1
         before, fit = fit, _fit(profiles, cluster)
-        if before.error - fit.error <= SMALLEST_GAIN * abs(before.error):
-            break
+        settled = before.error - fit.error <= SMALLEST_GAIN * abs(before.error)
+    if not settled:
+        warnings.warn(f"the peer groups had not settled after {most_steps} steps", RuntimeWarning, stacklevel=2)
     own_centre = F.try_element_at(_as_map(fit.centres), F.col("cluster_no"))
     return profiles.withColumn("cluster_no", cluster).withColumn("distance", F.sqrt(_squared_distance(own_centre)))
 
 
-def aml_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def aml_behaviour_clusters(spark: SparkSession, data_dir: str, *, most_steps: int = MOST_STEPS) -> DataFrame:
     """Learn up to five segments of channel use, as peer groups for monitoring."""
-    clustered = cluster_profiles(channel_profiles(read_table(spark, data_dir, TRANSACTIONS)))
+    clustered = cluster_profiles(channel_profiles(read_table(spark, data_dir, TRANSACTIONS)), most_steps)
     return clustered.select("customer_id", "transactions", "cluster_no", "distance")

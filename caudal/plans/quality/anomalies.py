@@ -1,24 +1,36 @@
-"""Trouble that no single row shows: charges made twice, and nights that went wrong."""
+"""Trouble that the numbered rules don't show: charges made twice, absurd amounts, and nights that went wrong."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caudal.functions.values import holds, is_positive
+from caudal.functions.money import to_cents
+from caudal.functions.values import holds, is_positive, nan_to_null
+from caudal.operators.combine import stack
 from caudal.operators.versions import with_copies
 from caudal.plans.quality.audit import load_scorecards
 from caudal.plans.views import current_transactions, is_approved
-from caudal.sources.schemas import CUSTOMERS, TRANSACTIONS
+from caudal.sources.schemas import CUSTOMERS, LOAN_CHANGES, LOANS, TRANSACTIONS
 from caudal.sources.tables import read_table, read_tables
 
-SAME_CHARGE = ["customer_id", "branch_id", "transaction_date", "amount", "transaction_type", "channel", "product"]
+SAME_CHARGE = ["customer_id", "transaction_date", "amount"]
+DESCRIPTION = ["branch_id", "transaction_type", "channel", "product", "currency"]
+AMOUNTS = {
+    TRANSACTIONS: ["amount"],
+    LOANS: ["original_amount", "outstanding_balance", "monthly_payment"],
+    LOAN_CHANGES: ["original_amount", "outstanding_balance", "monthly_payment"],
+}
 
 
 def repeated_charges(transactions: DataFrame) -> DataFrame:
-    """Approved transactions that equal one with a lower id in everything else. A missing field equals nothing."""
+    """Approved transactions that equal one with a lower id in everything else.
+
+    Customer, day and amount must be known. In the other fields a missing value equals another.
+    """
     # Spark would add this filter to one side of the join only, and the two could no longer share a shuffle.
     identified = transactions.where(F.col("transaction_id").isNotNull())
     charges = current_transactions(identified).where(is_approved() & is_positive("amount"))
-    marked = with_copies(charges, SAME_CHARGE, "copies", order="transaction_id")
+    described = charges.withColumn("description", F.array(*DESCRIPTION))
+    marked = with_copies(described, [*SAME_CHARGE, "description"], "copies", order="transaction_id")
     return marked.where(F.col("transaction_id") > F.col("copies.first")).select(
         "transaction_id",
         F.col("copies.first").alias("first_transaction_id"),
@@ -55,6 +67,18 @@ def check_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_charges(read_table(spark, data_dir, TRANSACTIONS))
 
 
+def check_oversized_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the amounts that are too large to be money, which exact totals treat as missing."""
+
+    def amounts_of(table: str) -> DataFrame:
+        rows = read_table(spark, data_dir, table)
+        listed = rows.unpivot(F.col(rows.columns[0]).alias("row_id"), AMOUNTS[table], "column_name", "observed")
+        return listed.select(F.lit(table).alias("table_name"), "*")
+
+    amounts = stack(map(amounts_of, AMOUNTS))
+    return amounts.where(nan_to_null("observed").isNotNull() & to_cents("observed").isNull())
+
+
 def load_anomalies(
     spark: SparkSession, data_dir: str, *, history_runs: int = 28, deviations: float = 5.0, fewest_failures: int = 5
 ) -> DataFrame:

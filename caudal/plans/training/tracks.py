@@ -10,14 +10,14 @@ from caudal.sources.tables import read_table, read_tables
 
 TRACK_KEY = ["doc_id", "track_id"]
 
-CATALOGUE = """
-    tracks array<struct<
+TRACK = """
+    struct<
         id string, title string, subtitle string, description string, icon string, color string,
         estimatedMinutes bigint, participantCount bigint,
         steps array<struct<
             id string, stepNumber bigint, title string, description string,
             prompt string, expectedOutput string, warningNote string, tips array<string>>>,
-        faq array<struct<question string, answer string>>>>
+        faq array<struct<question string, answer string>>>
 """
 
 
@@ -29,10 +29,15 @@ def length_of(array: str) -> Column:
 def tracks(documents: DataFrame) -> DataFrame:
     """One row per track: ``doc_id``, ``track_position`` from 1, ``track_id`` and the whole ``track``.
 
-    A document that is not valid JSON as a whole has no tracks.
+    A document that is not valid JSON as a whole has no tracks. Within a valid one, a value of the wrong type becomes
+    null by itself, without taking its array or its neighbours along.
     """
-    listed = F.posexplode(json_record(F.col("body"), CATALOGUE)["tracks"]).alias("index", "track")
-    return documents.select("doc_id", listed).select(
+    body = F.col("body")
+    untyped = json_record(body, "tracks array<variant>")["tracks"]
+    lenient = F.transform(untyped, lambda track: F.try_variant_get(track, "$", TRACK))
+    # Variants refuse a key that occurs twice, so a document that they reject gets a second, plain reading.
+    listed = F.coalesce(lenient, json_record(body, f"tracks array<{TRACK}>")["tracks"])
+    return documents.select("doc_id", F.posexplode(listed).alias("index", "track")).select(
         "doc_id", (F.col("index") + 1).alias("track_position"), F.col("track.id").alias("track_id"), "track"
     )
 

@@ -84,3 +84,8 @@ def test_clusters_are_consistent_tight_and_reproducible(spark, cluster, request,
 
 def test_no_transactions_give_no_clusters(spark, tmp_path):
     assert jobs.aml_behaviour_clusters(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_clusters_that_have_not_settled_are_reported(spark, awkward):
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        jobs.aml_behaviour_clusters(spark, awkward, most_steps=0)

@@ -90,5 +90,6 @@ def test_planting_defects_leaves_the_table_where_it_is(cluster, tiny):
     assert "SortMergeJoin" not in executed_plan(jobs.plant_transaction_defects(cluster, tiny))
 
 
-def test_documents_are_parsed_once(cluster, tiny):
-    assert executed_plan(jobs.track_lookup(cluster, tiny)).count("from_json") == 1
+def test_documents_are_parsed_once_unless_that_fails(cluster, tiny):
+    plan = executed_plan(jobs.track_lookup(cluster, tiny))
+    assert plan.count("from_json") == 2 and re.search(r"coalesce\(.*from_json.*from_json", plan)
