@@ -5,6 +5,7 @@ from caudal.plans.aml.behaviour import aml_behaviour_clusters
 from caudal.plans.aml.cases import aml_alert_briefs, aml_cases
 from caudal.plans.aml.network import aml_linked_groups
 from caudal.plans.aml.peers import aml_peer_outliers
+from caudal.plans.defects.drill import bank_defect_drill
 from caudal.plans.defects.planting import (
     plant_branch_defects,
     plant_customer_defects,
@@ -18,6 +19,7 @@ from caudal.plans.governance.masking import column_masking
 from caudal.plans.governance.review import access_review, reidentification_risk
 from caudal.plans.loanbook.history import loan_history
 from caudal.plans.loanbook.month_ends import delinquency_projection, month_end_vintages, roll_rates
+from caudal.plans.loanbook.runoff import loan_runoff_ladder
 from caudal.plans.loanbook.schedule import loan_balances
 from caudal.plans.loanbook.upsert import loan_book_upsert
 from caudal.plans.medallion.bronze import bronze_ingest_csv, bronze_ingest_json
@@ -25,6 +27,7 @@ from caudal.plans.medallion.gold import gold_daily_kpis
 from caudal.plans.medallion.late_refresh import gold_late_refresh
 from caudal.plans.medallion.nightly import nightly_medallion_run
 from caudal.plans.medallion.publish import publish_gold_tables, table_row_counts
+from caudal.plans.medallion.regulatory import silver_to_gold_report
 from caudal.plans.medallion.silver import (
     silver_branches,
     silver_customers,
@@ -32,7 +35,8 @@ from caudal.plans.medallion.silver import (
     silver_loans,
     silver_transactions,
 )
-from caudal.plans.quality.anomalies import check_double_charges, load_anomalies
+from caudal.plans.medallion.warehouse import landing_to_warehouse
+from caudal.plans.quality.anomalies import check_double_charges, check_oversized_amounts, load_anomalies
 from caudal.plans.quality.audit import quality_audit_trail, sample_exact
 from caudal.plans.quality.checks import (
     check_bucket,
@@ -67,6 +71,7 @@ from caudal.plans.scoring.features import credit_features
 from caudal.plans.scoring.grouped import grouped_default_model, grouped_model_fit
 from caudal.plans.scoring.losses import expected_credit_loss, score_calibration
 from caudal.plans.scoring.monitoring import score_discrimination, score_drift
+from caudal.plans.scoring.serving import credit_model_serving
 from caudal.plans.scoring.training import credit_model_selection, credit_model_train
 from caudal.plans.synthesis.dataset import build_bank_dataset
 from caudal.plans.synthesis.dimensions import generate_branches, generate_customers
@@ -103,9 +108,11 @@ BY_SUBJECT = {
         plant_loan_defects,
         plant_kpi_defects,
         defect_detection_recall,
+        bank_defect_drill,
     ],
     "Data quality": [
         check_double_charges,
+        check_oversized_amounts,
         load_anomalies,
         quality_audit_trail,
         sample_exact,
@@ -127,6 +134,7 @@ BY_SUBJECT = {
         gold_daily_kpis,
         gold_late_refresh,
         nightly_medallion_run,
+        landing_to_warehouse,
         publish_gold_tables,
         table_row_counts,
         silver_customers,
@@ -134,6 +142,7 @@ BY_SUBJECT = {
         silver_transactions,
         silver_loans,
         silver_kpis,
+        silver_to_gold_report,
     ],
     "Loan book": [
         loan_history,
@@ -141,6 +150,7 @@ BY_SUBJECT = {
         roll_rates,
         delinquency_projection,
         loan_balances,
+        loan_runoff_ladder,
         loan_book_upsert,
     ],
     "Reconciliation": [
@@ -180,6 +190,7 @@ BY_SUBJECT = {
         score_drift,
         credit_model_train,
         credit_model_selection,
+        credit_model_serving,
     ],
     "Money laundering": [
         aml_alerts,
