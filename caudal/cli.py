@@ -7,7 +7,7 @@ import json
 import os
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from caudal.jobs import BY_NAME
@@ -50,18 +50,18 @@ def _add_job(commands, job: Callable) -> None:
     parser.add_argument("--master", default=None if submitted else "local[*]", help="not needed with spark-submit")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Iterable[Callable] = BY_NAME.values()) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="caudal", description="Banking data jobs on Apache Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in BY_NAME.values():
+    for job in jobs:
         _add_job(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or show its result."""
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[Callable] = BY_NAME.values()) -> None:
+    """Run one of the jobs, and save or show its result."""
+    options = build_parser(jobs).parse_args(arguments)
     accepted = inspect.signature(options.job).parameters
     given = {name: value for name, value in vars(options).items() if name in accepted}
     result = options.job(build_session(options.master), **given)

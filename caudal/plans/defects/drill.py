@@ -54,10 +54,8 @@ def compare_findings(rules: Mapping[str, Rules], before: DataFrame, planted: Dat
         F.count_if(flagged & ~hit & ~was).alias("collateral"),
         F.count_if(flagged).alias("failing_after"),
     )
-    listed = stack(
-        before.sparkSession.range(1).select(F.explode(F.lit(list(numbered))).alias("rule_no"), F.lit(table).alias("table_name"))
-        for table, numbered in rules.items()
-    )
+    entries = [F.lit(part) for table, numbered in rules.items() for number in numbered for part in (number, table)]
+    listed = before.sparkSession.range(1).select(F.explode(F.create_map(*entries)).alias("rule_no", "table_name"))
     return lookup(listed, counts, ["rule_no"]).fillna(0)
 
 

@@ -26,7 +26,11 @@ def correct_totals(totals: VersionedTable, corrections: DataFrame, key: Sequence
 
 
 def follow_changes(
-    totals: VersionedTable, source: KeyedTable, key: Sequence[str], inputs: Sequence[str], measures: Mapping[str, Column]
+    totals: VersionedTable,
+    source: KeyedTable,
+    key: Sequence[str],
+    inputs: Sequence[str],
+    measures: Mapping[str, Column],
 ) -> None:
     """Correct the totals by all that was merged into the bucketed ``source`` since the version that they reflect.
 

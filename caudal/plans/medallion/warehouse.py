@@ -1,8 +1,8 @@
 """From a folder of senders' files into the transaction warehouse.
 
 Of a transaction's valid records the one that was landed last counts: by night, then file name, then place in the file.
-That order doesn't depend on when a record is read, so files may come twice, out of order or while still growing. A night
-whose files have changed is simply merged again.
+That order doesn't depend on when a record is read, so files may come twice, out of order or while still growing.
+A night whose files have changed is simply merged again.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -43,7 +43,9 @@ def _first_entry(spark: SparkSession, landing: str) -> str:
     return next((name for night in zone.names() for name in zone.names(night)), "")
 
 
-def _with_files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str, content: str) -> DataFrame:
+def _with_files(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str, content: str
+) -> DataFrame:
     """What the reader makes of the zone in either layout: the columns ``content``, ``batch_date`` and ``file_name``."""
     if _first_entry(spark, landing).startswith("file_name="):
         return reader.schema(f"{content}, {_FILE}").load(landing, lineSep="\n")
