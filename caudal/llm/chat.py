@@ -99,7 +99,8 @@ def rotate_perspectives(
         who = turn["speaker"]
         role = F.when(instructs(who), "system").when(who == F.col("perspective"), "assistant").otherwise("user")
         name = F.regexp_replace(template.defused(F.coalesce(who, F.lit(UNKNOWN_SPEAKER))), r"\s", "_")
-        return F.struct(role.alias("role"), F.when(role == "user", name).alias("name"), turn["content"].alias("content"))
+        named = F.when(role == "user", name)
+        return F.struct(role.alias("role"), named.alias("name"), turn["content"].alias("content"))
 
     def rendered(one: Column) -> Column:
         return F.concat(template.header(one), template.body(one), F.lit("\n"))

@@ -131,7 +131,8 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> NgramModel:
 
     def build(destination: int, key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         at, counts = batches.add_up(key, count)
-        return pa.record_batch({"destination": [destination], "bits": [bloom.build_shard(key[at], counts - 1).tobytes()]})
+        bits = bloom.build_shard(key[at], counts - 1)
+        return pa.record_batch({"destination": [destination], "bits": [bits.tobytes()]})
 
     statistics = _count_ngrams(texts, order, shards).union(vocabulary.mapInArrow(send_words, _STATISTICS))
     built = materialize(batches.deliver(statistics, build, "destination bigint, bits binary"))
@@ -150,8 +151,9 @@ class _Scorer:
     def keys(self, texts: pa.Array) -> np.ndarray:
         """Everything that ``score`` will ask the filter for."""
         tokens, lengths = _tokens(texts)
-        asked = [key for context in _contexts(tokens, lengths, self._order) for key in (context, _ngram(context, tokens))]
-        return pa.array(np.concatenate([tokens, *asked])).unique().to_numpy()
+        contexts = list(_contexts(tokens, lengths, self._order))
+        ngrams = [_ngram(context, tokens) for context in contexts]
+        return pa.array(np.concatenate([tokens, *contexts, *ngrams])).unique().to_numpy()
 
     def _probabilities(self, tokens: np.ndarray, lengths: np.ndarray, counts: Counts) -> np.ndarray:
         """No n-gram is more frequent than its parts, which removes most of the filter's false positives."""
@@ -220,7 +222,8 @@ def _probe_at_shards(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> Da
     def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
         asked, bits = batches.unpack(requests), shard["bits"].to_pylist()
         counts = bloom.estimate(bloom.join_shards(enumerate(bits), 1, sum(map(len, bits))), asked["key"])
-        return pa.table(batches.parcels(asked["block"][counts > 0], key=asked["key"][counts > 0], count=counts[counts > 0]))
+        seen = counts > 0
+        return pa.table(batches.parcels(asked["block"][seen], key=asked["key"][seen], count=counts[seen]))
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
         found = batches.unpack(answers)

@@ -115,11 +115,10 @@ def _as_batch(windows: list[list[Piece]], capacity: int, pad_id: int) -> pa.Reco
         *offsets, end = accumulate((len(piece.ids) for piece in window), initial=0)
         row[:end] = np.concatenate([piece.ids for piece in window])
         filled.append(end)
-        pieces.append([(p.doc_id, p.start, len(p.ids), p.doc_tokens, at) for p, at in zip(window, offsets, strict=True)])
-    piece_type = pa.struct([(name, pa.int64()) for name in _PIECE_FIELDS])
-    return pa.record_batch(
-        {"token_ids": [row.tobytes() for row in ids], "n_tokens": filled, "pieces": pa.array(pieces, pa.list_(piece_type))}
-    )
+        placed = zip(window, offsets, strict=True)
+        pieces.append([(piece.doc_id, piece.start, len(piece.ids), piece.doc_tokens, at) for piece, at in placed])
+    typed = pa.array(pieces, pa.list_(pa.struct([(name, pa.int64()) for name in _PIECE_FIELDS])))
+    return pa.record_batch({"token_ids": [row.tobytes() for row in ids], "n_tokens": filled, "pieces": typed})
 
 
 def pack_documents(

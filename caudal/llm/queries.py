@@ -7,6 +7,7 @@ from caudal.llm.boilerplate import remove_boilerplate
 from caudal.llm.chat import rotate_perspectives
 from caudal.llm.corpus import read_corpus
 from caudal.llm.encoders import load_encoder
+from caudal.llm.fingerprints import fingerprint_documents
 from caudal.llm.language_model import fit_language_model, score_documents
 from caudal.llm.mixing import Mix, plan_mix
 from caudal.llm.packing import ID_BYTES, pack_documents
@@ -48,6 +49,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_corpus(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every document's Merkle tree, to be stored and compared with that of a later crawl."""
+    return fingerprint_documents(read_corpus(spark, data_dir))
+
+
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the lines that its site repeats. A document's site is its source."""
     cleaned = remove_boilerplate(read_corpus(spark, data_dir), F.col("source"))

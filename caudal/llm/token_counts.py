@@ -43,7 +43,8 @@ def _cut(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             whole = block["text"].to_pylist()
-            chunks = [(at, start) for at, text in enumerate(whole) for start in range(0, max(len(text) - overlap, 1), stride)]
+            stops = [max(len(text) - overlap, 1) for text in whole]
+            chunks = [(at, start) for at, stop in enumerate(stops) for start in range(0, stop, stride)]
             rows, starts = zip(*chunks, strict=True)
             parts = pa.array([whole[at][start : start + stride + overlap] for at, start in chunks], block["text"].type)
             carried = block.drop_columns("text").take(list(rows))
@@ -101,8 +102,8 @@ def count_tokens(docs: DataFrame, encoder: Encoder, chunk_chars: int = 32_768, o
     """
     if min(chunk_chars, overlap) < 1:
         raise ValueError("chunk_chars and overlap must be at least 1")
-    text = or_empty("text")
-    texts = docs.select(F.col("doc_id").cast("long"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    n_bytes = F.octet_length(or_empty("text")).cast("long")
+    texts = docs.select(F.col("doc_id").cast("long"), n_bytes.alias("n_bytes"), or_empty("text").alias("text"))
     is_huge = (F.col("n_bytes") > chunk_chars) & (F.length("text") > chunk_chars)
     counted = [_count_whole(texts.where(~is_huge), encoder)]
     pending = huge = materialize(texts.where(is_huge).withColumn("row", F.monotonically_increasing_id()))

@@ -78,7 +78,8 @@ def path_of(url: Column | str) -> Column:
 
 def _shape(path: Column, depth: int) -> Column:
     segments = F.slice(F.array_remove(F.split(path, "/"), ""), 1, depth)
-    return F.array_join(F.transform(segments, lambda part: F.when(part.rlike(_IDENTIFIER), VARIABLE).otherwise(part)), "/")
+    general = F.transform(segments, lambda part: F.when(part.rlike(_IDENTIFIER), VARIABLE).otherwise(part))
+    return F.array_join(general, "/")
 
 
 def _totals(rows: DataFrame, by: Sequence[str], prefix: str = "") -> DataFrame:

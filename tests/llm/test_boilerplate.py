@@ -48,7 +48,8 @@ def test_cut_lines_are_counted_and_other_columns_stay(cleaned):
 
 def test_pages_are_grouped_by_the_host_of_their_address(spark):
     hosts = ["a.example", "A.EXAMPLE", "a.example", "b.example"]
-    pages = frame(spark, "url string, text string", [(f"http://{host}/{n}", f"{n}\nmenu") for n, host in enumerate(hosts)])
+    rows = [(f"http://{host}/{number}", f"{number}\nmenu") for number, host in enumerate(hosts)]
+    pages = frame(spark, "url string, text string", rows)
     assert tuples(remove_boilerplate(pages, host_of("url")), "text") == [("0",), ("1",), ("2",), ("3\nmenu",)]
 
 

@@ -13,7 +13,7 @@ from caudal.llm.token_counts import count_tokens
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import tuples
 
-FRAGMENTS = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "the", "é", "à", "漢", "😀", "12", "'s", "'", ".", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\u00a0\u2003éà漢😀'.", "the", "12", "'s", "<|endoftext|>"]
 
 
 def scrambled_texts(count: int, length: int) -> list[str]:
