@@ -8,6 +8,7 @@ but the last return the columns of the documents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.cli import main
 from caudal.llm.boilerplate import remove_boilerplate
 from caudal.llm.corpus import read_corpus
 from caudal.llm.encoders import load_encoder
@@ -30,7 +31,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut each source's boilerplate lines and count the characters anew. Documents left without a word go."""
     cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), F.col("source"))
-    return cleaned.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+    worded = cleaned.where(F.col("text").rlike(WORD))
+    return worded.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter, deduplicate, mix and pack the documents of a data folder."""
+    return run(spark, data_dir)
+
+
+if __name__ == "__main__":
+    main(jobs=[training_sequences])
