@@ -54,8 +54,8 @@ def _survey(docs: DataFrame, width: int) -> tuple[int, pa.Table]:
         for block in batches.text_blocks(arrived):
             shingles, counts = np.unique(shingle_sets(block["text"], width)[0], return_counts=True)
             hot = counts >= HOT_IN_BLOCK
-            entries = counts.sum() + len(block)
-            yield pa.record_batch({"shingle": np.append(shingles[hot], -1), "documents": np.append(counts[hot], entries)})
+            documents = np.append(counts[hot], counts.sum() + len(block))
+            yield pa.record_batch({"shingle": np.append(shingles[hot], -1), "documents": documents})
 
     counted = docs.mapInArrow(count, "shingle bigint, documents bigint")
     summed = counted.groupBy("shingle").agg(F.sum("documents").alias("documents"))
@@ -76,27 +76,36 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     hot = spark.sparkContext.broadcast({name: hottest[name].to_numpy() for name in hottest.column_names})
 
     def send(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Hot shingles are salted with their document. So is its size, which goes along as a negative entry."""
+        """An entry has 48 bits, since a shingle need only differ from the million others at its destination.
+
+        Hot shingles go by their place in the list, and the document's size goes along, both as negative entries that
+        are salted with the document.
+        """
         for block in batches.text_blocks(arrived):
             shingles, sizes = shingle_sets(block["text"], width)
-            ids = block["doc_id"].to_numpy()
-            owner, shingle = np.concatenate([np.repeat(ids, sizes), ids]), np.concatenate([shingles, ~sizes])
-            salted = (shingle < 0) | (batches.positions_in(shingle, hot.value["shingle"]) >= 0)
-            route = shingle.copy()
-            route[salted] = batches.scramble(shingle[salted] + owner[salted])
-            yield batches.parcels(route % count, owner=owner, shingle=shingle)
-
-    def rank(destination: int, owner: np.ndarray, shingle: np.ndarray) -> pa.RecordBatch:
+            ids, place = block["doc_id"].to_numpy(), batches.positions_in(shingles, hot.value["shingle"])
+            owner = np.append(np.repeat(ids, sizes), ids)
+            entry = np.append(np.where(place < 0, shingles >> 16, ~place), ~(MOST_HOT_SHINGLES + sizes))
+            route = np.append(shingles, sizes)
+            route[entry < 0] = batches.scramble((entry + owner)[entry < 0])
+            high, low = (entry >> 16).astype(np.int32), entry.astype(np.int16)
+            yield batches.parcels(route % count, owner=owner, high=high, low=low)
+
+    def rank(destination: int, owner: np.ndarray, high: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
         """A rank has a grade of frequency in its top bits, above a serial number that no other shingle gets."""
-        different, which, documents = np.unique(shingle, return_inverse=True, return_counts=True)
-        place = batches.positions_in(different, hot.value["shingle"])
-        documents[place >= 0] = hot.value["documents"][place[place >= 0]]
-        serial = np.where(place >= 0, place, MOST_HOT_SHINGLES + np.cumsum(documents > 1) * count + destination)
-        ranks = np.where(different < 0, different, (2 * np.log2(documents)).astype(np.int64) << _SERIAL_BITS | serial)
-        kept = ((documents > 1) | (different < 0))[which]
+        entry = high.astype(np.int64) << 16 | low.view(np.uint16)
+        different, which, documents = np.unique(entry, return_inverse=True, return_counts=True)
+        is_size = ~different >= MOST_HOT_SHINGLES
+        is_hot = (different < 0) & ~is_size
+        documents[is_hot] = hot.value["documents"][~different[is_hot]]
+        serial = np.where(is_hot, ~different, MOST_HOT_SHINGLES + np.cumsum(documents > 1) * count + destination)
+        grade = (2 * np.log2(documents)).astype(np.int64)
+        ranks = np.where(is_size, different + MOST_HOT_SHINGLES, grade << _SERIAL_BITS | serial)
+        kept = ((documents > 1) | is_size)[which]
         return batches.parcels(batches.scramble(owner[kept]) % count, owner=owner[kept], rank=ranks[which[kept]])
 
     def assemble(_destination: int, owner: np.ndarray, rank: np.ndarray) -> pa.RecordBatch:
+        """A document's negative size sorts before its ranks."""
         order = np.lexsort((rank, owner))
         owner, rank = owner[order], rank[order]
         starts = batches.run_starts(owner)
@@ -106,6 +115,6 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         ranks = pa.ListArray.from_arrays(offsets, rank[np.repeat(enough, shared + 1) & (rank >= 0)])
         return pa.record_batch({"doc_id": owner[starts], "size": sizes, "shared": ranks})
 
-    sent = docs.mapInArrow(send, batches.parcel_schema(owner="bigint", shingle="bigint"))
+    sent = docs.mapInArrow(send, batches.parcel_schema(owner="bigint", high="int", low="smallint"))
     ranked = batches.deliver(sent, rank, batches.parcel_schema(owner="bigint", rank="bigint"))
     return materialize(batches.deliver(ranked, assemble, "doc_id bigint, size bigint, shared array<bigint>"))

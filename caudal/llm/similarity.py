@@ -40,7 +40,9 @@ _LINKS = pa.schema([("member", pa.int64()), ("root", pa.int64()), ("links", pa.i
 
 def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
     """The intersection sizes of two lists of sets, as a product of incidence matrices, a few columns at a time."""
-    sides = [(len(sets), pc.list_parent_indices(sets).to_numpy(), pc.list_flatten(sets).to_numpy()) for sets in (left, right)]
+    sides = [
+        (len(sets), pc.list_parent_indices(sets).to_numpy(), pc.list_flatten(sets).to_numpy()) for sets in (left, right)
+    ]
     common = np.intersect1d(*(ranks for _, _, ranks in sides))
 
     def incidence(columns: np.ndarray, count: int, rows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -109,29 +111,28 @@ def _set_key() -> Column:
 def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per different set: the lowest id as ``member``, its ``copies``, ``prefix`` and ``group``.
 
-    A partner must share ``threshold`` of the set, so it can't miss all but fewer than that many shingles. Unshared
-    shingles rank first and take up their part of the prefix without being listed.
+    A partner must share ``threshold`` of the set, and the prefix is just so long that too little remains after it.
+    Unshared shingles rank first and take up their part of the prefix without being listed.
     """
     needed = F.expr(f"(size * {threshold.numerator} + {threshold.denominator - 1}) div {threshold.denominator}")
+    shared = F.size("shared")
+    prefix = F.slice("shared", 1, (shared - needed + 1).cast("int"))
     return (
-        sets.groupBy(_set_key().alias("set_key"), "size")
-        .agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"), F.first("shared").alias("shared"))
-        .withColumn("prefix", F.slice("shared", 1, (F.size("shared") - needed + 1).cast("int")))
+        sets.groupBy(_set_key().alias("set_key"), "size", shared.alias("n_shared"), prefix.alias("prefix"))
+        .agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"))
         .withColumn("group", F.xxhash64("size", "prefix"))
     )
 
 
 def _postings(members: DataFrame) -> DataFrame:
     """A row for each group and each ``rank`` of its prefix that is in the prefix of at least two ``holders``."""
-    share_of_block = F.least(F.greatest(F.size("shared") / SHINGLES_PER_BLOCK, F.lit(1 / MEMBERS_PER_BLOCK)), F.lit(0.5))
-    groups = members.groupBy("group", "size", "prefix").agg(
-        F.count("*").alias("members"),
-        F.sum(share_of_block.cast("decimal(12,11)")).alias("blocks"),
-        F.max(F.size("shared")).alias("shared"),
+    room = F.least(F.greatest(F.col("n_shared") / SHINGLES_PER_BLOCK, F.lit(1 / MEMBERS_PER_BLOCK)), F.lit(0.5))
+    groups = members.groupBy("group", "size", "n_shared", "prefix").agg(
+        F.count("*").alias("members"), F.sum(room.cast("decimal(12,11)")).alias("blocks")
     )
     postings = groups.select("*", F.posexplode("prefix").alias("position", "rank")).drop("prefix")
     holders = postings.groupBy("rank").agg(F.sum("members").alias("holders")).where(F.col("holders") > 1)
-    rest = (F.col("shared") - F.col("position")).alias("rest")
+    rest = (F.col("n_shared") - F.col("position")).alias("rest")
     return lookup(postings.select("group", "size", "blocks", "rank", rest), holders, ["rank"], "inner")
 
 
@@ -154,9 +155,8 @@ def _family_pairs(postings: DataFrame, families: DataFrame, threshold: Fraction)
         .groupBy("rank", "family", "blocks")
         .agg(F.struct(F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("rest")))
     )
-    met = lookup(
-        spans.toDF("rank", "family", "blocks", "own"), spans.toDF("rank", "partner", "partner_blocks", "other"), ["rank"], "inner"
-    )
+    partners = spans.toDF("rank", "partner", "partner_blocks", "other")
+    met = lookup(spans.toDF("rank", "family", "blocks", "own"), partners, ["rank"], "inner")
     own, other = F.col("own"), F.col("other")
     part, whole = threshold.numerator, threshold.denominator
     alike_in_size = F.least(own["most"], other["most"]) * whole >= F.greatest(own["least"], other["least"]) * part
@@ -165,8 +165,8 @@ def _family_pairs(postings: DataFrame, families: DataFrame, threshold: Fraction)
     return met.where(alike_in_size & enough_left).select("family", "partner", "partner_blocks").distinct()
 
 
-def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Send each member to its tiles and verify them."""
+def _links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Send each member to its tiles and verify them. The sets themselves are fetched last, so they move least."""
     postings = materialize(_postings(members))
     families = materialize(_families(postings))
     placed = lookup(members.drop("set_key"), families, ["group"], "inner")
@@ -177,13 +177,15 @@ def _links(members: DataFrame, threshold: Fraction) -> DataFrame:
         F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
         (own <= other).alias("is_left"),
         (own >= other).alias("is_right"),
-        *["member", "copies", "size", "group", "prefix", "shared"],
+        *["member", "copies", "size", "group", F.size("prefix").alias("prefix")],
     )
+    filled = lookup(tiles, sets.select(F.col("doc_id").alias("member"), "shared"), ["member"], "inner")
+    filled = filled.withColumn("prefix", F.slice("shared", 1, F.col("prefix")))
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, threshold)
 
-    return tiles.groupBy("tile").applyInArrow(verify, "member bigint, root bigint, links bigint")
+    return filled.groupBy("tile").applyInArrow(verify, "member bigint, root bigint, links bigint")
 
 
 def similarity_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
@@ -205,10 +207,11 @@ def similarity_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thre
     sets = ranked_sets(one_per_id(texts), shingle_words, exact)
     may_link = F.size("shared") > 0
     members = materialize(_members(sets.where(may_link), exact))
-    links = materialize(_links(members, exact))
+    links = materialize(_links(members, sets.where(may_link), exact))
 
     components = connected_components(links.where(F.col("member") != F.col("root")), "member", "root")
-    classes = lookup(members.select("set_key", "member", "copies"), links.groupBy("member").agg(F.sum("links").alias("links")), ["member"])
+    degrees = links.groupBy("member").agg(F.sum("links").alias("links"))
+    classes = lookup(members.select("set_key", "member", "copies"), degrees, ["member"])
     classes = lookup(classes, components.select(F.col("node").alias("member"), "component"), ["member"])
     linked = lookup(sets.where(may_link).select("doc_id", "size", _set_key().alias("set_key")), classes, ["set_key"])
     return stack([linked, sets.where(~may_link).select("doc_id", "size")]).select(
@@ -219,7 +222,9 @@ def similarity_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thre
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """The document with the lowest id of each component, with all its columns. Rows without an id all stay."""
     docs = one_per_id(docs)
     classes = similarity_classes(docs, shingle_words, threshold)
