@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm import batches, bloom
 from caudal.llm.expressions import or_empty
+from caudal.llm.sketches import largest
 from caudal.operators.combine import lookup
 from caudal.sources.storage import materialize
 
@@ -144,7 +145,7 @@ class _Scorer:
 
     def __init__(self, model: NgramModel, trust: float):
         self._order, self._totals, self._trust = model.order, model.totals, trust
-        common = model.vocabulary.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
+        common = largest(model.vocabulary, "count", COMMON_WORDS).toArrow()
         exact = common["word"].to_numpy(), np.append(common["count"].to_numpy(), 0)
         self._common = model.vocabulary.sparkSession.sparkContext.broadcast(exact)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm import batches
+from caudal.llm.sketches import largest
 from caudal.sources.storage import materialize
 
 HOT_IN_BLOCK = 8
@@ -58,9 +59,9 @@ def _survey(docs: DataFrame, width: int) -> tuple[int, pa.Table]:
             yield pa.record_batch({"shingle": np.append(shingles[hot], -1), "documents": documents})
 
     counted = docs.mapInArrow(count, "shingle bigint, documents bigint")
-    summed = counted.groupBy("shingle").agg(F.sum("documents").alias("documents"))
+    summed = materialize(counted.groupBy("shingle").agg(F.sum("documents").alias("documents")))
     # The row -1 holds the total, which sorts first.
-    top = summed.orderBy(F.desc("documents"), "shingle").limit(MOST_HOT_SHINGLES + 1).toArrow()
+    top = largest(summed, "documents", MOST_HOT_SHINGLES + 1).toArrow().sort_by("shingle")
     return sum(top["documents"][:1].to_pylist()), top[1:]
 
 

@@ -8,7 +8,7 @@ partitioning, on the order of merges or on retried tasks, and sketches of earlie
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -17,14 +17,17 @@ SMALLEST_VALUE = 1e-6
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
+def _bucket(value: str) -> Column:
+    return F.ceil(F.log(F.greatest(value, F.lit(SMALLEST_VALUE))) / math.log(_GROWTH))
+
+
 def sketch(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One sketch per group, as rows of ``bucket`` and ``count``.
 
     Nulls are left out, and values below ``SMALLEST_VALUE`` count as that. Values up to a billion take
     3,500 buckets at most.
     """
-    bucket = F.ceil(F.log(F.greatest(value, F.lit(SMALLEST_VALUE))) / math.log(_GROWTH))
-    return rows.where(F.col(value).isNotNull()).groupBy(*by, bucket.alias("bucket")).count()
+    return rows.where(F.col(value).isNotNull()).groupBy(*by, _bucket(value).alias("bucket")).count()
 
 
 def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,3 +48,13 @@ def quantiles(sketches: DataFrame, by: Sequence[str], shares: Mapping[str, float
             *[F.min(F.when(F.col("reached") >= share, middle)).alias(name) for name, share in shares.items()],
         )
     )
+
+
+def largest(rows: DataFrame, value: str, most: int) -> DataFrame:
+    """At most ``most`` rows with the highest values: those of as many top buckets as fit.
+
+    Sorting with a limit would send that many rows from every partition to one task. This only filters.
+    """
+    above = F.sum("count").over(Window.orderBy(F.desc("bucket")))
+    fitting = sketch(rows, [], value).withColumn("above", above).where(F.col("above") <= most)
+    return rows.where(_bucket(value) >= fitting.agg(F.min("bucket")).scalar())

@@ -47,6 +47,11 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
     assert [found["low"], found["high"]] == pytest.approx(exact, rel=sketches.RELATIVE_ERROR)
 
 
+def test_the_largest_rows_never_exceed_their_number(spark):
+    rows = frame(spark, "value int", [(value,) for value in (1, 5, 5, 9)])
+    assert [tuples(sketches.largest(rows, "value", most)) for most in (0, 2, 3)] == [[], [(9,)], [(5,), (5,), (9,)]]
+
+
 CASES = {
     "symbols among prose": ({"text": with_symbols(100), "lang": "en", "source": "news"}, False),
     "symbols among their like": ({"text": with_symbols(101), "lang": "en", "source": None}, True),
