@@ -14,7 +14,7 @@ from caudal.plans.medallion.nightly import rejection_reason
 from caudal.plans.nights import Marks, changed_nights, in_batches, is_among, night_marks
 from caudal.plans.views import current_transactions, with_customer
 from caudal.sources.landing import land_in_order, landed_files, numbered_lines
-from caudal.sources.records import CSV, FIELDS, JSON_LINES, has_format, parse_lines
+from caudal.sources.records import FIELDS, parse_lines
 from caudal.sources.schemas import COLUMNS, CUSTOMERS, LANDED_LINES, TRANSACTION_FIELDS, TRANSACTIONS, ddl
 from caudal.sources.storage import folder_for_bank, materialize, replace_table
 from caudal.sources.tables import conform, read_table, table_path
@@ -45,7 +45,7 @@ class Warehouse:
         marks = night_marks(landed_files(self._spark, landing), ["file_name", "bytes"])
         for nights in in_batches(changed_nights(marks, self.table.latest.progress), nights_per_batch):
             lines = numbered_lines(self._spark, landing, is_among(nights), ["batch_date", "file_name"])
-            self._merge(lines.where(has_format(CSV) | has_format(JSON_LINES)), customers, nights)
+            self._merge(lines, customers, nights)
 
     def _merge(self, lines: DataFrame, customers: DataFrame, nights: Marks) -> None:
         """The quarantine is written first, so that a stop in between leaves the nights to be done again."""

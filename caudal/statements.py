@@ -4,12 +4,14 @@ The statements are in DuckDB's dialect and read the input tables by name. They a
 rather than speed, and give a second opinion on the Spark plans.
 """
 
-import sys
 from collections.abc import Callable
 from importlib import resources
 
 
 def sql_for(job: Callable) -> str | None:
     """The text of ``<job>.sql`` beside the job's module, or None if SQL can't state its result."""
-    statement = resources.files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = resources.files(package) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

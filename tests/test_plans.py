@@ -1,6 +1,7 @@
 """The physical plans have the shape that the jobs rely on at scale."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,7 +64,13 @@ def test_risk_metrics_read_only_what_they_need_and_shuffle_once(cluster, tiny):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.check_range, jobs.check_domain, jobs.column_masking, jobs.track_catalog, jobs.loan_balances],
+    [
+        jobs.check_range,
+        jobs.check_domain,
+        pytest.param(partial(jobs.column_masking, salt="made up for the test"), id="column_masking"),
+        jobs.track_catalog,
+        jobs.loan_balances,
+    ],
 )
 def test_row_by_row_jobs_do_not_shuffle(cluster, tiny, job):
     assert "Exchange" not in executed_plan(job(cluster, tiny))
