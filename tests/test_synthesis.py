@@ -271,7 +271,8 @@ def test_building_a_bank_survives_a_stop(spark, cluster, awkward, tmp_path):
     report, _ = together(spark, lambda: tuples(build(spark, "once")), lambda: build(cluster, "twice"))
 
     transactions = spark.table(f"once.{TRANSACTIONS}").count()
-    assert transactions == pytest.approx(90 * 383, rel=0.1)
+    # Five of the 90 customers were given another's id, and only distinct ids transact.
+    assert transactions == pytest.approx(85 * 383, rel=0.1)
     assert {name: counts for name, *counts in report} == {
         CUSTOMERS: [90, 54],
         BRANCHES: [36, 21],
