@@ -68,15 +68,24 @@ def check_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_oversized_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the amounts that are too large to be money, which exact totals treat as missing."""
+    """Count per column the amounts that are too large to be money, which exact totals treat as missing."""
 
     def amounts_of(table: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
         listed = rows.unpivot(F.col(rows.columns[0]).alias("row_id"), AMOUNTS[table], "column_name", "observed")
         return listed.select(F.lit(table).alias("table_name"), "*")
 
-    amounts = stack(map(amounts_of, AMOUNTS))
-    return amounts.where(nan_to_null("observed").isNotNull() & to_cents("observed").isNull())
+    amount = nan_to_null("observed")
+    oversized = amount.isNotNull() & to_cents(amount).isNull()
+    return (
+        stack(map(amounts_of, AMOUNTS))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.max(F.abs(amount)).alias("largest"),
+            F.count_if(oversized).alias("oversized"),
+            F.min(F.when(oversized, F.col("row_id"))).alias("first_row_id"),
+        )
+    )
 
 
 def load_anomalies(
