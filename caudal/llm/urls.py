@@ -145,7 +145,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), tree: TemplateTree
     decides, blocking if two are as long, and without one the template does. A share equal to the limit is allowed,
     and so is everything when there are no labels. A null address or one without ``://`` has an empty host and path.
     Rules see the whole path however long. Rows with repeated or null ids each count and are each returned, and an
-    empty table gives no rows.
+    empty table gives no rows. The rules become part of the plan, so they suit a list written by hand.
     """
     pages = pages.select("page_id", "url", "bad")
     host, path = F.col("host"), F.col("path")
