@@ -161,7 +161,7 @@ class VersionedTable:
         folder = f"tier-{tier}/{self.latest.number + 1}-{uuid.uuid4().hex}"
         typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
         partitions = {} if self._period is None else {"period": self._period}
-        rows = rows.select(*typed).withColumns(partitions) if partitions else rows.select(*typed)
+        rows = rows.select(*typed, *[value.alias(name) for name, value in partitions.items()])
         if self._buckets:
             self._buckets.write(rows, folder, list(partitions))
         else:

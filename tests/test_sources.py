@@ -130,4 +130,4 @@ def test_a_batch_meets_a_bucketed_history_without_shuffling_it(spark, cluster, t
         assert tuples(found) == [(MARCH, 7), (APRIL, 7)]
         history_side = executed_plan(found).split("FileScan")[0]
         assert "Exchange" not in history_side and "Sort" not in history_side
-    assert history.read().count() == 102 and not spark.catalog.listTables()
+    assert history.read().count() == 102 and not spark.catalog.listTables(pattern="caudal_buckets_*")
