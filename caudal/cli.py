@@ -33,7 +33,8 @@ def _reader(annotation) -> Callable[[str], object] | None:
 
 def _add_job(commands, job: Callable) -> None:
     description = inspect.getdoc(job)
-    parser = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+    summary = description.splitlines()[0].replace("%", "%%")
+    parser = commands.add_parser(job.__name__, help=summary, description=description)
     parser.set_defaults(job=job)
     parameters = inspect.signature(job).parameters
     needs_data = parameters["data_dir"].annotation is str
