@@ -1,5 +1,6 @@
 """The operators at their production settings, on the sample corpus and on empty tables."""
 
+import runpy
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -79,3 +80,10 @@ def test_the_model_beats_its_base_on_held_out_documents(spark, small):
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 1) for row in rows)
     assert {row["train_tokens"] for row in rows} == {sum(row["n_tokens"] for row in rows if not row["held_out"])}
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
+
+
+def test_the_command_line_lists_the_queries(monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["caudal.llm", "--help"])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("caudal.llm")
+    assert "near_duplicate_classes" in capsys.readouterr().out
