@@ -5,7 +5,7 @@ signal is sketched per language and source, and a document fails if it lies far
 peers. Unlike cutting at a percentile, such fences take nothing from a source that is clean, and they hold as long
 as less than a quarter of a source is junk of one kind.
 
-The texts are read once. Everything after that works on a few numbers per document.
+Only sketches are shuffled. Their quartiles, a row per language and source, are joined to the documents.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from caudal.functions.values import once
 from caudal.llm import sketches
-from caudal.llm.corpus import join_on
 from caudal.llm.expressions import occurrences, worded_lines, words
 from caudal.operators.combine import lookup, stack
 from caudal.sources.storage import materialize
@@ -86,21 +85,19 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(any_repeat, once(once(F.sort_array(placed), repeated_starts), covered)).otherwise(0).cast("long")
 
 
-def _row_key() -> Column:
-    return F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("text"))
-
-
-def text_statistics(docs: DataFrame) -> DataFrame:
+def text_statistics(docs: DataFrame, **carried: Column) -> DataFrame:
     """The counts that the rules look at, for every row; all are 0 for a null or empty text.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line. ``n_repeat_words`` counts the words in
-    five-word windows that occur more than once in the text, the first occurrence included.
+    five-word windows that occur more than once in the text, the first occurrence included. Any ``carried``
+    columns are passed along.
     """
     keys = ["doc_id", "lang", "source"]
-    cut = docs.select(*keys, "text", words("text").alias("words"), worded_lines("text").alias("lines"))
+    passed = [column.alias(name) for name, column in carried.items()]
+    cut = docs.select(*keys, *passed, "text", words("text").alias("words"), worded_lines("text").alias("lines"))
     counted = cut.select(
         *keys,
-        _row_key().alias("row_key"),
+        *carried,
         F.size("words").cast("long").alias("n_words"),
         F.length(F.concat_ws("", "words")).cast("long").alias("word_chars"),
         occurrences("text", SYMBOLS).alias("n_symbols"),
@@ -148,9 +145,9 @@ def _outlying(signal: Signal, quartiles: Column, reach: float) -> Column:
     return too_high | (signal.value() < lower - margin) if signal.two_sided else too_high
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules, earlier: DataFrame | None) -> DataFrame:
-    statistics = materialize(text_statistics(docs))
-    signal_sketches = sketch_signals(statistics, rules)
+def _verdicts(statistics: DataFrame, stored: DataFrame, rules: QualityRules, earlier: DataFrame | None) -> DataFrame:
+    """Join rows of statistics with the quartiles of the ``stored`` ones, and judge them."""
+    signal_sketches = sketch_signals(stored, rules)
     if earlier is not None:
         signal_sketches = signal_sketches.unionByName(earlier)
     quartiles = materialize(_quartiles(signal_sketches, rules.min_peers))
@@ -179,12 +176,19 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), earlier
     A value right on a fence passes. Rows with repeated or null ids are each counted and judged, texts are read whole
     however long, and an empty table gives no rows.
     """
-    return _verdicts(docs, rules, earlier).drop("row_key")
+    statistics = materialize(text_statistics(docs))
+    return _verdicts(statistics, statistics, rules, earlier)
 
 
 def filter_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), earlier: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
-    rejected = _verdicts(docs, rules, earlier).where(~F.col("kept")).select("row_key").distinct()
-    return join_on(docs, _row_key(), materialize(rejected), "left_anti")
+    """The rows that ``judge_quality`` keeps, with all their columns unchanged.
+
+    The texts are measured a second time where they lie. A list of rejected rows would grow with the corpus, and
+    joining it would shuffle all the texts.
+    """
+    measured = text_statistics(docs, row=F.struct("*"))
+    judged = _verdicts(measured, materialize(text_statistics(docs)), rules, earlier)
+    # A plain filter would be pushed below the measuring and repeat it for every condition.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caudal.llm import sketches
 from caudal.llm.quality import filter_quality, judge_quality, sketch_signals, text_statistics
 from tests.llm.support import ODD_TEXTS, documents, prose, split_words
-from tests.support import frame, records, tuples
+from tests.support import executed_plan, frame, records, tuples
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -89,4 +89,5 @@ def test_filtering_uses_earlier_sketches_and_tells_rows_with_one_id_apart(spark)
     docs = documents(spark, rows)
     kept = filter_quality(docs, earlier=sketch_signals(text_statistics(documents(spark, PEERS))))
     assert kept.columns == docs.columns
+    assert "SortMergeJoin" not in executed_plan(kept) and executed_plan(kept).count("xxhash64") == 1
     assert tuples(kept, "doc_id", "text", "KEPT") == [(doc_id, good["text"], "extra") for doc_id in (None, None, 7, 7)]
