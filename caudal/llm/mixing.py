@@ -88,15 +88,14 @@ def _row_key() -> Column:
 
 
 def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The ``copies`` of each different row, of which the input has ``rows``."""
+    """The ``copies`` of each row. Equal rows differ by a stored serial number, so that slices can cut through them."""
     sized = docs.select(_row_key().alias("row_key"), "source", occurrences("text", WORD).alias("size"))
-    units = materialize(sized.groupBy("row_key", "source", "size").agg(F.count("*").alias("rows")))
-    unit_size = F.col("size") * F.col("rows")
-    targets = source_targets(units.groupBy("source").agg(F.sum(unit_size).alias("source_size")), mix)
+    sized = materialize(sized.withColumn("serial", F.monotonically_increasing_id()))
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), mix)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
-    planned = lookup(units, targets.withColumn("expected", expected), ["source"], nulls_match=True)
+    planned = lookup(sized, targets.withColumn("expected", expected), ["source"], nulls_match=True)
 
-    laid_out = _with_prefix_sums(planned, [unit_size, F.xxhash64(F.lit(mix.seed), "row_key"), "row_key"])
+    laid_out = _with_prefix_sums(planned, ["size", F.xxhash64(F.lit(mix.seed), "row_key"), "row_key", "serial"])
     offset = (F.pmod(F.xxhash64(F.lit(mix.seed), "source"), F.lit(2**32)) / 2**32).cast(_COPIES)
     end = F.col("reached") + offset
     return laid_out.withColumn("copies", (F.floor(end) - F.floor(end - F.col("expected"))).cast("long"))
@@ -106,15 +105,24 @@ def _repeat(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumn(times, F.explode(F.array_repeat(times, F.col(times).cast("int")))).drop(times)
 
 
+def _share_out(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Deal the ``copies`` of each ``row_key`` evenly over its ``rows``, which may be too many for one task."""
+    wrapped = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
+    twins = lookup(wrapped, drawn, ["row_key"], "inner").withColumn("serial", F.monotonically_increasing_id())
+    numbered = number_rows(materialize(twins), "twin", [F.xxhash64(F.to_json("row")), "serial"], by=["row_key"])
+    shares = numbered.select("row", F.expr("(copies + twin - 1) div rows").alias("share"))
+    return _repeat(shares, "share").select("row.*")
+
+
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """For every row its ``size`` in words, its source's size and ``target``, its ``copies`` and the words ``taken``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are ignored. A null source is a source, a null
     text has size 0, and a source without words gets no copies. Documents of one size are ordered by a seeded hash,
-    so reruns agree on any cluster. Null ids are drawn like others. Rows equal in id, source and text all count
-    towards the size and are drawn together. Long texts are never cut, and an empty table gives no rows.
+    so reruns agree on any cluster. Repeated rows and rows without an id are each drawn by themselves, so even a source
+    that is one row many times over meets its target. Long texts are never cut, and an empty table gives no rows.
     """
-    return _repeat(_draw(docs, mix), "rows").select(
+    return _draw(docs, mix).select(
         "row_key.doc_id",
         "size",
         "source_size",
@@ -127,6 +135,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row as many times as ``plan_mix`` says, with all its columns unchanged, the id included."""
-    copies = spare_name(docs, "copies")
-    drawn = _draw(docs, mix).where(F.col("copies") > 0).select("row_key", F.col("copies").alias(copies))
-    return _repeat(join_on(docs, _row_key(), materialize(drawn), "inner"), copies)
+    totals = _draw(docs, mix).groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    drawn = materialize(totals.where(F.col("copies") > 0))
+    each, is_even = spare_name(docs, "copies"), F.col("copies") % F.col("rows") == 0
+    even = drawn.where(is_even).select("row_key", F.expr("copies div rows").alias(each))
+    mixed, uneven = _repeat(join_on(docs, _row_key(), even, "inner"), each), drawn.where(~is_even)
+    return mixed if uneven.isEmpty() else mixed.union(_share_out(docs, uneven))

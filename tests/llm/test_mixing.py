@@ -64,6 +64,16 @@ def test_the_mix_follows_the_plan_under_another_partitioning(spark, plan):
     assert Counter(tuples(mixed, "doc_id", "copies")) == planned
 
 
+def test_sources_of_one_repeated_row_meet_their_targets(cluster):
+    rows = [{"doc_id": None, "source": "a", "text": "same row"}, {"doc_id": 7, "source": "b", "text": "same row"}]
+    docs = documents(cluster, rows * 300)
+    drawn = Counter(tuples(plan_mix(docs, MIX), "source", "copies"))
+    assert drawn == {("a", 0): 100, ("a", 1): 200, ("b", 1): 200, ("b", 2): 100}
+    mixed = mix_sources(docs, MIX)
+    assert mixed.columns == docs.columns
+    assert Counter(tuples(mixed, "doc_id", "source", "row")) == {(None, "a", "extra"): 200, (7, "b", "extra"): 400}
+
+
 @pytest.mark.parametrize("weights", [(), (1, -1)])
 def test_impossible_weights_are_refused(weights):
     with pytest.raises(ValueError, match="weights"):
