@@ -2,11 +2,13 @@
 
 Both kinds encode a text as their library does by default, without begin or end tokens, truncation or padding.
 ``cuts_at_spaces`` says whether the tokenizer's own definition proves that no token or merge reaches across a space
-that follows a visible character. What lies on one side of such a space can't change the tokens on the other.
+that follows a visible character. ``fresh_starts`` lists all positions in a stretch of text of which that is proven:
+what lies on one side of them can't change the tokens on the other.
 """
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -28,6 +30,11 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Very long runs, which are slow to merge by rank, and characters so new that libraries may class them differently.
 _UNUSUAL_TEXT = r"[^ ]{500}| {500}|[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
 
+_BETWEEN_WORDS = re.compile(r"(?<=[\w!-~])(?= [\w!-~])")
+# The byte-level pattern also never joins a letter or number with the line break or punctuation after it. That gives
+# texts without spaces places to be cut, so the full-width marks of Chinese and Japanese are listed beside ASCII's.
+_AFTER_WORDS = re.compile(rf"{_BETWEEN_WORDS.pattern}|(?<=[^\W_])(?=[\t\n\r!-/:-@\[-`{{-~、。，！？：；])")
+
 
 def _is_plain_byte_level(definition: dict) -> bool:
     """No branch of the byte-level pattern matches a space after a visible character, and none looks behind."""
@@ -71,6 +78,7 @@ class JsonEncoder:
         definition = json.loads(tokenizer.to_str())
         self._tokenizer = spark.sparkContext.broadcast(tokenizer)
         self._ranks = spark.sparkContext.broadcast(_as_ranks(tokenizer, definition))
+        self._longest_added = max((len(token["content"]) for token in definition["added_tokens"]), default=0)
         self.cuts_at_spaces = _is_plain_byte_level(definition)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -86,6 +94,15 @@ class JsonEncoder:
         """Where each token starts and ends, in code points."""
         return self._tokenizer.value.encode(text, add_special_tokens=False).offsets
 
+    def fresh_starts(self, overlap: str) -> list[int]:
+        """The positions at which two chunks with this overlap may be spliced, if both have a token boundary there.
+
+        An added token may contain punctuation, so the overlap must be long enough for one chunk to see it whole.
+        """
+        if not self.cuts_at_spaces or len(overlap) < self._longest_added:
+            return []
+        return [found.start() for found in _AFTER_WORDS.finditer(overlap)]
+
 
 class PieceEncoder:
     """A ``.model`` file of the ``sentencepiece`` library."""
@@ -104,6 +121,10 @@ class PieceEncoder:
         """Where each token starts and ends, in code points."""
         return self._model.value.encode(text, out_type="offset_mapping")["offsets"]
 
+    def fresh_starts(self, overlap: str) -> list[int]:
+        """The positions at which two chunks with this overlap may be spliced, if both have a token boundary there."""
+        return [found.start() for found in _BETWEEN_WORDS.finditer(overlap)] if self.cuts_at_spaces else []
+
 
 Encoder = JsonEncoder | PieceEncoder
 

@@ -8,7 +8,6 @@ letter two chunks can agree and both be out of step. Where a seam has no such po
 wider overlaps, until in the worst case one chunk is the whole text.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,6 @@ from caudal.sources.storage import materialize
 
 WIDENING = 8
 
-_SPACE_BETWEEN_WORDS = re.compile(r"(?<=[\w!-~]) (?=[\w!-~])")
 _CARRIED = "doc_id bigint, n_bytes bigint"
 
 
@@ -53,21 +51,21 @@ def _cut(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
     return texts.mapInArrow(cut, f"{_CARRIED}, row bigint, start bigint, text string")
 
 
-def _stable_boundaries(text: str, offsets: np.ndarray, first: int, stop: int) -> list[tuple[int, int]]:
-    """The spaces between words in a stretch at which one token ends: their distance from ``first``, tokens before."""
-    spaces = np.array([found.start() for found in _SPACE_BETWEEN_WORDS.finditer(text[first:stop])], np.int64)
-    ended = np.searchsorted(offsets[:, 1], spaces + first, side="right")
-    begun = np.searchsorted(offsets[:, 0], spaces + first, side="left")
-    return list(zip(spaces[ended == begun].tolist(), ended[ended == begun].tolist(), strict=True))
+def _stable_boundaries(fresh_starts: list[int], offsets: np.ndarray, first: int) -> list[tuple[int, int]]:
+    """Those of an overlap's fresh starts, counted from ``first``, at which a token ends, with the tokens before."""
+    places = np.array(fresh_starts, np.int64)
+    ended = np.searchsorted(offsets[:, 1], places + first, side="right")
+    begun = np.searchsorted(offsets[:, 0], places + first, side="left")
+    return list(zip(places[ended == begun].tolist(), ended[ended == begun].tolist(), strict=True))
 
 
 def _encode_chunks(chunks: DataFrame, encoder: Encoder, stride: int, overlap: int) -> DataFrame:
     """Each chunk's ``tokens``, and the stable boundaries in the overlaps at its ``head`` and ``tail``."""
-    reach = overlap if encoder.cuts_at_spaces else 0
 
     def describe(text: str) -> tuple:
         offsets = np.array(encoder.offsets(text), np.int64).reshape(-1, 2)
-        return len(offsets), *(_stable_boundaries(text, offsets, first, first + reach) for first in (0, stride))
+        head, tail = encoder.fresh_starts(text[:overlap]), encoder.fresh_starts(text[stride:])
+        return len(offsets), _stable_boundaries(head, offsets, 0), _stable_boundaries(tail, offsets, stride)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         boundaries = pa.map_(pa.int32(), pa.int32())

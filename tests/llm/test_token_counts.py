@@ -51,6 +51,24 @@ def test_counts_are_exact_wherever_the_chunks_are_cut(spark, file, proven):
     assert tuples(count_tokens(documents(spark, rows), encoder, chunk_chars=64, overlap=16)) == expected
 
 
+def test_texts_without_spaces_are_spliced_at_punctuation(spark, encoder, encode, monkeypatch):
+    """Widening is made to fail, so the first overlaps must do."""
+    monkeypatch.setattr("caudal.llm.token_counts.WIDENING", None)
+    units = ["漢字を書く、仮名も。", '{"id":17,"tags":["é"]},', "ab<|endoftext|>c,d,e,f", "it's\nwe'll\n"]
+    texts = [unit * 60 for unit in units]
+    counted = count_tokens(documents(spark, texts), encoder, chunk_chars=61, overlap=20)
+    assert [count for _, count in tuples(counted, "doc_id", "n_tokens")] == [len(encode(text)) for text in texts]
+
+
+def test_neither_side_of_a_fresh_start_changes_the_other(encoder, encode):
+    for text in (text.replace("<|", "。") for text in scrambled_texts(500, 60)):
+        assert all(encode(text[:at]) + encode(text[at:]) == encode(text) for at in encoder.fresh_starts(text))
+
+
+def test_an_overlap_that_may_lie_inside_an_added_token_has_no_fresh_start(encoder):
+    assert encoder.fresh_starts("text|") == []
+
+
 def test_a_very_long_text_at_the_usual_settings(cluster, encoder, encode):
     text = prose(5, 60_000)
     assert tuples(count_tokens(documents(cluster, [text]), encoder), "n_tokens") == [(len(encode(text)),)]
