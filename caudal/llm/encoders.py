@@ -22,6 +22,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+STRETCH_CHARS = 65_536
 
 # The pattern by which byte-level tokenizers split a text before merging, and the bytes that stand for themselves in
 # their vocabularies. The other bytes are written as the characters from 256 on.
@@ -68,6 +69,15 @@ def _as_ranks(tokenizer: tokenizers.Tokenizer, definition: dict) -> tiktoken.Enc
     return tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """The text cut at the first space between words after every ``STRETCH_CHARS`` code points."""
+    start = 0
+    while found := _BETWEEN_WORDS.search(text, start + STRETCH_CHARS):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
+
+
 class JsonEncoder:
     """A ``.json`` file of the ``tokenizers`` library."""
 
@@ -82,14 +92,23 @@ class JsonEncoder:
         self.cuts_at_spaces = _is_plain_byte_level(definition)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text."""
+        """The ids of each text.
+
+        The library needs about a hundred times a text's size in memory. Where the ranks show that cutting changes no
+        id, it is given a long text in stretches.
+        """
         ranks, unusual = self._ranks.value, pc.match_substring_regex(texts, _UNUSUAL_TEXT).to_pylist()
         for text, is_unusual in zip(texts.to_pylist(), unusual, strict=True):
-            if ranks is None or is_unusual:
-                yield np.array(self._tokenizer.value.encode(text, add_special_tokens=False).ids, np.uint32)
+            if ranks is None:
+                yield self._by_library(text)
+            elif is_unusual:
+                yield np.concatenate([self._by_library(stretch) for stretch in _stretches(text)])
             else:
                 yield ranks.encode_to_numpy(text, allowed_special="all")
 
+    def _by_library(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.value.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def offsets(self, text: str) -> list[tuple[int, int]]:
         """Where each token starts and ends, in code points."""
         return self._tokenizer.value.encode(text, add_special_tokens=False).offsets

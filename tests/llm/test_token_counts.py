@@ -36,6 +36,12 @@ def test_merging_by_rank_gives_the_ids_of_the_library(encoder, encode):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(encode, texts))
 
 
+def test_unusual_texts_keep_their_ids_when_encoded_in_stretches(encoder, encode, monkeypatch):
+    monkeypatch.setattr("caudal.llm.encoders.STRETCH_CHARS", 5)
+    texts = [f"{text}\ue000 {prose(1, 9)}" for text in scrambled_texts(300, 80)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(encode, texts))
+
+
 @pytest.mark.parametrize(
     ("file", "proven"), [("byte_bpe_50k.json", True), ("piece_bpe_32k.model", True), ("word_bpe_49k.json", False)]
 )
