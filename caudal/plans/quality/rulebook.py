@@ -82,13 +82,15 @@ def growth_is_real() -> Rule:
     return no_sentinels("yoy_portfolio_growth", bank.GROWTH_PLACEHOLDER)
 
 
-def transaction_rules(customers: DataFrame, branches: DataFrame | None = None) -> dict[str, Rule]:
+def transaction_rules(
+    customers: DataFrame, branches: DataFrame | None = None, *, store_ids: bool = False
+) -> dict[str, Rule]:
     """The rules that look at a transaction on its own, so that they suit a load or a stream."""
     return {
         "approved_zero": no_approved_zero(),
         "missing_date": not_null("transaction_date"),
-        "unknown_customer": refers_to("customer_id", customers),
-        **({} if branches is None else {"unknown_branch": refers_to("branch_id", branches)}),
+        "unknown_customer": refers_to("customer_id", customers, store_ids=store_ids),
+        **({} if branches is None else {"unknown_branch": refers_to("branch_id", branches, store_ids=store_ids)}),
         "negative_amount": in_range("amount", 0),
     }
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caudal.functions.values import as_column
 from caudal.operators.combine import lookup
 from caudal.operators.versions import with_copies
+from caudal.sources.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,13 @@ def matches(column: str, expected: Column) -> Rule:
     return Rule(F.col(column) != expected)
 
 
-def refers_to(column: str, parents: DataFrame) -> Rule:
-    """The id must occur in the column of the same name of ``parents``, however often."""
-    found = f"_{column}_found"
-    known = parents.select(column).distinct().withColumn(found, F.lit(True))
+def refers_to(column: str, parents: DataFrame, *, store_ids: bool = False) -> Rule:
+    """The id must occur in the column of the same name of ``parents``, however often.
+
+    With ``store_ids`` the different ids are found once, now, instead of in every batch that the rule is applied to.
+    """
+    found, ids = f"_{column}_found", parents.select(column).distinct()
+    known = (materialize(ids) if store_ids else ids).withColumn(found, F.lit(True))
     return Rule(F.col(column).isNotNull() & F.col(found).isNull(), lambda rows: lookup(rows, known, [column]))
 
 

@@ -16,7 +16,7 @@ PASSED = "passed"
 
 def quality_gate(transactions: DataFrame, customers: DataFrame, branches: DataFrame, folder: str) -> ZonedSink:
     """Sort a stream of transactions into those that passed and a quarantine, against static dimensions."""
-    judged = with_reasons(transactions, transaction_rules(customers, branches))
+    judged = with_reasons(transactions, transaction_rules(customers, branches, store_ids=True))
     return ZonedSink(judged.withColumn("zone", F.when(F.col("reasons") == "", PASSED).otherwise(QUARANTINE)), folder)
 
 
