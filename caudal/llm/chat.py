@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm.expressions import or_empty
-from caudal.operators.combine import lookup
+from caudal.operators.combine import lookup, stack
+from caudal.operators.numbering import number_rows
 from caudal.sources.storage import materialize
 
 TURNS_PER_PART = 512
@@ -41,20 +42,20 @@ class ChatTemplate:
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The ordered ``turns`` of each conversation, in parts of bounded size.
+    """The different ``turns`` of each conversation in order, ``turns_per_part`` of them to a ``part``.
 
-    Turn numbers decide the ``part``. Where ties overfill one, its turns are dealt by hash into several ``strand``s.
+    A turn's rank decides its part. Where all rows fit into the first part anyway, no ranks need to be computed.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
-    keys = ["conv_id", "part"]
-    turns = turns.withColumn("part", part)
-    strands = turns.groupBy(*keys).agg(F.ceil(F.count("*") / (4 * turns_per_part)).alias("strands"))
-    crowded = materialize(strands.where(F.col("strands") > 1))
-    strand = F.coalesce(F.pmod(F.xxhash64("turn", "speaker", "content"), "strands"), F.lit(0))
+    sizes = turns.groupBy("conv_id").count()
+    lengthy = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    fitting = lookup(turns, lengthy, ["conv_id"], "left_anti", nulls_match=True)
+    others = lookup(turns, lengthy, ["conv_id"], "left_semi", nulls_match=True).distinct()
+    ranked = number_rows(others, "rank", [F.asc_nulls_last("turn"), "speaker", "content"], by=["conv_id"])
+    part = F.floor((F.col("rank") - 1) / turns_per_part)
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "speaker", "content")
     return (
-        lookup(turns, crowded, keys, nulls_match=True)
-        .groupBy(*keys, strand.alias("strand"))
+        stack([fitting.withColumn("part", F.lit(0)), ranked.withColumn("part", part)])
+        .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
     )
 
@@ -83,13 +84,13 @@ def rotate_perspectives(
     start and length in code points of each assistant message with its end marker.
 
     ``turns`` needs ``conv_id``, ``turn``, ``text`` and the ``speaker`` column; others are ignored. A conversation
-    longer than ``turns_per_part`` continues in further samples, numbered by ``part``, each rendered for those who
-    speak in it. No turn is dropped and no text is cut, yet no task holds a whole endless conversation.
+    of over ``turns_per_part`` different turns continues in further samples, numbered by ``part``, each rendered for
+    those who speak in it. No turn is dropped and no text is cut, yet no task holds a whole endless conversation.
 
-    Repeated rows count once. Turns with one number are ordered by speaker and text, and unnumbered ones end the first
-    part. A null text is empty, and a null id is a conversation. A null speaker appears as the user ``unknown`` and
-    gets no sample. A part without participants gives one sample with a null perspective and nothing marked. An
-    empty table gives no rows.
+    Repeated rows count once, and turn numbers only give the order. Turns with one number are ordered by speaker and
+    text, and unnumbered ones end the conversation. A null text is empty, and a null id is a conversation. A null
+    speaker appears as the user ``unknown`` and gets no sample. A part without participants gives one sample with a
+    null perspective and nothing marked. An empty table gives no rows.
     """
 
     def instructs(who: Column) -> Column:

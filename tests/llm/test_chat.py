@@ -71,3 +71,22 @@ def test_an_endless_conversation_is_split_and_every_turn_trained_on_once(samples
     assert max(len(sample["messages"]) for sample in samples[conv_id]) <= most_turns
     spoken = Counter(text + END for _, _, text in TURNS[conv_id])
     assert Counter(text for sample in samples[conv_id] for text in trained(sample)) == spoken
+
+
+def dialogues(session, turns: list[tuple], **settings) -> list[tuple]:
+    rows = frame(session, SCHEMAS["conversations"], [(1, *turn) for turn in turns])
+    rendered = records(rotate_perspectives(rows, **settings).orderBy("part", "perspective"))
+    return [(row["part"], row["perspective"], [message["content"] for message in row["messages"]]) for row in rendered]
+
+
+@pytest.mark.parametrize(("numbers", "repeats"), [(range(8), 3000), ([-1000, 0, 1000, 2000, 3000], 0)])
+def test_a_short_dialogue_stays_whole_despite_repeated_rows_or_sparse_numbers(cluster, numbers, repeats):
+    turns = [(number, ("ana", "bo")[at % 2], f"turn {number}") for at, number in enumerate(numbers)]
+    texts = [text for _, _, text in turns]
+    assert dialogues(cluster, turns + turns[:1] * repeats) == [(0, "ana", texts), (0, "bo", texts)]
+
+
+def test_parts_are_full_and_in_order_across_gaps_ties_and_repeats(cluster):
+    turns = [(number, "ana", text) for number, text in zip([0, 50, 50, 50, 50, 900, None], "abcdefg", strict=True)]
+    parts = [(0, "ana", ["a", "b", "c"]), (1, "ana", ["d", "e", "f"]), (2, "ana", ["g"])]
+    assert dialogues(cluster, turns * 2, turns_per_part=3) == parts
