@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm.expressions import or_empty
-from caudal.operators.combine import lookup
+from caudal.operators.combine import lookup, stack
 from caudal.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -53,13 +53,12 @@ class TemplateTree:
     """How templates are learned.
 
     A branch keeps its name if it has ``min_pages`` pages and either no siblings or a share of bad pages that is
-    ``min_z`` standard errors from theirs. Pages below level ``depth`` belong to their ancestor's template. Smoothing
+    ``min_z`` standard errors from theirs. Paths are followed to their end, however deep. Smoothing
     adds ``prior_labels`` labels at the rate of the rest of the host, and shares above ``max_bad_share`` are blocked.
     """
 
     min_pages: int = 5
     min_z: float = 2.5
-    depth: int = 6
     prior_labels: float = 5.0
     max_bad_share: float = 0.6
 
@@ -76,9 +75,12 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), _HOST_AND_PATH, 2)
 
 
-def _shape(path: Column, depth: int) -> Column:
-    segments = F.slice(F.array_remove(F.split(path, "/"), ""), 1, depth)
-    general = F.transform(segments, lambda part: F.when(part.rlike(_IDENTIFIER), VARIABLE).otherwise(part))
+def _segments(path: Column | str) -> Column:
+    return F.array_remove(F.split(path, "/"), "")
+
+
+def _shape(path: Column) -> Column:
+    general = F.transform(_segments(path), lambda part: F.when(part.rlike(_IDENTIFIER), VARIABLE).otherwise(part))
     return F.array_join(general, "/")
 
 
@@ -95,19 +97,56 @@ def _differs_from_siblings(min_z: float) -> Column:
     return F.abs(gap) > min_z * F.sqrt(variance)
 
 
-def _descend(shapes: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
-    """Extend each shape's ``template`` by its generalised segment at this level, if it has one."""
-    node = ["host", "template"]
-    shapes = shapes.withColumn("segment", F.split_part("shape", F.lit("/"), F.lit(level)))
-    goes_on = F.col("segment") != ""
-    branches = _totals(shapes.where(goes_on), [*node, "segment"])
-    named = branches.where((F.col("pages") >= tree.min_pages) & (F.col("segment") != VARIABLE))
+def _with_node(shapes: DataFrame) -> DataFrame:
+    """Add a short key for the host and template, so that a long template isn't copied for every segment below it."""
+    return shapes.withColumn("node", F.unhex(F.sha2(F.concat("host", "template"), 256)))
+
+
+def _branch_names(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``name`` of each ``segment`` at each ``level`` below a ``node``. It holds down to the node's first fork."""
+    place = ["node", "level"]
+    steps = shapes.select("node", *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+    branches = _totals(steps, [*place, "segment"])
+    unnamed = (F.col("pages") < tree.min_pages) | (F.col("segment") == VARIABLE)
     stands_out = (F.col("pages") == F.col("parent_pages")) | _differs_from_siblings(tree.min_z)
-    names = lookup(named, _totals(branches, node, "parent_"), node).select(
-        *node, "segment", F.when(stands_out, F.col("segment")).otherwise(MERGED).alias("name")
+    name = F.when(unnamed, VARIABLE).when(stands_out, F.col("segment")).otherwise(MERGED)
+    return lookup(branches, _totals(branches, place, "parent_"), place).select(*place, "segment", name.alias("name"))
+
+
+def _stems(names: DataFrame) -> DataFrame:
+    """Each node's ``stem``: the names down to its first fork, which is a level whose branches get different names."""
+    levels = names.groupBy("node", "level").agg(F.min("name").alias("name"), F.max("name").alias("last"))
+    in_order = F.sort_array(F.collect_list(F.struct("level", "name")))["name"]
+    fork = F.min(F.when(F.col("name") != F.col("last"), F.col("level")))
+    return levels.groupBy("node").agg(F.slice(in_order, 1, F.coalesce(fork, F.max("level") + 1)).alias("stem"))
+
+
+def _descend(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Move each shape's segments from its ``rest`` to its ``template``, generalised, until it has passed a fork."""
+    names = materialize(_branch_names(shapes, tree))
+    fork, left = F.size("stem"), F.size("rest")
+    at_fork = lookup(shapes, _stems(names), ["node"]).withColumns(
+        {
+            "template": F.concat_ws("/", "template", F.slice("stem", 1, left)),
+            "level": fork,
+            "segment": F.get("rest", fork),
+            "rest": F.slice("rest", fork + 2, left),
+        }
     )
-    longer = F.concat_ws("/", "template", F.when(goes_on, F.coalesce("name", F.lit(VARIABLE))))
-    return lookup(shapes, names, [*node, "segment"]).withColumn("template", longer).drop("segment", "name")
+    named = lookup(at_fork.drop("stem"), names, ["node", "level", "segment"])
+    return _with_node(named.withColumn("template", F.concat_ws("/", "template", "name"))).select(shapes.columns)
+
+
+def _generalise(counted: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The shapes with their whole ``template``. Only those with segments left are carried on to the next fork."""
+    unfinished = materialize(_with_node(counted.withColumns({"template": F.lit(""), "rest": _segments("shape")})))
+    finished = []
+    while True:
+        shapes = materialize(_descend(unfinished, tree))
+        finished.append(shapes.where(F.size("rest") == 0).drop("node", "rest"))
+        unfinished = shapes.where(F.size("rest") > 0)
+        if unfinished.isEmpty():
+            return stack(finished)
 
 
 def learn_templates(pages: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -115,15 +154,11 @@ def learn_templates(pages: DataFrame, tree: TemplateTree = TemplateTree()) -> Da
 
     ``pages`` has a ``url`` and the boolean label ``bad``, which is null where nobody has judged the page.
     """
-    counted = pages.groupBy(host_of("url").alias("host"), _shape(path_of("url"), tree.depth).alias("shape")).agg(
+    counted = pages.groupBy(host_of("url").alias("host"), _shape(path_of("url")).alias("shape")).agg(
         F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")
     )
-    shapes = materialize(counted.withColumn("template", F.lit("")))
-    deepest, overall = shapes.agg(
-        F.max(F.size(F.split("shape", "/"))), F.try_divide(F.sum("bad"), F.sum("labelled") + tree.prior_labels)
-    ).first()
-    for level in range(1, (deepest or 0) + 1):
-        shapes = materialize(_descend(shapes, level, tree))
+    shapes = _generalise(counted, tree)
+    overall = shapes.agg(F.try_divide(F.sum("bad"), F.sum("labelled") + tree.prior_labels)).first()[0]
 
     def smoothed(bad: Column, labelled: Column, prior: Column | float) -> Column:
         return F.try_divide(bad + tree.prior_labels * prior, labelled + tree.prior_labels)
@@ -150,7 +185,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), tree: TemplateTree
     pages = pages.select("page_id", "url", "bad")
     host, path = F.col("host"), F.col("path")
     parsed = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-    shaped = parsed.withColumn("shape", _shape(path, tree.depth))
+    shaped = parsed.withColumn("shape", _shape(path))
     placed = lookup(shaped, materialize(learn_templates(pages, tree)), ["host", "shape"])
 
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))

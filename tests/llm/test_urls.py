@@ -73,3 +73,25 @@ def test_one_bad_label_is_smoothed_towards_the_overall_rate(judged):
 def test_a_rule_must_allow_or_block():
     with pytest.raises(ValueError, match="verdict"):
         Rule("deny", "test")
+
+
+def placed(session, paths: list[tuple[str, bool | None]]) -> list[tuple[str, str]]:
+    rows = [(number, f"http://deep.test{path}", bad) for number, (path, bad) in enumerate(paths)]
+    result = records(judge_urls(frame(session, PAGES, rows)).orderBy("page_id"))
+    return [(row["template"], row["verdict"]) for row in result]
+
+
+@pytest.mark.parametrize(("levels", "ads"), [(6, 100), (2000, 300)])
+def test_a_bad_branch_is_told_from_its_sibling_at_any_depth(spark, levels, ads):
+    stem = "/a" * levels
+    paths = [(f"{stem}/ads/{n}", True) for n in range(ads)] + [(f"{stem}/news/{n}", False) for n in range(100)]
+    assert placed(spark, paths) == [(f"{stem}/ads/*", BLOCK)] * ads + [(f"{stem}/news/*", ALLOW)] * 100
+
+
+def test_rare_and_merged_branches_pool_their_pages_for_deeper_forks(cluster):
+    stem, expected = "/a" * 7, {("/a" * n, None): ("/a" * n or "/", ALLOW) for n in range(8)}
+    for language in ("en", "es"):
+        for author in "bcdefg":
+            expected[f"{stem}/{language}/{author}/ads", True] = (f"{stem}/~/*/ads", BLOCK)
+            expected[f"{stem}/{language}/{author}/news/{author}", False] = (f"{stem}/~/*/news/*", ALLOW)
+    assert placed(cluster, list(expected)) == list(expected.values())
