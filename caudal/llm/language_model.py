@@ -4,10 +4,11 @@ A text's tokens are its words, with A-Z in lower case, and one end. With ``c`` f
 different tokens seen after a context ``h``, the model interpolates
 
     P(w)     = (c(w) + 0.5) / (tokens + 0.5 * (different tokens + 1))
-    P(w | h) = trust * (c(h w) - 1 + kinds(h) * P(w | shorter h)) / c(h) + (1 - trust) * P(w | shorter h)
+    P(w | h) = trust * (max(c(h w) - D, 0) + D * kinds(h) * P(w | shorter h)) / c(h) + (1 - trust) * P(w | shorter h)
 
-That is absolute discounting by one. An n-gram seen once thus counts like an unseen one and takes no room in the
-filter, and a training text isn't flattered by its own n-grams. All counts cover the whole training corpus.
+That is absolute discounting by ``D = 0.75``; a context never seen leaves ``P(w | shorter h)`` as it is. The filter
+holds every n-gram of the training corpus, those seen once included. A training text thus gains from its own n-grams,
+and its score shouldn't be compared with that of a held-out text.
 
 The filter grows with the corpus. Up to a size limit it is broadcast and probed where the texts lie. Beyond it the
 probes travel to the filter's shards instead, with the same scores.
@@ -29,6 +30,7 @@ from caudal.sources.storage import materialize
 
 BROADCAST_BYTES = 128 * 2**20
 COMMON_WORDS = 2**18
+DISCOUNT = 0.75
 PSEUDO_COUNT = 0.5
 
 _END, _START = 1, 2
@@ -88,7 +90,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def _count_ngrams(texts: DataFrame, order: int, shards: int) -> DataFrame:
-    """Parcels for the shards with the count of each repeated n-gram, and partial counts of each context's kinds."""
+    """Parcels for the shards with the count of each n-gram, and partial counts of each context's kinds."""
 
     def send(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in batches.text_blocks(arrived):
@@ -103,8 +105,8 @@ def _count_ngrams(texts: DataFrame, order: int, shards: int) -> DataFrame:
         ngrams = _ngram(context, token)
         at, counts = batches.add_up(ngrams, count)
         contexts, kinds = np.unique(context[at], return_counts=True)
-        key = np.append(ngrams[at[counts > 1]], contexts)
-        return batches.parcels(bloom.shard_of(key, shards), key=key, count=np.append(counts[counts > 1], kinds))
+        key = np.append(ngrams[at], contexts)
+        return batches.parcels(bloom.shard_of(key, shards), key=key, count=np.append(counts, kinds))
 
     sent = texts.mapInArrow(send, batches.parcel_schema(context="bigint", token="int", count="int"))
     return batches.deliver(sent, total, _STATISTICS)
@@ -125,14 +127,13 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> NgramModel:
     shards = batches.destination_count(docs.sparkSession, totals.tokens * (order - 1) + totals.different_tokens)
 
     def send_words(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Words aren't discounted, so they bring the one along that is taken off every count."""
         for batch in arrived:
             words = batch["word"].to_numpy()
-            yield batches.parcels(bloom.shard_of(words, shards), key=words, count=batch["count"].to_numpy() + 1)
+            yield batches.parcels(bloom.shard_of(words, shards), key=words, count=batch["count"].to_numpy())
 
     def build(destination: int, key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         at, counts = batches.add_up(key, count)
-        bits = bloom.build_shard(key[at], counts - 1)
+        bits = bloom.build_shard(key[at], counts)
         return pa.record_batch({"destination": [destination], "bits": [bits.tobytes()]})
 
     statistics = _count_ngrams(texts, order, shards).union(vocabulary.mapInArrow(send_words, _STATISTICS))
@@ -167,11 +168,12 @@ class _Scorer:
         chance = self._totals.word_probability(seen)
         opens_text = batches.places_within(lengths) == 0
         for context in _contexts(tokens, lengths, self._order):
-            context_seen = np.maximum(np.where(opens_text, self._totals.documents, np.roll(seen, 1)), 1)
-            kinds = np.minimum(count(context) + 1, context_seen)
-            repeats = np.minimum(count(_ngram(context, tokens)), np.minimum(seen, context_seen - kinds))
-            chance = self._trust * (repeats + kinds * chance) / context_seen + (1 - self._trust) * chance
-            seen = repeats + 1
+            context_seen = np.where(opens_text, self._totals.documents, np.roll(seen, 1))
+            kinds = np.minimum(count(context), context_seen)
+            most = np.where(kinds > 0, np.minimum(seen, context_seen - kinds + 1), 0)
+            seen = np.minimum(count(_ngram(context, tokens)), most)
+            discounted = (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * kinds * chance) / np.maximum(context_seen, 1)
+            chance = np.where(kinds > 0, self._trust * discounted + (1 - self._trust) * chance, chance)
         return chance
 
     def score(self, block: pa.RecordBatch, counts: Counts) -> pa.RecordBatch:

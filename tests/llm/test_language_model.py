@@ -47,11 +47,11 @@ def plain_scores(text: str | None, counts: Counter) -> tuple[int, int, float, fl
         seen = [quantised(counts[ngram[-1:]])]
         chance = (seen[0] + 0.5) / whole
         for length in range(2, ORDER + 1):
-            context = max(seen_before[length - 2], 1)
-            followers = min(quantised(kinds[ngram[-length:-1]] - 1) + 1, context)
-            repeats = min(quantised(counts[ngram[-length:]] - 1), seen[-1], context - followers)
-            chance = TRUST * (repeats + followers * chance) / context + (1 - TRUST) * chance
-            seen.append(repeats + 1)
+            context = seen_before[length - 2]
+            followers = min(quantised(kinds[ngram[-length:-1]]), context)
+            seen.append(min(quantised(counts[ngram[-length:]]), seen[-1], context - followers + 1))
+            if followers:
+                chance = TRUST * (max(seen[-1] - 0.75, 0) + 0.75 * followers * chance) / context + (1 - TRUST) * chance
         base += math.log10((counts[ngram[-1:]] + 0.5) / whole)
         score, seen_before = score + math.log10(chance), seen
     return len(ngrams(text)), sum(counts[ngram[-1:]] > 0 for ngram in ngrams(text)), base, score
@@ -97,6 +97,14 @@ def test_a_filter_and_a_vocabulary_too_large_to_broadcast_give_the_same_scores(c
     assert [row[1:] for row in routed] == [pytest.approx(row[1:], rel=1e-12) for row in [*scores[:1] * 2, *scores]]
 
 
+def test_a_word_order_seen_once_scores_above_one_never_seen(spark):
+    model = fit_language_model(documents(spark, ["a b c"]))
+    seen, unseen = records(score_documents(documents(spark, ["a b c", "c b a"]), model, trust=1.0).orderBy("doc_id"))
+    alone = 1.5 / 6.5
+    assert seen["score"] == pytest.approx(4 * math.log10(0.25 + 0.75 * alone))
+    assert unseen["score"] == pytest.approx(4 * math.log10(0.75 * alone))
+
+
 def test_a_model_without_training_text_knows_nothing(spark):
     [row] = records(score_documents(documents(spark, ["a b"]), fit_language_model(documents(spark, []))))
     assert row == {"doc_id": 0, "n_tokens": 3, "n_known": 0, "base_score": 0, "score": 0}
