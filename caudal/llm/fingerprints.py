@@ -6,6 +6,8 @@ about every fourth. Since those ends depend on content and not on position, inse
 section and leaves all later ones as they were.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,19 +33,25 @@ def _section(leaves: Column) -> Column:
     return F.struct(_node_hash("section", leaves["hash"]).alias("hash"), leaves.alias("paragraphs"))
 
 
-def _sections(leaves: Column) -> Column:
-    def closes(number: Column) -> Column:
-        leaf = leaves[number - 1]
-        return (number == F.size(leaves)) | (leaf["chars"] == 0) | (leaf["hash"] < _SECTION_ENDS_BELOW)
+def _runs(items: Column, closes: Callable[[Column], Column]) -> Column:
+    """The array cut after each item whose number, from 1, ``closes`` a run."""
 
     def cut(ends: Column) -> Column:
         def up_to(end: Column, at: Column) -> Column:
             start = F.coalesce(F.get(ends, at - 1), F.lit(0))
-            return F.slice(leaves, start + 1, end - start)
+            return F.slice(items, start + 1, end - start)
 
-        return F.transform(F.transform(ends, up_to), _section)
+        return F.transform(ends, up_to)
 
-    return once(F.filter(F.sequence(F.lit(1), F.size(leaves)), closes), cut)
+    return once(F.filter(F.transform(items, lambda _, at: at + 1), closes), cut)
+
+
+def _sections(leaves: Column) -> Column:
+    def closes(number: Column) -> Column:
+        leaf = leaves[number - 1]
+        return (number == F.size(leaves)) | (leaf["chars"] == 0) | (leaf["hash"] < _SECTION_ENDS_BELOW)
+
+    return F.transform(_runs(leaves, closes), _section)
 
 
 def merkle_tree(text: Column | str) -> Column:
@@ -84,6 +92,47 @@ def first_edit(tree: Column, other: Column) -> Column:
     return F.when(tree["root"] != other["root"], F.array_position(same, False) - 1)
 
 
+def _unmatched(nodes: Column) -> Column:
+    """The nodes whose hash only one version has. They start with ``hash`` and ``is_new``, so sorting pairs them up."""
+
+    def among(ordered: Column) -> Column:
+        alike = _runs(ordered, lambda number: ~ordered[number - 1]["hash"].eqNullSafe(F.get(ordered, number)["hash"]))
+        return F.flatten(F.filter(alike, lambda run: run[0]["is_new"] == F.element_at(run, -1)["is_new"]))
+
+    return once(F.sort_array(nodes), among)
+
+
+def edited_paragraphs(tree: Column, other: Column) -> Column:
+    """All paragraphs removed from ``tree`` and then all added in ``other``, each in text order, without any shuffle.
+
+    Each has ``change``, ``section``, ``paragraph`` and ``chars``, just as ``locate_edits`` finds them for two tables.
+    Only sections that the other tree doesn't have are opened. Equal texts give an empty array.
+    """
+
+    def sections(of: Column, is_new: bool) -> Column:
+        def placed(node: Column, at: Column) -> Column:
+            place = F.lit(is_new).alias("is_new"), at.alias("section")
+            return F.struct(node["hash"].alias("hash"), *place, node["paragraphs"].alias("paragraphs"))
+
+        return F.transform(of["sections"], placed)
+
+    def paragraphs(section: Column) -> Column:
+        def placed(leaf: Column, at: Column) -> Column:
+            place = section["is_new"].alias("is_new"), section["section"].alias("section"), at.alias("paragraph")
+            return F.struct(leaf["hash"].alias("hash"), *place, leaf["chars"].alias("chars"))
+
+        return F.transform(section["paragraphs"], placed)
+
+    def edit(node: Column) -> Column:
+        change = F.when(node["is_new"], "added").otherwise("removed")
+        return F.struct(change.alias("change"), *[node[name].alias(name) for name in ("section", "paragraph", "chars")])
+
+    differing = _unmatched(F.concat(sections(tree, False), sections(other, True)))
+    edited = _unmatched(F.flatten(F.transform(differing, paragraphs)))
+    in_order = F.sort_array(F.transform(edited, lambda node: node.dropFields("hash")))
+    return F.when(tree["root"] == other["root"], F.array()).otherwise(F.transform(in_order, edit))
+
+
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``tree`` and root as ``fingerprint``, without any shuffle.
 

@@ -5,7 +5,14 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from caudal.llm.fingerprints import fingerprint_documents, first_edit, likeness, locate_edits, merkle_tree
+from caudal.llm.fingerprints import (
+    edited_paragraphs,
+    fingerprint_documents,
+    first_edit,
+    likeness,
+    locate_edits,
+    merkle_tree,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import frame, records, tuples
 
@@ -66,3 +73,13 @@ def test_edits_are_located_from_the_trees_alone(spark, edited_id):
     assert found == [(2, "removed", 4), (edited_id, "added", 9), (edited_id, "removed", len(PARAGRAPHS[20]))]
     sections = records(after.where(F.col("doc_id").eqNullSafe(edited_id)))[0]["tree"]["sections"]
     assert sum(len(section["paragraphs"]) for section in sections[: edits[1]["section"]]) + edits[1]["paragraph"] == 20
+
+
+def test_two_trees_in_a_row_give_the_same_edits_as_two_tables(spark):
+    edited = [*PARAGRAPHS[:3], "new", *PARAGRAPHS[3:20], "rewritten", *PARAGRAPHS[21:50], *PARAGRAPHS[51:], "new"]
+    cases = [("\n".join(PARAGRAPHS), "\n".join(edited)), (None, ""), ("a\n\nb\n", "b\n\na\n"), ("a", "b")]
+    pairs = frame(spark, "doc_id int, one string, other string", [(n, *case) for n, case in enumerate(cases)])
+    found = pairs.select("doc_id", edited_paragraphs(merkle_tree("one"), merkle_tree("other")).alias("edits"))
+    assert [len(row["edits"]) for row in records(found.orderBy("doc_id"))] == [5, 0, 0, 2]
+    before, after = (fingerprint_documents(documents(spark, list(texts))) for texts in zip(*cases, strict=True))
+    assert tuples(found.select("doc_id", F.inline("edits"))) == tuples(locate_edits(before, after))
