@@ -1,5 +1,6 @@
+-- The tokens are those of a run whose secret is 'example-secret'.
 WITH tokenized AS (
-    SELECT row_id, sha256(sha256('caudal-public-salt') || customer_id) AS customer_token, * EXCLUDE row_id
+    SELECT row_id, sha256(sha256('example-secret') || customer_id) AS customer_token, * EXCLUDE row_id
     FROM dim_clientes
 ), seen AS (
     SELECT 'auditor' AS role_name, * FROM tokenized

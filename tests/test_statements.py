@@ -9,6 +9,8 @@ from caudal.statements import sql_for
 from tests.support import assert_matches_sql, write_tables
 
 STATED = [name for name, job in BY_NAME.items() if sql_for(job)]
+# The secret is made up for the test, and is the one that the masking statement assumes.
+OPTIONS = {"column_masking": {"salt": "example-secret"}}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -21,7 +23,7 @@ def comparisons(request, spark, cluster, small, awkward, tmp_path_factory):
     }[request.param]
 
     def compare(name: str) -> None:
-        assert_matches_sql(BY_NAME[name](session, data_dir), BY_NAME[name], data_dir)
+        assert_matches_sql(BY_NAME[name](session, data_dir, **OPTIONS.get(name, {})), BY_NAME[name], data_dir)
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(6) as pool:
