@@ -13,6 +13,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(*names: str) -> str:
+    """A name, or the parts of a qualified one, quoted so that Spark takes dots and other signs in it literally."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once per row however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -21,6 +21,17 @@ from caudal.sources.storage import materialize
 EDGES_IN_MEMORY = 1_000_000
 
 
+def connected_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes in a task's memory, the first node that these edges connect it with."""
+    root = np.arange(count)
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_within_tasks(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     """Each ``node`` with its ``root``, once for every chunk of edges that it occurs in."""
 
@@ -31,14 +42,7 @@ def _merge_within_tasks(edges: DataFrame, edges_in_memory: int) -> DataFrame:
         tickets = np.empty(len(coded.dictionary), np.int64)
         tickets[codes] = ends.field("ticket").to_numpy()
         in_order = np.argsort(tickets, kind="stable")
-        left, right = np.argsort(in_order)[codes].reshape(2, -1)
-
-        root = np.arange(len(in_order))
-        while (apart := root[left] != root[right]).any():
-            left, right = root[left[apart]], root[right[apart]]
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root[root] != root).any():
-                root = root[root]
+        root = connected_roots(len(in_order), *np.argsort(in_order)[codes].reshape(2, -1))
         nodes = coded.dictionary.take(in_order)
         return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 

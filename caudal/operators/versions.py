@@ -1,11 +1,11 @@
-"""Rows that share a business key: picking one, marking all, and following which one counts."""
+"""Rows that share a business key: picking one or marking all."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caudal.operators.combine import lookup, stack
+from caudal.operators.combine import lookup
 
 
 def top_per_key(
@@ -41,23 +41,3 @@ def with_copies(rows: DataFrame, key: Sequence[str], name: str, order: str = "ro
     copies = F.struct(F.count("*").alias("count"), F.min(order).alias("first"), F.max(order).alias("last"))
     repeated = rows.groupBy(*key).agg(copies.alias(name)).where(F.col(name)["count"] > 1)
     return lookup(rows, repeated, key)
-
-
-def net_changes(
-    earlier: DataFrame, arrived: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """What newly arrived rows do to a table in which the highest ``order`` of each key counts.
-
-    Gives ``columns`` with ``sign`` -1 for each version that stops counting and +1 for each that starts
-    to, so that totals can be corrected without being rebuilt. A late, older version changes nothing.
-    ``earlier`` need only hold the keys that have ``arrived``.
-    """
-    versions = stack([earlier.withColumn("_earlier", F.lit(True)), arrived])
-    record, version = F.struct(*columns), F.struct(*order)
-    both = versions.groupBy(*key).agg(
-        F.max_by(record, F.when(F.col("_earlier"), version)).alias("was"),
-        F.max_by(record, version).alias("now"),
-    )
-    signed = F.array(F.col("was").withField("sign", F.lit(-1)), F.col("now").withField("sign", F.lit(1)))
-    changed = both.where(~F.col("was").eqNullSafe(F.col("now")))
-    return changed.select(F.inline(signed)).where(F.col("sign").isNotNull())

@@ -7,44 +7,46 @@ from pyspark.sql import functions as F
 
 from caudal.operators.versions import latest_per_key
 from caudal.plans.loanbook.changes import CHANGE_ORDER, is_delete
-from caudal.plans.nights import Marks, changed_nights, in_batches, is_among, night_marks
-from caudal.sources.schemas import LOAN_CHANGES, LOAN_FIELDS, LOANS, ddl
+from caudal.plans.nights import Marks, NightLog, changed_nights, in_batches, is_among, night_marks
+from caudal.sources.history import History
+from caudal.sources.schemas import LOAN_CHANGES, LOAN_FIELDS, LOANS
 from caudal.sources.storage import output_folder
 from caudal.sources.tables import conform, read_tables
-from caudal.sources.versioned import KeyedTable
 
 # A deleted loan stays as a row marked so, which keeps an older change that arrives late from reviving it.
-_STORED = {**LOAN_FIELDS, "effective_date": "date", "change_id": "bigint", "deleted": "boolean"}
-# Changes are spread over the whole book, so rewriting it for each batch would cost far more than the batch.
-BATCHES_PER_REWRITE = 4
+_STORED = {**LOAN_FIELDS, "effective_date": "date", "change_id": "bigint", "deleted": "boolean", "batch_no": "int"}
 
 
 class LoanBook:
-    """The stored loan book. Each merge is atomic and records the nights that it includes."""
+    """The stored loan book, with a partition for the starting book and one for each batch of changes.
+
+    Changes are spread over the whole book, so rewriting it for each batch would cost far more than the batch. Readers
+    take each loan's latest row among the finished batches, and so never see half a merge.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/loan_book", ddl(_STORED), ["loan_id"], CHANGE_ORDER)
+        self.versions = History(spark, f"{folder}/loan_book", _STORED, "loan_id", "batch_no")
+        self.log = NightLog(spark, f"{folder}/loan_book_progress")
 
     def start_from(self, loans: DataFrame) -> None:
         """Store the starting book unless there is one. Any change beats its rows."""
-        if self.table.latest.number == 0:
-            book = latest_per_key(loans, ["loan_id"]).withColumn("deleted", F.lit(False))
-            self.table.merge(conform(book, _STORED), progress={})
+        if not self.log.batches:
+            self._add(latest_per_key(loans, ["loan_id"]).withColumn("deleted", F.lit(False)), {})
 
     def merge(self, changes: DataFrame, nights: Marks) -> None:
         """Apply the inserts, updates and deletes that arrived on these nights."""
         batch = latest_per_key(changes.where(is_among(nights)), ["loan_id"], CHANGE_ORDER)
-        rows = conform(batch.withColumn("deleted", is_delete()), _STORED)
-        self.table.merge(rows, self.merged_nights() | nights)
-        self.table.consolidate(most_folders=BATCHES_PER_REWRITE)
+        self._add(batch.withColumn("deleted", is_delete()), nights)
 
-    def merged_nights(self) -> Marks:
-        """The nights that the book includes, as they stood when they were merged."""
-        return self.table.latest.progress or {}
+    def _add(self, rows: DataFrame, nights: Marks) -> None:
+        batch_no = self.log.batches
+        self.versions.replace(conform(rows.withColumn("batch_no", F.lit(batch_no)), _STORED), [batch_no])
+        self.log.record(nights)
 
     def loans(self) -> DataFrame:
         """The loans that exist now, each with the change that last set it."""
-        alive = self.table.current().where(~F.col("deleted"))
+        merged = self.versions.read().where(F.col("batch_no") < self.log.batches)
+        alive = latest_per_key(merged, ["loan_id"], CHANGE_ORDER).where(~F.col("deleted"))
         return alive.select(*LOAN_FIELDS, F.col("change_id").alias("last_change_id"))
 
 
@@ -60,7 +62,7 @@ def loan_book_upsert(
     loans, changes = read_tables(spark, data_dir, LOANS, LOAN_CHANGES)
     book = LoanBook(spark, output_folder(spark, out_dir))
     book.start_from(loans)
-    pending = changed_nights(night_marks(changes, ["change_id"]), book.merged_nights(), through)
+    pending = changed_nights(night_marks(changes, ["change_id"]), book.log.finished, through)
     for nights in in_batches(pending, nights_per_batch):
         book.merge(changes, nights)
     return book.loans()

@@ -5,54 +5,74 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.functions.money import MONEY, to_cents, to_money
+from caudal.functions.dates import month_start
+from caudal.functions.money import to_cents, to_money
 from caudal.functions.values import holds, total
 from caudal.operators.combine import lookup
-from caudal.plans.medallion.totals import follow_changes
 from caudal.plans.nights import Marks, changed_nights, is_among, night_marks
+from caudal.plans.restating import DerivedTable
 from caudal.plans.views import current_transactions, is_approved
+from caudal.sources.history import History
 from caudal.sources.schemas import TRANSACTIONS
-from caudal.sources.storage import output_folder
+from caudal.sources.storage import materialize, output_folder, read_stored, replace_table
 from caudal.sources.tables import read_table
-from caudal.sources.versioned import KeyedTable, VersionedTable
 
 FIRST_BUILD_THROUGH = date(2026, 3, 31)
 _KEY = ["transaction_date", "branch_id"]
-_COUNTED = "transaction_id string, row_id bigint, transaction_date date, branch_id string, approved_cents bigint"
-_GOLD = f"transaction_date date, branch_id string, transactions bigint, approved_amount {MONEY}"
+_COUNTED = {
+    "transaction_id": "string",
+    "row_id": "bigint",
+    "month": "date",
+    "transaction_date": "date",
+    "branch_id": "string",
+    "approved_cents": "bigint",
+    "batch_no": "int",
+}
+
+
+def _totals(versions: DataFrame) -> DataFrame:
+    days = current_transactions(versions).groupBy("month", *_KEY)
+    totals = days.agg(F.count("*").alias("transactions"), to_money(total("approved_cents")).alias("approved_amount"))
+    return totals.hint("rebalance", "month")
 
 
 class BranchTotals:
-    """The gold table, stored by month, and a narrow table of how each transaction is ``counted`` in it."""
+    """The gold table, stored by month, and a narrow history of how each transaction is counted in it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        path = f"{folder}/counted_transactions"
-        self.counted = KeyedTable(spark, path, _COUNTED, ["transaction_id"], ["row_id"], bucketed=True)
-        self.gold = VersionedTable(spark, f"{folder}/gold_branch_totals", _GOLD, dated_by="transaction_date")
+        self._spark = spark
+        self._first_build = f"{folder}/gold_branch_totals_first_build"
+        counted = History(spark, f"{folder}/counted_transactions", _COUNTED, "transaction_id", "batch_no")
+        self.gold = DerivedTable(counted, _totals, "month", f"{folder}/gold_branch_totals", f"{folder}/gold_progress")
 
     def fold_in(self, transactions: DataFrame, loads: Marks, through: date | None = None) -> None:
         """Bring gold up to date with the loads up to ``through`` that are new or have grown.
 
         A transaction that is sent again is taken out of the day and branch it was counted under, which need not be
-        those of its new version.
+        those of its new version. A copy of the first build is kept.
         """
-        done = self.counted.latest.progress
-        changed = changed_nights(loads, done or {}, through)
-        if changed or done is None:
-            arrived = current_transactions(transactions.where(is_among(changed, "load_date")))
-            cents = F.when(is_approved(), to_cents("amount"))
-            self.counted.merge(arrived.withColumn("approved_cents", cents), (done or {}) | changed)
-        sign = F.when(F.col("transaction_date").isNotNull(), F.col("sign"))
-        measures = {"transactions": total(sign), "approved_amount": to_money(total(sign * F.col("approved_cents")))}
-        follow_changes(self.gold, self.counted, _KEY, ["approved_cents"], measures)
+        log = self.gold.log
+        changed = changed_nights(loads, log.finished, through)
+        if changed or not log.batches:
+            counted = {
+                "month": month_start("transaction_date"),
+                "approved_cents": F.when(is_approved(), to_cents("amount")),
+                "batch_no": F.lit(log.batches),
+            }
+            arrived = current_transactions(transactions.where(is_among(changed, "load_date"))).withColumns(counted)
+            self.gold.take_in(materialize(arrived.select(*_COUNTED)), [log.batches], changed)
+        if log.batches == 1:
+            replace_table(self.gold.read(), self._first_build)
 
-    def restatements(self, since_version: int) -> DataFrame:
-        """The current totals beside those of an earlier version, with ``restated`` where they differ."""
-        before = self.gold.read(version=since_version).toDF(*_KEY, "transactions_before", "amount_before")
+    def restatements(self) -> DataFrame:
+        """The current totals beside those of the first build, with ``restated`` where they differ."""
+        now = self.gold.read().drop("month")
+        before = read_stored(self._spark, self._first_build, now.schema)
         differs = (F.col("transactions") != F.col("transactions_before")) | (
             F.col("approved_amount") != F.col("amount_before")
         )
-        return lookup(self.gold.read(), before, _KEY, nulls_match=True).withColumn("restated", holds(differs))
+        compared = lookup(now, before.toDF(*_KEY, "transactions_before", "amount_before"), _KEY, nulls_match=True)
+        return compared.withColumn("restated", holds(differs))
 
 
 def gold_late_refresh(
@@ -68,4 +88,4 @@ def gold_late_refresh(
     totals = BranchTotals(spark, output_folder(spark, out_dir))
     totals.fold_in(transactions, loads, first_build_through)
     totals.fold_in(transactions, loads)
-    return totals.restatements(since_version=1)
+    return totals.restatements()

@@ -1,8 +1,7 @@
 """The nightly job from landed lines through bronze and silver to gold.
 
-Every step can be repeated. Bronze and the quarantine replace the nights they load. Silver records its
-nights in the same atomic step as their rows, and gold records the version of silver it reflects, so a
-run that stopped between the two just lets gold catch up.
+Every step can be repeated. Bronze, the quarantine and silver have a partition per night, which loading the night again
+replaces, so a line that was read half-written leaves no trace. Gold has one per day and is rebuilt where silver changed.
 """
 
 from datetime import date
@@ -12,23 +11,21 @@ from pyspark.sql import functions as F
 
 from caudal.functions.values import holds, is_positive, total
 from caudal.operators.versions import latest_per_key
-from caudal.plans.medallion.bronze import load_bronze
-from caudal.plans.medallion.totals import follow_changes
 from caudal.plans.nights import Marks, changed_nights, in_batches, is_among, night_marks
+from caudal.plans.restating import DerivedTable
 from caudal.plans.views import is_approved, with_customer
+from caudal.sources.history import History
 from caudal.sources.landing import landed_files, numbered_lines
-from caudal.sources.schemas import CUSTOMERS, LANDED_LINES, TRANSACTION_FIELDS, ddl
-from caudal.sources.storage import materialize, output_folder, replace_partitions
+from caudal.sources.records import parse_lines
+from caudal.sources.schemas import CUSTOMERS, LANDED_LINES, TRANSACTION_FIELDS
+from caudal.sources.storage import materialize, output_folder, read_stored, restate_partitions
 from caudal.sources.tables import read_table
-from caudal.sources.versioned import KeyedTable, VersionedTable
 
-# Gold sums decimals, so that taking a corrected amount out again leaves no rounding residue.
+# Gold sums decimals, so that a day's total doesn't depend on the order in which its amounts are added.
 _EXACT = "decimal(38,12)"
-_SILVER = f"{ddl(TRANSACTION_FIELDS)}, country_code string, file_name string, batch_date date, line_id bigint"
-_GOLD = f"transaction_date date, country_code string, transactions bigint, approved bigint, approved_amount {_EXACT}"
-_ID = ["transaction_id"]
-_ARRIVAL = ["batch_date", "line_id"]
-_DAY = ["transaction_date", "country_code"]
+_LINEAGE = {"file_name": "string", "line_id": "bigint", "batch_date": "date"}
+_SILVER = {**TRANSACTION_FIELDS, "country_code": "string", **_LINEAGE}
+_ID = "transaction_id"
 
 
 def rejection_reason() -> Column:
@@ -42,42 +39,48 @@ def rejection_reason() -> Column:
     )
 
 
+def current_silver(versions: DataFrame) -> DataFrame:
+    """Each transaction as the last night that had a valid record of it left it."""
+    return latest_per_key(versions, [_ID], ["batch_date"])
+
+
+def _daily_totals(versions: DataFrame) -> DataFrame:
+    days = current_silver(versions).groupBy("transaction_date", "country_code")
+    totals = days.agg(
+        F.count("*").alias("transactions"),
+        F.count_if(is_approved()).alias("approved"),
+        total(F.when(is_approved(), F.col("amount")).cast(_EXACT)).alias("approved_amount"),
+    )
+    return totals.hint("rebalance", "transaction_date")
+
+
 class Layers:
     """The stored tables of the nightly job, all under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.bronze_path = f"{folder}/bronze_transactions"
         self.quarantine_path = f"{folder}/quarantined_transactions"
-        self.silver = KeyedTable(spark, f"{folder}/silver_transactions", _SILVER, _ID, _ARRIVAL, bucketed=True)
-        self.gold = VersionedTable(spark, f"{folder}/gold_daily_totals", _GOLD, dated_by="transaction_date")
+        self.silver = History(spark, f"{folder}/silver_transactions", _SILVER, _ID, "batch_date")
+        path, progress = f"{folder}/gold_daily_totals", f"{folder}/nightly_progress"
+        self.gold = DerivedTable(self.silver, _daily_totals, "transaction_date", path, progress)
 
     def finished_nights(self) -> Marks:
-        """The nights that are in silver, as they stood when they were loaded."""
-        return self.silver.latest.progress or {}
+        """The nights that are in all layers, as they stood when they were loaded."""
+        return self.gold.log.finished
 
     def load(self, lines: DataFrame, customers: DataFrame, nights: Marks) -> None:
         """Take these nights through all layers. Loading a night again changes no figure."""
-        tonight = is_among(nights)
-        bronze = load_bronze(lines.where(tonight), self.bronze_path).where(tonight)
+        records = parse_lines(lines.where(is_among(nights)))
+        restate_partitions(records, self.bronze_path, "batch_date", nights)
+        bronze = read_stored(lines.sparkSession, self.bronze_path, records.schema).where(is_among(nights))
         placed = with_customer(bronze, customers, "country_code", F.lit(True).alias("customer_known"))
         oversized = F.when(F.col("amount").try_cast(_EXACT).isNull(), "oversized_amount")
         judged = materialize(placed.withColumn("reason", F.coalesce(rejection_reason(), oversized)))
 
         rejected = judged.where(F.col("reason").isNotNull()).select(*bronze.columns, "reason")
-        replace_partitions(rejected, self.quarantine_path, ["batch_date"])
-        valid = latest_per_key(judged.where(F.col("reason").isNull()), _ID, _ARRIVAL)
-        self.silver.merge(valid, self.finished_nights() | nights)
-        self.refresh_gold()
-
-    def refresh_gold(self) -> None:
-        """Correct the days that silver has changed since, including those that a correction left."""
-        sign = F.col("sign")
-        measures = {
-            "transactions": F.sum(sign),
-            "approved": total(F.when(is_approved(), sign)),
-            "approved_amount": total(F.when(is_approved(), sign * F.col("amount")).cast(_EXACT)),
-        }
-        follow_changes(self.gold, self.silver, _DAY, ["status", "amount"], measures)
+        restate_partitions(rejected, self.quarantine_path, "batch_date", nights)
+        valid = latest_per_key(judged.where(F.col("reason").isNull()), [_ID, "batch_date"], ["line_id"])
+        self.gold.take_in(materialize(valid.select(*_SILVER)), nights, nights)
 
 
 def nightly_medallion_run(
@@ -104,7 +107,6 @@ def nightly_medallion_run(
         return read_table(spark, data_dir, LANDED_LINES)
 
     layers = Layers(spark, output_folder(spark, out_dir))
-    layers.refresh_gold()
     for nights in in_batches(changed_nights(marks, layers.finished_nights(), through), nights_per_batch):
         layers.load(lines_of(nights), read_table(spark, data_dir, CUSTOMERS), nights)
     return layers.gold.read().withColumn("approved_amount", F.col("approved_amount").cast("double"))

@@ -2,79 +2,90 @@
 
 Of a transaction's valid records the one that was landed last counts: by night, then file name, then place in the file.
 That order doesn't depend on when a record is read, so files may come twice, out of order or while still growing.
-A night whose files have changed is simply merged again.
+A night whose files have changed is read again and replaces all that it brought before, half-written lines included.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caudal.operators.combine import lookup, stack
+from caudal.functions.dates import month_start
 from caudal.operators.versions import latest_per_key
 from caudal.plans.medallion.nightly import rejection_reason
 from caudal.plans.nights import Marks, changed_nights, in_batches, is_among, night_marks
+from caudal.plans.restating import DerivedTable
 from caudal.plans.views import current_transactions, with_customer
+from caudal.sources.history import History
 from caudal.sources.landing import land_in_order, landed_files, numbered_lines
 from caudal.sources.records import FIELDS, parse_lines
-from caudal.sources.schemas import COLUMNS, CUSTOMERS, LANDED_LINES, TRANSACTION_FIELDS, TRANSACTIONS, ddl
-from caudal.sources.storage import folder_for_bank, materialize, replace_table
+from caudal.sources.schemas import COLUMNS, CUSTOMERS, LANDED_LINES, TRANSACTIONS
+from caudal.sources.storage import folder_for_bank, materialize, restate_partitions
 from caudal.sources.tables import conform, read_table, table_path
-from caudal.sources.versioned import KeyedTable, VersionedTable
 
-# A line that was read while still being written is shorter than it will be in the end.
-_ARRIVAL = {"batch_date": "date", "file_name": "string", "line_id": "bigint", "line_length": "int"}
-_STORED = {**TRANSACTION_FIELDS, "load_date": "date", **_ARRIVAL}
-_REJECTED = {**_ARRIVAL, **TRANSACTION_FIELDS, "corrupt_record": "string", "reason": "string"}
-_ID = ["transaction_id"]
+# The starting rows have neither a file nor a night.
+_VERSION = {**COLUMNS[TRANSACTIONS], "load_month": "date", "source_file": "string", "batch_date": "date"}
+# A landed row's row_id is its night's number times this, plus the number of its line in the night.
+_LINES_PER_NIGHT = 10**13
+_ID = "transaction_id"
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """The version of each transaction that counts, and as ``outcome`` what it did to the starting warehouse."""
+    fields = F.struct(*FIELDS)
+    started = F.max(F.when(F.col("batch_date").isNull(), fields)).over(Window.partitionBy(_ID))
+    outcome = (
+        F.when(F.col("batch_date").isNull(), "untouched")
+        .when(F.col("started").isNull(), "inserted")
+        .when(F.col("started") == fields, "confirmed")
+        .otherwise("updated")
+    )
+    winners = latest_per_key(versions.withColumn("started", started), [_ID], ["batch_date"])
+    return winners.withColumn("outcome", outcome).drop("started", "batch_date")
 
 
 class Warehouse:
-    """The stored transactions and the quarantine of the lines that were kept out."""
+    """The current transactions, the history of their versions, and the quarantine of the lines that were kept out.
+
+    The transactions are stored by the month of their load and under their usual name, so that ``folder`` can be the
+    data folder of any other job. A merge rewrites just the months in which it adds or supersedes a row.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self.table = KeyedTable(spark, f"{folder}/warehouse", ddl(_STORED), _ID, list(_ARRIVAL))
-        self.quarantine = VersionedTable(spark, f"{folder}/rejected_lines", ddl(_REJECTED), dated_by="batch_date")
+        self.quarantine_path = f"{folder}/rejected_lines"
+        versions = History(spark, f"{folder}/warehouse_versions", _VERSION, _ID, "batch_date")
+        path = table_path(folder, TRANSACTIONS)
+        self.table = DerivedTable(versions, _current, "load_month", path, f"{folder}/warehouse_progress")
 
     def start_from(self, transactions: DataFrame) -> None:
         """Store the existing transactions unless that is done. Any landed record beats them."""
-        if self.table.latest.number == 0:
-            self.table.merge(conform(current_transactions(transactions), _STORED), progress={})
+        if not self.table.log.batches:
+            self._store(current_transactions(transactions), {})
 
     def load(self, landing: str, customers: DataFrame, nights_per_batch: int) -> None:
         """Merge every night of the landing folder whose files are new or have changed in size."""
         marks = night_marks(landed_files(self._spark, landing), ["file_name", "bytes"])
-        for nights in in_batches(changed_nights(marks, self.table.latest.progress), nights_per_batch):
-            lines = numbered_lines(self._spark, landing, is_among(nights), ["batch_date", "file_name"])
-            self._merge(lines, customers, nights)
+        for nights in in_batches(changed_nights(marks, self.table.log.finished), nights_per_batch):
+            self._merge(numbered_lines(self._spark, landing, is_among(nights), ["batch_date"]), customers, nights)
 
     def _merge(self, lines: DataFrame, customers: DataFrame, nights: Marks) -> None:
-        """The quarantine is written first, so that a stop in between leaves the nights to be done again."""
-        records = parse_lines(lines.withColumn("line_length", F.length("raw_line")))
-        known = with_customer(records, customers, F.lit(True).alias("customer_known"))
-        judged = materialize(known.withColumns({"reason": rejection_reason(), "load_date": F.col("batch_date")}))
-
-        months = self.quarantine.periods_of(judged)
-        other_nights = self.quarantine.read(months).where(~is_among(nights))
-        self.quarantine.replace(stack([other_nights, judged.where(F.col("reason").isNotNull())]), months)
-        valid = latest_per_key(judged.where(F.col("reason").isNull()), _ID, list(_ARRIVAL))
-        self.table.merge(valid, self.table.latest.progress | nights)
-
-    def export(self, data_dir: str) -> None:
-        """Replace the transaction table of a data folder by the current rows, for any other job to read."""
-        rows = self.table.current().withColumn("row_id", F.monotonically_increasing_id())
-        replace_table(rows.select(*COLUMNS[TRANSACTIONS]), table_path(data_dir, TRANSACTIONS))
+        known = with_customer(parse_lines(lines), customers, F.lit(True).alias("customer_known"))
+        judged = materialize(known.withColumn("reason", rejection_reason()).drop("customer_known"))
+        restate_partitions(judged.where(F.col("reason").isNotNull()), self.quarantine_path, "batch_date", nights)
+        lineage = {
+            "row_id": F.unix_date("batch_date").cast("long") * _LINES_PER_NIGHT + F.col("line_id"),
+            "load_date": F.col("batch_date"),
+            "source_file": F.col("file_name"),
+        }
+        valid = judged.where(F.col("reason").isNull()).withColumns(lineage)
+        self._store(latest_per_key(valid, [_ID, "batch_date"]), nights)
+
+    def _store(self, rows: DataFrame, nights: Marks) -> None:
+        versions = conform(rows.withColumn("load_month", month_start("load_date")), _VERSION)
+        self.table.take_in(materialize(versions), nights, nights)
 
     def outcomes(self) -> DataFrame:
         """Every transaction with the file that last set it, and what that did to the starting warehouse."""
-        started = self.table.read(version=1).select(*_ID, F.struct(*FIELDS).alias("started"))
-        outcome = (
-            F.when(F.col("file_name").isNull(), "untouched")
-            .when(F.col("started").isNull(), "inserted")
-            .when(F.col("started") == F.struct(*FIELDS), "confirmed")
-            .otherwise("updated")
-        )
-        compared = lookup(self.table.current(), started, _ID)
-        return compared.select(*FIELDS, F.col("file_name").alias("source_file"), outcome.alias("outcome"))
+        return self.table.read().select(*FIELDS, "source_file", "outcome")
 
 
 def landing_to_warehouse(
@@ -97,5 +108,4 @@ def landing_to_warehouse(
     warehouse = Warehouse(spark, folder)
     warehouse.start_from(read_table(spark, data_dir, TRANSACTIONS))
     warehouse.load(landing_dir, read_table(spark, data_dir, CUSTOMERS), nights_per_batch)
-    warehouse.export(folder)
     return warehouse.outcomes()

@@ -4,28 +4,32 @@ A night is never taken as finished for good, since more of it may arrive at any
 night that it has processed, and does the night again whenever the feed shows another.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.operators.bounded import distinct_values
+from caudal.sources.storage import read_stored
 
 # The number of rows and a checksum of their identities, by ISO date.
 Marks = dict[str, list[int]]
 
+_MARKS = "map<string, array<bigint>>"
+
 
 def night_marks(feed: DataFrame, identity: Sequence[str], night: str = "batch_date") -> Marks:
     """The mark of every night in the feed, oldest first. Only the night and ``identity`` columns are read."""
     marks = feed.groupBy(night).agg(F.count("*").alias("rows"), F.sum(F.hash(*identity)).alias("checksum"))
-    return {day.isoformat(): mark for day, *mark in distinct_values(marks.dropna(), F.struct(*marks.columns))}
+    return {str(day): mark for day, *mark in distinct_values(marks.dropna(), F.struct(*marks.columns))}
 
 
 def changed_nights(marks: Marks, done: Mapping[str, list[int]], through: date | None = None) -> Marks:
     """The nights up to ``through`` that are new or differ from when they were ``done``."""
-    last = (through or date.max).isoformat()
-    return {night: mark for night, mark in marks.items() if night <= last and mark != done.get(night)}
+    due = [night for night in marks if through is None or night <= through.isoformat()]
+    return {night: marks[night] for night in due if marks[night] != done.get(night)}
 
 
 def in_batches(nights: Marks, nights_per_batch: int) -> list[Marks]:
@@ -36,7 +40,34 @@ def in_batches(nights: Marks, nights_per_batch: int) -> list[Marks]:
     return [dict(listed[start : start + nights_per_batch]) for start in range(0, len(listed), nights_per_batch)]
 
 
-def is_among(nights: Marks, night: str = "batch_date") -> Column:
+def is_among(nights: Collection[date | str], night: str = "batch_date") -> Column:
     """Whether a row belongs to one of the nights, in a form that prunes files."""
     listed = ", ".join(f"DATE '{day}'" for day in nights)
     return F.expr(f"{night} IN ({listed})") if nights else F.lit(False)
+
+
+class NightLog:
+    """A small table with a row for each batch that a job has finished, and the marks of its nights.
+
+    A batch is entered after all else that it writes, so one that was stopped is done again under the same number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        entries = read_stored(spark, path, f"batch_no int, nights {_MARKS}")
+        marks = entries.select("batch_no", F.explode_outer("nights").alias("night", "mark")).fillna("", "night")
+        latest = marks.groupBy("night").agg(F.max("batch_no").alias("last"), F.max_by("mark", "batch_no").alias("mark"))
+        found = distinct_values(latest, F.struct("night", "last", "mark"))
+        self.batches: int = max((row.last + 1 for row in found), default=0)
+        self.finished: Marks = {row.night: row.mark for row in found if row.night}
+
+    def last_night(self) -> date | None:
+        """The latest night that is finished."""
+        return date.fromisoformat(max(self.finished)) if self.finished else None
+
+    def record(self, nights: Marks) -> None:
+        """Enter the next batch, whose number is ``batches``."""
+        entry = {"batch_no": F.lit(self.batches), "nights": F.from_json(F.lit(json.dumps(nights)), _MARKS)}
+        self._spark.range(1, numPartitions=1).withColumns(entry).drop("id").write.parquet(self._path, mode="append")
+        self.batches += 1
+        self.finished |= nights

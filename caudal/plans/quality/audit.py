@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.draws import DEFAULT_SEED
-from caudal.operators.combine import stack
 from caudal.operators.sampling import exact_sample
 from caudal.plans.quality.rulebook import transaction_rules
 from caudal.plans.quality.rules import tally
 from caudal.plans.views import is_approved
+from caudal.session import parallelism
 from caudal.sources.schemas import CUSTOMERS, TRANSACTIONS
-from caudal.sources.storage import materialize, output_folder
+from caudal.sources.storage import output_folder, replace_partitions
 from caudal.sources.tables import read_table, read_tables
-from caudal.sources.versioned import VersionedTable
-
-_HISTORY = "run_date date, rule string, rows_checked bigint, rows_failed bigint, pass_rate double"
 
 
 def load_scorecards(transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -25,13 +22,6 @@ def load_scorecards(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     return tally(loads, transaction_rules(customers), by=["run_date"])
 
 
-def record_runs(history: VersionedTable, scorecards: DataFrame) -> None:
-    """Store scorecards under their runs, in place of earlier recordings of just those runs."""
-    scorecards = materialize(scorecards)
-    other_runs = history.read().join(scorecards, "run_date", "left_anti")
-    history.replace(stack([other_runs, scorecards]))
-
-
 def run_to_run_changes(history: DataFrame) -> DataFrame:
     """Add each rule's ``previous_run`` and the change in failures since."""
     runs = Window.partitionBy("rule").orderBy("run_date")
@@ -52,16 +42,17 @@ def quality_audit_trail(
 ) -> DataFrame:
     """Record a scorecard for every nightly load and report each rule's change since the run before.
 
-    ``since`` and ``through`` choose the loads to record. The report covers the whole stored history.
+    ``since`` and ``through`` choose the loads to record. Each is a partition of the history, which recording it again
+    replaces. The report covers the whole stored history.
     """
     transactions, customers = read_tables(spark, data_dir, TRANSACTIONS, CUSTOMERS)
     if since:
         transactions = transactions.where(F.col("load_date") >= since)
     if through:
         transactions = transactions.where(F.col("load_date") <= through)
-    history = VersionedTable(spark, f"{output_folder(spark, out_dir)}/quality_history", _HISTORY)
-    record_runs(history, load_scorecards(transactions, customers))
-    return run_to_run_changes(history.read())
+    scorecards = load_scorecards(transactions, customers).repartition(parallelism(spark), "run_date")
+    history = replace_partitions(scorecards, f"{output_folder(spark, out_dir)}/quality_history", ["run_date"])
+    return run_to_run_changes(history)
 
 
 def sample_exact(spark: SparkSession, data_dir: str, *, size: int = 150, seed: int = DEFAULT_SEED) -> DataFrame:

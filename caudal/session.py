@@ -37,6 +37,10 @@ LOCAL_SETTINGS = {
     SHUFFLE_PARTITIONS: str(os.cpu_count()),
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Spark's default way of renaming checkpoint files starts several processes for each one on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -61,10 +65,10 @@ def parallelism(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
-    """A separate session with the same settings but this many shuffle partitions."""
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A separate session with the same settings but for these. The given one is left as it is."""
     session = spark.newSession()
-    for name, value in {**spark.conf.getAll, SHUFFLE_PARTITIONS: count}.items():
+    for name, value in {**spark.conf.getAll, **settings}.items():
         if session.conf.get(name, None) != value:
             session.conf.set(name, value)
     return session

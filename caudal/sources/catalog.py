@@ -4,14 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caudal.functions.values import quoted
 from caudal.sources.files import Files
 from caudal.sources.tables import table_path
 
 
-def _quoted(*names: str) -> str:
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
-
-
 def location_clause(address: str) -> str:
     """The SQL that places a schema, table or partition at a full address."""
     escaped = address.replace("\\", "\\\\").replace("'", "\\'")
@@ -31,11 +28,15 @@ class Schema:
         self._parts = name.split(".")
         # The catalog would take a relative path as relative to its warehouse.
         self._folder = Files(spark, folder).address()
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(*self._parts)} {location_clause(self._folder)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(*self._parts)} {location_clause(self._folder)}")
+
+    def use(self) -> None:
+        """Make this the session's current schema."""
+        self._spark.sql(f"USE {quoted(*self._parts)}")
 
     def publish(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table whole and return it as read back through the catalog."""
-        name = _quoted(*self._parts, table)
+        name = quoted(*self._parts, table)
         writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         writer.saveAsTable(name, format="parquet", mode="overwrite", path=table_path(self._folder, table))
         return self._spark.table(name)

@@ -7,13 +7,12 @@ number of parts, so that a very large one is written by many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from caudal.operators.numbering import number_rows
-from caudal.sources.files import ANY_AGE, Files
+from caudal.sources.files import Files
 from caudal.sources.tables import no_rows
 
 _FILE = "batch_date date, file_name string"
@@ -43,10 +42,9 @@ def _first_entry(spark: SparkSession, landing: str) -> str:
     return next((name for night in zone.names() for name in zone.names(night)), "")
 
 
-def _with_files(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str, content: str
-) -> DataFrame:
-    """What the reader makes of the zone in either layout: the columns ``content``, ``batch_date`` and ``file_name``."""
+def _with_files(spark: SparkSession, source: str, landing: str, content: str) -> DataFrame:
+    """What a data source makes of the zone in either layout: ``content``, ``batch_date`` and ``file_name``."""
+    reader = spark.read.format(source)
     if _first_entry(spark, landing).startswith("file_name="):
         return reader.schema(f"{content}, {_FILE}").load(landing, lineSep="\n")
     # Spark gives the name as in a URL, where a plus sign stands for itself.
@@ -54,32 +52,27 @@ def _with_files(
     return reader.schema(f"{content}, batch_date date").load(landing).withColumn("file_name", name)
 
 
-def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    return _with_files(spark, reader.format("text"), landing, "raw_line string")
+def _lines(spark: SparkSession, landing: str) -> DataFrame:
+    return _with_files(spark, "text", landing, "raw_line string")
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """Every landed line with its ``batch_date`` and ``file_name``. Filters on those two skip whole files."""
     if not _first_entry(spark, landing):
         return no_rows(spark, StructType.fromDDL(_LINES))
-    return _lines(spark, spark.read, landing)
-
-
-def stream_landed(spark: SparkSession, landing: str, parts_per_batch: int) -> DataFrame:
-    """The same lines as a stream that picks up files as they land. The first must be there already."""
-    return _lines(spark, spark.readStream.options(maxFilesPerTrigger=parts_per_batch, maxFileAge=ANY_AGE), landing)
+    return _lines(spark, landing)
 
 
 def landed_files(spark: SparkSession, landing: str) -> DataFrame:
     """``batch_date``, ``file_name`` and size in ``bytes`` of every file, from the listing alone."""
     if not _first_entry(spark, landing):
         return no_rows(spark, StructType.fromDDL(f"{_FILE}, bytes bigint"))
-    parts = _with_files(spark, spark.read.format("binaryFile"), landing, _LISTING)
+    parts = _with_files(spark, "binaryFile", landing, _LISTING)
     return parts.groupBy("batch_date", "file_name").agg(F.sum("length").alias("bytes"))
 
 
 def numbered_lines(spark: SparkSession, landing: str, wanted: Column, by: Sequence[str]) -> DataFrame:
     """The lines of the ``wanted`` files, with a ``line_id`` that counts within ``by``: file by file, top to bottom."""
     place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    placed = _lines(spark, spark.read, landing).where(wanted).withColumn("place", place)
+    placed = _lines(spark, landing).where(wanted).withColumn("place", place)
     return number_rows(placed, "line_id", [F.struct("file_name", "place")], by).drop("place")

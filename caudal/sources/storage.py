@@ -2,15 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from caudal.functions.values import quoted
+from caudal.operators.bounded import distinct_values
 from caudal.session import is_local
 from caudal.sources.files import Files
+from caudal.sources.tables import no_rows
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -41,20 +48,39 @@ def folder_for_bank(spark: SparkSession, out_dir: str | None, data_dir: str | No
     return folder
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> DataFrame:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table that a job keeps; it has no rows before its first write."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not Files(spark, path).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
+
+
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], scope: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", scope).partitionBy(*partition_by).parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole Parquet table and return it as read back."""
-    return _overwrite(rows, path, partition_by, "static")
+    _overwrite(rows, path, partition_by, "static")
+    return read_stored(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions that ``rows`` has and return the whole table as read back."""
-    return _overwrite(rows, path, partition_by, "dynamic")
+    _overwrite(rows, path, partition_by, "dynamic")
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def restate_partitions(rows: DataFrame, path: str, partition: str, values: Collection) -> None:
+    """Make ``rows`` the whole content of the partitions with these values, emptying those that it has nothing for."""
+    stored = {unquote(name.partition("=")[2]): name for name in Files(rows.sparkSession, path).names()}
+    vacated = stored.keys() & map(str, values)
+    if vacated:
+        vacated -= set(map(str, distinct_values(rows, partition)))
+    _overwrite(rows, path, [partition], "dynamic")
+    for value in vacated:
+        _overwrite(no_rows(rows.sparkSession, rows.drop(partition).schema), f"{path}/{stored[value]}", [], "static")
 
 
 @cache
@@ -62,11 +88,39 @@ def _scratch_folder(spark: SparkSession, shared: str) -> str:
     return Files(spark, shared).make_temporary_folder()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for a table that lasts as long as the application."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that lasts as long as the application.
 
     This cuts the lineage in a way that survives lost executors. It also gives the planner the true
     size instead of an estimate, so that a later join broadcasts the rows just when they are few.
     """
-    spark = rows.sparkSession
-    return replace_table(rows, f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}")
+    return replace_table(rows, scratch_path(rows.sparkSession), partition_by)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but in Spark's bucketed layout, so that a join on ``key`` doesn't shuffle these rows.
+
+    They aren't shuffled for writing either, so each task should have few keys: it writes a file for each.
+    """
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=Files(spark, scratch_path(spark)).address())
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored

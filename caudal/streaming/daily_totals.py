@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from caudal.functions.money import MONEY, to_cents, to_money
 from caudal.functions.values import total
 from caudal.plans.views import is_approved, is_rejected
-from caudal.session import with_shuffle_partitions
+from caudal.session import SHUFFLE_PARTITIONS, with_settings
 from caudal.sources.schemas import TRANSACTIONS
 from caudal.sources.storage import output_folder
-from caudal.sources.versioned import KeyedTable
-from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
+from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.sinks import BatchTable, each_batch
 
 DAYS_OPEN = 7
 STATE_PARTITIONS = 4
@@ -49,17 +49,16 @@ class DailyTotals:
     def __init__(self, spark: SparkSession, out_dir: str | None, days_open: int = DAYS_OPEN):
         self.folder = f"{output_folder(spark, out_dir)}/daily_totals"
         self._days_open = days_open
-        # Counts only grow, so the row with the highest ones is the newest.
-        self._totals = KeyedTable(spark, f"{self.folder}/totals", _TOTALS, _KEY, ["transactions", "late_rows"])
+        self._totals = BatchTable(spark, f"{self.folder}/totals", _TOTALS)
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         """The stream that keeps the totals, ready to be started."""
         totals = channel_totals(transactions, self._days_open)
-        return each_batch(totals, self._totals.merge, self.folder).outputMode("update")
+        return each_batch(totals, self._totals.write, self.folder).outputMode("update")
 
     def read(self) -> DataFrame:
         """The totals so far."""
-        return self._totals.current()
+        return self._totals.latest(_KEY)
 
 
 def stream_daily_totals(
@@ -73,6 +72,6 @@ def stream_daily_totals(
     """Keep daily totals per channel, accounting apart for rows that arrive after the day was closed."""
     totals = DailyTotals(spark, out_dir, days_open)
     # Spark opens a state store per shuffle partition, and this state is far too small for a cluster's worth.
-    streaming = with_shuffle_partitions(spark, STATE_PARTITIONS)
+    streaming = with_settings(spark, {SHUFFLE_PARTITIONS: STATE_PARTITIONS})
     catch_up(totals.writer(table_feed(streaming, data_dir, TRANSACTIONS, totals.folder, batches, _NEEDED)))
     return totals.read()

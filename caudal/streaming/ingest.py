@@ -1,22 +1,28 @@
-"""Ingesting transaction files into bronze as they land."""
+"""Ingesting transaction files into bronze as they land.
+
+Spark's file source reads a file once and would miss whatever is added to it. So what is new in the landed files is first
+appended to a folder of deliveries, which the stream follows. Bronze is only ever appended to. As in a ledger, a line that
+was read half-written is taken back by a row with negative ``copies``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.money import to_cents, to_money
-from caudal.functions.values import total
-from caudal.operators.combine import lookup
-from caudal.plans.nights import changed_nights, is_among, night_marks
+from caudal.functions.values import sums, total
+from caudal.operators.combine import lookup, stack
+from caudal.plans.nights import NightLog, changed_nights, is_among, night_marks
 from caudal.sources.files import Files
-from caudal.sources.landing import read_landed, stream_landed
+from caudal.sources.landing import landed_files, read_landed
 from caudal.sources.records import HEADER, parse_lines
 from caudal.sources.schemas import LANDED_LINES
-from caudal.sources.storage import output_folder
-from caudal.sources.tables import file_count, no_rows, read_table
-from caudal.streaming.feeds import BATCHES, catch_up, files_per_batch, stream_folder, write_deliveries
-from caudal.streaming.zones import QUARANTINE, ZonedSink
+from caudal.sources.storage import materialize, output_folder, read_stored
+from caudal.sources.tables import read_table
+from caudal.streaming.feeds import BATCHES, catch_up, stream_folder, write_deliveries
+from caudal.streaming.sinks import QUARANTINE, ZonedSink
 
 BRONZE = "bronze"
+_FILE = ["batch_date", "file_name"]
 
 
 def bronze_sink(lines: DataFrame, folder: str) -> ZonedSink:
@@ -28,24 +34,38 @@ def bronze_sink(lines: DataFrame, folder: str) -> ZonedSink:
 
 def file_control_totals(records: DataFrame) -> DataFrame:
     """Per file its well-formed and malformed lines and the sum of its amounts, to check with the sender."""
-    return records.groupBy("file_name").agg(
-        F.count_if(F.col("corrupt_record").isNull()).alias("well_formed"),
-        F.count("corrupt_record").alias("malformed"),
-        to_money(total(to_cents("amount"))).alias("total_amount"),
+    copies, well_formed = F.col("copies"), F.col("corrupt_record").isNull()
+    totals = records.groupBy("file_name").agg(
+        total(F.when(well_formed, copies)).alias("well_formed"),
+        total(F.when(~well_formed, copies)).alias("malformed"),
+        to_money(total(copies * to_cents("amount"))).alias("total_amount"),
     )
+    return totals.where(F.col("well_formed") + F.col("malformed") > 0)
 
 
 def _deliver_new_lines(lines: DataFrame, path: str, batches: int) -> None:
     """Append the lines that ``path`` doesn't have yet. Only the nights in which the two differ are compared."""
-    spark = lines.sparkSession
-    started = Files(spark, path).exists()
-    delivered = spark.read.schema(lines.schema).parquet(path) if started else no_rows(spark, lines.schema)
+    delivered = read_stored(lines.sparkSession, path, lines.schema)
     if nights := changed_nights(night_marks(lines, ["line_id"]), night_marks(delivered, ["line_id"])):
         known = delivered.where(is_among(nights)).select("line_id")
         new = lookup(lines.where(is_among(nights)), known, ["line_id"], "left_anti")
         write_deliveries(new, sum(rows for rows, _ in nights.values()), path, batches, "append")
 
 
+def _deliver_file_changes(lines: DataFrame, files: DataFrame, path: str, batches: int) -> None:
+    """Append the lines of new files, and of known ones the difference. Only nights whose sizes changed are read."""
+    log = NightLog(lines.sparkSession, f"{path}_progress")
+    if nights := changed_nights(night_marks(files, ["file_name", "bytes"]), log.finished):
+        landed = lines.where(is_among(nights))
+        delivered = read_stored(lines.sparkSession, path, lines.schema).where(is_among(nights))
+        known = materialize(delivered.select(*_FILE).distinct())
+        both = stack([lookup(landed, known, _FILE, "left_semi"), delivered.withColumn("copies", -F.col("copies"))])
+        difference = both.groupBy(*_FILE, "raw_line").agg(*sums("copies")).where(F.col("copies") != 0)
+        changes = stack([lookup(landed, known, _FILE, "left_anti"), difference])
+        write_deliveries(changes, landed.count(), path, batches, "append")
+        log.record(nights)
+
+
 def stream_file_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -56,18 +76,19 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Ingest each landed line exactly once and return control totals of what was written.
 
-    The table of landed lines is followed line by line, so its files may grow. With ``landing_dir`` the senders' files
-    are followed instead, each of which is read once and must therefore be moved into place whole.
+    The lines come from the senders' files in ``landing_dir``, or without it from the table of landed lines. Either way
+    a file may still be growing.
     """
     folder = f"{output_folder(spark, out_dir)}/file_ingest"
+    deliveries = f"{folder}/deliveries"
     lines = read_landed(spark, landing_dir) if landing_dir else read_table(spark, data_dir, LANDED_LINES)
-    if lines.isEmpty() and not Files(spark, folder).exists():
-        return file_control_totals(parse_lines(lines))
+    lines = lines.withColumn("copies", F.lit(1).cast("long"))
     if landing_dir:
-        feed = stream_landed(spark, landing_dir, files_per_batch(file_count(lines), batches))
+        _deliver_file_changes(lines, landed_files(spark, landing_dir), deliveries, batches)
     else:
-        _deliver_new_lines(lines, f"{folder}/deliveries", batches)
-        feed = stream_folder(spark, f"{folder}/deliveries", lines.schema, batches)
-    bronze = bronze_sink(feed, folder)
+        _deliver_new_lines(lines, deliveries, batches)
+    if not Files(spark, deliveries).exists():
+        return file_control_totals(parse_lines(lines))
+    bronze = bronze_sink(stream_folder(spark, deliveries, lines.schema, batches), folder)
     catch_up(bronze.writer())
     return file_control_totals(bronze.read())

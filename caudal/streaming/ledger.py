@@ -4,25 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.sources.schemas import COLUMNS, LEDGER, ddl
-from caudal.sources.storage import output_folder
-from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
-from caudal.streaming.journal import DistinctJournal
+from caudal.sources.storage import output_folder, read_stored
+from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.sinks import append_to
+from caudal.streaming.state import first_deliveries, stateful_session
 
 
 class DistinctLedger:
     """A table that holds each ledger entry once, however long after its first delivery it is repeated."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None):
+        self._spark = spark
         self.folder = f"{output_folder(spark, out_dir)}/distinct_ledger"
-        self._entries = DistinctJournal(spark, f"{self.folder}/entries", ddl(COLUMNS[LEDGER]), "entry_id", "value_date")
 
     def writer(self, ledger: DataFrame) -> DataStreamWriter:
         """The stream that appends new entries, ready to be started."""
-        return each_batch(ledger, self._entries.record, self.folder)
+        return append_to(first_deliveries(ledger, "entry_id"), "entries", self.folder)
 
     def read(self) -> DataFrame:
         """The entries so far."""
-        return self._entries.read()
+        return read_stored(self._spark, f"{self.folder}/entries", ddl(COLUMNS[LEDGER]))
 
 
 def stream_dedup_ledger(
@@ -30,5 +31,5 @@ def stream_dedup_ledger(
 ) -> DataFrame:
     """Turn the at-least-once feed of ledger entries into a table that holds each exactly once."""
     distinct = DistinctLedger(spark, out_dir)
-    catch_up(distinct.writer(table_feed(spark, data_dir, LEDGER, distinct.folder, batches)))
+    catch_up(distinct.writer(table_feed(stateful_session(spark), data_dir, LEDGER, distinct.folder, batches)))
     return distinct.read()

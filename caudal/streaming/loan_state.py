@@ -5,71 +5,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.functions.values import nan_to_null
-from caudal.operators.combine import stack
-from caudal.operators.versions import latest_per_key
 from caudal.plans.loanbook.changes import CHANGE_ORDER, is_delete
-from caudal.sources.schemas import COLUMNS, LOAN_CHANGES, ddl
+from caudal.sources.schemas import LOAN_CHANGES
 from caudal.sources.storage import output_folder
-from caudal.sources.versioned import KeyedTable
-from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
-from caudal.streaming.journal import DistinctJournal, is_applied
+from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.sinks import BatchTable, each_batch
+from caudal.streaming.state import first_deliveries, stateful_session
 
 _NEEDED = ["change_id", "loan_id", "op", "effective_date", "outstanding_balance", "days_past_due"]
-_CHANGES = ddl({name: COLUMNS[LOAN_CHANGES][name] for name in _NEEDED})
 _STATE = """
     loan_id string, change_id bigint, effective_date date, deleted boolean, outstanding_balance double,
     days_past_due bigint, changes bigint, worst_days_past_due bigint
 """
 
 
-def _as_states(changes: DataFrame) -> DataFrame:
-    """The state that each change would leave if it were its loan's only one."""
-    return changes.select(
-        "loan_id",
+def loan_states(changes: DataFrame) -> DataFrame:
+    """The state that distinct changes leave each loan in, of a stream or a table and in whatever order they come."""
+    current = F.struct(
         "change_id",
         "effective_date",
         is_delete().alias("deleted"),
         F.when(~is_delete(), nan_to_null("outstanding_balance")).alias("outstanding_balance"),
         F.when(~is_delete(), F.col("days_past_due")).alias("days_past_due"),
-        F.lit(1).alias("changes"),
-        F.col("days_past_due").alias("worst_days_past_due"),
     )
-
-
-def _combined(states: DataFrame) -> DataFrame:
-    """One state per loan from several that cover different changes, in whatever order."""
-    current = F.struct("change_id", "effective_date", "deleted", "outstanding_balance", "days_past_due")
-    combined = states.groupBy("loan_id").agg(
+    combined = changes.groupBy("loan_id").agg(
         F.max_by(current, F.struct(*CHANGE_ORDER)).alias("current"),
-        F.sum("changes").alias("changes"),
-        F.max("worst_days_past_due").alias("worst_days_past_due"),
+        F.count("*").alias("changes"),
+        F.max("days_past_due").alias("worst_days_past_due"),
     )
     return combined.select("loan_id", "current.*", "changes", "worst_days_past_due")
 
 
 class LoanStates:
-    """The stored state of every loan in the feed. A batch writes only the loans that it changes."""
+    """The stored state of every loan in the feed. A batch reads and writes only the loans that it changes."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None):
         self.folder = f"{output_folder(spark, out_dir)}/loan_states"
-        self._changes = DistinctJournal(spark, f"{self.folder}/changes", _CHANGES, "change_id", "effective_date")
-        self._states = KeyedTable(spark, f"{self.folder}/states", _STATE, ["loan_id"], ["changes"], bucketed=True)
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Fold the batch's new changes into the states of their loans."""
-        new = self._changes.record(batch, batch_no)
-        if not is_applied(self._states, batch_no):
-            with self._states.rows_with_keys(new) as touched:
-                before = latest_per_key(touched, ["loan_id"], ["changes"])
-                self._states.merge(_combined(stack([before, _as_states(new)])), batch_no)
+        self._states = BatchTable(spark, f"{self.folder}/states", _STATE)
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         """The stream that keeps the states, ready to be started."""
-        return each_batch(changes, self.apply, self.folder)
+        states = loan_states(first_deliveries(changes.select(*_NEEDED), "change_id"))
+        return each_batch(states, self._states.write, self.folder).outputMode("update")
 
     def read(self) -> DataFrame:
         """The current state of every loan, deleted ones included."""
-        return self._states.current()
+        return self._states.latest(["loan_id"])
 
 
 def stream_loan_state(
@@ -77,5 +58,6 @@ def stream_loan_state(
 ) -> DataFrame:
     """Keep each loan's current delinquency despite late, repeated and deleting changes."""
     states = LoanStates(spark, out_dir)
-    catch_up(states.writer(table_feed(spark, data_dir, LOAN_CHANGES, states.folder, batches, _NEEDED)))
+    changes = table_feed(stateful_session(spark), data_dir, LOAN_CHANGES, states.folder, batches, _NEEDED)
+    catch_up(states.writer(changes))
     return states.read()

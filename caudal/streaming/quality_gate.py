@@ -9,7 +9,7 @@ from caudal.sources.schemas import BRANCHES, CUSTOMERS, TRANSACTIONS
 from caudal.sources.storage import output_folder
 from caudal.sources.tables import read_tables
 from caudal.streaming.feeds import BATCHES, catch_up, table_feed
-from caudal.streaming.zones import QUARANTINE, ZonedSink
+from caudal.streaming.sinks import QUARANTINE, ZonedSink
 
 PASSED = "passed"
 

@@ -1,7 +1,8 @@
 """Matching the transaction stream with the ledger stream.
 
-Spark's stream-to-stream outer join needs a watermark. It would drop late postings and hold back the last
-rows of the stream, so both sides are journalled and every batch settles the transactions that it touches.
+Spark's stream-to-stream outer join needs a watermark. It would drop late postings and hold back the last rows of the
+stream. Both sides are instead added up in one running aggregate per transaction id and day, so either may come first,
+a batch touches only its own keys, and an id that is repeated many times is summed before the shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,82 +11,67 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from caudal.functions.dates import utc_day
 from caudal.functions.money import MONEY, decimal_cents, to_money
+from caudal.functions.values import total
 from caudal.operators.combine import lookup, stack
+from caudal.operators.versions import latest_per_key
 from caudal.plans.views import is_approved
+from caudal.session import side_by_side
 from caudal.sources.schemas import LEDGER, TRANSACTIONS
 from caudal.sources.storage import output_folder
-from caudal.sources.versioned import KeyedTable, periods_around
-from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
-from caudal.streaming.journal import Journal
+from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.sinks import BatchTable, each_batch
+from caudal.streaming.state import first_deliveries, stateful_session
 
 DAYS_TO_POST = 3
 _NEEDED = {
     TRANSACTIONS: ["row_id", "transaction_id", "transaction_date", "status"],
     LEDGER: ["entry_id", "transaction_id", "posted_at", "amount"],
 }
-_APPROVED = "row_id bigint, transaction_id string, day date"
-_EVENTS = f"{_APPROVED}, entry_id bigint, posted_at timestamp, cents bigint"
-_OUTCOMES = f"{_APPROVED}, entries bigint, posted_amount {MONEY}, first_posted_at timestamp, outcome string"
+_KEY = ["transaction_id", "transaction_date"]
+_STORED = f"""
+    row_id bigint, transaction_id string, transaction_date date,
+    entries bigint, posted_amount {MONEY}, first_posted_at timestamp, outcome string, kind string
+"""
 
 
 def posting_outcomes(approved: DataFrame, postings: DataFrame, days_to_post: int) -> DataFrame:
-    """Each approved row with the postings made in the ``days_to_post`` UTC days that begin with its ``day``.
+    """Per approved id and day, the distinct postings made in the ``days_to_post`` UTC days that begin with that day.
 
-    Postings are summed under each transaction day that they would be in time for. The join then finds one
-    row per transaction, even if an id is repeated many times on both sides.
+    A posting is counted under each day that it would be in time for. Both sides may be streams or tables.
     """
-    in_time = (
-        postings.withColumn("day", F.explode(F.array(*[F.date_sub("day", wait) for wait in range(days_to_post)])))
-        .groupBy("transaction_id", "day")
-        .agg(F.count("*").alias("entries"), F.sum("cents").alias("cents"), F.min("posted_at").alias("first_posted_at"))
-    )
-    return lookup(approved, in_time, ["transaction_id", "day"]).select(
-        *approved.columns,
-        F.zeroifnull("entries").alias("entries"),
-        to_money(F.zeroifnull("cents")).alias("posted_amount"),
-        "first_posted_at",
-        F.when(F.col("entries") > 0, "posted").otherwise("overdue").alias("outcome"),
+    days = F.array(*[F.date_sub(utc_day("posted_at"), wait) for wait in range(days_to_post)])
+    both = stack([approved, postings.withColumn("transaction_date", F.explode(days))])
+    summed = both.groupBy(*_KEY).agg(
+        F.count("row_id").alias("rows"),
+        F.count("entry_id").alias("entries"),
+        to_money(total(decimal_cents("amount"))).alias("posted_amount"),
+        F.min("posted_at").alias("first_posted_at"),
     )
+    outcome = F.when(F.col("entries") > 0, "posted").otherwise("overdue")
+    return summed.where(F.col("rows") > 0).withColumn("outcome", outcome).drop("rows")
 
 
 class PostingMonitor:
-    """The stored outcome of every approved row. An overdue one turns posted if a timely entry turns up."""
+    """The stored outcomes and the rows that they apply to. An overdue one turns posted if a timely entry turns up."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None, days_to_post: int = DAYS_TO_POST):
         self.folder = f"{output_folder(spark, out_dir)}/posting_monitor"
         self._days = days_to_post
-        self._events = Journal(spark, f"{self.folder}/events", _EVENTS, "day", bucketed_by="transaction_id")
-        # A row only ever gains entries, so its outcome with the most is the newest.
-        self._outcomes = KeyedTable(spark, f"{self.folder}/outcomes", _OUTCOMES, ["row_id"], ["entries"], "day")
-
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Journal the batch and settle anew every transaction id that occurs in it."""
-        new = self._events.record(batch, batch_no)
-        # A row near the edge of these periods may miss postings beyond them. It is then not one that the
-        # batch changes, and its stored outcome has at least as many entries and stays in force.
-        nearby = periods_around(new, F.col("day"), self._days - 1)
-        with self._events.rows_with_keys(new, nearby) as events:
-            approved = events.where(F.col("row_id").isNotNull()).select("row_id", "transaction_id", "day")
-            postings = events.where(F.col("entry_id").isNotNull()).drop("row_id").distinct()
-            self._outcomes.merge(posting_outcomes(approved, postings, self._days), batch_no)
+        self._stored = BatchTable(spark, f"{self.folder}/outcomes", _STORED, ["kind"])
 
     def writer(self, transactions: DataFrame, ledger: DataFrame) -> DataStreamWriter:
         """The stream over both feeds that keeps the outcomes, ready to be started."""
-        approved = transactions.where(is_approved() & F.col("transaction_date").isNotNull()).select(
-            "row_id", "transaction_id", F.col("transaction_date").alias("day")
-        )
-        postings = ledger.where(F.col("transaction_id").isNotNull()).select(
-            "entry_id",
-            "transaction_id",
-            utc_day("posted_at").alias("day"),
-            "posted_at",
-            decimal_cents("amount").alias("cents"),
-        )
-        return each_batch(stack([approved, postings]), self.apply, self.folder)
+        approved = transactions.where(is_approved() & F.col("transaction_date").isNotNull()).select("row_id", *_KEY)
+        referenced = ledger.where(F.col("transaction_id").isNotNull()).select(*_NEEDED[LEDGER])
+        outcomes = posting_outcomes(approved, first_deliveries(referenced, "entry_id"), self._days)
+        both = stack([approved.withColumn("kind", F.lit("row")), outcomes.withColumn("kind", F.lit("outcome"))])
+        return each_batch(both, self._stored.write, self.folder).outputMode("update")
 
     def read(self) -> DataFrame:
         """The current outcome of every approved row."""
-        return self._outcomes.current().drop("day")
+        stored, is_row = self._stored.read(), F.col("kind") == "row"
+        outcomes = latest_per_key(stored.where(~is_row), _KEY, ["batch_no"]).drop("row_id", "kind", "batch_no")
+        return lookup(stored.where(is_row).select("row_id", *_KEY), outcomes, _KEY).drop("transaction_date")
 
 
 def stream_reconciliation(
@@ -97,7 +83,10 @@ def stream_reconciliation(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Match transactions with ledger postings continuously and report those not posted in time."""
-    monitor = PostingMonitor(spark, out_dir, days_to_post)
-    feeds = [table_feed(spark, data_dir, table, monitor.folder, batches, _NEEDED[table]) for table in _NEEDED]
-    catch_up(monitor.writer(*feeds))
+    monitor, streaming = PostingMonitor(spark, out_dir, days_to_post), stateful_session(spark)
+
+    def feed(table: str) -> DataFrame:
+        return table_feed(streaming, data_dir, table, monitor.folder, batches, _NEEDED[table])
+
+    catch_up(monitor.writer(*side_by_side(streaming, feed, _NEEDED)))
     return monitor.read()

@@ -4,56 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caudal.functions.dates import MICROS_PER_DAY, utc_day
+from caudal.functions.dates import MICROS_PER_DAY
 from caudal.functions.money import MONEY, decimal_cents, to_money
+from caudal.operators.bounded import distinct_values
 from caudal.operators.combine import lookup
 from caudal.operators.trailing import with_trailing_totals
 from caudal.plans.aml.alerts import STANDARD_THRESHOLDS, Thresholds
 from caudal.sources.schemas import LEDGER
 from caudal.sources.storage import output_folder
-from caudal.sources.versioned import KeyedTable, periods_around
-from caudal.streaming.feeds import BATCHES, catch_up, each_batch, table_feed
-from caudal.streaming.journal import Journal
+from caudal.streaming.feeds import BATCHES, catch_up, table_feed
+from caudal.streaming.sinks import BatchTable, each_batch
 
 _NEEDED = ["entry_id", "customer_id", "posted_at", "amount"]
 _ENTRY = "entry_id bigint, customer_id string, posted_at timestamp"
+_ALERT = f"{_ENTRY}, window_entries bigint, window_amount {MONEY}"
 
 
 class StructuringAlerts:
     """Stored alerts, one for each suspect entry whose trailing window holds enough suspect entries.
 
-    Time is cut into slots as long as the window. A new entry can only change its customer's windows in its
-    own slot and the next, so a batch recomputes those and no others, however late the entry is.
+    Time is cut into slots as long as the window, and the suspect entries are stored by slot. A new entry can only
+    change its customer's windows in its own slot and the next, so a batch recomputes those and no others, however late
+    the entry is.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None, limits: Thresholds = STANDARD_THRESHOLDS):
         self.folder = f"{output_folder(spark, out_dir)}/structuring"
         self._limits = limits
-        day = utc_day("posted_at")
-        self._suspects = Journal(spark, f"{self.folder}/suspects", f"{_ENTRY}, cents bigint", day)
-        # Windows only ever gain entries, so an alert is never withdrawn and its fullest version is the newest.
-        alerts = f"{_ENTRY}, window_entries bigint, window_amount {MONEY}"
-        self._alerts = KeyedTable(spark, f"{self.folder}/alerts", alerts, ["entry_id"], ["window_entries"], day)
+        self._suspects = BatchTable(spark, f"{self.folder}/suspects", f"{_ENTRY}, cents bigint, slot bigint", ["slot"])
+        self._alerts = BatchTable(spark, f"{self.folder}/alerts", _ALERT)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Journal a batch of suspect entries and raise or update the alerts that they bear on."""
-        days = self._limits.structuring_days
-        span = days * MICROS_PER_DAY
-        slot = F.floor(F.unix_micros("posted_at") / span)
-
-        new = self._suspects.record(batch, batch_no)
+        """Store a batch of suspect entries and raise or update the alerts that they bear on."""
+        span = self._limits.structuring_days * MICROS_PER_DAY
+        new = self._suspects.write(batch.withColumn("slot", F.floor(F.unix_micros("posted_at") / span)), batch_no)
         needed = (
             new.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-            .groupBy("customer_id", (slot + F.col("step")).alias("slot"))
+            .groupBy("customer_id", (F.col("slot") + F.col("step")).alias("slot"))
             .agg((F.max("step") >= 0).alias("affected"))
         )
-        nearby = self._suspects.read(periods_around(new, utc_day("posted_at"), 2 * days))
-        context = lookup(nearby.withColumn("slot", slot), needed, ["customer_id", "slot"], "inner").distinct()
+        nearby = self._suspects.read().where(F.col("slot").isin(distinct_values(needed, "slot"))).drop("batch_no")
+        context = lookup(nearby, needed, ["customer_id", "slot"], "inner").distinct()
 
         windows = with_trailing_totals(context, "customer_id", "posted_at", "cents", span)
         raised = windows.where(F.col("affected") & (F.col("window_rows") >= self._limits.structuring_count))
         figures = {"window_entries": F.col("window_rows"), "window_amount": to_money("window_sum")}
-        self._alerts.merge(raised.withColumns(figures), batch_no)
+        self._alerts.write(raised.withColumns(figures), batch_no)
 
     def writer(self, ledger: DataFrame) -> DataStreamWriter:
         """The stream that raises the alerts, ready to be started."""
@@ -62,8 +58,8 @@ class StructuringAlerts:
         return each_batch(suspects, self.apply, self.folder)
 
     def read(self) -> DataFrame:
-        """The alerts so far, each with its fullest window."""
-        return self._alerts.current()
+        """The alerts so far, each with its fullest window. Windows only gain entries, so none is ever withdrawn."""
+        return self._alerts.latest(["entry_id"])
 
 
 def stream_aml_structuring(

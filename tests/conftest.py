@@ -36,12 +36,6 @@ def cluster(spark):
     )
 
 
-@pytest.fixture
-def early_compaction(monkeypatch):
-    """Stored tables are compacted after two appends, so that a few batches are enough to get there."""
-    monkeypatch.setattr("caudal.sources.versioned.FOLDERS_PER_TIER", 2)
-
-
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory) -> str:
     return write_awkward_bank(tmp_path_factory.mktemp("awkward"))

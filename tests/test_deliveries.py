@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from caudal import jobs
+from caudal.plans import restating
 from caudal.plans.medallion.nightly import Layers
 from caudal.plans.medallion.warehouse import Warehouse
 from caudal.sources.landing import land_in_order, numbered_lines
 from caudal.sources.records import CSV, HEADER, has_format
 from caudal.sources.schemas import LANDED_LINES, TRANSACTIONS
 from caudal.sources.tables import read_table
-from caudal.sources.versioned import VersionedTable
 from tests.support import session_with, stopping_at, table, tuples, write_tables
 
 DAY, NIGHT = date(2026, 5, 1), date(2026, 5, 2)
@@ -122,7 +122,7 @@ def test_the_warehouse_takes_files_out_of_order_while_they_grow_and_after_a_stop
     send(landing, 3, "a.csv", record("new", 4), record("pending", 2), record("new", 5), record("old", -1))
     send(landing, 3, "b.jsonl", json.dumps(loaded("same", 1), default=str))
     send(landing, 2, "z.csv", record("new", 6))
-    with stopping_at(VersionedTable, "_commit", 2):
+    with stopping_at(restating, "restate_partitions", 1):
         run()
     assert run() == [
         ("new", 5, "Aprobada", "a.csv", "inserted"),
@@ -130,5 +130,60 @@ def test_the_warehouse_takes_files_out_of_order_while_they_grow_and_after_a_stop
         ("pending", 2, "Aprobada", "a.csv", "updated"),
         ("same", 1, "Aprobada", "b.jsonl", "confirmed"),
     ]
-    assert tuples(Warehouse(spark, out_dir).quarantine.read(), "file_name", "reason") == [("a.csv", "bad_amount")]
+    quarantine = spark.read.parquet(Warehouse(spark, out_dir).quarantine_path)
+    assert tuples(quarantine, "file_name", "reason") == [("a.csv", "bad_amount")]
     assert tuples(read_table(spark, out_dir, TRANSACTIONS), "amount") == [(1,), (2,), (3,), (5,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "stops"),
+    [
+        (jobs.landing_to_warehouse, "amount", False),
+        (jobs.nightly_medallion_run, "approved_amount", True),
+        (jobs.stream_file_ingest, "total_amount", False),
+    ],
+)
+def test_a_half_written_line_that_turns_out_malformed_leaves_no_trace(spark, tmp_path, job, column, stops):
+    landing, data_dir = tmp_path / "landing", write_tables(tmp_path / "data", dim_clientes=CUSTOMER)
+    half_written = record("T1", 999).replace(str(DAY), "2026-01-01")
+
+    def total() -> float:
+        rows = tuples(job(spark, data_dir, str(tmp_path / "out"), landing_dir=str(landing)), column)
+        return sum(amount for (amount,) in rows)
+
+    send(landing, 2, "a.csv", record("T1", 10))
+    send(landing, 3, "b.csv", half_written)
+    assert total() >= 999
+    send(landing, 3, "b.csv", f"{half_written},eleventh")
+    if stops:
+        with stopping_at(restating, "restate_partitions", 1):
+            total()
+    assert total() == 10
+
+
+def test_lines_added_to_an_ingested_file_are_taken_in_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+
+    def run(out_dir: str) -> list[tuple]:
+        return tuples(jobs.stream_file_ingest(spark, "", str(tmp_path / out_dir), landing_dir=str(landing), batches=1))
+
+    send(landing, 2, "a.csv", HEADER, record("T1", 10), "T2,C,")
+    assert run("resumed") == [("a.csv", 1, 1, 10)]
+    send(landing, 2, "a.csv", HEADER, record("T1", 10), record("T2", 5), record("T1", 10), record("T1", 10))
+    assert run("resumed") == run("resumed") == run("fresh") == [("a.csv", 4, 0, 35)]
+
+
+def test_the_warehouse_rewrites_only_the_months_that_a_night_touches(spark, tmp_path):
+    starting = [loaded(name, 1) | {"load_date": date(2026, month, 1)} for name, month in [("quiet", 1), ("moved", 2)]]
+    data_dir = write_tables(tmp_path / "data", dim_clientes=CUSTOMER, fact_transacciones=starting)
+    landing, out_dir = tmp_path / "landing", tmp_path / "out"
+
+    def january_after_a_run() -> list[Path]:
+        jobs.landing_to_warehouse(spark, data_dir, str(out_dir), landing_dir=str(landing))
+        return list(out_dir.glob(f"{TRANSACTIONS}.parquet/load_month=2026-01-01/*.parquet"))
+
+    before = january_after_a_run()
+    send(landing, 2, "a.csv", record("moved", 2))
+    assert january_after_a_run() == before != []
+    stored = read_table(spark, str(out_dir), TRANSACTIONS)
+    assert [row[1:] for row in tuples(stored, "row_id", "transaction_id", "amount")] == [("quiet", 1), ("moved", 2)]

@@ -7,9 +7,9 @@ import pytest
 from caudal import jobs
 from caudal.plans.loanbook.month_ends import month_ends
 from caudal.plans.loanbook.upsert import LoanBook
+from caudal.plans.nights import NightLog
 from caudal.plans.risk.metrics import risk_metrics
 from caudal.sources.schemas import LOANS
-from caudal.sources.versioned import VersionedTable
 from tests.support import assert_matches_sql, assert_same_rows, stopping_at, table, tuples, write_tables
 
 
@@ -41,7 +41,7 @@ def test_a_late_change_neither_undoes_a_newer_one_nor_revives_a_loan(spark, tmp_
 
 
 def test_a_stopped_merge_shows_the_last_whole_batch_and_resumes(spark, awkward, tmp_path):
-    with stopping_at(VersionedTable, "_commit", 3):
+    with stopping_at(NightLog, "record", 3):
         jobs.loan_book_upsert(spark, awkward, str(tmp_path), nights_per_batch=10)
     first_batch = jobs.loan_book_upsert(spark, awkward, through=date(2026, 5, 11))
     assert_same_rows(LoanBook(spark, str(tmp_path)).loans(), first_batch)

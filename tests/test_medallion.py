@@ -7,14 +7,15 @@ from unittest import mock
 import pytest
 
 from caudal import jobs
+from caudal.plans import restating
 from caudal.plans.medallion import silver
-from caudal.plans.medallion.late_refresh import BranchTotals
-from caudal.plans.medallion.nightly import Layers
+from caudal.plans.medallion.nightly import Layers, current_silver
 from caudal.plans.medallion.publish import IncompleteLoadError
+from caudal.plans.nights import NightLog
 from caudal.sources.catalog import Schema
+from caudal.sources.history import History
 from caudal.sources.schemas import BRANCHES, COLUMNS, COUNTRIES, CUSTOMERS, KPIS, LANDED_LINES, LOANS, TRANSACTIONS
 from caudal.sources.tables import read_table, read_tables
-from caudal.sources.versioned import VersionedTable
 from tests.support import assert_matches_sql, assert_same_rows, stopping_at, tuples, write_tables
 
 
@@ -68,13 +69,14 @@ def test_late_loads_rewrite_only_the_months_they_change(spark, tmp_path):
         (date(2026, 3, 1), None, 1, Decimal(350), 2, Decimal(304), True),
         (date(2026, 4, 1), None, 1, Decimal(20), None, None, False),
     ]
-    with stopping_at(VersionedTable, "_commit", 2):
+    with stopping_at(restating, "restate_partitions", 2):
         jobs.gold_late_refresh(spark, data_dir, out_dir)
+    january = tmp_path / "out" / "gold_branch_totals" / "month=2026-01-01"
+    first_build = list(january.iterdir())
     for _ in range(2):
         assert tuples(jobs.gold_late_refresh(spark, data_dir, out_dir)) == expected
-    gold = BranchTotals(spark, out_dir).gold
-    assert gold.latest.number == 2
-    assert gold.latest.folders["202601"] == gold.version(1).folders["202601"]
+    assert NightLog(spark, f"{out_dir}/gold_progress/finished_nights").batches == 2
+    assert list(january.iterdir()) == first_build
 
 
 def test_a_correction_leaves_its_old_day_and_an_invalid_one_replaces_nothing(spark, tmp_path):
@@ -96,15 +98,14 @@ def test_a_correction_leaves_its_old_day_and_an_invalid_one_replaces_nothing(spa
     assert tuples(jobs.nightly_medallion_run(spark, data_dir, out_dir)) == final
     assert sorted(layers.finished_nights()) == ["2026-05-02", "2026-05-03"]
     assert spark.read.parquet(layers.bronze_path).count() == 5
-    assert tuples(layers.silver.current(), "transaction_id", "amount") == [("T1", 5), ("T2", 0.2)]
+    assert tuples(current_silver(layers.silver.read()), "transaction_id", "amount") == [("T1", 5), ("T2", 0.2)]
     quarantine = spark.read.parquet(layers.quarantine_path)
     assert tuples(quarantine, "transaction_id", "reason") == [("T2", "bad_amount"), ("T3", "unknown_customer")]
 
 
-@pytest.mark.usefixtures("early_compaction")
 def test_the_nightly_run_resumes_after_stops_before_silver_and_before_gold(spark, awkward, tmp_path):
-    for commit_no, nights_per_batch in [(1, 3), (4, 2)]:
-        with stopping_at(VersionedTable, "_commit", commit_no):
+    for *step, nights_per_batch in [(History, "replace", 1, 3), (restating, "restate_partitions", 2, 2)]:
+        with stopping_at(*step):
             jobs.nightly_medallion_run(spark, awkward, str(tmp_path), nights_per_batch=nights_per_batch)
     assert_matches_sql(jobs.nightly_medallion_run(spark, awkward, str(tmp_path)), jobs.nightly_medallion_run, awkward)
 

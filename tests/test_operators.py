@@ -16,7 +16,7 @@ from caudal.operators.numbering import ROWS_PER_CHUNK, expand, number_rows, rese
 from caudal.operators.quantiles import with_group_quantiles
 from caudal.operators.sampling import MOST_LEADING_ROWS, Pools, exact_sample, first_keys
 from caudal.operators.trailing import with_trailing_totals
-from caudal.operators.versions import first_per_key, latest_per_key, net_changes, with_copies
+from caudal.operators.versions import first_per_key, latest_per_key, with_copies
 from tests.support import assert_even, frame, records, session_with, tuples
 
 KEYED = "row_id bigint, key string, value bigint"
@@ -50,13 +50,6 @@ def test_versions_of_a_key(spark):
     assert tuples(marked, "row_id", "copies.*") == [(2, 3, 2, 9), (5, 3, 2, 9), (9, 3, 2, 9)]
 
 
-def test_net_changes(spark):
-    earlier = [(1, "moved", 10), (2, "moved", 11), (8, "late", 20), (3, "same", 30), (4, "untouched", 40)]
-    arrived = [(5, "moved", 12), (6, "late", 21), (7, "same", 30), (9, "new", None)]
-    changes = net_changes(frame(spark, KEYED, earlier), frame(spark, KEYED, arrived), ["key"], ["row_id"], ["value"])
-    assert tuples(changes) == [(None, 1), (11, -1), (12, 1)]
-
-
 def test_a_sample_too_large_for_one_task_is_refused(spark):
     with pytest.raises(ValueError, match="at most"):
         exact_sample(spark.range(1).toDF("row_id"), MOST_LEADING_ROWS + 1, seed=1, purpose="test")

@@ -1,18 +1,19 @@
 """Stored tables, the landing zone and the shared folder."""
 
+import re
 from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
-from caudal.sources.landing import land_lines, read_landed, stream_landed
+from caudal import jobs
+from caudal.plans.nights import NightLog
+from caudal.sources.history import History
+from caudal.sources.landing import land_lines, read_landed
 from caudal.sources.records import HEADER, parse_lines
-from caudal.sources.storage import materialize, replace_table, shared_folder
+from caudal.sources.storage import materialize, read_stored, replace_table, restate_partitions, shared_folder
 from caudal.sources.tables import conform
-from caudal.sources.versioned import KeyedTable, VersionedTable
-from caudal.streaming.feeds import catch_up
-from caudal.streaming.ingest import bronze_sink
-from tests.support import NAN, executed_plan, frame, session_with, stopping_at, tuples
+from tests.support import NAN, executed_plan, frame, session_with, tuples
 
 DATED = "day date, value bigint"
 MARCH, APRIL = date(2026, 3, 31), date(2026, 4, 1)
@@ -63,71 +64,50 @@ def test_plain_files_from_a_sender_are_read_as_a_table_and_as_a_stream(spark, tm
     (night / "tx 1+%.csv").write_bytes(f"{HEADER}\r\nT1,,,,2.5,,,,,Aprobada\r\ncut off".encode("utf-8-sig"))
     expected = [("tx 1+%.csv", APRIL, None, "cut off"), ("tx 1+%.csv", APRIL, "Aprobada", None)]
 
-    sink = bronze_sink(stream_landed(spark, str(night.parent), parts_per_batch=1), str(tmp_path))
-    catch_up(sink.writer())
-    for bronze in (parse_lines(read_landed(spark, str(night.parent))), sink.read()):
+    jobs.stream_file_ingest(spark, "", str(tmp_path), landing_dir=str(night.parent), batches=1)
+    streamed = spark.read.parquet(str(tmp_path / "file_ingest" / "tables"))
+    for bronze in (parse_lines(read_landed(spark, str(night.parent))), streamed):
         assert tuples(bronze, "file_name", "batch_date", "status", "corrupt_record") == expected
 
 
-def test_replacing_a_period_leaves_the_others_and_the_past(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), DATED, dated_by="day")
-    assert tuples(table.read()) == []
-    table.append(frame(spark, DATED, [(MARCH, 1), (APRIL, 2), (None, 3)]), "first")
-    table.replace(frame(spark, DATED, [(APRIL, 4)]), ["202604", "0"], "second")
+def test_restating_partitions_empties_those_without_rows_and_leaves_the_others(spark, tmp_path):
+    path, may = str(tmp_path / "table"), date(2026, 5, 1)
+    assert tuples(read_stored(spark, path, DATED)) == []
+    restate_partitions(frame(spark, DATED, [(MARCH, 1), (APRIL, 2), (may, 3)]), path, "day", [MARCH, APRIL, may])
+    restate_partitions(frame(spark, DATED, [(APRIL, 4)]), path, "day", [APRIL, may])
+    assert tuples(read_stored(spark, path, DATED)) == [(MARCH, 1), (APRIL, 4)]
 
-    reopened = VersionedTable(spark, str(tmp_path), DATED, dated_by="day")
-    assert reopened.latest.progress == "second"
-    assert tuples(reopened.read()) == [(MARCH, 1), (APRIL, 4)]
-    assert tuples(reopened.read(["202604"], version=1)) == [(APRIL, 2)]
-    assert reopened.latest.folders["202603"] == reopened.version(1).folders["202603"]
-    assert [folder.split("=")[-1] for folder in reopened.retired_folders(oldest_needed=2)] == ["0", "202604"]
-    with pytest.raises(ValueError, match="outside the periods"):
-        reopened.replace(frame(spark, DATED, [(MARCH, 5)]), ["202604"])
 
+def test_the_log_gives_each_night_as_it_was_last_done(spark, tmp_path):
+    log = NightLog(spark, str(tmp_path / "log"))
+    for nights in ({}, {str(MARCH): [1, -5], str(APRIL): [2, 2**40]}, {str(MARCH): [3, 0]}):
+        log.record(nights)
+    reopened = NightLog(spark, str(tmp_path / "log"))
+    assert (reopened.batches, reopened.last_night()) == (3, APRIL)
+    assert reopened.finished == log.finished == {str(MARCH): [3, 0], str(APRIL): [2, 2**40]}
 
-def test_a_stopped_change_is_never_seen(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), DATED)
-    table.append(frame(spark, DATED, [(MARCH, 1)]))
-    with stopping_at(VersionedTable, "_commit", 1):
-        table.replace(frame(spark, DATED, [(APRIL, 2)]))
-    assert tuples(VersionedTable(spark, str(tmp_path), DATED).read()) == [(MARCH, 1)]
 
+def history_at(session, folder) -> History:
+    return History(session, str(folder / "it's 100%" / "history"), {"id": "string", "day": "date"}, "id", "day")
 
-def test_a_second_writer_fails_instead_of_overwriting(spark, tmp_path):
-    first, second = (VersionedTable(spark, str(tmp_path), DATED) for _ in range(2))
-    first.append(frame(spark, DATED, [(MARCH, 1)]))
-    with pytest.raises(FileExistsError):
-        second.append(frame(spark, DATED, [(APRIL, 2)]))
 
+def test_a_load_that_is_done_again_replaces_its_rows_even_by_none(cluster, tmp_path):
+    history = history_at(cluster, tmp_path)
+    history.replace(frame(cluster, "id string, day date", [("a", None), ("a", MARCH), ("b", APRIL)]), [MARCH, APRIL])
+    history.replace(frame(cluster, "id string, day date", [("c", MARCH)]), [MARCH, APRIL])
+    assert tuples(history.read()) == [("a", None), ("c", MARCH)]
+    cluster.sql(f"DROP TABLE {history.name}")
+    assert tuples(history_at(cluster, tmp_path).read()) == [("a", None), ("c", MARCH)]
 
-def test_merging_keeps_the_highest_order_and_compaction_sheds_the_rest(spark, tmp_path, early_compaction):
-    table = KeyedTable(spark, str(tmp_path), DATED, ["day"], ["value"])
-    for batch in ([(MARCH, None), (APRIL, 5)], [(MARCH, 1)], [(APRIL, 2)], [], [(MARCH, 1)]):
-        table.merge(frame(spark, DATED, batch))
-    assert tuples(table.current()) == [(MARCH, 1), (APRIL, 5)]
-    assert table.read().count() == 3
-    table.consolidate(most_folders=1)
-    assert tuples(table.read()) == [(MARCH, 1), (APRIL, 5)]
-    assert "Exchange" not in executed_plan(table.current())
 
-
-def test_compaction_changes_neither_the_rows_nor_what_counts_as_appended(spark, tmp_path, early_compaction):
-    table = VersionedTable(spark, str(tmp_path), DATED, dated_by="day")
-    rows = [(MARCH, 0), *[(APRIL, 1)] * 7]
-    for row in rows:
-        table.append(frame(spark, DATED, [row]))
-    assert tuples(table.read()) == tuples(table.appended_after(0)) == rows
-    assert [folder[:6] for folder in table.latest.folders["202604"]] == ["tier-2", "tier-1", "tier-0"]
-
-
-@pytest.mark.parametrize("dated_by", [None, "day"])
-def test_a_batch_meets_a_bucketed_history_without_shuffling_it(spark, cluster, tmp_path, dated_by):
+def test_a_batch_meets_a_bucketed_history_without_shuffling_it(spark, cluster, tmp_path):
     """The table keeps the three buckets of the session that began it, also for one with eight partitions."""
-    for session, day in [(cluster, MARCH), (spark, APRIL)]:
-        history = VersionedTable(session, str(tmp_path / "it's 100%"), DATED, dated_by, bucketed_by="value")
-        history.append(frame(session, DATED, [(day, value) for value in [*range(50), None]]))
-    with history.rows_with_keys(frame(spark, DATED, [(None, 7), (None, 7), (None, 99), (None, None)])) as found:
-        assert tuples(found) == [(MARCH, 7), (APRIL, 7)]
-        history_side = executed_plan(found).split("FileScan")[0]
-        assert "Exchange" not in history_side and "Sort" not in history_side
-    assert history.read().count() == 102 and not spark.catalog.listTables(pattern="caudal_buckets_*")
+    wide = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for session, day in [(cluster, MARCH), (wide, APRIL)]:
+        history = history_at(session, tmp_path)
+        history.replace(frame(session, "id string, day date", [(f"T{number:02d}", day) for number in range(50)]), [day])
+        session.sql(f"DROP TABLE {history.name}")
+    found = history_at(wide, tmp_path).versions_of(frame(wide, "id string", [("T07",), ("T07",), ("T99",)]))
+    assert tuples(found) == [("T07", MARCH), ("T07", APRIL)]
+    history_side, scan = executed_plan(found).split("FileScan")
+    assert "Exchange" not in history_side and re.search(r"PushedFilters: .*GreaterThanOrEqual\(id,T07\)", scan)

@@ -10,9 +10,8 @@ import pytest
 from caudal import jobs
 from caudal.sources.schemas import BRANCHES, CUSTOMERS, LANDED_LINES, LEDGER, LOAN_CHANGES, TRANSACTIONS
 from caudal.sources.tables import table_path
-from caudal.sources.versioned import VersionedTable
 from caudal.streaming.feeds import table_feed
-from caudal.streaming.journal import Journal
+from caudal.streaming.sinks import BatchTable
 from tests.support import assert_matches_sql, stopping_at, write_tables
 
 FEEDS = {TRANSACTIONS: "load_date", LEDGER: "posted_at", LOAN_CHANGES: "effective_date"}
@@ -45,22 +44,22 @@ def forget_last_batch(out_dir: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.usefixtures("early_compaction")
 @pytest.mark.parametrize(
-    ("job", "stopped_commit"),
+    ("job", "stopped_write"),
     [
-        (jobs.stream_dedup_ledger, 2),
+        (jobs.stream_dedup_ledger, None),
         (jobs.stream_daily_totals, 2),
-        (jobs.stream_loan_state, 4),
+        (jobs.stream_loan_state, 2),
         (jobs.stream_aml_structuring, 4),
-        (jobs.stream_reconciliation, 4),
+        (jobs.stream_reconciliation, 2),
         (jobs.stream_quality_gate, None),
     ],
 )
-def test_late_files_stops_and_repeated_batches_change_nothing(spark, awkward, tmp_path, job, stopped_commit):
+def test_late_files_stops_and_repeated_batches_change_nothing(spark, awkward, tmp_path, job, stopped_write):
+    """A job that writes its own batches is also stopped before the last write of its second one."""
     live, out_dir = deliver(awkward, tmp_path / "live", 0, 1), tmp_path / "out"
-    if stopped_commit:
-        with stopping_at(VersionedTable, "_commit", stopped_commit):
+    if stopped_write:
+        with stopping_at(BatchTable, "write", stopped_write):
             job(spark, live, str(out_dir))
     job(spark, live, str(out_dir))
     forget_last_batch(out_dir)
@@ -100,7 +99,9 @@ def test_every_row_passes_the_gate_or_is_quarantined(spark, awkward, tmp_path):
 
 
 def test_a_lost_checkpoint_is_an_error(spark, tmp_path):
-    journal = Journal(spark, str(tmp_path), "id bigint")
-    journal.record(spark.range(1), 5)
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch_no in (0, 1, 1):
+        table.write(spark.range(1), batch_no)
+    assert table.read().count() == 2
     with pytest.raises(RuntimeError, match="checkpoint was lost"):
-        journal.record(spark.range(1), 0)
+        table.write(spark.range(1), 0)
