@@ -28,6 +28,8 @@ def _reader(annotation) -> Callable[[str], object] | None:
         annotation = typing.get_args(annotation)[0]
     if dataclasses.is_dataclass(annotation):
         return lambda text: annotation(**json.loads(text))
+    if typing.get_origin(annotation) is Sequence and dataclasses.is_dataclass(kind := typing.get_args(annotation)[0]):
+        return lambda text: [kind(**settings) for settings in json.loads(text)]
     return _READERS.get(annotation)
 
 

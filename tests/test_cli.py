@@ -8,6 +8,7 @@ import pytest
 
 from caudal import cli
 from caudal.jobs import BY_NAME
+from caudal.operators.regression import Model
 from caudal.plans.aml.alerts import Thresholds
 
 
@@ -17,6 +18,9 @@ def test_keyword_parameters_become_typed_options():
     assert (nightly.through, nightly.nights_per_batch) == (date(2026, 5, 3), 1)
     alerts = parse(["aml_alerts", "--data", "in", "--out", "out", "--limits", '{"reporting_limit": 8000}'])
     assert alerts.limits == Thresholds(reporting_limit=8_000)
+    models = '[{"name": "days", "kind": "poisson", "target": "days_past_due", "penalty": 2}]'
+    fits = parse(["segment_models_run", "--data", "in", "--out", "out", "--by", "segment", "--models", models])
+    assert (fits.by, fits.models) == (["segment"], [Model("days", "poisson", "days_past_due", penalty=2)])
     assert parse("build_bank_dataset --out out".split()).data_dir is None
     with pytest.raises(SystemExit):
         parse(["portfolio_risk_metrics"])
