@@ -13,33 +13,37 @@ from pyspark.sql import functions as F
 from caudal import bank
 from caudal.functions.credit import dpd_bucket, has_valid_days
 from caudal.functions.labels import recode
-from caudal.functions.values import nan_to_null, sums, total
+from caudal.functions.values import sums
 from caudal.plans.views import with_customer
 from caudal.sources.schemas import CUSTOMERS, LOANS
 from caudal.sources.tables import read_table, read_tables
 
-_ADDITIVE = ("loans", "balance", "npl_balance", "mora_balance")
+# The definitions are SQL, so that the reports here and the measures published for SQL users share them.
+RATIO = "try_divide({part}, balance)"
+RATIO_PARTS = {"npl_ratio": "npl_balance", "mora_ratio": "mora_balance"}
+
+
+def exposure_parts(npl_days: int = bank.NPL_DAYS, mora_days: int = bank.MORA_DAYS) -> dict[str, str]:
+    """What one loan adds to each sum: itself, its balance, and that balance if it is beyond either number of days."""
+    balance = "coalesce(nanvl(outstanding_balance, NULL), 0)"
+    return {
+        "loans": "1L",
+        "balance": balance,
+        "npl_balance": f"if(days_past_due > {npl_days:d}, {balance}, 0)",
+        "mora_balance": f"if(days_past_due > {mora_days:d}, {balance}, 0)",
+    }
 
 
 def exposure_sums(
     loans: DataFrame, by: Sequence[Column | str], npl_days: int = bank.NPL_DAYS, mora_days: int = bank.MORA_DAYS
 ) -> DataFrame:
     """Per group its loans, their balance, and the parts of it beyond either number of days past due."""
-    balance, days = nan_to_null("outstanding_balance"), F.col("days_past_due")
-    return (
-        loans.where(has_valid_days())
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("loans"),
-            total(balance).alias("balance"),
-            total(F.when(days > npl_days, balance)).alias("npl_balance"),
-            total(F.when(days > mora_days, balance)).alias("mora_balance"),
-        )
-    )
+    parts = exposure_parts(npl_days, mora_days)
+    return loans.where(has_valid_days()).groupBy(*by).agg(*[F.sum(F.expr(parts[name])).alias(name) for name in parts])
 
 
 def _ratios() -> list[Column]:
-    return [F.try_divide(f"{kind}_balance", "balance").alias(f"{kind}_ratio") for kind in ("npl", "mora")]
+    return [F.expr(RATIO.format(part=part)).alias(name) for name, part in RATIO_PARTS.items()]
 
 
 def risk_metrics(
@@ -56,8 +60,8 @@ def borrower_cube(loans: DataFrame, customers: DataFrame, by: Sequence[str]) ->
     after summing per borrower the distinct count is a plain sum, and only the finest cells are cubed.
     """
     borrowers = with_customer(exposure_sums(loans, ["customer_id"]), customers, *by)
-    cells = borrowers.groupBy(*by).agg(F.count("customer_id").alias("borrowers"), *sums(*_ADDITIVE))
-    cube = cells.cube(*by).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums("borrowers", *_ADDITIVE))
+    cells = borrowers.groupBy(*by).agg(F.count("customer_id").alias("borrowers"), *sums(*exposure_parts()))
+    cube = cells.cube(*by).agg(F.grouping_id().cast("int").alias("rolled_up"), *sums("borrowers", *exposure_parts()))
     return cube.select("rolled_up", *by, "loans", "borrowers", "balance", *_ratios())
 
 
