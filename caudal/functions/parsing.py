@@ -35,6 +35,13 @@ def json_record(text: Column, fields: str) -> Column:
     return once(parsed, lambda items: F.when(F.get(items, 1)["_seal"] == seal, F.get(items, 0)))
 
 
+def is_json(text: Column) -> Column:
+    """Whether the text as a whole is one JSON value of any kind, told by the same seal."""
+    seal = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _JSON_OPTIONS)
+    return F.get(items, 1).eqNullSafe(seal)
+
+
 def iso_date(text: Column) -> Column:
     """The date if the text is a real one written as yyyy-MM-dd."""
     return F.when(text.rlike(r"\A\d{4}-\d{2}-\d{2}\z") & (text >= "0001"), text.try_cast("date"))

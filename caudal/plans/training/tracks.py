@@ -26,18 +26,21 @@ def length_of(array: str) -> Column:
     return F.zeroifnull(F.array_size(array))
 
 
-def tracks(documents: DataFrame) -> DataFrame:
-    """One row per track: ``doc_id``, ``track_position`` from 1, ``track_id`` and the whole ``track``.
+def listed_tracks(body: Column) -> Column:
+    """The array of a catalogue's tracks.
 
     A document that is not valid JSON as a whole has no tracks. Within a valid one, a value of the wrong type becomes
     null by itself, without taking its array or its neighbours along.
     """
-    body = F.col("body")
     untyped = json_record(body, "tracks array<variant>")["tracks"]
     lenient = F.transform(untyped, lambda track: F.try_variant_get(track, "$", TRACK))
     # Variants refuse a key that occurs twice, so a document that they reject gets a second, plain reading.
-    listed = F.coalesce(lenient, json_record(body, f"tracks array<{TRACK}>")["tracks"])
-    return documents.select("doc_id", F.posexplode(listed).alias("index", "track")).select(
+    return F.coalesce(lenient, json_record(body, f"tracks array<{TRACK}>")["tracks"])
+
+
+def tracks(documents: DataFrame) -> DataFrame:
+    """One row per track: ``doc_id``, ``track_position`` from 1, ``track_id`` and the whole ``track``."""
+    return documents.select("doc_id", F.posexplode(listed_tracks(F.col("body"))).alias("index", "track")).select(
         "doc_id", (F.col("index") + 1).alias("track_position"), F.col("track.id").alias("track_id"), "track"
     )
 
