@@ -26,6 +26,7 @@ from caudal.plans.medallion.bronze import bronze_ingest_csv, bronze_ingest_json
 from caudal.plans.medallion.gold import gold_daily_kpis
 from caudal.plans.medallion.late_refresh import gold_late_refresh
 from caudal.plans.medallion.nightly import nightly_medallion_run
+from caudal.plans.medallion.parquet_bronze import bronze_ingest_parquet
 from caudal.plans.medallion.publish import publish_gold_tables, table_row_counts
 from caudal.plans.medallion.regulatory import silver_to_gold_report
 from caudal.plans.medallion.silver import (
@@ -51,9 +52,11 @@ from caudal.plans.quality.checks import (
 )
 from caudal.plans.quality.profile import column_profile
 from caudal.plans.quality.scorecard import quality_scorecard
+from caudal.plans.reconciliation.breaks import nightly_break_register
 from caudal.plans.reconciliation.ledgers import reconcile_control_totals, reconcile_ledgers
 from caudal.plans.reconciliation.unreferenced import reconcile_unreferenced
 from caudal.plans.reporting.branches import branch_daily_activity, branch_monthly_ranking
+from caudal.plans.reporting.context import transactions_asof_kpis
 from caudal.plans.reporting.countries import (
     country_footprint,
     kpi_monthly_dashboard,
@@ -63,14 +66,18 @@ from caudal.plans.reporting.countries import (
 from caudal.plans.reporting.customers import customer_overview, first_distinct_keys
 from caudal.plans.reporting.estimates import approx_active_customers, approx_amount_quantiles
 from caudal.plans.reporting.forecast import portfolio_forecast
+from caudal.plans.reporting.retention import approx_customer_retention
 from caudal.plans.reporting.transactions import dense_numbering, first_match_join
 from caudal.plans.risk.concentration import top_exposures
+from caudal.plans.risk.measures import publish_risk_measures
 from caudal.plans.risk.metrics import borrower_risk_cube, delinquency_aging, portfolio_risk_metrics
+from caudal.plans.risk.stacking import concurrent_loans
 from caudal.plans.scoring.batch import credit_batch_score
 from caudal.plans.scoring.features import credit_features
 from caudal.plans.scoring.grouped import grouped_default_model, grouped_model_fit
 from caudal.plans.scoring.losses import expected_credit_loss, score_calibration
 from caudal.plans.scoring.monitoring import score_discrimination, score_drift
+from caudal.plans.scoring.segments import segment_models_run
 from caudal.plans.scoring.serving import credit_model_serving
 from caudal.plans.scoring.training import credit_model_selection, credit_model_train
 from caudal.plans.synthesis.dataset import build_bank_dataset
@@ -79,14 +86,17 @@ from caudal.plans.synthesis.kpis import generate_daily_kpis
 from caudal.plans.synthesis.loans import assign_foreign_key, generate_loan_delinquency, generate_loans
 from caudal.plans.synthesis.spine import expand_entities
 from caudal.plans.synthesis.transactions import generate_transactions
+from caudal.plans.training.catalogue_files import track_files_ingest
 from caudal.plans.training.progress import completion_progress, track_step_funnel
 from caudal.plans.training.tracks import track_catalog, track_lookup
 from caudal.streaming.daily_totals import stream_daily_totals
+from caudal.streaming.dormancy import stream_dormant_accounts
 from caudal.streaming.ingest import stream_file_ingest
 from caudal.streaming.ledger import stream_dedup_ledger
 from caudal.streaming.loan_state import stream_loan_state
 from caudal.streaming.quality_gate import stream_quality_gate
 from caudal.streaming.reconciliation import stream_reconciliation
+from caudal.streaming.sessions import stream_study_sessions
 from caudal.streaming.structuring import stream_aml_structuring
 
 BY_SUBJECT = {
@@ -131,6 +141,7 @@ BY_SUBJECT = {
     "Bronze, silver and gold": [
         bronze_ingest_csv,
         bronze_ingest_json,
+        bronze_ingest_parquet,
         gold_daily_kpis,
         gold_late_refresh,
         nightly_medallion_run,
@@ -157,12 +168,15 @@ BY_SUBJECT = {
         reconcile_ledgers,
         reconcile_control_totals,
         reconcile_unreferenced,
+        nightly_break_register,
     ],
     "Credit risk": [
         top_exposures,
         portfolio_risk_metrics,
         borrower_risk_cube,
         delinquency_aging,
+        publish_risk_measures,
+        concurrent_loans,
     ],
     "Reporting": [
         branch_monthly_ranking,
@@ -175,8 +189,10 @@ BY_SUBJECT = {
         first_distinct_keys,
         approx_active_customers,
         approx_amount_quantiles,
+        approx_customer_retention,
         portfolio_forecast,
         first_match_join,
+        transactions_asof_kpis,
         dense_numbering,
     ],
     "Credit scoring": [
@@ -184,6 +200,7 @@ BY_SUBJECT = {
         credit_features,
         grouped_model_fit,
         grouped_default_model,
+        segment_models_run,
         expected_credit_loss,
         score_calibration,
         score_discrimination,
@@ -212,6 +229,7 @@ BY_SUBJECT = {
         track_step_funnel,
         track_catalog,
         track_lookup,
+        track_files_ingest,
     ],
     "Streams": [
         stream_daily_totals,
@@ -221,6 +239,8 @@ BY_SUBJECT = {
         stream_quality_gate,
         stream_reconciliation,
         stream_aml_structuring,
+        stream_study_sessions,
+        stream_dormant_accounts,
     ],
 }
 

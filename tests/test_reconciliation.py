@@ -1,10 +1,11 @@
 """Reconciliation outcomes on cases worked by hand."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 from caudal import jobs
-from tests.support import NAN, tuples, write_tables
+from caudal.plans.nights import NightLog
+from tests.support import NAN, stopping_at, tuples, write_tables
 
 
 def approved(transaction_id: str, amount: float, day: int = 1) -> dict:
@@ -48,3 +49,29 @@ def test_an_entry_is_matched_only_if_the_fit_is_mutual(spark, tmp_path):
         (5, 1, "ambiguous", None),
         (6, 0, "unmatched", None),
     ]
+
+
+def test_breaks_open_age_clear_and_open_again_across_runs_and_a_stop(spark, tmp_path):
+    def booked(transaction_id: str, day: int, amount: float, status: str = "Aprobada") -> dict:
+        return {"transaction_id": transaction_id, "load_date": date(2026, 1, day), "amount": amount, "status": status}
+
+    def posted(entry_id: int, transaction_id: str | None, day: int, amount: str) -> dict:
+        when = datetime(2026, 1, day, 1, tzinfo=timezone.utc)
+        return {"entry_id": entry_id, "transaction_id": transaction_id, "posted_at": when, "amount": Decimal(amount)}
+
+    warehouse = [booked("A", 2, 10.0), booked("A", 9, 10.0, "Rechazada"), booked("B", 2, 5.0)]
+    ledger = [posted(1, "A", 3, "4"), posted(2, "A", 5, "5.99"), posted(2, "A", 5, "5.99"), posted(3, "B", 1, "5")]
+    ledger += [posted(4, "fee", 31, "1"), posted(5, None, 31, "1")]
+    data_dir = write_tables(tmp_path / "data", fact_transacciones=warehouse, core_movimientos=ledger)
+
+    def run(**options) -> list[tuple]:
+        return tuples(jobs.nightly_break_register(spark, data_dir, str(tmp_path), **options))
+
+    assert run(through=date(2026, 1, 4)) == [("A", date(2026, 1, 2), None, 10, 6, 2)]
+    with stopping_at(NightLog, "record", 1):
+        run()
+    assert run() == run() == [
+        ("A", date(2026, 1, 2), date(2026, 1, 6), 10, 6, 4),
+        ("A", date(2026, 1, 9), None, Decimal("-9.99"), Decimal("-9.99"), 23),
+        ("fee", date(2026, 2, 1), None, -1, -1, 0),
+    ]
