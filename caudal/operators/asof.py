@@ -32,8 +32,8 @@ def asof_join(
     only the columns ``on`` in common.
 
     Just the distinct times of each key are sorted, in ranges that cut through large keys, and the time of the last
-    report is carried along them. The events meet the answers in an equi-join. They are neither sorted by time nor paired
-    with earlier reports, and if their times are few, such as days, they aren't shuffled at all.
+    report is carried along them. The events meet the answers in an equi-join. They are neither sorted by time nor
+    paired with earlier reports, and if their times are few, such as days, they aren't shuffled at all.
     """
     if shared := set(events.columns) & set(reports.columns) - set(on):
         raise ValueError(f"events and reports both have {sorted(shared)}; rename one side's")

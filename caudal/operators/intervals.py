@@ -35,9 +35,9 @@ def overlap_join(
 ) -> DataFrame:
     """Every pair of rows with equal, non-null keys whose spans have a number in common, once.
 
-    Spark would compare all rows of a key with each other in one task. Here each row is entered in the bins that its span
-    covers, and the bin becomes part of the join key. Rows then only meet those of their own time, and a busy key is
-    spread over its bins. A pair is kept in the bin where its overlap begins.
+    Spark would compare all rows of a key with each other in one task. Here each row is entered in the bins that its
+    span covers, and the bin becomes part of the join key. Rows then only meet those of their own time, and a busy key
+    is spread over its bins. A pair is kept in the bin where its overlap begins.
 
     ``bin_width`` changes no result and is best near a typical span's length. The two tables may have only the columns
     ``on`` in common. Where overlaps are merely to be counted, ``with_overlaps`` needs no pairs.
@@ -53,7 +53,7 @@ def overlap_join(
 
 
 def merge_spans(rows: DataFrame, by: Sequence[str], span: Span, gap: int = 0) -> DataFrame:
-    """The ``first`` and ``last`` number of each run of a group's spans in which none starts over ``gap`` after the rest.
+    """The ``first`` and ``last`` number of each run of a group's spans that are at most ``gap`` apart.
 
     Spans that start within ``gap`` of each other are merged by a partial aggregation first. However many rows a group
     has, no more of them are then sorted than gaps fit into its time.

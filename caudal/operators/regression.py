@@ -1,8 +1,8 @@
 """A penalised regression model for every group of a table, all fitted at once.
 
-Each pass over the rows adds up every group's loss, gradient and Hessian, and a Newton step per group follows. Those sums
-can be merged, so a group is spread over as many tasks as hold its rows and is never gathered. The models are rows of a
-table throughout, so there may be any number of them. Groups that have converged drop out of the later passes.
+Each pass over the rows adds up every group's loss, gradient and Hessian, and a Newton step per group follows. Those
+sums can be merged, so a group is spread over as many tasks as hold its rows and is never gathered. The models are rows
+of a table throughout, so there may be any number of them. Groups that have converged drop out of the later passes.
 """
 
 import json
@@ -29,7 +29,7 @@ _ROUNDING = 1e-10
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of model: its prediction from the linear score, and a row's loss with its two derivatives in that score."""
+    """A kind of model: its prediction from the linear score, and a row's loss with its two derivatives in it."""
 
     predict: Callable[[Column], Column]
     loss: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -170,9 +170,9 @@ def _advance(state: DataFrame, derivatives: DataFrame, model: Model) -> DataFram
 def fit_by_group(rows: DataFrame, by: Sequence[str], model: Model) -> DataFrame:
     """One fitted model per group, with all that is needed to use it again; null is a group.
 
-    Beside ``by`` a row has the ``model``'s name and ``settings``, its ``inputs`` and ``coefficients``, the ``scales`` of
-    the numeric ones, the ``rows`` it learned from, its ``loss``, its ``passes`` and whether it ``converged``. Null, NaN
-    and infinite numbers are missing, and rows without a target are left out. No group affects another.
+    Beside ``by`` a row has the ``model``'s name and ``settings``, its ``inputs`` and ``coefficients``, the ``scales``
+    of the numeric ones, the ``rows`` it learned from, its ``loss``, its ``passes`` and whether it ``converged``. Null,
+    NaN and infinite numbers are missing, and rows without a target are left out. No group affects another.
     """
     rows = rows.where(_finite(model.target).isNotNull())
     scales = F.array(*map(_scale, model.numeric)).cast("array<struct<mean: double, deviation: double>>")

@@ -1,7 +1,8 @@
 """The nightly job from landed lines through bronze and silver to gold.
 
 Every step can be repeated. Bronze, the quarantine and silver have a partition per night, which loading the night again
-replaces, so a line that was read half-written leaves no trace. Gold has one per day and is rebuilt where silver changed.
+replaces, so a line that was read half-written leaves no trace. Gold has one per day and is rebuilt where silver
+changed.
 """
 
 from datetime import date

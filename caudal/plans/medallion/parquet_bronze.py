@@ -131,9 +131,9 @@ def bronze_ingest_parquet(
 ) -> DataFrame:
     """Land Parquet deliveries in one bronze table although their columns change, and quarantine unreadable files.
 
-    Here ``data_dir`` holds a folder of files for each delivery. Of a damaged file the rows before the damage are loaded.
-    ``again`` names deliveries to load although they haven't changed, as after an outage of their storage. The result is
-    all of bronze, and a row for each quarantined file that names it as ``corrupt_file``.
+    Here ``data_dir`` holds a folder of files for each delivery. Of a damaged file the rows before the damage are
+    loaded. ``again`` names deliveries to load although they haven't changed, as after an outage of their storage. The
+    result is all of bronze, and a row for each quarantined file that names it as ``corrupt_file``.
     """
     bronze = ParquetBronze(spark, output_folder(spark, out_dir))
     bronze.load(data_dir, deliveries_per_batch, again)

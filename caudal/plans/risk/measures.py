@@ -78,7 +78,7 @@ def _ratio_function(name: str, part: str) -> str:
 def _measures_function() -> str:
     """A row of zeros is added to the grand total, so that it is there even without loans."""
     filters = ", ".join(f"only_{name} ARRAY<STRING> DEFAULT NULL" for name in DIMENSIONS)
-    wanted = " AND ".join(f"(only_{name} IS NULL OR array_contains(only_{name}, string({name})))" for name in DIMENSIONS)
+    wanted = " AND ".join(map("(only_{0} IS NULL OR array_contains(only_{0}, string({0})))".format, DIMENSIONS))
     chosen = ", ".join(f"if(array_contains(dimensions, '{name}'), {name}, NULL) AS {name}" for name in DIMENSIONS)
     names, parts = ", ".join(DIMENSIONS), list(exposure_parts())
     ratios = ", ".join(f"{name}({part}, balance) AS {name}" for name, part in RATIO_PARTS.items())

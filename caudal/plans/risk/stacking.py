@@ -14,8 +14,8 @@ from caudal.sources.tables import read_table
 def stacked_loans(loans: DataFrame) -> DataFrame:
     """For each loan, the borrower's others that run on a day of its term, and those that ran when it was granted.
 
-    A loan runs from its disbursement up to the day before maturity, whatever its balance or status. Of rows that share a
-    loan id the last counts. Loans without a borrower or without a day to run on are left out.
+    A loan runs from its disbursement up to the day before maturity, whatever its balance or status. Of rows that share
+    a loan id the last counts. Loans without a borrower or without a day to run on are left out.
     """
     needed = ["loan_id", "customer_id", "disbursement_date", "maturity_date", "original_amount"]
     current = materialize(latest_per_key(loans, ["loan_id"]).select(*needed))

@@ -52,8 +52,8 @@ def segment_models_run(
 ) -> DataFrame:
     """Fit models for every country and segment, store them, and score each loan with those of its own group.
 
-    Each of the ``models`` names its kind, target, features and penalty. These and the grouping columns ``by`` may be any
-    of the credit features, the loan's country or its days past due. A rerun replaces both models and scores.
+    Each of the ``models`` names its kind, target, features and penalty. These and the grouping columns ``by`` may be
+    any of the credit features, the loan's country or its days past due. A rerun replaces both models and scores.
     """
     loans, customers, transactions = read_tables(spark, data_dir, LOANS, CUSTOMERS, TRANSACTIONS)
     labelled = latest_per_key(loans, ["loan_id"]).where(has_valid_days())

@@ -19,12 +19,13 @@ def name_within(spark: SparkSession, folder: str, url: Column | str = "_metadata
     """The path of a file relative to a folder above it, from the URL that Spark knows it by."""
     depth = sum(map(bool, Files(spark, folder).address().split("/")))
     steps = F.array_remove(F.split(url, "/"), "")
+    relative = F.array_join(F.slice(steps, depth + 1, F.size(steps)), "/")
     # In the path of a URL a plus sign stands for itself.
-    return F.url_decode(F.replace(F.array_join(F.slice(steps, depth + 1, F.size(steps)), "/"), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
 
 def read_files(spark: SparkSession, folder: str, modified_from: int | None = None) -> DataFrame:
-    """Each file below a folder: its relative ``file_name``, ``bytes``, time ``modified`` in microseconds and ``content``.
+    """Each file below a folder: its relative ``file_name``, ``bytes``, ``modified`` in microseconds and ``content``.
 
     A file is only opened if its content is asked for. Those modified before ``modified_from`` are skipped, and so are
     those that Spark hides, whose names start with ``_`` or ``.``. Spark's scans also skip empty files; these are added

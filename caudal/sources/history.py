@@ -69,5 +69,6 @@ class History:
         """Store rows, at most one per key and load, in place of all that ``loads`` brought before."""
         nothing = no_rows(self.spark, self.read().drop(self.load).schema)
         for load in distinct_values(self.brought_by(loads), self.load):
-            self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({self.load} = '{load}') TABLE {{rows}}", rows=nothing)
+            emptying = f"INSERT OVERWRITE {self.name} PARTITION ({self.load} = '{load}') TABLE {{nothing}}"
+            self.spark.sql(emptying, nothing=nothing)
         rows.to(self.read().schema).repartition(self._buckets, self.key).write.insertInto(self.name, overwrite=True)

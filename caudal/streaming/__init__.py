@@ -1,8 +1,8 @@
 """Continuous jobs on Structured Streaming.
 
 Progress is Spark's checkpoint, and what a stream must remember is in Spark's state store, on disk. A bank may not drop
-a row for being late, so a watermark only ever serves as a clock, and rows that are behind it are still taken in. Results
-don't depend on how the stream is cut into batches, or on a stop and restart.
+a row for being late, so a watermark only ever serves as a clock, and rows that are behind it are still taken in.
+Results don't depend on how the stream is cut into batches, or on a stop and restart.
 
 Each module makes a stream ``writer`` from any streaming DataFrame, and has a job that feeds it a table
 and runs it until it has caught up.

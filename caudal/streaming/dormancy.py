@@ -41,7 +41,7 @@ def _day_number(day: str) -> Column:
 
 
 def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a customer's rows for one day only the first can change anything, so the rest is dropped before the shuffle."""
+    """Of a customer's rows for one day only the first can change anything, so the rest needn't be shuffled."""
     wanted = [("night", "first"), ("row_id", "first"), ("transaction_id", "first"), ("night", "max")]
     for batch in batches:
         in_order = pa.table(batch).sort_by([("night", "ascending"), ("row_id", "ascending")])
@@ -106,7 +106,8 @@ class DormancyWatch:
     """A stored log of events, each about the silence that followed a customer's ``last_active`` day.
 
     ``dormant`` says that it has lasted over ``silent_days``. ``reactivated`` is the alert for activity dated after such
-    a silence, and is never taken back. ``withdrawn`` takes a dormant mark back, because a late row fell into the silence.
+    a silence, and is never taken back. ``withdrawn`` takes a dormant mark back, because a late row fell into the
+    silence.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None, silent_days: int = SILENT_DAYS):
@@ -134,7 +135,7 @@ class DormancyWatch:
         return read_stored(self._spark, f"{self.folder}/events", _EVENT.format(day="date"))
 
     def report(self, today: date | None) -> DataFrame:
-        """All alerts, and the customers who are dormant now, with the ``silent_days`` until their return or ``today``."""
+        """All alerts and the customers dormant now, with the ``silent_days`` until their return or ``today``."""
         outcome = F.col("outcome")
         ended = top_per_key(self.events(), ["customer_id", "last_active"], [outcome == DORMANT], 1).drop("place")
         silence = F.datediff(F.coalesce("reactivated_on", F.lit(today)), "last_active")

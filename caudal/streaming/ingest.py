@@ -1,8 +1,8 @@
 """Ingesting transaction files into bronze as they land.
 
-Spark's file source reads a file once and would miss whatever is added to it. So what is new in the landed files is first
-appended to a folder of deliveries, which the stream follows. Bronze is only ever appended to. As in a ledger, a line that
-was read half-written is taken back by a row with negative ``copies``.
+Spark's file source reads a file once and would miss whatever is added to it. So what is new in the landed files is
+first appended to a folder of deliveries, which the stream follows. Bronze is only ever appended to. As in a ledger, a
+line that was read half-written is taken back by a row with negative ``copies``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,9 +1,9 @@
 """Study sessions, cut from the live log of training toggles.
 
 Spark's session windows hold the sessions that are still open, as just a start and an end, and hand each over once the
-watermark has passed it. It is then counted from the stored toggles and stored too. Spark would drop or misplace a toggle
-from behind the watermark. Such a toggle is therefore marked ``late`` and settled at once, like a finished session of its
-own: it is merged with the stored sessions that it touches, which are counted anew.
+watermark has passed it. It is then counted from the stored toggles and stored too. Spark would drop or misplace a
+toggle from behind the watermark. Such a toggle is therefore marked ``late`` and settled at once, like a finished
+session of its own: it is merged with the stored sessions that it touches, which are counted anew.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,7 +75,8 @@ class StudySessions:
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Store a batch's toggles, and the sessions that it finishes or corrects."""
         earlier, at = F.col("batch_no") < batch_no, F.unix_micros("toggled_at")
-        watermark = self._watermarks.read().where(F.col("batch_no") == batch_no - 1).agg(F.max("micros")).first()[0] or 0
+        previous = self._watermarks.read().where(F.col("batch_no") == batch_no - 1).first()
+        watermark = previous.micros if previous else 0
         arrived = self._arrivals.write(batch.withColumn("late", at <= watermark), batch_no)
         moved = F.greatest(F.max(at) - self._wait, F.lit(watermark))
         self._watermarks.write(arrived.agg(moved.alias("micros")), batch_no)
@@ -106,7 +107,8 @@ class StudySessions:
         toggles = self.toggles().where(_from("toggled_at", pieces.agg(F.min("first")).first()[0]))
         instant = Span(F.unix_micros("toggled_at"), F.unix_micros("toggled_at"))
         bounds = F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end")
-        placed = overlap_join(toggles, merge_spans(pieces, _USER, span, self._gap), _USER, instant, span, MICROS_PER_DAY)
+        merged = merge_spans(pieces, _USER, span, self._gap)
+        placed = overlap_join(toggles, merged, _USER, instant, span, MICROS_PER_DAY)
         return replaced, placed.groupBy(*_USER, *bounds).agg(
             F.count_distinct("toggle_id").alias("toggles"),
             F.count_distinct("doc_id", "track_id").alias("tracks_touched"),

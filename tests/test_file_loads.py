@@ -26,7 +26,8 @@ def send(path: Path, **columns: list) -> Path:
 def test_added_absent_and_retyped_columns_lose_no_row(spark, tmp_path):
     landing, out_dir = tmp_path / "landing [1]", str(tmp_path / "out")
     send(landing / "007" / "a.parquet", row_id=[1], amount=[1.5], transaction_date=[DAY], channel=["App"])
-    send(landing / "007" / "b +%[x].parquet", ROW_ID=[2.0, 2.5], amount=["N/D", "7"], transaction_date=[str(DAY), "ayer"])
+    as_text = {"amount": ["N/D", "7"], "transaction_date": [str(DAY), "ayer"]}
+    send(landing / "007" / "b +%[x].parquet", ROW_ID=[2.0, 2.5], **as_text)
     assert jobs.bronze_ingest_parquet(spark, str(landing), out_dir).count() == 3
 
     send(landing / "mayo=2" / "deep" / "c.parquet", row_id=[3], delivery=["express"], **{"fee.rate": [0.5]})

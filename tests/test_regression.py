@@ -29,8 +29,8 @@ def design(rows: list[dict], model: Model) -> np.ndarray:
     for name in model.numeric:
         values = np.array([row[name] for row in rows], float)
         known = values[np.isfinite(values)]
-        varies = len(set(known)) > 1
-        columns.append(np.where(np.isfinite(values), (values - known.mean()) / known.std(), 0) if varies else 0 * columns[0])
+        scaled = (values - known.mean()) / known.std() if len(set(known)) > 1 else 0
+        columns.append(np.where(np.isfinite(values), scaled, 0))
     return np.column_stack(columns).astype(float)
 
 

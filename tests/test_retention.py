@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from caudal import bank, jobs
@@ -28,7 +29,8 @@ def exact(rows: list[dict]) -> list[tuple]:
 
 
 def active_in(month: int, *customers: str) -> list[dict]:
-    return [{"customer_id": one, "transaction_date": date(2026, month, 9), "status": bank.APPROVED} for one in customers]
+    approved = {"transaction_date": date(2026, month, 9), "status": bank.APPROVED}
+    return [approved | {"customer_id": customer} for customer in customers]
 
 
 def test_few_customers_are_counted_exactly_through_empty_months(spark, awkward, small):
@@ -46,7 +48,7 @@ def test_many_customers_are_within_two_percent_from_sketches_of_bounded_size(spa
     sketches = materialize(monthly_sketches(rows))
     assert sketches.agg(F.max(F.length("sketch"))).first()[0] <= 8 * 2**SKETCH_BITS + 32
     estimates = tuples(retention(sketches))
-    assert all(abs(found - true) <= 22_000 for found, true in zip(estimates[0][2:], (200_000, 500_000, 400_000), strict=True))
+    assert estimates[0][2:] == pytest.approx((200_000, 500_000, 400_000), abs=0.02 * 1_100_000)
     assert tuples(retention(monthly_sketches(rows.union(month(2, 400_000, 500_000)).repartition(3)))) == estimates
 
 

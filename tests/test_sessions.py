@@ -38,8 +38,8 @@ def brute_force(toggles: list[tuple], gap_minutes: int) -> list[tuple]:
                 sessions.append([])
             sessions[-1].append(toggle)
     return [
-        (rows[0][1], rows[0][5], rows[-1][5], len(rows), len({row[2:4] for row in rows}), len({row[2:5] for row in rows}))
-        for rows in sessions
+        (own[0][1], own[0][5], own[-1][5], len(own), len({row[2:4] for row in own}), len({row[2:5] for row in own}))
+        for own in sessions
     ]
 
 
@@ -57,7 +57,8 @@ def test_finished_sessions_leave_the_state_and_a_late_toggle_joins_two(cluster,
     assert tuples(sessions.finished(), "session_start", "session_end", "toggles") == apart
     assert tuples(sessions.held(), "user_id") == [(2,)]
 
-    assert run(1, [toggle(5, 30), toggle(1, -30), toggle(6, 470, user=2)]) == [(at(-30), at(60), 4), (at(470), at(500), 2)]
+    joined = run(1, [toggle(5, 30), toggle(1, -30), toggle(6, 470, user=2)])
+    assert joined == [(at(-30), at(60), 4), (at(470), at(500), 2)]
     assert tuples(sessions.finished(), "toggles", "steps_touched") == [(4, 2)]
     assert tuples(sessions.toggles().where("late"), "toggle_id") == [(1,), (5,)]
 
@@ -66,15 +67,18 @@ def test_lateness_repeats_and_a_stop_change_nothing(cluster, tmp_path):
     """One user never pauses for two days. Others pause for just the gap or a microsecond more, one of them in 1969."""
     draw = random.Random(6)
     times = [(0, at(minutes)) for minutes in range(0, 3_000, 10)]
-    times += [(draw.randrange(1, 4), at(10 * draw.randrange(300)) + timedelta(microseconds=draw.randrange(2))) for _ in range(500)]
+    for _ in range(500):
+        times.append((draw.randrange(1, 4), at(10 * draw.randrange(300)) + timedelta(microseconds=draw.randrange(2))))
     times += [(4, datetime(1969, 12, 31, hour, tzinfo=timezone.utc)) for hour in (1, 1, 23)]
-    toggles = [(n, user, draw.randrange(2), draw.choice("aA"), draw.choice("xyz"), time) for n, (user, time) in enumerate(times)]
-    arrivals = sorted(toggles + toggles[::5], key=lambda row: row[5] + timedelta(minutes=draw.choice([0, 0, 40, 2_000])))
+    toggles = [(n, user, *map(draw.choice, [(1, 2), "aA", "xyz"]), time) for n, (user, time) in enumerate(times)]
+    delays = [timedelta(minutes=minutes) for minutes in (0, 0, 40, 2_000)]
+    arrivals = sorted(toggles + toggles[::5], key=lambda row: row[5] + draw.choice(delays))
     for number in range(3):
         deliver(tmp_path, number, arrivals[number * 330 : (number + 1) * 330])
 
     def run() -> list[tuple]:
-        return tuples(jobs.stream_study_sessions(cluster, str(tmp_path), str(tmp_path), gap_minutes=20, wait_minutes=15))
+        folder = str(tmp_path)
+        return tuples(jobs.stream_study_sessions(cluster, folder, folder, gap_minutes=20, wait_minutes=15))
 
     with stopping_at(BatchTable, "write", 6):
         run()

@@ -36,7 +36,8 @@ def numbers(row: tuple) -> set[int]:
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_sums_carry_on_across_slices(cluster, inclusive):
     rows = [(KEYS[number % 8], number, number % 11 - 5) for number in range(400)]
-    summed = running(frame(cluster, "key string, at int, value int", rows), ["key"], ["at"], {"value": F.sum}, inclusive=inclusive)
+    table = frame(cluster, "key string, at int, value int", rows)
+    summed = running(table, ["key"], ["at"], {"value": F.sum}, inclusive=inclusive)
     expected = {}
     for key in set(KEYS):
         own = [row for row in rows if row[0] == key]
@@ -46,7 +47,9 @@ def test_running_sums_carry_on_across_slices(cluster, inclusive):
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"inclusive": False, "tolerance": 7}, {"forward": True}, {"forward": True, "inclusive": False}], ids=str
+    "options",
+    [{}, {"inclusive": False, "tolerance": 7}, {"forward": True}, {"forward": True, "inclusive": False}],
+    ids=str,
 )
 def test_an_event_gets_the_nearest_report_of_its_key(cluster, options):
     draw = random.Random(4)
@@ -60,8 +63,9 @@ def test_an_event_gets_the_nearest_report_of_its_key(cluster, options):
         allowed = [row for row in own if least <= sign * (time - row[0]) <= options.get("tolerance", 999)]
         return min(allowed, key=lambda row: abs(time - row[0]), default=(None, None))
 
-    tables = frame(cluster, "id int, key string, at int", events), frame(cluster, "key string, since int, v int", reports)
-    joined = asof_join(*tables, ["key"], "at", "since", **options)
+    asking = frame(cluster, "id int, key string, at int", events)
+    given = frame(cluster, "key string, since int, value int", reports)
+    joined = asof_join(asking, given, ["key"], "at", "since", **options)
     assert tuples(joined) == [(*event, *nearest(*event[1:])) for event in events]
 
 
@@ -81,7 +85,8 @@ def test_overlapping_pairs_are_found_once_at_any_bin_width(cluster, bin_width):
     others = frame(cluster, SPANS, right).toDF("other", "key", "other_begins", "other_ends", "other_weight")
     pairs = overlap_join(frame(cluster, SPANS, left), others, ["key"], span(), span("other_"), bin_width)
     same_key = [(one, other) for one in left for other in right if one[1] is not None and one[1] == other[1]]
-    assert tuples(pairs, "id", "other") == [(one[0], other[0]) for one, other in same_key if numbers(one) & numbers(other)]
+    overlapping = [(one[0], other[0]) for one, other in same_key if numbers(one) & numbers(other)]
+    assert tuples(pairs, "id", "other") == overlapping
     assert "NestedLoop" not in executed_plan(pairs) and "Cartesian" not in executed_plan(pairs)
 
 
@@ -132,7 +137,7 @@ def test_reported_figures_by_hand(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         dim_paises=[{"country_code": "NI", "country_name": "Nicaragua"}],
-        dim_clientes=[{"customer_id": name, "country_code": code} for name, code in [("A", "NI"), ("A", "CR"), ("B", "ni")]],
+        dim_clientes=[{"customer_id": row[0], "country_code": row[2:]} for row in ("A NI", "A CR", "B ni")],
         fact_kpis_diarios=[
             {"country_code": code, "kpi_date": date(2025, 1, day), "total_portfolio": portfolio, "npl_ratio": ratio}
             for code, day, portfolio, ratio in reports
