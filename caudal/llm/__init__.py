@@ -1,12 +1,6 @@
 """Preparing text for training language models: filtering, deduplication, mixing, scoring and packing.
 
-The operators take documents as a DataFrame with an integer ``doc_id`` and a ``text``. ``queries`` applies each
-of them to the tables of a data folder. Nothing else in the library depends on this package.
+The operators take documents as a DataFrame with an integer ``doc_id`` and a ``text``, or embeddings with an integer
+``vec_id``, a ``label`` and an ``embedding``. ``queries`` applies each of them to the tables of a data folder. Nothing
+else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Code that runs inside tasks travels with them, so that executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -74,6 +74,11 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Values that are laid end to end, as lists of these lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+
+
 def destination_count(spark: SparkSession, entries: int) -> int:
     """Enough destinations to bound each one's entries and to give every shuffle partition work."""
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), -(-entries // ENTRIES_PER_DESTINATION))

@@ -1,5 +1,7 @@
 """The corpus tables, and picking rows of a document table without disturbing its other columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality bigint, toxic bigint",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<float>, label bigint",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
@@ -38,16 +41,16 @@ def join_on(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFra
     return rows.join(keyed, key.eqNullSafe(F.col(name)), how).drop(name)
 
 
-def one_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share a ``doc_id``, the one whose text sorts last. Rows without an id all stay.
+def one_per_id(docs: DataFrame, key: str = "doc_id", order: Sequence[str] = ("text",)) -> DataFrame:
+    """Of rows that share an id, the one that sorts last in ``order``. Rows without an id all stay.
 
     Only the ids are shuffled to find the repeats, so a table that has none is returned as it is.
     """
-    ids = F.col("doc_id")
+    ids = F.col(key)
     counts = docs.where(ids.isNotNull()).groupBy(ids).count()
     repeated = materialize(counts.where(F.col("count") > 1).select(ids))
     if repeated.isEmpty():
         return docs
     place = spare_name(docs, "place")
-    chosen = top_per_key(join_on(docs, ids, repeated, "left_semi"), ["doc_id"], [F.desc("text")], 1, place)
+    chosen = top_per_key(join_on(docs, ids, repeated, "left_semi"), [key], list(map(F.desc, order)), 1, place)
     return join_on(docs, ids, repeated, "left_anti").union(chosen.drop(place))

@@ -1,5 +1,8 @@
 """Column expressions on texts and arrays."""
 
+import string
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,12 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A-Z in lower case and all else as it is. Pure ASCII takes a much faster way."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def words(text: Column | str) -> Column:
     """The words of a text in order; a null text has none."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
@@ -34,6 +43,24 @@ def worded_lines(text: Column | str) -> Column:
     return F.filter(lines(text), lambda line: line.rlike(WORD))
 
 
+def runs(items: Column, closes: Callable[[Column], Column]) -> Column:
+    """The array cut after each item whose number, from 1, ``closes`` a run."""
+
+    def cut(ends: Column) -> Column:
+        def up_to(end: Column, at: Column) -> Column:
+            start = F.coalesce(F.get(ends, at - 1), F.lit(0))
+            return F.slice(items, start + 1, end - start)
+
+        return F.transform(ends, up_to)
+
+    return once(F.filter(F.transform(items, lambda _, at: at + 1), closes), cut)
+
+
+def runs_alike(items: Column, field: str) -> Column:
+    """An array of structs cut wherever their non-null ``field`` changes."""
+    return runs(items, lambda number: ~items[number - 1][field].eqNullSafe(F.get(items, number)[field]))
+
+
 def rank_in(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search; 0 if either is null."""
 

@@ -1,5 +1,6 @@
 """Made-up prose and tables of it."""
 
+import math
 import random
 import re
 import string
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm.corpus import SCHEMAS
-from tests.support import frame
+from tests.support import NAN, frame
 
 _SYLLABLES = ["an", "ber", "ci", "dol", "en", "fu", "gé", "ho", "is", "ka", "lum", "mo", "ne", "or", "pa", "ti"]
 VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in ["", *_SYLLABLES]]
@@ -24,8 +25,12 @@ ODD_TEXTS = [
     "it's a  <|endoftext|> b<|endoftext|>\n\n c 're",
 ]
 
+# Embeddings that are missing, empty, zero, incomplete, not finite or huge.
+ODD_VECTORS = [None, [], [0.0] * 6, *([1.0] * 5 + [last] for last in (None, NAN, -math.inf)), [1e30] * 6]
+
 # Names that the operators use for their own columns.
 CLASHING = ["join_key", "row_key", "KEPT", "kept_lines", "boilerplate", "copies", "size", "place", "row", "site", "a.b"]
+CLASHING += ["address", "shelf", "trees", "key", "member", "vector", "score", "word"]
 
 
 def prose(seed: int, length: int) -> str:
@@ -44,3 +49,8 @@ def documents(spark: SparkSession, rows: list) -> DataFrame:
     """Documents from texts or dicts, numbered from 0 unless they say, with extra columns of clashing names."""
     named = [{"doc_id": at, **(row if isinstance(row, dict) else {"text": row})} for at, row in enumerate(rows)]
     return frame(spark, SCHEMAS["documents"], named).coalesce(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+
+
+def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of id, vector and label, with extra columns of clashing names."""
+    return frame(spark, SCHEMAS["embeddings"], rows).coalesce(3).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
