@@ -6,6 +6,7 @@ from caudal.llm import queries
 main(
     jobs=[
         queries.quality_verdicts,
+        queries.boilerplate_free_pages,
         queries.boilerplate_free_texts,
         queries.near_duplicate_classes,
         queries.document_fingerprints,
@@ -15,5 +16,8 @@ main(
         queries.token_counts,
         queries.packed_pieces,
         queries.chat_samples,
+        queries.spelling_variants,
+        queries.hard_negatives,
+        queries.semantic_duplicate_classes,
     ]
 )

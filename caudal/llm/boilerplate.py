@@ -8,6 +8,7 @@ site nor a common line gathers in one place.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.functions.values import once
 from caudal.llm.corpus import join_on, spare_name
 from caudal.llm.expressions import is_among, lines, worded_lines
 from caudal.operators.combine import lookup
@@ -16,6 +17,17 @@ from caudal.sources.storage import materialize
 BOILERPLATE_RATIO = 0.01
 MIN_PAGES = 3
 
+# The parts of a page that are not shown, the tags that begin or end a line, and any other tag.
+_UNSEEN = r"(?is)<(script|style|title)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+_BREAKS = r"(?i)</?(?:article|aside|blockquote|br|div|footer|h[1-6]|header|li|main|nav|ol|p|pre|section|tr|ul)\b[^<>]*>"
+_TAG = r"<[A-Za-z/!][^<>]*>"
+
+
+def shown_lines(html: Column | str) -> Column:
+    """A page without its markup, with a line for each block, so that menus and footers are lines of their own."""
+    broken = F.regexp_replace(F.regexp_replace(html, _UNSEEN, ""), _BREAKS, "\n")
+    return F.btrim(F.regexp_replace(F.regexp_replace(broken, _TAG, ""), "\n{2,}", "\n"), F.lit("\n"))
+
 
 def boilerplate_lines(
     pages: DataFrame, site: Column, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
@@ -37,8 +49,31 @@ def boilerplate_lines(
     return shares.where(F.col("pages") / F.col("site_pages") > ratio)
 
 
+def _with_lists(pages: DataFrame, site: Column, found: DataFrame, name: str) -> DataFrame:
+    """Add to each page the sorted hashes of the lines ``found`` for its site."""
+    per_site = materialize(found.groupBy("site").agg(F.sort_array(F.collect_list("line_hash")).alias(name)))
+    return join_on(pages, site, per_site, "left")
+
+
+def _beside_original_text(pages: DataFrame, site: Column, found: DataFrame, min_pages: int) -> DataFrame:
+    """Those of the lines ``found`` that are on ``min_pages`` pages which keep at least half their text without any."""
+    listed = _with_lists(pages.select(site.alias("site"), "text"), F.col("site"), found, "listed")
+    repeated = F.filter(lines("text"), lambda line: is_among(F.col("listed"), F.xxhash64(line)))
+
+    def hashes_if_minor(cut: Column) -> Column:
+        is_minor = 2 * F.length(F.array_join(cut, "")) <= F.length("text")
+        return F.when(is_minor, F.array_distinct(F.transform(cut, lambda line: F.xxhash64(line))))
+
+    beside = listed.select("site", F.explode(once(repeated, hashes_if_minor)).alias("line_hash"))
+    return beside.groupBy("site", "line_hash").count().where(F.col("count") >= min_pages)
+
+
 def remove_boilerplate(
-    pages: DataFrame, site: Column, ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    site: Column,
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Every row with the boilerplate cut from its ``text``, and the number of lines cut as ``n_removed_lines``.
 
@@ -47,14 +82,19 @@ def remove_boilerplate(
     nothing but boilerplate becomes empty. Repeated rows are each returned, ids play no part, and an empty table gives
     no rows. Other columns pass through, but one named ``n_removed_lines`` is replaced.
 
+    The paragraphs of an article that is posted again with small changes are frequent lines too, and would go from every
+    copy. With ``spare_copies`` a line only goes if ``min_pages`` of its pages are mostly text of their own. The article
+    then stays whole, for near-duplicate removal to keep one copy of.
+
     A site's list of boilerplate doesn't grow with the site: it is shorter than its mean page's lines over ``ratio``.
     It is searched by bisection, so very long pages are no trouble.
     """
     listed, kept = spare_name(pages, "boilerplate"), spare_name(pages, "kept_lines")
     found = boilerplate_lines(pages, site, ratio, min_pages)
-    per_site = materialize(found.groupBy("site").agg(F.sort_array(F.collect_list("line_hash")).alias(listed)))
+    if spare_copies:
+        found = _beside_original_text(pages, site, found, min_pages)
     return (
-        join_on(pages, site, per_site, "left")
+        _with_lists(pages, site, found, listed)
         .withColumn(kept, F.filter(lines("text"), lambda line: ~is_among(F.col(listed), F.xxhash64(line))))
         .withColumns(
             {

@@ -133,7 +133,7 @@ def pack_documents(
 
     A null or empty text is just the end id. Rows with repeated or null ids are each packed, other columns are
     ignored, and an empty table gives no rows. Tasks take their documents in order, so a retried one packs alike.
-    Sequence ids are unique but have gaps.
+    Sequence ids are unique but have gaps. A very long text is encoded whole, within one task.
     """
     if min(capacity, least_gap) < 1:
         raise ValueError("capacity and least_gap must be at least 1")

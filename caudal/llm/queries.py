@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.llm.boilerplate import remove_boilerplate
+from caudal.llm.boilerplate import remove_boilerplate, shown_lines
 from caudal.llm.chat import rotate_perspectives
 from caudal.llm.corpus import read_corpus
 from caudal.llm.encoders import load_encoder
 from caudal.llm.fingerprints import fingerprint_documents
 from caudal.llm.language_model import fit_language_model, score_documents
 from caudal.llm.mixing import Mix, plan_mix
+from caudal.llm.negatives import Mining, mine_hard_negatives
 from caudal.llm.packing import ID_BYTES, pack_documents
 from caudal.llm.quality import judge_quality
+from caudal.llm.semantic_duplicates import IndexSettings, embedding_classes
 from caudal.llm.similarity import similarity_classes
+from caudal.llm.spelling import SpellingRules, group_spellings, letter_runs
 from caudal.llm.token_counts import count_tokens
-from caudal.llm.urls import ALLOW, BLOCK, Rule, judge_urls, path_of
+from caudal.llm.urls import ALLOW, BLOCK, Rule, host_of, judge_urls, path_of
 from caudal.operators.combine import lookup
+from caudal.sources.storage import materialize
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+ANCHOR_EVERY = 100
 TRAINING_MIX = Mix(weights=(1, 2, 3), max_repeats=3)
 
 URL_RULES = (
@@ -54,6 +59,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_documents(read_corpus(spark, data_dir))
 
 
+def boilerplate_free_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from the text of every crawled page the lines that its host repeats."""
+    pages = read_corpus(spark, data_dir, "pages")
+    texts = pages.select("page_id", host_of("url").alias("host"), shown_lines("html").alias("text"))
+    return remove_boilerplate(materialize(texts), F.col("host"))
+
+
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from every document the lines that its site repeats. A document's site is its source."""
     cleaned = remove_boilerplate(read_corpus(spark, data_dir), F.col("source"))
@@ -98,3 +110,22 @@ def chat_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation once for each participant, with the spans to train on."""
     samples = rotate_perspectives(read_corpus(spark, data_dir, "conversations"))
     return samples.withColumn("n_messages", F.size("messages").cast("long")).drop("messages")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str, *, rules: SpellingRules = SpellingRules()) -> DataFrame:
+    """Give every longer word of the documents the much more frequent spelling that it is a variant of."""
+    return group_spellings(letter_runs(read_corpus(spark, data_dir), rules.min_length), rules)
+
+
+def hard_negatives(
+    spark: SparkSession, data_dir: str, *, anchor_every: int = ANCHOR_EVERY, mining: Mining = Mining()
+) -> DataFrame:
+    """Find positives and hard negatives among all embeddings for those whose id is a multiple of ``anchor_every``."""
+    return mine_hard_negatives(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0, mining)
+
+
+def semantic_duplicate_classes(
+    spark: SparkSession, data_dir: str, *, index: IndexSettings = IndexSettings()
+) -> DataFrame:
+    """Give every embedding the class of those of its label that are linked with it by a cosine of 0.93 or more."""
+    return embedding_classes(read_corpus(spark, data_dir, "embeddings"), settings=index)

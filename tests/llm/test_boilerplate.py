@@ -1,13 +1,20 @@
 """Lines go by their share of their own site's pages."""
 
+import random
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from caudal.llm.boilerplate import remove_boilerplate
+from caudal.llm.corpus import SCHEMAS
 from caudal.llm.expressions import rank_in
+from caudal.llm.queries import boilerplate_free_pages
 from caudal.llm.urls import host_of
+from caudal.sources.tables import table_path
 from tests.llm.support import documents
-from tests.support import frame, records, tuples
+from tests.support import arrow_table, frame, records, tuples
 
 LONG = "\n".join(f"line {number}" for number in range(20_000))
 
@@ -57,3 +64,20 @@ def test_binary_search_at_every_length(spark):
     cases = [(list(range(0, 2 * length, 2)), value) for length in range(10) for value in range(-1, 20)]
     ranks = frame(spark, "numbers array<int>, value int", cases).select("*", rank_in(F.col("numbers"), F.col("value")))
     assert all(rank == sum(number <= value for number in numbers) for numbers, value, rank in tuples(ranks))
+
+
+def test_crawled_pages_match_counting_lines_host_by_host(spark, tmp_path):
+    """The pages are made up for the test."""
+    draw, shown = random.Random(1), []
+    for number in range(900):
+        lines = [f"own {number}", *(f"notice {int(draw.paretovariate(0.6))}" for _ in range(4))]
+        shown.append((draw.choice(["big.test"] * 6 + ["BIG.test", "small.test", ""]), lines))
+    markup = "<title>t</title><script>'</p>'</script><!-- <p>x --><ul><li><b>{}</b></li></ul>"
+    pages = [(n, host and f"http://{host}/", markup.format("<br>".join(own))) for n, (host, own) in enumerate(shown)]
+    pq.write_table(arrow_table(SCHEMAS["pages"], [*pages, (900, "x://none", None)]), table_path(str(tmp_path), "pages"))
+
+    totals = Counter(host.lower() for host, _ in shown)
+    seen = Counter((host.lower(), line) for host, lines in shown for line in set(lines))
+    cut = {key for key, count in seen.items() if count >= 3 and count / totals[key[0]] > 0.01}
+    expected = ["\n".join(line for line in lines if (host.lower(), line) not in cut) for host, lines in shown]
+    assert tuples(boilerplate_free_pages(spark, str(tmp_path)), "page_id", "text") == list(enumerate([*expected, None]))

@@ -35,6 +35,10 @@ EVERYTHING = [
     queries.source_mix,
     queries.language_model_scores,
     queries.chat_samples,
+    queries.boilerplate_free_pages,
+    queries.spelling_variants,
+    queries.hard_negatives,
+    queries.semantic_duplicate_classes,
 ]
 
 
