@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.expressions import or_empty
@@ -28,6 +28,9 @@ class ChatTemplate:
     end: str = "<|im_end|>"
     system_speakers: Sequence[str] = ("system",)
 
+    def takes_part(self, speaker: Column) -> Column:
+        return speaker.isNotNull() & ~speaker.isin(list(self.system_speakers))
+
     def defused(self, text: Column) -> Column:
         """The text with a space put into every marker that it quotes, so that no message can forge a turn."""
         markers = "|".join(re.escape(marker) for marker in (self.start, self.end))
@@ -41,23 +44,11 @@ class ChatTemplate:
         return F.concat(message["content"], F.lit(self.end))
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The different ``turns`` of each conversation in order, ``turns_per_part`` of them to a ``part``.
-
-    A turn's rank decides its part. Where all rows fit into the first part anyway, no ranks need to be computed.
-    """
-    sizes = turns.groupBy("conv_id").count()
-    lengthy = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
-    fitting = lookup(turns, lengthy, ["conv_id"], "left_anti", nulls_match=True)
-    others = lookup(turns, lengthy, ["conv_id"], "left_semi", nulls_match=True).distinct()
-    ranked = number_rows(others, "rank", [F.asc_nulls_last("turn"), "speaker", "content"], by=["conv_id"])
-    part = F.floor((F.col("rank") - 1) / turns_per_part)
+def _gathered(turns: DataFrame, part: Column) -> DataFrame:
+    """The different ``turns`` of each ``part`` of a conversation, in order."""
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "speaker", "content")
-    return (
-        stack([fitting.withColumn("part", F.lit(0)), ranked.withColumn("part", part)])
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-    )
+    parts = turns.groupBy("conv_id", part.cast("long").alias("part"))
+    return parts.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
 
 
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
@@ -72,52 +63,79 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
     return F.aggregate(messages, F.struct(F.lit(0).alias("position"), none_yet.alias("spans")), advance)["spans"]
 
 
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Replace the ``turns`` of each row by what its ``perspective`` makes of them."""
+
+    def message(turn: Column) -> Column:
+        who = turn["speaker"]
+        role = F.when(who.isin(list(template.system_speakers)), "system")
+        role = role.when(who == F.col("perspective"), "assistant").otherwise("user")
+        name = F.regexp_replace(template.defused(F.coalesce(who, F.lit(UNKNOWN_SPEAKER))), r"\s", "_")
+        named = F.when(role == "user", name)
+        return F.struct(role.alias("role"), named.alias("name"), turn["content"].alias("content"))
+
+    def written(one: Column) -> Column:
+        return F.concat(template.header(one), template.body(one), F.lit("\n"))
+
+    return (
+        parts.withColumn("messages", F.transform("turns", message))
+        .withColumn("text", F.array_join(F.transform("messages", written), ""))
+        .withColumn("loss_spans", _loss_spans(F.col("messages"), template))
+        .drop("turns")
+    )
+
+
+def _in_one_row(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    participants = F.filter(F.array_distinct("turns.speaker"), lambda who: template.takes_part(who))
+    samples = _gathered(turns, F.lit(0)).withColumn("perspective", F.explode_outer(participants))
+    return _rendered(samples, template).withColumns({"n_parts": F.lit(1), "text_offset": F.lit(0)})
+
+
+def _in_parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """Every part is rendered for all who take part anywhere in the conversation. Only lengths are added up in order."""
+    ranked = number_rows(turns.distinct(), "rank", [F.asc_nulls_last("turn"), "speaker", "content"], by=["conv_id"])
+    speaking = turns.where(template.takes_part(F.col("speaker")))
+    participants = speaking.select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    parts = _gathered(ranked, F.floor((F.col("rank") - 1) / turns_per_part))
+    segments = materialize(_rendered(lookup(parts, participants, ["conv_id"], nulls_match=True), template))
+
+    sample, place = Window.partitionBy("conv_id", "perspective"), ["conv_id", "perspective", "part"]
+    offsets = segments.select(*place, F.length("text").alias("length")).select(
+        *place,
+        F.count("*").over(sample).alias("n_parts"),
+        (F.sum("length").over(sample.orderBy("part")) - F.col("length")).alias("text_offset"),
+    )
+    return lookup(segments, offsets, place, nulls_match=True)
+
+
 def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """One sample per conversation and participant, the ``perspective``.
+    """The whole of each conversation, rendered once for every participant, the ``perspective``.
 
     A sample has its ``messages`` (role, name, content), their rendered ``text``, and as mask the ``loss_spans``:
-    start and length in code points of each assistant message with its end marker.
+    start and length in code points of each assistant message with its end marker, within the row's text.
 
-    ``turns`` needs ``conv_id``, ``turn``, ``text`` and the ``speaker`` column; others are ignored. A conversation
-    of over ``turns_per_part`` different turns continues in further samples, numbered by ``part``, each rendered for
-    those who speak in it. No turn is dropped and no text is cut, yet no task holds a whole endless conversation.
+    ``turns`` needs ``conv_id``, ``turn``, ``text`` and the ``speaker`` column; others are ignored. So that no task
+    holds an endless conversation, a sample of over ``turns_per_part`` different turns takes ``n_parts`` rows. They are
+    not samples of their own: joined in the order of ``part``, each at its ``text_offset``, they are exactly the one
+    rendering. No turn is dropped and no text is cut.
 
     Repeated rows count once, and turn numbers only give the order. Turns with one number are ordered by speaker and
     text, and unnumbered ones end the conversation. A null text is empty, and a null id is a conversation. A null
-    speaker appears as the user ``unknown`` and gets no sample. A part without participants gives one sample with a
-    null perspective and nothing marked. An empty table gives no rows.
+    speaker appears as the user ``unknown`` and gets no sample. A conversation without participants gives one sample
+    with a null perspective and nothing marked. An empty table gives no rows.
     """
-
-    def instructs(who: Column) -> Column:
-        return who.isin(list(template.system_speakers))
-
-    def message(turn: Column) -> Column:
-        who = turn["speaker"]
-        role = F.when(instructs(who), "system").when(who == F.col("perspective"), "assistant").otherwise("user")
-        name = F.regexp_replace(template.defused(F.coalesce(who, F.lit(UNKNOWN_SPEAKER))), r"\s", "_")
-        named = F.when(role == "user", name)
-        return F.struct(role.alias("role"), named.alias("name"), turn["content"].alias("content"))
-
-    def rendered(one: Column) -> Column:
-        return F.concat(template.header(one), template.body(one), F.lit("\n"))
-
     spoken = turns.select(
         "conv_id",
         "turn",
         F.col(speaker).cast("string").alias("speaker"),
         template.defused(or_empty("text")).alias("content"),
     )
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda who: who.isNotNull() & ~instructs(who))
-    return (
-        _parts(spoken, turns_per_part)
-        .withColumn("perspective", F.explode_outer(participants))
-        .withColumn("messages", F.transform("turns", message))
-        .withColumn("text", F.array_join(F.transform("messages", rendered), ""))
-        .withColumn("loss_spans", _loss_spans(F.col("messages"), template))
-        .drop("turns")
-    )
+    lengthy = materialize(spoken.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    fitting = lookup(spoken, lengthy, ["conv_id"], "left_anti", nulls_match=True)
+    others = lookup(spoken, lengthy, ["conv_id"], "left_semi", nulls_match=True)
+    return stack([_in_one_row(fitting, template), _in_parts(others, template, turns_per_part)])

@@ -90,3 +90,26 @@ def test_parts_are_full_and_in_order_across_gaps_ties_and_repeats(cluster):
     turns = [(number, "ana", text) for number, text in zip([0, 50, 50, 50, 50, 900, None], "abcdefg", strict=True)]
     parts = [(0, "ana", ["a", "b", "c"]), (1, "ana", ["d", "e", "f"]), (2, "ana", ["g"])]
     assert dialogues(cluster, turns * 2, turns_per_part=3) == parts
+
+
+def plain_rendering(turns: list[tuple], perspective: str) -> tuple[str, list[tuple]]:
+    text, spans = "", []
+    for _, speaker, content in turns:
+        role = {"system": "system", perspective: "assistant"}.get(speaker, f"user name={speaker}")
+        text += f"<|im_start|>{role}\n"
+        spans += [(len(text), len(content + END))] * (speaker == perspective)
+        text += f"{content}{END}\n"
+    return text, spans
+
+
+@pytest.mark.parametrize("length", [512, 513, 1_100])
+def test_a_long_dialogue_equals_its_plain_rendering_for_each_participant(spark, length):
+    """One participant speaks only at the start and one only at the very end."""
+    speakers = ["system", "early", *(["ana", "bo"] * length)[: length - 3], "late"]
+    turns = [(number, speaker, f"turn {number} 😀") for number, speaker in enumerate(speakers)]
+    rows = records(rotate_perspectives(frame(spark, SCHEMAS["conversations"], [(1, *turn) for turn in turns])))
+    for perspective in ("early", "ana", "bo", "late"):
+        parts = sorted((row for row in rows if row["perspective"] == perspective), key=lambda row: row["part"])
+        spans = [(row["text_offset"] + span["start"], span["length"]) for row in parts for span in row["loss_spans"]]
+        assert ("".join(row["text"] for row in parts), spans) == plain_rendering(turns, perspective)
+        assert {row["n_parts"] for row in parts} == {len(parts)}
