@@ -6,13 +6,12 @@ about every fourth. Since those ends depend on content and not on position, inse
 section and leaves all later ones as they were.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.values import once
-from caudal.llm.expressions import lines
+from caudal.llm.corpus import spare_name
+from caudal.llm.expressions import lines, runs, runs_alike
 from caudal.operators.combine import lookup, stack
 from caudal.sources.storage import materialize
 
@@ -33,25 +32,12 @@ def _section(leaves: Column) -> Column:
     return F.struct(_node_hash("section", leaves["hash"]).alias("hash"), leaves.alias("paragraphs"))
 
 
-def _runs(items: Column, closes: Callable[[Column], Column]) -> Column:
-    """The array cut after each item whose number, from 1, ``closes`` a run."""
-
-    def cut(ends: Column) -> Column:
-        def up_to(end: Column, at: Column) -> Column:
-            start = F.coalesce(F.get(ends, at - 1), F.lit(0))
-            return F.slice(items, start + 1, end - start)
-
-        return F.transform(ends, up_to)
-
-    return once(F.filter(F.transform(items, lambda _, at: at + 1), closes), cut)
-
-
 def _sections(leaves: Column) -> Column:
     def closes(number: Column) -> Column:
         leaf = leaves[number - 1]
         return (number == F.size(leaves)) | (leaf["chars"] == 0) | (leaf["hash"] < _SECTION_ENDS_BELOW)
 
-    return F.transform(_runs(leaves, closes), _section)
+    return F.transform(runs(leaves, closes), _section)
 
 
 def merkle_tree(text: Column | str) -> Column:
@@ -96,7 +82,7 @@ def _unmatched(nodes: Column) -> Column:
     """The nodes whose hash only one version has. They start with ``hash`` and ``is_new``, so sorting pairs them up."""
 
     def among(ordered: Column) -> Column:
-        alike = _runs(ordered, lambda number: ~ordered[number - 1]["hash"].eqNullSafe(F.get(ordered, number)["hash"]))
+        alike = runs_alike(ordered, "hash")
         return F.flatten(F.filter(alike, lambda run: run[0]["is_new"] == F.element_at(run, -1)["is_new"]))
 
     return once(F.sort_array(nodes), among)
@@ -142,6 +128,25 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", merkle_tree("text").alias("tree")).withColumn("fingerprint", F.col("tree.root"))
 
 
+def compare_versions(docs: DataFrame, *versions: str) -> DataFrame:
+    """Hold each row's ``text`` against the other text columns named in ``versions``, without any shuffle.
+
+    This adds the text's ``fingerprint``, and for a version ``v`` the columns ``v_fingerprint``, ``near_v`` (their
+    ``likeness``), ``first_v_paragraph`` (the ``first_edit``) and ``v_paragraphs`` (the ``edited_paragraphs``). Columns
+    of those names are replaced and all others pass through. A null text is empty, texts are read whole however long,
+    rows are each returned whatever their ids, and an empty table gives no rows.
+    """
+    trees = spare_name(docs, "trees")
+    own, found = F.col(trees)[0], {}
+    for number, name in enumerate(versions, start=1):
+        other = F.col(trees)[number]
+        found[f"{name}_fingerprint"], found[f"near_{name}"] = other["root"], likeness(own, other)
+        found[f"first_{name}_paragraph"] = first_edit(own, other)
+        found[f"{name}_paragraphs"] = edited_paragraphs(own, other)
+    built = docs.withColumn(trees, F.transform(F.array("text", *versions), lambda text: merkle_tree(text)))
+    return built.withColumns({"fingerprint": own["root"], **found}).drop(trees)
+
+
 def _on_one_side(nodes: DataFrame) -> DataFrame:
     """The nodes whose hash the other version of their document doesn't have."""
     sides = nodes.groupBy("doc_id", "hash").agg(F.bool_or("is_new").alias("new"), F.bool_and("is_new").alias("only"))

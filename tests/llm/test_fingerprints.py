@@ -1,11 +1,13 @@
 """Roots test equality, and branches locate edits."""
 
+import random
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from caudal.llm.fingerprints import (
+    compare_versions,
     edited_paragraphs,
     fingerprint_documents,
     first_edit,
@@ -83,3 +85,17 @@ def test_two_trees_in_a_row_give_the_same_edits_as_two_tables(spark):
     assert [len(row["edits"]) for row in records(found.orderBy("doc_id"))] == [5, 0, 0, 2]
     before, after = (fingerprint_documents(documents(spark, list(texts))) for texts in zip(*cases, strict=True))
     assert tuples(found.select("doc_id", F.inline("edits"))) == tuples(locate_edits(before, after))
+
+
+def test_comparing_versions_matches_plain_sets_of_paragraphs(spark):
+    def plain_likeness(*texts: str | None) -> float:
+        one, other = (set((text or "").split("\n")) for text in texts)
+        return sum(len(line) + 1 for line in one & other) / sum(len(line) + 1 for line in one | other)
+
+    draw, long = random.Random(1), "\n".join(f"line {number}" for number in range(20_000))
+    texts = [*ODD_TEXTS, long, f"{long} edited", *("\n".join(draw.choices(PARAGRAPHS[:9], k=6)) for _ in range(40))]
+    pairs = [*zip(texts, texts[1:], strict=False), (None, ""), (None, "")]
+    docs = documents(spark, [{"doc_id": None, "n_chars": n, "text": a, "source": b} for n, (a, b) in enumerate(pairs)])
+    compared = compare_versions(docs, "source")
+    found = tuples(compared, "n_chars", "fingerprint", "source_fingerprint", "near_source", "trees")
+    assert [row[1:] for row in found] == [(*map(plain_root, pair), plain_likeness(*pair), "extra") for pair in pairs]
