@@ -1,6 +1,8 @@
 """Listing folders and keeping small notes on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +68,12 @@ class Files:
         self._system.mkdirs(self._path(name))
         self._system.deleteOnExit(self._path(name))
         return f"{self._folder}/{name}"
+
+    @contextmanager
+    def passing_folder(self) -> Iterator[str]:
+        """Make such a folder for the length of a block only."""
+        made = self.make_temporary_folder()
+        try:
+            yield made
+        finally:
+            self._system.delete(self._new_path(made), True)

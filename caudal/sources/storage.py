@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from urllib.parse import unquote
 
@@ -19,6 +20,8 @@ from caudal.sources.tables import no_rows
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 @cache
 def _local_folder() -> str:
@@ -89,8 +92,19 @@ def _scratch_folder(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path in the shared folder, for a table that lasts as long as the application."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """A new path in the shared folder, for a table that lasts as long as the application or ``passing_scratch``."""
+    return f"{_passing_folder.get() or _scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """The intermediate tables that this thread makes within the block are removed at its end."""
+    with Files(spark, shared_folder(spark)).passing_folder() as folder:
+        outer = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,14 @@ from caudal.plans.nights import NightLog
 from caudal.sources.history import History
 from caudal.sources.landing import land_lines, read_landed
 from caudal.sources.records import HEADER, parse_lines
-from caudal.sources.storage import materialize, read_stored, replace_table, restate_partitions, shared_folder
+from caudal.sources.storage import (
+    materialize,
+    passing_scratch,
+    read_stored,
+    replace_table,
+    restate_partitions,
+    shared_folder,
+)
 from caudal.sources.tables import conform
 from tests.support import NAN, executed_plan, frame, session_with, tuples
 
@@ -43,6 +51,14 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_only_the_tables_made_in_passing_are_removed(spark):
+    before = materialize(spark.range(1))
+    with passing_scratch(spark):
+        passing = materialize(before)
+    tables = before, passing, materialize(before)
+    assert [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in tables] == [True, False, True]
+
+
 def test_replacing_a_table_drops_old_partitions_whatever_the_session_says(spark, tmp_path):
     session = session_with(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     replace_table(frame(session, DATED, [(MARCH, 1)]), str(tmp_path), ["day"])
