@@ -23,6 +23,9 @@ from caudal.sources.storage import materialize
 WINDOW_WORDS = 5
 SYMBOLS = "[#*$%&|<>]"
 
+# Who a document's peers are, from the closest circle to the widest.
+_CIRCLES = {"of_source": ["lang", "source"], "of_language": ["lang"], "of_corpus": []}
+
 
 @dataclass(frozen=True)
 class Signal:
@@ -124,16 +127,17 @@ def sketch_signals(statistics: DataFrame, rules: QualityRules = QualityRules())
 
 
 def _quartiles(signal_sketches: DataFrame, min_peers: int) -> DataFrame:
-    """A map from signal to quartiles for each source of a language, and ``pooled`` for each language."""
-    peers = ["lang", "source", "pooled"]
-    levels = [
-        signal_sketches.withColumn("pooled", F.lit(False)),
-        signal_sketches.drop("source").withColumn("pooled", F.lit(True)),
+    """A map from signal to quartiles for each group of peers that is large enough, and for the whole corpus."""
+    peers = ["lang", "source", "circle"]
+    circles = [
+        signal_sketches.select(*by, "signal", "bucket", "count", F.lit(name).alias("circle"))
+        for name, by in _CIRCLES.items()
     ]
-    merged = sketches.merge(stack(levels), [*peers, "signal"])
+    merged = sketches.merge(stack(circles), [*peers, "signal"])
     found = sketches.quantiles(merged, [*peers, "signal"], {"lower": 0.25, "median": 0.5, "upper": 0.75})
     entries = F.collect_list(F.struct("signal", F.struct("lower", "median", "upper")))
-    return found.where(F.col("count") >= min_peers).groupBy(*peers).agg(F.map_from_entries(entries).alias("quartiles"))
+    enough = (F.col("count") >= min_peers) | (F.col("circle") == "of_corpus")
+    return found.where(enough).groupBy(*peers).agg(F.map_from_entries(entries).alias("quartiles"))
 
 
 def _outlying(signal: Signal, quartiles: Column, reach: float) -> Column:
@@ -145,23 +149,22 @@ def _outlying(signal: Signal, quartiles: Column, reach: float) -> Column:
     return too_high | (signal.value() < lower - margin) if signal.two_sided else too_high
 
 
-def _verdicts(statistics: DataFrame, stored: DataFrame, rules: QualityRules, earlier: DataFrame | None) -> DataFrame:
-    """Join rows of statistics with the quartiles of the ``stored`` ones, and judge them."""
-    signal_sketches = sketch_signals(stored, rules)
+def _verdicts(statistics: DataFrame, rules: QualityRules, earlier: DataFrame | None) -> DataFrame:
+    """Store the statistics, join them with the quartiles of their peers, and judge them."""
+    joined = materialize(statistics)
+    signal_sketches = sketch_signals(joined, rules)
     if earlier is not None:
         signal_sketches = signal_sketches.unionByName(earlier)
     quartiles = materialize(_quartiles(signal_sketches, rules.min_peers))
-    of_source = quartiles.where(~F.col("pooled")).select("lang", "source", F.col("quartiles").alias("of_source"))
-    of_language = quartiles.where("pooled").select("lang", F.col("quartiles").alias("of_language"))
-    joined = lookup(statistics, of_source, ["lang", "source"], nulls_match=True)
-    joined = lookup(joined, of_language, ["lang"], nulls_match=True)
+    for name, by in _CIRCLES.items():
+        own = quartiles.where(F.col("circle") == name).select(*by, F.col("quartiles").alias(name))
+        joined = lookup(joined, own, by, nulls_match=True) if by else joined.withColumn(name, own.scalar())
 
-    peers = F.coalesce("of_source", "of_language")
-    broken = [F.when(_outlying(signal, peers, rules.reach), signal.name) for signal in rules.signals]
+    broken = [F.when(_outlying(signal, F.coalesce(*_CIRCLES), rules.reach), signal.name) for signal in rules.signals]
     return (
         joined.withColumns({"base_failed": _fails_base(rules), "outlying": F.concat_ws(",", *broken)})
         .withColumn("kept", ~F.col("base_failed") & (F.col("outlying") == ""))
-        .drop("of_source", "of_language")
+        .drop(*_CIRCLES)
     )
 
 
@@ -171,13 +174,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), earlier
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored. ``earlier`` takes stored
     results of ``sketch_signals``, so that a new crawl is judged together with those before it.
 
-    A source with too few peers is judged by the merged sketches of its language, and a language with too few by the
-    base rules alone. A null language or source is a group of its own. Null and empty texts fail the base rules.
+    A source with too few peers is judged by the merged sketches of its language, and a language with too few by those
+    of the whole corpus. A null language or source is a group of its own. Null and empty texts fail the base rules.
     A value right on a fence passes. Rows with repeated or null ids are each counted and judged, texts are read whole
     however long, and an empty table gives no rows.
     """
-    statistics = materialize(text_statistics(docs))
-    return _verdicts(statistics, statistics, rules, earlier)
+    return _verdicts(text_statistics(docs), rules, earlier)
 
 
 def filter_quality(
@@ -185,10 +187,7 @@ def filter_quality(
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged.
 
-    The texts are measured a second time where they lie. A list of rejected rows would grow with the corpus, and
-    joining it would shuffle all the texts.
+    The texts are measured once and stored beside their statistics. A list of rejected rows would grow with the corpus,
+    and joining it would shuffle all the texts.
     """
-    measured = text_statistics(docs, row=F.struct("*"))
-    judged = _verdicts(measured, materialize(text_statistics(docs)), rules, earlier)
-    # A plain filter would be pushed below the measuring and repeat it for every condition.
-    return judged.select(F.inline(F.when(F.col("kept"), F.array("row"))))
+    return _verdicts(text_statistics(docs, row=F.struct("*")), rules, earlier).where("kept").select("row.*")

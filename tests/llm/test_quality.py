@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
+from statistics import median_low
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from caudal.llm import sketches
-from caudal.llm.quality import filter_quality, judge_quality, sketch_signals, text_statistics
+from caudal.llm.quality import SIGNALS, filter_quality, judge_quality, sketch_signals, text_statistics
 from tests.llm.support import ODD_TEXTS, documents, prose, split_words
 from tests.support import executed_plan, frame, records, tuples
 
@@ -56,7 +57,8 @@ CASES = {
     "symbols among prose": ({"text": with_symbols(100), "lang": "en", "source": "news"}, False),
     "symbols among their like": ({"text": with_symbols(101), "lang": "en", "source": None}, True),
     "small source, judged by its language": ({"text": with_symbols(102), "lang": "en", "source": "tiny"}, False),
-    "language without peers": ({"text": with_symbols(103), "lang": None, "source": "news"}, True),
+    "small language, judged by all": ({"text": with_symbols(103), "lang": None, "source": "news"}, False),
+    "prose in a small language": ({"text": prose(109, 100), "lang": None, "source": "news"}, True),
     "shouting": ({"text": prose(104, 100).upper(), "lang": "en", "source": "news"}, False),
     "nine words": ({"text": prose(105, 9), "lang": "en", "source": "news"}, False),
     "ten words": ({"text": prose(106, 10), "lang": "en", "source": "news"}, True),
@@ -89,5 +91,34 @@ def test_filtering_uses_earlier_sketches_and_tells_rows_with_one_id_apart(spark)
     docs = documents(spark, rows)
     kept = filter_quality(docs, earlier=sketch_signals(text_statistics(documents(spark, PEERS))))
     assert kept.columns == docs.columns
-    assert "SortMergeJoin" not in executed_plan(kept) and executed_plan(kept).count("xxhash64") == 1
+    assert "SortMergeJoin" not in executed_plan(kept) and "regexp" not in executed_plan(kept)
     assert tuples(kept, "doc_id", "text", "KEPT") == [(doc_id, good["text"], "extra") for doc_id in (None, None, 7, 7)]
+
+
+def test_verdicts_match_fences_from_exact_quartiles(spark):
+    """The sketch may decide otherwise only for a value within its error of a fence."""
+    draw = random.Random(2)
+    origins = [("en", "news")] * 60 + [("en", "forum")] * 40 + [("en", "tiny")] * 8 + [("fr", None)] * 12
+    rows = [
+        {"lang": lang, "source": source, "text": prose(n, draw.randrange(8, 200)).replace(" ", "# ", symbols)}
+        for n, (lang, source) in enumerate(origins)
+        for symbols in [draw.randrange(40) if source == "forum" or n % 6 == 0 else 0]
+    ]
+    judged = records(judge_quality(documents(spark, rows)))
+    sound = [row for row in judged if row["n_words"] >= 10]
+
+    def within_fences(row: dict, leeway: float) -> bool:
+        language = [peer for peer in sound if peer["lang"] == row["lang"]]
+        source = [peer for peer in language if peer["source"] == row["source"]]
+        peers = next((circle for circle in (source, language) if len(circle) >= 30), sound)
+        scatter = max(median_low(peer["n_words"] for peer in peers) / row["n_words"], 1) ** 0.5
+        for signal in SIGNALS:
+            own, *others = (one[signal.part] / one[signal.whole] for one in [row, *peers])
+            lower, upper = np.quantile(others, [0.25, 0.75], method="inverted_cdf")
+            margin = leeway * 6 * scatter * max(upper - lower, signal.least_spread)
+            if own > upper + margin or (signal.two_sided and own < lower - margin):
+                return False
+        return True
+
+    assert all(within_fences(row, 0.97) <= row["kept"] <= within_fences(row, 1.03) for row in sound)
+    assert 5 < sum(not row["kept"] for row in sound) < 30
