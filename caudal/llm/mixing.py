@@ -9,13 +9,14 @@ which keeps the words taken within one longest document of the target.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.corpus import join_on, spare_name
 from caudal.llm.expressions import WORD, occurrences
+from caudal.llm.shelves import Shelves
 from caudal.operators.combine import lookup
 from caudal.operators.numbering import number_rows
+from caudal.operators.running import running
 from caudal.sources.storage import materialize
 
 # Expected copies are added as decimals, so that sums don't depend on where the slices are cut.
@@ -67,51 +68,22 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
         words_per_weight = raised
 
 
-def _with_prefix_sums(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``reached``, the running sum of ``expected`` within each source.
-
-    A source is cut into evenly sized slices that are summed apart, and then shifted by the totals of the slices
-    before. The slices are stored, so that a retried task can't cut them differently.
-    """
-    sliced = materialize(rows.repartitionByRange("source", *order).withColumn("slice", F.spark_partition_id()))
-    totals = sliced.groupBy("source", "slice").agg(F.sum("expected").alias("total"))
-    through_slice = F.sum("total").over(Window.partitionBy("source").orderBy("slice")).cast(_SUM_OF_COPIES)
-    shifts = totals.select("source", "slice", (through_slice - F.col("total")).alias("shift"))
-    so_far = Window.partitionBy("source", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumn("reached", F.sum("expected").over(so_far))
-    shifted = lookup(summed, shifts, ["source", "slice"], nulls_match=True)
-    return shifted.withColumn("reached", F.col("reached") + F.col("shift")).drop("slice", "shift")
-
-
-def _row_key() -> Column:
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("text"))
+def _measures() -> list[Column]:
+    row_key = F.struct("doc_id", "source", F.xxhash64("text").alias("text"))
+    return [row_key.alias("row_key"), F.col("source"), occurrences("text", WORD).alias("size")]
 
 
-def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The ``copies`` of each row. Equal rows differ by a stored serial number, so that slices can cut through them."""
-    sized = docs.select(_row_key().alias("row_key"), "source", occurrences("text", WORD).alias("size"))
-    sized = materialize(sized.withColumn("serial", F.monotonically_increasing_id()))
+def _draw(sized: DataFrame, mix: Mix) -> DataFrame:
+    """The ``copies`` of each stored row of measures. Equal rows differ by ``address``, so slices can part them."""
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), mix)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
-    planned = lookup(sized, targets.withColumn("expected", expected), ["source"], nulls_match=True)
+    planned = lookup(sized, targets, ["source"], nulls_match=True).withColumn("reached", expected)
 
-    laid_out = _with_prefix_sums(planned, ["size", F.xxhash64(F.lit(mix.seed), "row_key"), "row_key", "serial"])
+    order = ["size", F.xxhash64(F.lit(mix.seed), "row_key"), "row_key", "address"]
     offset = (F.pmod(F.xxhash64(F.lit(mix.seed), "source"), F.lit(2**32)) / 2**32).cast(_COPIES)
-    end = F.col("reached") + offset
-    return laid_out.withColumn("copies", (F.floor(end) - F.floor(end - F.col("expected"))).cast("long"))
-
-
-def _repeat(rows: DataFrame, times: str) -> DataFrame:
-    return rows.withColumn(times, F.explode(F.array_repeat(times, F.col(times).cast("int")))).drop(times)
-
-
-def _share_out(docs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """Deal the ``copies`` of each ``row_key`` evenly over its ``rows``, which may be too many for one task."""
-    wrapped = docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
-    twins = lookup(wrapped, drawn, ["row_key"], "inner").withColumn("serial", F.monotonically_increasing_id())
-    numbered = number_rows(materialize(twins), "twin", [F.xxhash64(F.to_json("row")), "serial"], by=["row_key"])
-    shares = numbered.select("row", F.expr("(copies + twin - 1) div rows").alias("share"))
-    return _repeat(shares, "share").select("row.*")
+    end = F.col("reached").cast(_SUM_OF_COPIES) + offset
+    laid_out = running(planned, ["source"], order, {"reached": F.sum})
+    return laid_out.withColumn("copies", (F.floor(end) - F.floor(end - expected)).cast("long"))
 
 
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -122,7 +94,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     so reruns agree on any cluster. Repeated rows and rows without an id are each drawn by themselves, so even a source
     that is one row many times over meets its target. Long texts are never cut, and an empty table gives no rows.
     """
-    return _draw(docs, mix).select(
+    sized = materialize(docs.select(*_measures(), F.monotonically_increasing_id().alias("address")))
+    return _draw(sized, mix).select(
         "row_key.doc_id",
         "size",
         "source_size",
@@ -135,9 +108,5 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each row as many times as ``plan_mix`` says, with all its columns unchanged, the id included."""
-    totals = _draw(docs, mix).groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    drawn = materialize(totals.where(F.col("copies") > 0))
-    each, is_even = spare_name(docs, "copies"), F.col("copies") % F.col("rows") == 0
-    even = drawn.where(is_even).select("row_key", F.expr("copies div rows").alias(each))
-    mixed, uneven = _repeat(join_on(docs, _row_key(), even, "inner"), each), drawn.where(~is_even)
-    return mixed if uneven.isEmpty() else mixed.union(_share_out(docs, uneven))
+    shelves = Shelves(docs, *_measures())
+    return shelves.emit(_draw(shelves.index, mix))

@@ -8,7 +8,7 @@ import pytest
 
 from caudal.llm.mixing import Mix, mix_sources, plan_mix, source_targets
 from tests.llm.support import documents
-from tests.support import frame, records, tuples
+from tests.support import executed_plan, frame, records, tuples
 
 MIX = Mix((1, 2, 3))
 SOURCES = "source string, source_size bigint"
@@ -78,3 +78,23 @@ def test_sources_of_one_repeated_row_meet_their_targets(cluster):
 def test_impossible_weights_are_refused(weights):
     with pytest.raises(ValueError, match="weights"):
         Mix(weights)
+
+
+def test_copies_are_those_of_one_walk_along_each_source(plan):
+    """Some offset gives every size its copies when the documents are laid out one by one, the shortest first."""
+    for source in ("hot", "Z", "é", None):
+        rows = sorted((row for row in plan if row["source"] == source), key=lambda row: row["size"])
+        expected, emitted, offsets = rows[0]["target"] / rows[0]["source_size"], 0, []
+        for number, (row, following) in enumerate(zip(rows, [*rows[1:], {"size": None}], strict=True), start=1):
+            emitted += row["copies"]
+            if row["size"] != following["size"]:
+                offsets.append(emitted - number * expected)
+        assert max(*offsets, 0) < min(*offsets, 0) + 1 + 1e-9
+
+
+def test_decisions_travel_to_the_texts_and_a_very_long_one_stays_whole(cluster, monkeypatch):
+    monkeypatch.setattr("caudal.llm.shelves.SHELF_BITS", 2)
+    texts = ["long " * 300_000, *(f"text {number}" for number in range(30))]
+    mixed = mix_sources(documents(cluster, texts), Mix([1], scale=2))
+    assert tuples(mixed, "doc_id", "text") == sorted(list(enumerate(texts)) * 2)
+    assert "Exchange" not in executed_plan(mixed).split("FileScan")[0]
