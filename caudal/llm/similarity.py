@@ -12,6 +12,10 @@ Thousands of near copies make millions of pairs, so pairs never become rows:
 3. Blocks of families whose prefixes meet form a *tile*. Any two members meet in at most one tile.
 4. A task filters a tile's group pairs and verifies their members. It returns a row per member, with its number of
    links and one edge that keeps it connected with its partners.
+
+A family of several blocks has a *base*, its most typical member, and the others travel as their few differences from
+it. Those that link with their base are *attached*. They are connected already, so unless links are to be counted, they
+form blocks of their own that don't meet each other, and the work grows only with the number of near copies.
 """
 
 from fractions import Fraction
@@ -22,11 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.corpus import join_on, one_per_id
+from caudal.functions.values import holds
+from caudal.llm import batches
+from caudal.llm.corpus import one_per_id
 from caudal.llm.expressions import or_empty
+from caudal.llm.links import LINKS, summarise_links, with_classes
+from caudal.llm.shelves import Shelves
 from caudal.llm.shingles import ranked_sets
 from caudal.operators.combine import lookup, stack
-from caudal.operators.components import connected_components
 from caudal.sources.storage import materialize
 
 SHINGLE_WORDS = 5
@@ -35,7 +42,7 @@ MEMBERS_PER_BLOCK = 512
 SHINGLES_PER_BLOCK = 2**18
 
 _COLUMNS_AT_ONCE = 4_096
-_LINKS = pa.schema([("member", pa.int64()), ("root", pa.int64()), ("links", pa.int64())])
+_WING = ["family", "attached"]
 
 
 def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
@@ -70,36 +77,38 @@ def _candidates(left: pa.Table, right: pa.Table, threshold: Fraction) -> np.ndar
     return (alike_in_size & prefixes_meet)[np.ix_(group_of, other_group_of)]
 
 
-def _roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the first node that these edges connect it with."""
-    root = np.arange(count)
-    while (apart := root[one] != root[other]).any():
-        one, other = root[one[apart]], root[other[apart]]
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while (root[root] != root).any():
-            root = root[root]
-    return root
-
-
-def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked ``member``, the documents that it ``links`` to in this tile and a ``root`` connected with it."""
+def _whole_sets(tile: pa.Table) -> pa.Table:
+    """A tile's members with their ``shared`` shingles and ``prefix``, restored where only differences were ``sent``."""
+    members, bases = tile.filter(pc.is_valid(tile["member"])), tile.filter(pc.is_null(tile["member"]))
+    parts = members["sent"], bases["sent"].take(pc.index_in(members["family"], bases["family"].combine_chunks()))
+    owner = np.concatenate([pc.list_parent_indices(part.combine_chunks()).to_numpy() for part in parts])
+    rank = np.concatenate([pc.list_flatten(part).to_numpy() for part in parts])
+    if len(bases):
+        order = np.lexsort((rank, owner))
+        starts = batches.run_starts(owner[order], rank[order])
+        in_just_one = order[starts[np.diff(starts, append=len(order)) == 1]]
+        owner, rank = owner[in_just_one], rank[in_just_one]
+    sizes, prefix_sizes = np.bincount(owner, minlength=len(members)), members["prefix_size"].to_numpy()
+    prefix = batches.as_lists(rank[batches.places_within(sizes) < prefix_sizes[owner]], prefix_sizes)
+    shared = batches.as_lists(rank, sizes)
+    return members.drop_columns("sent").append_column("shared", shared).append_column("prefix", prefix)
+
+
+def _linked_pairs(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of both ends of every link in a tile."""
     left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
     if len(tile) < 2 or not len(left) or not len(right):
-        return _LINKS.empty_table()
+        return left[:0], right[:0]
     passed = _candidates(tile.take(left), tile.take(right), threshold)
     if np.array_equal(left, right):
         passed = np.triu(passed, 1)
     rows, columns = passed.any(axis=1), passed.any(axis=0)
     left, right, passed = left[rows], right[columns], passed[np.ix_(rows, columns)]
 
-    members, sizes, copies = (tile[name].to_numpy() for name in ("member", "size", "copies"))
-    common = _overlaps(tile["shared"].take(left), tile["shared"].take(right))
+    sizes, common = tile["size"].to_numpy(), _overlaps(tile["shared"].take(left), tile["shared"].take(right))
     union = sizes[left, None] + sizes[right] - common
     rows, columns = np.nonzero(passed & (common * threshold.denominator >= union * threshold.numerator))
-    one, other = left[rows], right[columns]
-    links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(tile)).astype(np.int64)
-    found = pa.table([members, members[_roots(len(tile), one, other)], links], schema=_LINKS)
-    return found.filter(links > 0)
+    return left[rows], right[columns]
 
 
 def _set_key() -> Column:
@@ -126,23 +135,16 @@ def _members(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _postings(members: DataFrame) -> DataFrame:
     """A row for each group and each ``rank`` of its prefix that is in the prefix of at least two ``holders``."""
-    room = F.least(F.greatest(F.col("n_shared") / SHINGLES_PER_BLOCK, F.lit(1 / MEMBERS_PER_BLOCK)), F.lit(0.5))
-    groups = members.groupBy("group", "size", "n_shared", "prefix").agg(
-        F.count("*").alias("members"), F.sum(room.cast("decimal(12,11)")).alias("blocks")
-    )
+    groups = members.groupBy("group", "size", "n_shared", "prefix").agg(F.count("*").alias("members"))
     postings = groups.select("*", F.posexplode("prefix").alias("position", "rank")).drop("prefix")
     holders = postings.groupBy("rank").agg(F.sum("members").alias("holders")).where(F.col("holders") > 1)
     rest = (F.col("n_shared") - F.col("position")).alias("rest")
-    return lookup(postings.select("group", "size", "blocks", "rank", rest), holders, ["rank"], "inner")
+    return lookup(postings.select("group", "size", "rank", rest), holders, ["rank"], "inner")
 
 
 def _families(postings: DataFrame) -> DataFrame:
-    """Each ``group`` with its ``family`` and the number of ``blocks`` that the family is dealt into."""
-    chosen = postings.groupBy("group").agg(
-        F.max(F.struct("holders", "rank"))["rank"].alias("family"), F.max("blocks").alias("blocks")
-    )
-    blocks = chosen.groupBy("family").agg(F.ceil(F.sum("blocks")).cast("long").alias("blocks"))
-    return lookup(chosen.drop("blocks"), blocks, ["family"], "inner")
+    """Each ``group`` with its ``family``."""
+    return postings.groupBy("group").agg(F.max(F.struct("holders", "rank"))["rank"].alias("family"))
 
 
 def _family_pairs(postings: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
@@ -151,45 +153,106 @@ def _family_pairs(postings: DataFrame, families: DataFrame, threshold: Fraction)
     Their sizes must be alike, and from the first shingle in common enough must be left for the overlap needed.
     """
     spans = (
-        lookup(postings.drop("blocks"), families, ["group"], "inner")
-        .groupBy("rank", "family", "blocks")
+        lookup(postings, families, ["group"], "inner")
+        .groupBy("rank", "family")
         .agg(F.struct(F.min("size").alias("least"), F.max("size").alias("most"), F.max("rest").alias("rest")))
     )
-    partners = spans.toDF("rank", "partner", "partner_blocks", "other")
-    met = lookup(spans.toDF("rank", "family", "blocks", "own"), partners, ["rank"], "inner")
+    met = lookup(spans.toDF("rank", "family", "own"), spans.toDF("rank", "partner", "other"), ["rank"], "inner")
     own, other = F.col("own"), F.col("other")
     part, whole = threshold.numerator, threshold.denominator
     alike_in_size = F.least(own["most"], other["most"]) * whole >= F.greatest(own["least"], other["least"]) * part
     rest = F.least(own["rest"], other["rest"]).cast("long")
     enough_left = rest * (part + whole) >= (own["least"] + other["least"]) * part
-    return met.where(alike_in_size & enough_left).select("family", "partner", "partner_blocks").distinct()
+    return met.where(alike_in_size & enough_left).select("family", "partner").distinct()
 
 
-def _links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Send each member to its tiles and verify them. The sets themselves are fetched last, so they move least."""
-    postings = materialize(_postings(members))
-    families = materialize(_families(postings))
-    placed = lookup(members.drop("set_key"), families, ["group"], "inner")
-    paired = lookup(placed, _family_pairs(postings, families, threshold), ["family"], "inner")
-    own = F.array("family", F.pmod(F.xxhash64("member"), "blocks"))
-    other = F.array("partner", "partner_block")
-    tiles = paired.withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1))).select(
+def _blocks() -> Column:
+    """Aggregate: how many blocks these members fill."""
+    room = F.least(F.greatest(F.col("n_shared") / SHINGLES_PER_BLOCK, F.lit(1 / MEMBERS_PER_BLOCK)), F.lit(0.5))
+    return F.ceil(F.sum(room.cast("decimal(12,11)"))).cast("long").alias("blocks")
+
+
+def _are_linked(one: Column, other: Column, threshold: Fraction) -> Column:
+    common = F.size(F.array_intersect(one["shared"], other["shared"])).cast("long")
+    similar = common * threshold.denominator >= (one["size"] + other["size"] - common) * threshold.numerator
+    return (one["member"] == other["member"]) | similar
+
+
+def _around_bases(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The ``base`` of each family of several blocks, and its members with ``difference`` and ``attached_to``."""
+    large = placed.groupBy("family").agg(_blocks()).where(F.col("blocks") > 1)
+    own = F.struct("member", "size", "shared")
+    filled = materialize(lookup(materialize(lookup(placed, large, ["family"], "left_semi")), sets, ["member"], "inner"))
+    typical = F.struct("copies", F.col("n_shared") - F.col("size"), "member")
+    bases = materialize(filled.groupBy("family").agg(F.max_by(own, typical).alias("base")))
+    compared = lookup(filled, bases, ["family"], "inner").select(
+        "member",
+        F.concat(F.array_except("shared", "base.shared"), F.array_except("base.shared", "shared")).alias("difference"),
+        F.when(_are_linked(own, F.col("base"), threshold), F.col("base.member")).alias("attached_to"),
+    )
+    return bases, materialize(compared)
+
+
+def _linked_bases(pairs: DataFrame, bases: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``family`` and ``partner`` whose bases are the same or link, with those as ``member`` and ``root``."""
+    met = lookup(lookup(pairs, bases, ["family"], "inner"), bases.toDF("partner", "other"), ["partner"], "inner")
+    linked = met.where(_are_linked(F.col("base"), F.col("other"), threshold))
+    return linked.select("family", "partner", F.col("base.member").alias("member"), F.col("other.member").alias("root"))
+
+
+def _tiles(seated: DataFrame, bases: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every member and base in each tile of its block. Attached members of ``connected`` families don't meet."""
+    wings = materialize(seated.groupBy(*_WING).agg(_blocks()))
+    members = lookup(seated, wings, _WING, "inner").withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    whole_base = F.col("base.shared").alias("difference")
+    beside = lookup(wings, bases, ["family"], "inner").select(*_WING, every_block, whole_base)
+
+    partners = lookup(pairs, wings.toDF("partner", "partner_attached", "partner_blocks"), ["partner"], "inner")
+    paired = lookup(stack([members, beside]), partners, ["family"], "inner")
+    needed = paired.where(~holds(F.col("connected") & F.col("attached") & F.col("partner_attached")))
+    own = F.array("family", F.col("attached").cast("long"), "block")
+    other = F.array("partner", F.col("partner_attached").cast("long"), "partner_block")
+    return needed.withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1))).select(
         F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
         (own <= other).alias("is_left"),
         (own >= other).alias("is_right"),
-        *["member", "copies", "size", "group", F.size("prefix").alias("prefix")],
+        *["family", "member", "copies", "size", "group", "prefix_size", "difference"],
     )
-    filled = lookup(tiles, sets.select(F.col("doc_id").alias("member"), "shared"), ["member"], "inner")
-    filled = filled.withColumn("prefix", F.slice("shared", 1, F.col("prefix")))
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, threshold)
 
-    return filled.groupBy("tile").applyInArrow(verify, "member bigint, root bigint, links bigint")
+def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, all_links: bool) -> DataFrame:
+    """Summaries of all links, or of enough to connect the same members. Whole sets are fetched last, to move least."""
+    postings = materialize(_postings(members))
+    families = materialize(_families(postings))
+    brief = members.withColumn("prefix_size", F.size("prefix")).drop("set_key", "prefix")
+    placed = materialize(lookup(brief, families, ["group"], "inner"))
+    bases, compared = _around_bases(placed, sets, threshold)
+    pairs = materialize(_family_pairs(postings, families, threshold))
+    bridges = materialize(_linked_bases(pairs, bases, threshold))
+
+    attached = F.lit(not all_links) & F.col("attached_to").isNotNull()
+    seated = lookup(placed, compared, ["member"]).withColumn("attached", attached)
+    connected = bridges.select("family", "partner", F.lit(True).alias("connected"))
+    tiles = _tiles(seated, bases, lookup(pairs, connected, ["family", "partner"]))
+    is_whole = F.col("difference").isNull()
+    filled = [
+        lookup(tiles.where(is_whole).drop("difference"), sets.withColumnRenamed("shared", "sent"), ["member"], "inner"),
+        tiles.where(~is_whole).withColumnRenamed("difference", "sent"),
+    ]
+
+    def verify(sent: pa.Table) -> pa.Table:
+        tile = _whole_sets(sent)
+        return summarise_links(tile, *_linked_pairs(tile, threshold))
+
+    stars = compared.select("member", F.col("attached_to").alias("root")).dropna()
+    return stack([stack(filled).groupBy("tile").applyInArrow(verify, LINKS), stars, bridges.select("member", "root")])
 
 
-def similarity_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def similarity_classes(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD, count_links: bool = True
+) -> DataFrame:
+    """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, its ``n_links``.
 
     A document's set holds its different runs of ``shingle_words`` words, with A-Z in lower case, or one run of all
     its words if it has fewer. Shingles compare by 63-bit hashes. Two documents link if the Jaccard similarity of
@@ -207,26 +270,25 @@ def similarity_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thre
     sets = ranked_sets(one_per_id(texts), shingle_words, exact)
     may_link = F.size("shared") > 0
     members = materialize(_members(sets.where(may_link), exact))
-    links = materialize(_links(members, sets.where(may_link), exact))
+    shared = sets.where(may_link).select(F.col("doc_id").alias("member"), "shared")
+    links = materialize(_links(members, shared, exact, count_links))
 
-    components = connected_components(links.where(F.col("member") != F.col("root")), "member", "root")
-    degrees = links.groupBy("member").agg(F.sum("links").alias("links"))
-    classes = lookup(members.select("set_key", "member", "copies"), degrees, ["member"])
-    classes = lookup(classes, components.select(F.col("node").alias("member"), "component"), ["member"])
+    classes = with_classes(members.select("set_key", "member", "copies"), links)
     linked = lookup(sets.where(may_link).select("doc_id", "size", _set_key().alias("set_key")), classes, ["set_key"])
-    return stack([linked, sets.where(~may_link).select("doc_id", "size")]).select(
+    found = stack([linked, sets.where(~may_link).select("doc_id", "size")]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.coalesce("component", "member", "doc_id").alias("component_id"),
-        (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The document with the lowest id of each component, with all its columns. Rows without an id all stay."""
-    docs = one_per_id(docs)
-    classes = similarity_classes(docs, shingle_words, threshold)
-    redundant = materialize(classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return join_on(docs, F.col("doc_id"), redundant, "left_anti")
+    classes = similarity_classes(docs, shingle_words, threshold, count_links=False)
+    redundant = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id", F.lit(0).alias("copies"))
+    shelves = Shelves(one_per_id(docs), "doc_id")
+    return shelves.emit(lookup(shelves.index, redundant, ["doc_id"]).fillna(1, "copies"))
