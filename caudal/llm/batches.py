@@ -5,6 +5,9 @@ travel in *parcels* instead: one row of arrays for each block of documents and `
 destinations as it takes to keep each near ``ENTRIES_PER_DESTINATION``, so a task's memory doesn't grow with the corpus.
 """
 
+import ctypes
+import gc
+import platform
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -20,12 +23,22 @@ BLOCK_BYTES = 4 * 2**20
 ENTRIES_PER_DESTINATION = 1_000_000
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each allocator would hold on to its own peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in runs of about ``BLOCK_BYTES`` of non-null ``text``. No document is cut."""
+    release_memory()
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         for first, stop in pairwise([*run_starts(ends // BLOCK_BYTES), len(batch)]):
             yield batch.slice(first, stop - first)
+    release_memory()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

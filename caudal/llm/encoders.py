@@ -21,6 +21,8 @@ import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
+from caudal.llm.batches import release_memory
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 STRETCH_CHARS = 65_536
 
@@ -151,4 +153,6 @@ Encoder = JsonEncoder | PieceEncoder
 def load_encoder(spark: SparkSession, file: str) -> Encoder:
     """The tokenizer in a local file. A bare file name is looked up in the folder that ``TOKENIZER_DIR`` names."""
     path = Path(file) if os.path.dirname(file) else Path(os.environ[FOLDER_VARIABLE], file)
-    return (PieceEncoder if path.suffix == ".model" else JsonEncoder)(spark, path)
+    encoder = (PieceEncoder if path.suffix == ".model" else JsonEncoder)(spark, path)
+    release_memory()
+    return encoder
