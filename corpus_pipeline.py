@@ -2,7 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before kept. Its result is written as
 Parquet in the shared folder and read back, so a lost executor never costs more than a part of one stage. All stages
-but the last return the columns of the documents.
+but the last return the columns of the documents. Decisions about single documents travel to the texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,41 +15,62 @@ from caudal.llm.encoders import load_encoder
 from caudal.llm.expressions import WORD
 from caudal.llm.mixing import mix_sources
 from caudal.llm.packing import pack_documents
-from caudal.llm.quality import filter_quality
+from caudal.llm.quality import QualityRules, filter_quality
 from caudal.llm.queries import TOKENIZER, TRAINING_MIX
 from caudal.llm.similarity import drop_near_duplicates
-from caudal.sources.storage import materialize
+from caudal.sources.storage import passing_scratch, replace_table, scratch_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules of their language and source reject, null and empty ones among them."""
+    """Drop the documents that the rules of their language and source reject, null and empty ones among them.
+
+    A null language or source is a group, a value on a limit passes, and repeated rows are each judged. Texts are read
+    whole however long, other columns are dropped, and an empty table stays empty.
+    """
     return filter_quality(docs.select(DOCUMENT_COLUMNS))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines and count the characters anew. Documents left without a word go."""
-    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), F.col("source"))
-    worded = cleaned.where(F.col("text").rlike(WORD))
-    return worded.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+    """Cut each source's boilerplate lines and count the characters anew. Reposted articles are left to the next stage.
+
+    Documents without a word go, null ones included, and so do those that cutting leaves too short for the quality
+    rules. A null source is a source, and repeated rows count once and all stay. Texts are read whole however long,
+    other columns are dropped, and an empty table stays empty.
+    """
+    cleaned = remove_boilerplate(docs.select(DOCUMENT_COLUMNS), F.col("source"), spare_copies=True)
+    text, enough_words = F.col("text"), rf"\A(?:\s*+{WORD}+){{{QualityRules.min_words}}}"
+    stays = F.when(F.col("n_removed_lines") > 0, text.rlike(enough_words)).otherwise(text.rlike(WORD))
+    counted = cleaned.withColumn("n_chars", F.length(text).cast("long"))
+    # A plain filter would be pushed below the cutting and repeat it for every condition.
+    return counted.select(F.inline(F.when(stays, F.array(F.struct(*DOCUMENT_COLUMNS)))))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of copies, by five-word shingles and a similarity of 0.8 or more.
 
-    Of rows that share an id one stays. Rows without an id or without words are nobody's copy.
+    Of rows that share an id one stays. Rows without an id or without words are nobody's copy. Texts are read whole
+    however long, other columns are dropped, and an empty table stays empty.
     """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources, null included, have their weights. Repeats keep their id."""
+    """Repeat or leave out documents until the sources, null included, have their weights. Repeats keep their id.
+
+    Null and empty texts have size 0, and repeated rows are each drawn. Texts are taken whole however long, other
+    columns are dropped, and an empty table stays empty.
+    """
     return mix_sources(docs.select(DOCUMENT_COLUMNS), TRAINING_MIX)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeated or empty, and pack the ids into sequences of 1,024."""
+    """Tokenize every row, repeated, null or empty, and pack the ids into sequences of 1,024.
+
+    A long text is encoded whole within one task and spread over as many sequences as it needs. Columns other than the
+    id and the text are dropped, and an empty table gives no sequences.
+    """
     return pack_documents(docs, load_encoder(spark, TOKENIZER))
 
 
@@ -66,7 +87,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training sequences made from the documents of a data folder; none if there are no documents."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = scratch_path(spark)
+        with passing_scratch(spark):
+            docs = replace_table(stage(spark, docs, sf_dir), result)
     return docs
 
 
