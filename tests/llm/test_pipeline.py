@@ -8,7 +8,7 @@ from caudal.session import side_by_side
 from caudal.sources.storage import materialize
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import records
+from tests.support import records, tuples
 
 FOOTER = "Subscribe to our letter"
 CLEAN = [prose(seed, 120) for seed in range(90)]
@@ -50,3 +50,12 @@ def test_every_stage_takes_odd_rows_by_itself(spark):
     assert Counter(row["doc_id"] for row in quality) == {50: 2, None: 1}
     assert [len(rows) for rows in (lines, near, mixed)] == [7, 9, 10]
     assert sum(piece["start"] == 0 for sequence in packed for piece in sequence["pieces"]) == 10
+
+
+def test_one_whole_copy_of_a_reposted_article_survives_and_stubs_go(spark):
+    article = "\n".join(prose(seed, 60) for seed in range(500, 505))
+    reposts = [f"{article}\nposted by {name}" for name in ("ana", "bo", "cy")]
+    docs = documents(spark, [f"{text}\n{FOOTER}" for text in [*reposts, "just a stub", *CLEAN]])
+    for _, stage in STAGES[1:3]:
+        docs = materialize(stage(spark, docs, ""))
+    assert [text for _, text in tuples(docs, "doc_id", "text")] == [reposts[0], *CLEAN]
