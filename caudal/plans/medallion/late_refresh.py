@@ -43,7 +43,8 @@ class BranchTotals:
         self._spark = spark
         self._first_build = f"{folder}/gold_branch_totals_first_build"
         counted = History(spark, f"{folder}/counted_transactions", _COUNTED, "transaction_id", "batch_no")
-        self.gold = DerivedTable(counted, _totals, "month", f"{folder}/gold_branch_totals", f"{folder}/gold_progress")
+        path, progress = f"{folder}/gold_branch_totals", f"{folder}/gold_progress"
+        self.gold = DerivedTable(counted, _totals, "month", path, progress, compare_first=True)
 
     def fold_in(self, transactions: DataFrame, loads: Marks, through: date | None = None) -> None:
         """Bring gold up to date with the loads up to ``through`` that are new or have grown.

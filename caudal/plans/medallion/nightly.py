@@ -63,7 +63,7 @@ class Layers:
         self.quarantine_path = f"{folder}/quarantined_transactions"
         self.silver = History(spark, f"{folder}/silver_transactions", _SILVER, _ID, "batch_date")
         path, progress = f"{folder}/gold_daily_totals", f"{folder}/nightly_progress"
-        self.gold = DerivedTable(self.silver, _daily_totals, "transaction_date", path, progress)
+        self.gold = DerivedTable(self.silver, _daily_totals, "transaction_date", path, progress, compare_first=True)
 
     def finished_nights(self) -> Marks:
         """The nights that are in all layers, as they stood when they were loaded."""

@@ -21,13 +21,21 @@ class DerivedTable:
 
     The history has that column too. A period's rows must follow from the keys that have some version in it, and
     ``derive`` is given all versions of those keys. The job's progress is kept in the folder ``progress``.
+
+    With ``compare_first``, which suits small tables of totals, a period that comes out as it was is left unwritten.
     """
 
     def __init__(
-        self, history: History, derive: Callable[[DataFrame], DataFrame], period: str, path: str, progress: str
+        self,
+        history: History,
+        derive: Callable[[DataFrame], DataFrame],
+        period: str,
+        path: str,
+        progress: str,
+        compare_first: bool = False,
     ):
         self.history, self.path = history, path
-        self._derive, self._period, self._progress = derive, period, progress
+        self._derive, self._period, self._progress, self._compare_first = derive, period, progress, compare_first
         self.log = NightLog(history.spark, f"{progress}/finished_nights")
 
     def read(self) -> DataFrame:
@@ -47,6 +55,10 @@ class DerivedTable:
 
         periods = distinct_values(read_stored(history.spark, noted, f"{period} date"), period)
         changed = is_among(periods, period)
-        rows = self._derive(history.versions_of(history.read().where(changed)))
-        restate_partitions(rows.where(changed), self.path, period, periods)
+        rows = self._derive(history.versions_of(history.read().where(changed))).where(changed)
+        if self._compare_first:
+            rows, stored = materialize(rows), self.read().where(changed)
+            periods = distinct_values(stack([rows.exceptAll(stored), stored.exceptAll(rows)]), period)
+            rows = rows.where(is_among(periods, period))
+        restate_partitions(rows, self.path, period, periods)
         self.log.record(nights)
