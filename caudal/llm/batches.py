@@ -3,24 +3,31 @@
 A corpus has a shingle or n-gram for every word, and a Spark row for each would cost several times the text. They
 travel in *parcels* instead: one row of arrays for each block of documents and ``destination``. There are as many
 destinations as it takes to keep each near ``ENTRIES_PER_DESTINATION``, so a task's memory doesn't grow with the corpus.
+Where they are too many for a block to fill a parcel for each, parcels are repacked at hubs on their way.
 """
 
 import ctypes
 import gc
+import io
+import math
 import platform
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.session import SHUFFLE_PARTITIONS
 
 BLOCK_BYTES = 4 * 2**20
 ENTRIES_PER_DESTINATION = 1_000_000
+# A block has about a million entries, so this leaves about a hundred to a parcel.
+MOST_FAN_OUT = 10_000
 
 
 def release_memory() -> None:
@@ -92,34 +99,68 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
 
 
+def to_bytes(**arrays: np.ndarray) -> bytes:
+    """Large arrays as one compressed value, which Spark passes on without looking at each element."""
+    buffer = io.BytesIO()
+    np.savez(buffer, **arrays)
+    return zstandard.compress(buffer.getvalue(), 1)
+
+
+def from_bytes(packed: pa.Scalar) -> Mapping[str, np.ndarray]:
+    """The arrays that ``to_bytes`` was given."""
+    return dict(np.load(io.BytesIO(zstandard.decompress(packed.as_buffer()))))
+
+
 def destination_count(spark: SparkSession, entries: int) -> int:
     """Enough destinations to bound each one's entries and to give every shuffle partition work."""
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), -(-entries // ENTRIES_PER_DESTINATION))
 
 
-def parcels(destinations: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per ``destination`` with its entries of each column as an array, in their order."""
+def _parcels(destinations: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
     starts = run_starts(destinations[order])
-    offsets = pa.array(np.append(starts, len(order)), pa.int32())
-    arrays = {name: pa.ListArray.from_arrays(offsets, column[order]) for name, column in columns.items()}
+    arrays = {name: as_lists(column[order], np.diff(starts, append=len(order))) for name, column in columns.items()}
     return pa.record_batch({"destination": destinations[order[starts]].astype(np.int64), **arrays})
 
 
-def parcel_schema(**columns: str) -> str:
-    """The Spark schema of parcels whose entries have these types."""
-    return ", ".join(["destination bigint", *(f"{name} array<{kind}>" for name, kind in columns.items())])
+def _unpack(arrived: pa.Table) -> dict[str, np.ndarray]:
+    return {name: pc.list_flatten(arrived[name]).to_numpy() for name in arrived.column_names[1:]}
+
 
+class Route:
+    """The way of parcels to ``count`` destinations.
 
-def unpack(arrived: pa.Table) -> dict[str, np.ndarray]:
-    """The entries of some parcels, by column."""
-    return {name: pc.list_flatten(arrived[name]).to_numpy() for name in arrived.column_names[1:]}
+    Beyond ``MOST_FAN_OUT`` of them, entries first go to one of the root of that many hubs, each of which serves as many
+    destinations. A hub works in lanes that each get about as many entries as a destination does, and repack them.
+    """
+
+    def __init__(self, count: int):
+        self.count = count
+        self._hubs = math.isqrt(count) if count > MOST_FAN_OUT else None
+
+    def parcels(self, destinations: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+        """Entries for these destinations, as a row for each next stop with an array for each column."""
+        if not self._hubs:
+            return _parcels(destinations, **columns)
+        onward, hub = np.divmod(destinations, self._hubs)
+        return _parcels(hub, onward=onward.astype(np.int32), **columns)
+
+    def schema(self, **columns: str) -> str:
+        """The Spark schema of parcels whose entries have these types."""
+        columns = {"onward": "int", **columns} if self._hubs else columns
+        return ", ".join(["destination bigint", *(f"{name} array<{kind}>" for name, kind in columns.items())])
 
+    def deliver(self, sent: DataFrame, receive: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """Call ``receive(destination, **columns)`` once per destination, with all entries sent there."""
 
-def deliver(sent: DataFrame, receive: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
-    """Call ``receive(destination, **columns)`` once per destination, with all entries sent there."""
+        def repack(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
+            entries = _unpack(arrived)
+            return pa.table(_parcels(entries.pop("onward").astype(np.int64) * self._hubs + key[0].as_py(), **entries))
 
-    def open_parcels(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
-        return pa.table(receive(key[0].as_py(), **unpack(arrived)))
+        def open_parcels(key: tuple[pa.Scalar, ...], arrived: pa.Table) -> pa.Table:
+            return pa.table(receive(key[0].as_py(), **_unpack(arrived)))
 
-    return sent.groupBy("destination").applyInArrow(open_parcels, schema)
+        if self._hubs:
+            lane = F.pmod(F.xxhash64(*sent.columns), F.lit(self._hubs))
+            sent = sent.groupBy("destination", lane).applyInArrow(repack, sent.drop("onward").schema)
+        return sent.groupBy("destination").applyInArrow(open_parcels, schema)

@@ -5,7 +5,8 @@ by probing level after level until one is absent (Talbot and Osborne, "Smoothed
 The answer is never a level too low. About one in a hundred is a level too high, one in ten thousand two, and so on.
 
 The filter consists of shards that are built apart, each as large as its own keys need. All bits of an entry lie in
-one 64-bit word, so a probe costs one memory access.
+one 64-bit word, so a probe costs one memory access. Within its shard a key is known by 32 bits, which are enough to
+tell it from the million others there.
 """
 
 from collections.abc import Iterable
@@ -24,9 +25,14 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return keys % shards
 
 
-def _locate(keys: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+def tag_of(keys: np.ndarray) -> np.ndarray:
+    """What each key is known by within its shard."""
+    return (keys >> 32).astype(np.int32)
+
+
+def _locate(tags: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word of a shard with ``words`` words, and the bits in it, that stand for each key at this level."""
-    hashes = scramble(keys + level)
+    hashes = scramble(tags.astype(np.int64) << 8 | level)
     mask = np.zeros_like(hashes)
     for bit in range(BITS_SET):
         mask |= 1 << ((hashes >> (6 * bit)) & 63)
@@ -39,7 +45,7 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     bits = np.zeros(int(levels.sum(dtype=np.int64)) * BITS_PER_ENTRY // 64 + 1, np.int64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(bits, *_locate(keys, level, len(bits)))
+        np.bitwise_or.at(bits, *_locate(tag_of(keys), level, len(bits)))
     return bits
 
 
@@ -54,15 +60,20 @@ def join_shards(shards: Iterable[tuple[int, bytes]], count: int, size: int) -> d
     return {"bits": bits, "starts": starts, "words": words}
 
 
-def estimate(bloom: dict[str, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """Each key's count, taken as the geometric middle of the counts at its level; 0 if it is absent."""
-    shard = shard_of(keys, len(bloom["starts"]))
+def probe(bloom: dict[str, np.ndarray], shard: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """The number of levels at which each key is present, one after the other."""
     starts, words = bloom["starts"][shard], bloom["words"][shard]
-    counts, present = np.zeros(len(keys)), np.arange(len(keys))
+    levels, present = np.zeros(len(tags), np.uint8), np.arange(len(tags))
     for level in range(1, HIGHEST_LEVEL + 1):
-        word, mask = _locate(keys[present], level, words[present])
+        word, mask = _locate(tags[present], level, words[present])
         present = present[bloom["bits"][starts[present] + word] & mask == mask]
         if not len(present):
             break
-        counts[present] = (2.0 ** (level - 1) * (2.0**level - 1)) ** 0.5
-    return counts
+        levels[present] = level
+    return levels
+
+
+def count_at(levels: np.ndarray) -> np.ndarray:
+    """The geometric middle of the counts at each level; 0 at level 0."""
+    every = np.arange(HIGHEST_LEVEL + 1.0)
+    return np.sqrt(2 ** (every - 1) * (2**every - 1))[levels]

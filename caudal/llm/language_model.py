@@ -10,35 +10,37 @@ That is absolute discounting by ``D = 0.75``; a context never seen leaves ``P(w
 holds every n-gram of the training corpus, those seen once included. A training text thus gains from its own n-grams,
 and its score shouldn't be compared with that of a held-out text.
 
-The filter grows with the corpus. Up to a size limit it is broadcast and probed where the texts lie. Beyond it the
-probes travel to the filter's shards instead, with the same scores.
+The filter grows with the corpus, so it is broadcast in slices of bounded size, one after the other. Texts are read once
+and stored as blocks of token numbers. Each block's different keys are filed under their slices, so a slice meets only
+its own probes, and the work is linear at any size. The answers, a few bits each, then join their block to be scored.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal.llm import batches, bloom
 from caudal.llm.expressions import or_empty
 from caudal.llm.sketches import largest
-from caudal.operators.combine import lookup
-from caudal.sources.storage import materialize
+from caudal.operators.combine import lookup, stack
+from caudal.sources.storage import materialize, read_stored, releasing_shuffles, replace_table, scratch_path
 
-BROADCAST_BYTES = 128 * 2**20
+# A shard stands for about a million tokens. Each adds at most three entries, so a slice stays below 150 MB.
+SHARDS_PER_SLICE = 32
 COMMON_WORDS = 2**18
 DISCOUNT = 0.75
 PSEUDO_COUNT = 0.5
 
 _END, _START = 1, 2
-_STATISTICS = batches.parcel_schema(key="bigint", count="bigint")
+_STATISTICS = {"key": "bigint", "count": "bigint"}
+_FILED = "block bigint, slice int, packed binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
 
-Counts = Callable[[np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Totals:
@@ -54,7 +56,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A fitted model: the filter's ``shards`` (destination, bits) and the exact ``vocabulary`` (word, count)."""
+    """A fitted model: the filter's ``shards`` (destination, bits, slice) and the exact ``vocabulary`` (word, count)."""
 
     order: int
     totals: Totals
@@ -89,8 +91,9 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word bigint, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _count_ngrams(texts: DataFrame, order: int, shards: int) -> DataFrame:
+def _count_ngrams(texts: DataFrame, order: int, route: batches.Route) -> DataFrame:
     """Parcels for the shards with the count of each n-gram, and partial counts of each context's kinds."""
+    shards = route.count
 
     def send(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in batches.text_blocks(arrived):
@@ -99,17 +102,17 @@ def _count_ngrams(texts: DataFrame, order: int, shards: int) -> DataFrame:
                 ngrams = _ngram(context, tokens)
                 at, counts = batches.add_up(ngrams, np.ones(len(ngrams), np.int8))
                 token, count = tokens[at].astype(np.int32), counts.astype(np.int32)
-                yield batches.parcels(bloom.shard_of(ngrams[at], shards), context=context[at], token=token, count=count)
+                yield route.parcels(bloom.shard_of(ngrams[at], shards), context=context[at], token=token, count=count)
 
     def total(_destination: int, context: np.ndarray, token: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         ngrams = _ngram(context, token)
         at, counts = batches.add_up(ngrams, count)
         contexts, kinds = np.unique(context[at], return_counts=True)
         key = np.append(ngrams[at], contexts)
-        return batches.parcels(bloom.shard_of(key, shards), key=key, count=np.append(counts, kinds))
+        return route.parcels(bloom.shard_of(key, shards), key=key, count=np.append(counts, kinds))
 
-    sent = texts.mapInArrow(send, batches.parcel_schema(context="bigint", token="int", count="int"))
-    return batches.deliver(sent, total, _STATISTICS)
+    sent = texts.mapInArrow(send, route.schema(context="bigint", token="int", count="int"))
+    return route.deliver(sent, total, route.schema(**_STATISTICS))
 
 
 def fit_language_model(docs: DataFrame, order: int = 2) -> NgramModel:
@@ -121,129 +124,145 @@ def fit_language_model(docs: DataFrame, order: int = 2) -> NgramModel:
     if order < 1:
         raise ValueError("the order must be at least 1")
     texts = docs.select(or_empty("text").alias("text"))
-    vocabulary = materialize(_count_words(texts))
+    with releasing_shuffles(docs.sparkSession):
+        vocabulary = materialize(_count_words(texts))
     ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
     totals = Totals(*(value or 0 for value in vocabulary.agg(ends, F.sum("count"), F.count("*")).first()))
     shards = batches.destination_count(docs.sparkSession, totals.tokens * (order - 1) + totals.different_tokens)
+    route = batches.Route(shards)
 
     def send_words(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrived:
             words = batch["word"].to_numpy()
-            yield batches.parcels(bloom.shard_of(words, shards), key=words, count=batch["count"].to_numpy())
+            yield route.parcels(bloom.shard_of(words, shards), key=words, count=batch["count"].to_numpy())
 
     def build(destination: int, key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         at, counts = batches.add_up(key, count)
         bits = bloom.build_shard(key[at], counts)
         return pa.record_batch({"destination": [destination], "bits": [bits.tobytes()]})
 
-    statistics = _count_ngrams(texts, order, shards).union(vocabulary.mapInArrow(send_words, _STATISTICS))
-    built = materialize(batches.deliver(statistics, build, "destination bigint, bits binary"))
-    return NgramModel(order, totals, shards, built, vocabulary)
+    words = vocabulary.mapInArrow(send_words, route.schema(**_STATISTICS))
+    statistics = _count_ngrams(texts, order, route).union(words)
+    built = route.deliver(statistics, build, "destination bigint, bits binary")
+    sliced = built.withColumn("slice", F.floor(F.col("destination") / SHARDS_PER_SLICE)).hint("rebalance", "slice")
+    with releasing_shuffles(docs.sparkSession):
+        return NgramModel(order, totals, shards, materialize(sliced, ["slice"]), vocabulary)
+
+
+def _token_blocks(texts: DataFrame) -> DataFrame:
+    """A stored row for each ``block`` of texts, with its ``doc_ids`` and its tokens ``packed``."""
+
+    def tokenize(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in batches.text_blocks(arrived):
+            tokens, lengths = _tokens(block["text"])
+            coded = pa.array(tokens).dictionary_encode()
+            words, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+            packed = batches.to_bytes(words=words, codes=codes, lengths=lengths)
+            yield pa.record_batch({"doc_ids": batches.as_lists(block["doc_id"], [len(block)]), "packed": [packed]})
+
+    blocks = texts.mapInArrow(tokenize, "doc_ids array<bigint>, packed binary")
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+class _Block:
+    """A block's ``tokens``, its texts' ``lengths``, and the ``keys`` that it asks the filter for, by shard."""
+
+    def __init__(self, packed: pa.Scalar, order: int, shards: int):
+        stored = batches.from_bytes(packed)
+        self.tokens, self.lengths = stored["words"][stored["codes"]], stored["lengths"]
+        self._asked = [(stored["words"], stored["codes"])]
+        for context in _contexts(self.tokens, self.lengths, order):
+            for coded in (pa.array(keys).dictionary_encode() for keys in (context, _ngram(context, self.tokens))):
+                self._asked.append((coded.dictionary.to_numpy(), coded.indices.to_numpy()))
+        keys = np.concatenate([different for different, _ in self._asked])
+        self._order = np.argsort(bloom.shard_of(keys, shards).astype(np.min_scalar_type(shards)), kind="stable")
+        self.keys = keys[self._order]
+
+    def counts(self, levels: np.ndarray) -> list[np.ndarray]:
+        """From the levels of ``keys``, the count at each token: of itself, and of each context and n-gram in turn."""
+        counts = np.empty(len(levels))
+        counts[self._order] = bloom.count_at(levels)
+        parts = np.split(counts, np.cumsum([len(different) for different, _ in self._asked[:-1]]).astype(int))
+        return [part[codes] for part, (_, codes) in zip(parts, self._asked, strict=True)]
+
+
+def _probes(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+    """The keys of each block, stored by ``slice``."""
+
+    def ask(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrived:
+            for number, packed in zip(batch["block"].to_pylist(), batch["packed"], strict=True):
+                keys = _Block(packed, order, shards).keys
+                slices, places = np.divmod(bloom.shard_of(keys, shards).astype(np.int32), SHARDS_PER_SLICE)
+                starts = batches.run_starts(slices)
+                runs = (np.split(values, starts[1:]) for values in (np.uint8(places), bloom.tag_of(keys)))
+                filed = [batches.to_bytes(shard=shard, tags=tags) for shard, tags in zip(*runs, strict=True)]
+                yield pa.record_batch({"block": [number] * len(starts), "slice": slices[starts], "packed": filed})
+
+    return materialize(blocks.drop("doc_ids").mapInArrow(ask, _FILED).hint("rebalance", "slice"), ["slice"])
+
+
+def _answer_slice(probes: DataFrame, model: NgramModel, number: int, path: str) -> None:
+    """Broadcast one slice of the filter, store the levels that it gives to its probes, and release it."""
+    shards = model.shards.where(F.col("slice") == number).toArrow()
+    numbered = zip(shards["destination"].to_numpy() % SHARDS_PER_SLICE, shards["bits"].to_pylist(), strict=True)
+    joined = bloom.join_shards(numbered, SHARDS_PER_SLICE, shards["bits"].nbytes)
+    shared = probes.sparkSession.sparkContext.broadcast(joined)
+
+    def answer(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrived:
+            found = (bloom.probe(shared.value, **batches.from_bytes(packed)) for packed in batch["packed"])
+            yield batch.set_column(2, "packed", pa.array([batches.to_bytes(levels=levels) for levels in found]))
+
+    answers = probes.where(F.col("slice") == number).mapInArrow(answer, _FILED)
+    replace_table(answers.drop("slice"), f"{path}/slice={number}")
+    shared.destroy()
 
 
 class _Scorer:
-    """Scores blocks of texts, given a way to read counts from the filter."""
+    """Scores a block of texts from the filter's answers to it."""
 
     def __init__(self, model: NgramModel, trust: float):
-        self._order, self._totals, self._trust = model.order, model.totals, trust
+        self._order, self._totals, self._shards, self._trust = model.order, model.totals, model.shard_count, trust
         common = largest(model.vocabulary, "count", COMMON_WORDS).toArrow()
         exact = common["word"].to_numpy(), np.append(common["count"].to_numpy(), 0)
         self._common = model.vocabulary.sparkSession.sparkContext.broadcast(exact)
 
-    def keys(self, texts: pa.Array) -> np.ndarray:
-        """Everything that ``score`` will ask the filter for."""
-        tokens, lengths = _tokens(texts)
-        contexts = list(_contexts(tokens, lengths, self._order))
-        ngrams = [_ngram(context, tokens) for context in contexts]
-        return pa.array(np.concatenate([tokens, *contexts, *ngrams])).unique().to_numpy()
-
-    def _probabilities(self, tokens: np.ndarray, lengths: np.ndarray, counts: Counts) -> np.ndarray:
+    def _probabilities(self, lengths: np.ndarray, counts: Sequence[np.ndarray]) -> np.ndarray:
         """No n-gram is more frequent than its parts, which removes most of the filter's false positives."""
-
-        def count(keys: np.ndarray) -> np.ndarray:
-            coded = pa.array(keys).dictionary_encode()
-            return counts(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-
-        seen = np.minimum(count(tokens), self._totals.tokens)
+        seen = np.minimum(counts[0], self._totals.tokens)
         chance = self._totals.word_probability(seen)
         opens_text = batches.places_within(lengths) == 0
-        for context in _contexts(tokens, lengths, self._order):
+        for followers, together in zip(counts[1::2], counts[2::2], strict=True):
             context_seen = np.where(opens_text, self._totals.documents, np.roll(seen, 1))
-            kinds = np.minimum(count(context), context_seen)
-            most = np.where(kinds > 0, np.minimum(seen, context_seen - kinds + 1), 0)
-            seen = np.minimum(count(_ngram(context, tokens)), most)
+            kinds = np.minimum(followers, context_seen)
+            seen = np.minimum(together, np.where(kinds > 0, np.minimum(seen, context_seen - kinds + 1), 0))
             discounted = (np.maximum(seen - DISCOUNT, 0) + DISCOUNT * kinds * chance) / np.maximum(context_seen, 1)
             chance = np.where(kinds > 0, self._trust * discounted + (1 - self._trust) * chance, chance)
         return chance
 
-    def score(self, block: pa.RecordBatch, counts: Counts) -> pa.RecordBatch:
+    def score(self, filed: pa.Table) -> pa.Table:
         """The base score takes all but the common words as unseen for now, and lists them as ``rare``."""
-        tokens, lengths = _tokens(block["text"])
+        *answers, own = pc.sort_indices(filed["slice"]).to_pylist()
+        block = _Block(filed["packed"][own], self._order, self._shards)
+        counts = block.counts(np.concatenate([batches.from_bytes(filed["packed"][at])["levels"] for at in answers]))
+        tokens, lengths = block.tokens, block.lengths
         starts = np.cumsum(lengths) - lengths
         common_words, common_counts = self._common.value
         exact = common_counts[batches.positions_in(tokens, common_words)]
         known = np.add.reduceat(exact > 0, starts, dtype=np.int64)
-        rare_offsets = pa.array(np.append(0, np.cumsum(lengths - known)), pa.int32())
-        return pa.record_batch(
+        return pa.table(
             {
-                "doc_id": block["doc_id"],
+                "doc_id": filed["doc_ids"][own].values,
                 "n_tokens": lengths,
                 "n_known": known,
                 "base_score": np.add.reduceat(np.log10(self._totals.word_probability(exact)), starts),
-                "score": np.add.reduceat(np.log10(self._probabilities(tokens, lengths, counts)), starts),
-                "rare": pa.ListArray.from_arrays(rare_offsets, tokens[exact == 0]),
+                "score": np.add.reduceat(np.log10(self._probabilities(lengths, counts)), starts),
+                "rare": batches.as_lists(tokens[exact == 0], lengths - known),
             }
         )
 
 
-def _probe_in_place(texts: DataFrame, model: NgramModel, scorer: _Scorer, size: int) -> DataFrame:
-    whole = bloom.join_shards(model.shards.toLocalIterator(), model.shard_count, size)
-    shared = texts.sparkSession.sparkContext.broadcast(whole)
-
-    def score(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in batches.text_blocks(arrived):
-            yield scorer.score(block, lambda keys: bloom.estimate(shared.value, keys))
-
-    return texts.mapInArrow(score, _SCORES)
-
-
-def _probe_at_shards(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    """Blocks of texts send their keys to the shards and get the counts back.
-
-    A shard is copied into as many lanes as it takes to bound the requests that each must answer.
-    """
-    shards = model.shard_count
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 2)).first()[0] or 0
-    blocks = text_bytes // batches.BLOCK_BYTES + 1
-    lanes = -(-batches.destination_count(texts.sparkSession, text_bytes * model.order) // shards)
-
-    def ask(block: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
-        number, keys = block[0].as_py(), scorer.keys(docs["text"].combine_chunks())
-        destinations = bloom.shard_of(keys, shards) + number % lanes * shards
-        return pa.table(batches.parcels(destinations, key=keys, block=np.full(len(keys), number)))
-
-    def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        asked, bits = batches.unpack(requests), shard["bits"].to_pylist()
-        counts = bloom.estimate(bloom.join_shards(enumerate(bits), 1, sum(map(len, bits))), asked["key"])
-        seen = counts > 0
-        return pa.table(batches.parcels(asked["block"][seen], key=asked["key"][seen], count=counts[seen]))
-
-    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        found = batches.unpack(answers)
-        counts = np.append(found["count"], 0)
-        [block] = docs.combine_chunks().to_batches()
-        return pa.table(scorer.score(block, lambda keys: counts[batches.positions_in(keys, found["key"])]))
-
-    def by_block():
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).groupBy("block")
-
-    in_lanes = F.explode(F.sequence("destination", F.lit(shards * lanes - 1), F.lit(shards)))
-    copies = model.shards.select(in_lanes.alias("destination"), "bits").groupBy("destination")
-    requests = by_block().applyInArrow(ask, batches.parcel_schema(key="bigint", block="bigint")).groupBy("destination")
-    answers = requests.cogroup(copies).applyInArrow(answer, batches.parcel_schema(key="bigint", count="double"))
-    return by_block().cogroup(materialize(answers).groupBy("destination")).applyInArrow(score, _SCORES)
-
-
 def _with_rare_words(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Complete the base score by joining the words that were too rare to be broadcast with their counts."""
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -259,9 +278,7 @@ def _with_rare_words(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def score_documents(
-    docs: DataFrame, model: NgramModel, trust: float = 0.6, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def score_documents(docs: DataFrame, model: NgramModel, trust: float = 0.6) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text, however long. ``base_score`` is that of its tokens
@@ -271,9 +288,15 @@ def score_documents(
     A null or empty text is just the end token. Rows with repeated or null ids are each scored, other columns are
     ignored, and an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    scorer = _Scorer(model, trust)
-    size = model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return _with_rare_words(_probe_in_place(texts, model, scorer, size), model.vocabulary)
-    return _with_rare_words(_probe_at_shards(texts, model, scorer), model.vocabulary)
+    spark, scorer = docs.sparkSession, _Scorer(model, trust)
+
+    def score(filed: pa.Table) -> pa.Table:
+        return scorer.score(filed)
+
+    with releasing_shuffles(spark):
+        blocks = _token_blocks(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")))
+        probes, answers = _probes(blocks, model.order, model.shard_count), scratch_path(spark)
+        for number in range(-(-model.shard_count // SHARDS_PER_SLICE)):
+            _answer_slice(probes, model, number, answers)
+        answered = stack([blocks, read_stored(spark, answers, _FILED)]).groupBy("block")
+        return _with_rare_words(answered.applyInArrow(score, _SCORES), model.vocabulary)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from caudal.llm import batches
 from caudal.llm.sketches import largest
-from caudal.sources.storage import materialize
+from caudal.sources.storage import materialize, releasing_shuffles
 
 HOT_IN_BLOCK = 8
 MOST_HOT_SHINGLES = 2**18
@@ -74,6 +74,7 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     spark = docs.sparkSession
     entries, hottest = _survey(docs, width)
     count = batches.destination_count(spark, entries)
+    route = batches.Route(count)
     hot = spark.sparkContext.broadcast({name: hottest[name].to_numpy() for name in hottest.column_names})
 
     def send(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +88,10 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             ids, place = block["doc_id"].to_numpy(), batches.positions_in(shingles, hot.value["shingle"])
             owner = np.append(np.repeat(ids, sizes), ids)
             entry = np.append(np.where(place < 0, shingles >> 16, ~place), ~(MOST_HOT_SHINGLES + sizes))
-            route = np.append(shingles, sizes)
-            route[entry < 0] = batches.scramble((entry + owner)[entry < 0])
+            address = np.append(shingles, sizes)
+            address[entry < 0] = batches.scramble((entry + owner)[entry < 0])
             high, low = (entry >> 16).astype(np.int32), entry.astype(np.int16)
-            yield batches.parcels(route % count, owner=owner, high=high, low=low)
+            yield route.parcels(address % count, owner=owner, high=high, low=low)
 
     def rank(destination: int, owner: np.ndarray, high: np.ndarray, low: np.ndarray) -> pa.RecordBatch:
         """A rank has a grade of frequency in its top bits, above a serial number that no other shingle gets."""
@@ -103,7 +104,7 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         grade = (2 * np.log2(documents)).astype(np.int64)
         ranks = np.where(is_size, different + MOST_HOT_SHINGLES, grade << _SERIAL_BITS | serial)
         kept = ((documents > 1) | is_size)[which]
-        return batches.parcels(batches.scramble(owner[kept]) % count, owner=owner[kept], rank=ranks[which[kept]])
+        return route.parcels(batches.scramble(owner[kept]) % count, owner=owner[kept], rank=ranks[which[kept]])
 
     def assemble(_destination: int, owner: np.ndarray, rank: np.ndarray) -> pa.RecordBatch:
         """A document's negative size sorts before its ranks."""
@@ -112,10 +113,10 @@ def ranked_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         starts = batches.run_starts(owner)
         sizes, shared = ~rank[starts], np.diff(starts, append=len(owner)) - 1
         enough = shared * threshold.denominator >= sizes * threshold.numerator
-        offsets = pa.array(np.append(0, np.cumsum(shared * enough)), pa.int32())
-        ranks = pa.ListArray.from_arrays(offsets, rank[np.repeat(enough, shared + 1) & (rank >= 0)])
+        ranks = batches.as_lists(rank[np.repeat(enough, shared + 1) & (rank >= 0)], shared * enough)
         return pa.record_batch({"doc_id": owner[starts], "size": sizes, "shared": ranks})
 
-    sent = docs.mapInArrow(send, batches.parcel_schema(owner="bigint", high="int", low="smallint"))
-    ranked = batches.deliver(sent, rank, batches.parcel_schema(owner="bigint", rank="bigint"))
-    return materialize(batches.deliver(ranked, assemble, "doc_id bigint, size bigint, shared array<bigint>"))
+    sent = docs.mapInArrow(send, route.schema(owner="bigint", high="int", low="smallint"))
+    ranked = route.deliver(sent, rank, route.schema(owner="bigint", rank="bigint"))
+    with releasing_shuffles(spark):
+        return materialize(route.deliver(ranked, assemble, "doc_id bigint, size bigint, shared array<bigint>"))

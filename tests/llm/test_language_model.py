@@ -71,7 +71,8 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     draw = np.random.default_rng(2)
     keys, counts = draw.integers(-(2**63), 2**63, 40_000), np.append(draw.zipf(1.7, 20_000), np.zeros(20_000, int))
     shards = {n: bloom.build_shard(keys[keys % 3 == n], counts[keys % 3 == n]).tobytes() for n in range(3)}
-    found = bloom.estimate(bloom.join_shards(shards.items(), 3, sum(map(len, shards.values()))), keys)
+    whole = bloom.join_shards(shards.items(), 3, sum(map(len, shards.values())))
+    found = bloom.count_at(bloom.probe(whole, bloom.shard_of(keys, 3), bloom.tag_of(keys)))
     levels, found_levels = np.frexp(counts)[1], np.frexp(found)[1]
     assert (found_levels >= levels).all() and (found_levels > levels).mean() < 0.02
 
@@ -89,10 +90,14 @@ def test_held_out_text_beats_its_base_and_the_same_words_out_of_order_do_not(sco
     assert base == pytest.approx(same_base) and jumbled < base < fluent * 2 < 0
 
 
-def test_a_filter_and_a_vocabulary_too_large_to_broadcast_give_the_same_scores(cluster, model, scores, monkeypatch):
+def test_many_slices_and_blocks_and_rare_words_give_the_same_scores(cluster, scores, monkeypatch):
     monkeypatch.setattr("caudal.llm.language_model.COMMON_WORDS", 20)
+    monkeypatch.setattr("caudal.llm.language_model.SHARDS_PER_SLICE", 2)
+    monkeypatch.setattr("caudal.llm.batches.BLOCK_BYTES", 3_000)
+    monkeypatch.setattr("caudal.llm.batches.MOST_FAN_OUT", 2)
     rows = [*SCORED, *[{"doc_id": None, "text": SCORED[0]}] * 2]
-    routed = tuples(score_documents(documents(cluster, rows), model, TRUST, broadcast_bytes=0))
+    model = fit_language_model(documents(cluster, TRAINING), ORDER)
+    routed = tuples(score_documents(documents(cluster, rows), model, TRUST))
     assert [row[0] for row in routed] == [None, None, *range(len(SCORED))]
     assert [row[1:] for row in routed] == [pytest.approx(row[1:], rel=1e-12) for row in [*scores[:1] * 2, *scores]]
 

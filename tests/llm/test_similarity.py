@@ -3,9 +3,13 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest import mock
 
+import numpy as np
 import pytest
 
+from caudal.llm import similarity
+from caudal.llm.batches import Route
 from caudal.llm.similarity import drop_near_duplicates, similarity_classes
 from tests.llm.support import ODD_TEXTS, VOCABULARY, documents, lowered_words, prose
 from tests.support import tuples
@@ -57,6 +61,25 @@ def test_classes_and_links_match_brute_force(cluster, width, threshold):
     assert found == brute_force(texts, width, threshold)
 
 
+def test_classes_stay_exact_when_links_are_not_counted(cluster, monkeypatch):
+    """With small blocks most families get a base, and with a small fan-out the shingles travel by way of hubs."""
+    monkeypatch.setattr("caudal.llm.similarity.MEMBERS_PER_BLOCK", 24)
+    monkeypatch.setattr("caudal.llm.batches.ENTRIES_PER_DESTINATION", 10_000)
+    monkeypatch.setattr("caudal.llm.batches.MOST_FAN_OUT", 4)
+    texts = corpus()
+    found = tuples(similarity_classes(documents(cluster, texts), 3, 0.7, count_links=False))
+    assert found == [row[:3] for row in brute_force(texts, 3, "0.7")]
+
+
+def test_near_copies_of_one_text_are_connected_without_being_paired(spark):
+    words = prose(1, 200).split()
+    texts = [" ".join([*words[: number % 200], f"own{number}", *words[number % 200 :]]) for number in range(4_000)]
+    with mock.patch.object(similarity, "_tiles", wraps=similarity._tiles) as tiles:
+        assert tuples(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,)]
+    sent = similarity._tiles(*tiles.call_args.args)
+    assert sent.count() < 2 * len(texts) and sent.where("difference IS NULL").count() < len(texts) / 2
+
+
 def test_a_tie_links_and_one_of_each_class_stays(spark):
     rows = [
         {"doc_id": -(2**63), "text": prose(1, 20)},
@@ -78,3 +101,9 @@ def test_a_tie_links_and_one_of_each_class_stays(spark):
 def test_impossible_settings_are_refused(spark, width, threshold):
     with pytest.raises(ValueError, match="threshold"):
         similarity_classes(documents(spark, []), width, threshold)
+
+
+def test_parcels_stay_full_with_a_thousand_times_the_destinations():
+    keys = np.random.default_rng(1).integers(2**62, size=1_000_000)
+    rows = [len(Route(count).parcels(keys % count, key=keys)) for count in (10_000, 10_000_000)]
+    assert rows[1] < rows[0] <= len(keys) / 100
