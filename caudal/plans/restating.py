@@ -13,7 +13,7 @@ from caudal.operators.bounded import distinct_values
 from caudal.operators.combine import stack
 from caudal.plans.nights import Marks, NightLog, is_among
 from caudal.sources.history import History
-from caudal.sources.storage import read_stored, restate_partitions
+from caudal.sources.storage import materialize, read_stored, restate_partitions
 
 
 class DerivedTable:
