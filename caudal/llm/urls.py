@@ -5,22 +5,25 @@ few pages share become the wildcard ``*``. Named branches whose labels can't be
 into ``~``, so that their subtrees pool their evidence. What remains are templates such as ``/~/ads/*``, and a
 template is blocked if its smoothed share of bad pages is high, unlabelled pages included.
 
-Pages are reduced to counts per path shape before anything is shuffled, so a large host is never gathered.
+Pages are reduced to counts per path shape before anything is shuffled, so a large host is never gathered. A
+subtree of bounded size is generalised to its end within one row, however deep. Only larger ones take a pass per fork.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.llm.expressions import or_empty
+from caudal.functions.values import once
+from caudal.llm.expressions import ascii_lower, or_empty, runs_alike
 from caudal.operators.combine import lookup, stack
 from caudal.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 VARIABLE, MERGED = "*", "~"
+SHAPES_PER_ROW = 8_192
+CHARACTERS_PER_ROW = 2**23
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A number, anything with three digits in a row, or a long hexadecimal key.
@@ -65,9 +68,7 @@ class TemplateTree:
 
 def host_of(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
-    return F.translate(
-        F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase
-    )
+    return ascii_lower(F.regexp_extract(or_empty(url), _HOST_AND_PATH, 1))
 
 
 def path_of(url: Column | str) -> Column:
@@ -88,15 +89,22 @@ def _totals(rows: DataFrame, by: Sequence[str], prefix: str = "") -> DataFrame:
     return rows.groupBy(*by).agg(*[F.sum(count).alias(prefix + count) for count in _COUNTS])
 
 
-def _differs_from_siblings(min_z: float) -> Column:
+def _differs_from_siblings(own: Column, parent: Column, min_z: float) -> Column:
     """A two-proportion test of a branch against the rest of its parent; null without labels on both sides."""
-    labelled, others = F.col("labelled"), F.col("parent_labelled") - F.col("labelled")
-    gap = F.try_divide("bad", labelled) - F.try_divide(F.col("parent_bad") - F.col("bad"), others)
-    pooled = F.try_divide("parent_bad", "parent_labelled")
+    labelled, others = own["labelled"], parent["labelled"] - own["labelled"]
+    gap = F.try_divide(own["bad"], labelled) - F.try_divide(parent["bad"] - own["bad"], others)
+    pooled = F.try_divide(parent["bad"], parent["labelled"])
     variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), labelled) + F.try_divide(F.lit(1), others))
     return F.abs(gap) > min_z * F.sqrt(variance)
 
 
+def _branch_name(segment: Column, own: Column, parent: Column, tree: TemplateTree) -> Column:
+    """What a segment becomes in a template, given the counts of its branch and of all branches of its parent."""
+    unnamed = (own["pages"] < tree.min_pages) | (segment == VARIABLE)
+    stands_out = (own["pages"] == parent["pages"]) | _differs_from_siblings(own, parent, tree.min_z)
+    return F.when(unnamed, VARIABLE).when(stands_out, segment).otherwise(MERGED)
+
+
 def _with_node(shapes: DataFrame) -> DataFrame:
     """Add a short key for the host and template, so that a long template isn't copied for every segment below it."""
     return shapes.withColumn("node", F.unhex(F.sha2(F.concat("host", "template"), 256)))
@@ -107,9 +115,8 @@ def _branch_names(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     place = ["node", "level"]
     steps = shapes.select("node", *_COUNTS, F.posexplode("rest").alias("level", "segment"))
     branches = _totals(steps, [*place, "segment"])
-    unnamed = (F.col("pages") < tree.min_pages) | (F.col("segment") == VARIABLE)
-    stands_out = (F.col("pages") == F.col("parent_pages")) | _differs_from_siblings(tree.min_z)
-    name = F.when(unnamed, VARIABLE).when(stands_out, F.col("segment")).otherwise(MERGED)
+    parent = F.struct(*[F.col(f"parent_{count}").alias(count) for count in _COUNTS])
+    name = _branch_name(F.col("segment"), F.struct(*_COUNTS), parent, tree)
     return lookup(branches, _totals(branches, place, "parent_"), place).select(*place, "segment", name.alias("name"))
 
 
@@ -137,16 +144,63 @@ def _descend(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     return _with_node(named.withColumn("template", F.concat_ws("/", "template", "name"))).select(shapes.columns)
 
 
+def _whole_templates(shapes: Column, tree: TemplateTree) -> Column:
+    """For the array of a node's shapes, each one's place ``at`` and whole ``template``, found level by level."""
+
+    def entry(template: Column, at: Column, level: Column) -> Column:
+        return F.struct(template.alias("template"), F.get(shapes[at]["rest"], level).alias("segment"), at.alias("at"))
+
+    def totals(entries: Column) -> Column:
+        def add(so_far: Column, one: Column) -> Column:
+            return F.struct(*[(so_far[count] + shapes[one["at"]][count]).alias(count) for count in _COUNTS])
+
+        return F.aggregate(entries, F.struct(*[F.lit(0).cast("long").alias(count) for count in _COUNTS]), add)
+
+    def step(state: Column, level: Column) -> Column:
+        def below_branch(branch: Column, parent: Column) -> Column:
+            name = once(totals(branch), lambda own: _branch_name(branch[0]["segment"], own, parent, tree))
+            longer = F.concat_ws("/", branch[0]["template"], name)
+            return once(longer, lambda template: F.transform(branch, lambda one: entry(template, one["at"], level)))
+
+        def below_node(node: Column) -> Column:
+            def below_all(parent: Column) -> Column:
+                return F.transform(runs_alike(node, "segment"), lambda branch: below_branch(branch, parent))
+
+            return F.flatten(once(totals(node), below_all))
+
+        going_on = F.sort_array(F.filter(state["open"], lambda one: one["segment"].isNotNull()))
+        below = once(going_on, lambda entries: F.flatten(F.transform(runs_alike(entries, "template"), below_node)))
+        ended = F.filter(state["open"], lambda one: one["segment"].isNull())
+        return F.struct(below.alias("open"), F.concat(state["done"], ended).alias("done"))
+
+    first = F.transform(shapes, lambda shape, at: entry(shape["template"], at, F.lit(0)))
+    levels = F.sequence(F.lit(1), F.array_max(F.transform(shapes, lambda shape: F.size(shape["rest"]))) + 1)
+    return F.aggregate(levels, F.struct(first.alias("open"), F.slice(first, 1, 0).alias("done")), step)["done"]
+
+
+def _settle(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Gather the shapes of each node in a row, which they must fit into, and give them their whole ``template``."""
+    gathered = shapes.groupBy("node").agg(F.collect_list(F.struct(*shapes.drop("node").columns)).alias("shapes"))
+
+    def with_template(one: Column) -> Column:
+        return F.col("shapes")[one["at"]].withField("template", one["template"])
+
+    return gathered.select(F.inline(F.transform(_whole_templates(F.col("shapes"), tree), with_template))).drop("rest")
+
+
 def _generalise(counted: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The shapes with their whole ``template``. Only those with segments left are carried on to the next fork."""
+    """The shapes with their whole ``template``. Only those of large subtrees are carried on to the next fork."""
     unfinished = materialize(_with_node(counted.withColumns({"template": F.lit(""), "rest": _segments("shape")})))
+    too_large = (F.count("*") > SHAPES_PER_ROW) | (F.sum(F.length("shape")) > CHARACTERS_PER_ROW)
     finished = []
     while True:
-        shapes = materialize(_descend(unfinished, tree))
+        large = materialize(unfinished.groupBy("node").agg(too_large.alias("large")).where("large").select("node"))
+        finished.append(materialize(_settle(lookup(unfinished, large, ["node"], "left_anti"), tree)))
+        if large.isEmpty():
+            return stack(finished)
+        shapes = materialize(_descend(lookup(unfinished, large, ["node"], "left_semi"), tree))
         finished.append(shapes.where(F.size("rest") == 0).drop("node", "rest"))
         unfinished = shapes.where(F.size("rest") > 0)
-        if unfinished.isEmpty():
-            return stack(finished)
 
 
 def learn_templates(pages: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:

@@ -1,11 +1,20 @@
 """Written rules, and templates learned from labels. The addresses are made up for the test."""
 
+import random
+from collections import defaultdict
+from statistics import fmean
+from unittest import mock
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from caudal.llm.queries import URL_RULES
+from caudal.llm import urls
+from caudal.llm.corpus import SCHEMAS
+from caudal.llm.queries import URL_RULES, url_verdicts
 from caudal.llm.urls import ALLOW, BLOCK, Rule, judge_urls
-from tests.support import frame, records
+from caudal.sources.tables import table_path
+from tests.support import arrow_table, frame, records, tuples
 
 PAGES = "page_id bigint, url string, bad boolean"
 RULES = [*URL_RULES, Rule(ALLOW, "tie.test", "/"), Rule(BLOCK, "test", "/tie/")]
@@ -95,3 +104,50 @@ def test_rare_and_merged_branches_pool_their_pages_for_deeper_forks(cluster):
             expected[f"{stem}/{language}/{author}/ads", True] = (f"{stem}/~/*/ads", BLOCK)
             expected[f"{stem}/{language}/{author}/news/{author}", False] = (f"{stem}/~/*/news/*", ALLOW)
     assert placed(cluster, list(expected)) == list(expected.values())
+
+
+def plain_templates(pages: list[tuple[int, list[str], bool | None]], template: str = "") -> dict[int, str]:
+    """The template of each numbered page, by recursion over the tree."""
+    found = {number: template or "/" for number, segments, _ in pages if not segments}
+    below, named = [page for page in pages if page[1]], defaultdict(list)
+    for number, (segment, *rest), bad in below:
+        own, others = ([page[2] for page in below if (page[1][0] == segment) == side] for side in (True, False))
+        mine, theirs = ([label for label in side if label is not None] for side in (own, others))
+        differs = False
+        if mine and theirs:
+            pooled = fmean(mine + theirs)
+            error = (pooled * (1 - pooled) * (1 / len(mine) + 1 / len(theirs))) ** 0.5
+            differs = abs(fmean(mine) - fmean(theirs)) > 2.5 * error
+        name = "*" if len(own) < 5 or segment == "*" else segment if differs or not others else "~"
+        named[name].append((number, rest, bad))
+    for name, branch in named.items():
+        found |= plain_templates(branch, f"{template}/{name}")
+    return found
+
+
+@pytest.mark.parametrize("shapes_per_row", [0, 40, 8_192])
+def test_templates_match_a_recursion_whether_subtrees_fit_a_row_or_not(spark, monkeypatch, shapes_per_row):
+    monkeypatch.setattr("caudal.llm.urls.SHAPES_PER_ROW", shapes_per_row)
+    draw, pages = random.Random(3), []
+    for number in range(500):
+        segments = draw.choices(["ads", "ads", "a", "a", "b", "*", f"rare{'x' * (number % 40)}"], k=draw.randrange(4))
+        pages.append((number, segments, draw.choice([None, "ads" in segments, "ads" in segments, draw.random() < 0.5])))
+    found = placed(spark, [("/" + "/".join(segments).replace("*", "7"), bad) for _, segments, bad in pages])
+    assert dict(enumerate(template for template, _ in found)) == plain_templates(pages)
+
+
+def test_a_crawler_trap_takes_one_pass_however_deep(spark):
+    pages = [(5 * depth + n, ["next"] * depth + ["leaf", "*"], None) for depth in range(200) for n in range(5)]
+    with mock.patch.object(urls, "_descend") as further_pass:
+        found = placed(spark, [("/" + "/".join(segments).replace("*", "7"), bad) for _, segments, bad in pages])
+    assert not further_pass.called
+    assert [template.count("/") for template, _ in found] == [len(segments) for _, segments, _ in pages]
+
+
+def test_pages_take_the_labels_of_the_document_that_ends_their_path(spark, tmp_path):
+    pages = [(n, f"http://shop.test/{'ads' if n < 20 else 'news'}/{n}.html", None) for n in range(40)]
+    labels = [(n, int(n >= 10), int(10 <= n < 20)) for n in range(1, 39)]
+    for name, rows in {"pages": pages, "labels": labels}.items():
+        pq.write_table(arrow_table(SCHEMAS[name], rows), table_path(str(tmp_path), name))
+    verdicts = tuples(url_verdicts(spark, str(tmp_path)), "page_id", "verdict")
+    assert verdicts == list(enumerate([BLOCK] * 20 + [ALLOW] * 20))
