@@ -100,15 +100,19 @@ def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 
 def to_bytes(**arrays: np.ndarray) -> bytes:
-    """Large arrays as one compressed value, which Spark passes on without looking at each element."""
+    """Large arrays of signed integers as one compressed value, which Spark passes on without opening it.
+
+    All first bytes of an array are stored together, then all second ones, so that small numbers take little room.
+    """
     buffer = io.BytesIO()
-    np.savez(buffer, **arrays)
+    np.savez(buffer, **{name: np.copy(array[:, None].view(np.uint8).T, "C") for name, array in arrays.items()})
     return zstandard.compress(buffer.getvalue(), 1)
 
 
 def from_bytes(packed: pa.Scalar) -> Mapping[str, np.ndarray]:
     """The arrays that ``to_bytes`` was given."""
-    return dict(np.load(io.BytesIO(zstandard.decompress(packed.as_buffer()))))
+    stored = np.load(io.BytesIO(zstandard.decompress(packed.as_buffer())))
+    return {name: planes.T.ravel().view(f"<i{len(planes)}") for name, planes in stored.items()}
 
 
 def destination_count(spark: SparkSession, entries: int) -> int:

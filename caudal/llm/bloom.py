@@ -63,7 +63,7 @@ def join_shards(shards: Iterable[tuple[int, bytes]], count: int, size: int) -> d
 def probe(bloom: dict[str, np.ndarray], shard: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """The number of levels at which each key is present, one after the other."""
     starts, words = bloom["starts"][shard], bloom["words"][shard]
-    levels, present = np.zeros(len(tags), np.uint8), np.arange(len(tags))
+    levels, present = np.zeros(len(tags), np.int8), np.arange(len(tags))
     for level in range(1, HIGHEST_LEVEL + 1):
         word, mask = _locate(tags[present], level, words[present])
         present = present[bloom["bits"][starts[present] + word] & mask == mask]

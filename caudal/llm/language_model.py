@@ -28,7 +28,14 @@ from caudal.llm import batches, bloom
 from caudal.llm.expressions import or_empty
 from caudal.llm.sketches import largest
 from caudal.operators.combine import lookup, stack
-from caudal.sources.storage import materialize, read_stored, releasing_shuffles, replace_table, scratch_path
+from caudal.sources.storage import (
+    materialize,
+    passing_scratch,
+    read_stored,
+    releasing_shuffles,
+    replace_table,
+    scratch_path,
+)
 
 # A shard stands for about a million tokens. Each adds at most three entries, so a slice stays below 150 MB.
 SHARDS_PER_SLICE = 32
@@ -165,7 +172,7 @@ def _token_blocks(texts: DataFrame) -> DataFrame:
 
 
 class _Block:
-    """A block's ``tokens``, its texts' ``lengths``, and the ``keys`` that it asks the filter for, by shard."""
+    """A block's ``tokens``, its texts' ``lengths``, and the ``keys`` that it asks the filter for, in its order."""
 
     def __init__(self, packed: pa.Scalar, order: int, shards: int):
         stored = batches.from_bytes(packed)
@@ -175,7 +182,7 @@ class _Block:
             for coded in (pa.array(keys).dictionary_encode() for keys in (context, _ngram(context, self.tokens))):
                 self._asked.append((coded.dictionary.to_numpy(), coded.indices.to_numpy()))
         keys = np.concatenate([different for different, _ in self._asked])
-        self._order = np.argsort(bloom.shard_of(keys, shards).astype(np.min_scalar_type(shards)), kind="stable")
+        self._order = np.argsort((bloom.shard_of(keys, shards) << 32) + bloom.tag_of(keys))
         self.keys = keys[self._order]
 
     def counts(self, levels: np.ndarray) -> list[np.ndarray]:
@@ -187,7 +194,7 @@ class _Block:
 
 
 def _probes(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """The keys of each block, stored by ``slice``."""
+    """The keys of each block, stored by ``slice``. Their tags ascend, so only the small steps between are kept."""
 
     def ask(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrived:
@@ -195,8 +202,11 @@ def _probes(blocks: DataFrame, order: int, shards: int) -> DataFrame:
                 keys = _Block(packed, order, shards).keys
                 slices, places = np.divmod(bloom.shard_of(keys, shards).astype(np.int32), SHARDS_PER_SLICE)
                 starts = batches.run_starts(slices)
-                runs = (np.split(values, starts[1:]) for values in (np.uint8(places), bloom.tag_of(keys)))
-                filed = [batches.to_bytes(shard=shard, tags=tags) for shard, tags in zip(*runs, strict=True)]
+                runs = (np.split(values, starts[1:]) for values in (np.int8(places), bloom.tag_of(keys)))
+                filed = [
+                    batches.to_bytes(shard=shard, steps=np.diff(tags, prepend=np.int32(0)))
+                    for shard, tags in zip(*runs, strict=True)
+                ]
                 yield pa.record_batch({"block": [number] * len(starts), "slice": slices[starts], "packed": filed})
 
     return materialize(blocks.drop("doc_ids").mapInArrow(ask, _FILED).hint("rebalance", "slice"), ["slice"])
@@ -211,7 +221,8 @@ def _answer_slice(probes: DataFrame, model: NgramModel, number: int, path: str)
 
     def answer(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrived:
-            found = (bloom.probe(shared.value, **batches.from_bytes(packed)) for packed in batch["packed"])
+            asked = map(batches.from_bytes, batch["packed"])
+            found = (bloom.probe(shared.value, one["shard"], one["steps"].cumsum(dtype=np.int32)) for one in asked)
             yield batch.set_column(2, "packed", pa.array([batches.to_bytes(levels=levels) for levels in found]))
 
     answers = probes.where(F.col("slice") == number).mapInArrow(answer, _FILED)
@@ -295,8 +306,10 @@ def score_documents(docs: DataFrame, model: NgramModel, trust: float = 0.6) -> D
 
     with releasing_shuffles(spark):
         blocks = _token_blocks(docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")))
-        probes, answers = _probes(blocks, model.order, model.shard_count), scratch_path(spark)
-        for number in range(-(-model.shard_count // SHARDS_PER_SLICE)):
-            _answer_slice(probes, model, number, answers)
+        answers = scratch_path(spark)
+        with passing_scratch(spark):
+            probes = _probes(blocks, model.order, model.shard_count)
+            for number in range(-(-model.shard_count // SHARDS_PER_SLICE)):
+                _answer_slice(probes, model, number, answers)
         answered = stack([blocks, read_stored(spark, answers, _FILED)]).groupBy("block")
         return _with_rare_words(answered.applyInArrow(score, _SCORES), model.vocabulary)
