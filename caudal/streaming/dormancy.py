@@ -24,7 +24,7 @@ from caudal.sources.storage import output_folder, read_stored
 from caudal.sources.tables import read_table
 from caudal.streaming.feeds import BATCHES, catch_up
 from caudal.streaming.sinks import append_to
-from caudal.streaming.state import stateful_session
+from caudal.streaming.state import pin_parameters, stateful_session
 
 SILENT_DAYS = 90
 DORMANT, REACTIVATED, WITHDRAWN = "dormant", "reactivated", "withdrawn"
@@ -107,12 +107,13 @@ class DormancyWatch:
 
     ``dormant`` says that it has lasted over ``silent_days``. ``reactivated`` is the alert for activity dated after such
     a silence, and is never taken back. ``withdrawn`` takes a dormant mark back, because a late row fell into the
-    silence.
+    silence. A folder keeps the ``silent_days`` that it was started with.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str | None, silent_days: int = SILENT_DAYS):
         self._spark, self._silent_days = spark, silent_days
         self.folder = f"{output_folder(spark, out_dir)}/dormancy"
+        pin_parameters(spark, self.folder, silent_days=silent_days)
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         """The stream that logs the events, ready to be started. Within a batch, rows count by load date and row id."""

@@ -19,7 +19,7 @@ from caudal.sources.schemas import COLUMNS, STEP_TOGGLES, ddl
 from caudal.sources.storage import materialize, output_folder
 from caudal.streaming.feeds import BATCHES, catch_up, table_feed
 from caudal.streaming.sinks import BatchTable, checkpoint_of, each_batch
-from caudal.streaming.state import stateful_session
+from caudal.streaming.state import pin_parameters, stateful_session
 
 GAP_MINUTES = 30
 WAIT_MINUTES = 24 * 60
@@ -47,7 +47,7 @@ class StudySessions:
     """Stored sessions. A user's session goes on until a toggle comes over ``gap_minutes`` after the one before.
 
     A session is finished once the log has moved ``wait_minutes`` past that gap. The wait decides how long sessions are
-    held and how many must be corrected later, but not the result.
+    held and how many must be corrected later, but not the result. A folder keeps the gap that it was started with.
     """
 
     def __init__(
@@ -57,6 +57,7 @@ class StudySessions:
             raise ValueError("the gap must be at least a minute, and the wait can't be negative")
         self._spark = spark
         self.folder = f"{output_folder(spark, out_dir)}/study_sessions"
+        pin_parameters(spark, self.folder, gap_minutes=gap_minutes)
         self._gap, self._wait = gap_minutes * _MICROS_PER_MINUTE, wait_minutes * _MICROS_PER_MINUTE
         self._arrivals = BatchTable(spark, f"{self.folder}/arrivals", _ARRIVAL, ["kind"])
         self._watermarks = BatchTable(spark, f"{self.folder}/watermarks", "micros bigint")

@@ -1,5 +1,6 @@
 """Using Spark's state store."""
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from caudal.session import with_settings
+from caudal.sources.files import Files
 
 _STORE = "spark.sql.streaming.stateStore"
+_PARAMETERS = "_parameters"
 
 # The state is kept on disk and only its changes are uploaded, so a batch's cost doesn't grow with the history.
 STATE_SETTINGS = {
@@ -27,6 +30,18 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     return with_settings(spark, STATE_SETTINGS)
 
 
+def pin_parameters(spark: SparkSession, folder: str, **parameters: int) -> None:
+    """Record the parameters that a stream's state is built on, and refuse other ones from then on.
+
+    Spark resumes a stream whatever constants have changed in its plan, and the result would then fit neither value.
+    """
+    files = Files(spark, folder)
+    if not files.exists(_PARAMETERS):
+        files.create_text(_PARAMETERS, json.dumps(parameters))
+    elif (pinned := json.loads(files.read_text(_PARAMETERS))) != parameters:
+        raise ValueError(f"{folder} was started with {pinned}; choose another folder for {parameters}")
+
+
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
     """Each row of an at-least-once stream once, however late a copy comes. Rows with one integer ``key`` are copies.
 

@@ -3,6 +3,8 @@
 import random
 from datetime import date, timedelta
 
+import pytest
+
 from caudal import jobs
 from caudal.plans.nights import NightLog
 from caudal.streaming.dormancy import DormancyWatch
@@ -57,5 +59,12 @@ def test_alerts_are_neither_lost_nor_doubled_by_a_stop(cluster, tmp_path):
         jobs.stream_dormant_accounts(cluster, data_dir, str(tmp_path), silent_days=12)
     resumed = jobs.stream_dormant_accounts(cluster, data_dir, str(tmp_path), silent_days=12, batches=1)
     assert tuples(resumed) == brute_force(rows, 12)
-    events = tuples(DormancyWatch(cluster, str(tmp_path)).events())
+    events = tuples(DormancyWatch(cluster, str(tmp_path), silent_days=12).events())
     assert len(events) == len(set(events))
+
+
+def test_a_watch_cannot_resume_with_another_silence(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data")
+    assert tuples(jobs.stream_dormant_accounts(spark, data_dir, str(tmp_path), silent_days=12)) == []
+    with pytest.raises(ValueError, match="was started with"):
+        jobs.stream_dormant_accounts(spark, data_dir, str(tmp_path), silent_days=13)

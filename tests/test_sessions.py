@@ -88,3 +88,10 @@ def test_lateness_repeats_and_a_stop_change_nothing(cluster, tmp_path):
 def test_impossible_settings_are_refused(spark):
     with pytest.raises(ValueError, match="gap"):
         StudySessions(spark, None, gap_minutes=0)
+
+
+def test_sessions_may_resume_with_another_wait_but_not_another_gap(spark, tmp_path):
+    for wait_minutes in (15, 60):
+        StudySessions(spark, str(tmp_path), gap_minutes=20, wait_minutes=wait_minutes)
+    with pytest.raises(ValueError, match="was started with"):
+        StudySessions(spark, str(tmp_path), gap_minutes=21)
