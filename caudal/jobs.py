@@ -4,6 +4,7 @@ from caudal.plans.aml.alerts import aml_alerts
 from caudal.plans.aml.behaviour import aml_behaviour_clusters
 from caudal.plans.aml.cases import aml_alert_briefs, aml_cases
 from caudal.plans.aml.network import aml_linked_groups
+from caudal.plans.aml.pass_through import aml_pass_through
 from caudal.plans.aml.peers import aml_peer_outliers
 from caudal.plans.defects.drill import bank_defect_drill
 from caudal.plans.defects.planting import (
@@ -69,6 +70,7 @@ from caudal.plans.reporting.forecast import portfolio_forecast
 from caudal.plans.reporting.retention import approx_customer_retention
 from caudal.plans.reporting.transactions import dense_numbering, first_match_join
 from caudal.plans.risk.concentration import top_exposures
+from caudal.plans.risk.cover import loan_payment_cover
 from caudal.plans.risk.measures import publish_risk_measures
 from caudal.plans.risk.metrics import borrower_risk_cube, delinquency_aging, portfolio_risk_metrics
 from caudal.plans.risk.stacking import concurrent_loans
@@ -177,6 +179,7 @@ BY_SUBJECT = {
         delinquency_aging,
         publish_risk_measures,
         concurrent_loans,
+        loan_payment_cover,
     ],
     "Reporting": [
         branch_monthly_ranking,
@@ -216,6 +219,7 @@ BY_SUBJECT = {
         aml_cases,
         aml_linked_groups,
         aml_peer_outliers,
+        aml_pass_through,
     ],
     "Access control": [
         row_filtering,

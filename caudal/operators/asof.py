@@ -3,13 +3,25 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 from caudal.operators.combine import lookup, stack
 from caudal.operators.running import running
+from caudal.operators.versions import top_per_key
 from caudal.sources.storage import materialize
 
+# For each direction, the order in which times are passed and the aggregate that keeps the closest report so far.
+_SWEEPS = {"backward": [(F.asc, F.max)], "forward": [(F.desc, F.min)], "nearest": [(F.asc, F.max), (F.desc, F.min)]}
+
+
+def _distance(one: str, other: str, kind: DataType) -> Column:
+    """Spark subtracts timestamps by the session's wall clock, which is an hour off when the clocks have changed."""
+    if isinstance(kind, TimestampType):
+        return F.lit(timedelta(microseconds=1)) * F.abs(F.unix_micros(one) - F.unix_micros(other))
+    return F.abs(F.col(one) - F.col(other))
+
 
 def asof_join(
     events: DataFrame,
@@ -18,23 +30,27 @@ def asof_join(
     event_time: str,
     report_time: str,
     *,
-    forward: bool = False,
+    direction: str = "backward",
     inclusive: bool = True,
     tolerance: timedelta | float | None = None,
+    ties: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Every event with the columns of its key's latest report at or before its time, however long ago.
 
-    ``forward`` takes the earliest report from then on instead. Without ``inclusive`` one at the very same time doesn't
-    count, and neither does one further away than ``tolerance``. Times are dates, timestamps or numbers.
+    The ``direction`` "forward" takes the earliest report from then on instead, and "nearest" the closer of those two,
+    or the earlier if they are equally close. Without ``inclusive`` a report at the very same time doesn't count, and
+    neither does one further away than ``tolerance``. Times are dates, timestamps or numbers.
 
     All added columns come from the one report, nulls included. They are all null for an event without a match, a key or
-    a time. There should be one report per key and time, as several would each give a row, and the two tables may have
-    only the columns ``on`` in common.
+    a time. Of several reports with one key and time the first in the order ``ties`` counts; without that order each
+    gives a row. The two tables may have only the columns ``on`` in common.
 
     Just the distinct times of each key are sorted, in ranges that cut through large keys, and the time of the last
     report is carried along them. The events meet the answers in an equi-join. They are neither sorted by time nor
     paired with earlier reports, and if their times are few, such as days, they aren't shuffled at all.
     """
+    if direction not in _SWEEPS:
+        raise ValueError(f"the direction must be one of {list(_SWEEPS)}")
     if shared := set(events.columns) & set(reports.columns) - set(on):
         raise ValueError(f"events and reports both have {sorted(shared)}; rename one side's")
     asked = events.select(*on, F.col(event_time).alias("_at"), F.lit(True).alias("_asked"))
@@ -44,9 +60,17 @@ def asof_join(
         .groupBy(*on, "_at")
         .agg(F.max("_asked").alias("_asked"), F.max(report_time).alias(report_time))
     )
-    order, nearest = (F.desc("_at"), F.min) if forward else (F.asc("_at"), F.max)
-    found = running(times, on, [order], {report_time: nearest}, inclusive=inclusive).where("_asked")
+    swept = [
+        running(times, on, [order("_at")], {report_time: closest}, inclusive=inclusive)
+        for order, closest in _SWEEPS[direction]
+    ]
+    found = stack(swept).where(F.col("_asked") & F.col(report_time).isNotNull())
+    distance = _distance("_at", report_time, times.schema["_at"].dataType)
     if tolerance is not None:
-        found = found.where(F.abs(F.col("_at") - F.col(report_time)) <= F.lit(tolerance))
+        found = found.where(distance <= F.lit(tolerance))
+    if len(swept) > 1:
+        found = top_per_key(found, [*on, "_at"], [distance, report_time], 1, "_place")
+    if ties:
+        reports = top_per_key(reports, [*on, report_time], ties, 1, "_place").drop("_place")
     matches = found.select(*on, F.col("_at").alias(event_time), report_time)
     return lookup(events, materialize(lookup(matches, reports, [*on, report_time], "inner")), [*on, event_time])

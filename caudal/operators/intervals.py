@@ -1,13 +1,13 @@
 """Intervals of whole numbers, such as days or microseconds: joining, merging and counting those that overlap."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.values import holds, sums
-from caudal.operators.combine import lookup
+from caudal.operators.combine import lookup, stack
 from caudal.operators.running import running
 from caudal.sources.storage import materialize
 
@@ -74,6 +74,40 @@ def merge_spans(rows: DataFrame, by: Sequence[str], span: Span, gap: int = 0) ->
     )
 
 
+def _with_readings(rows: DataFrame, readings: DataFrame, by: Sequence[str], start: Column, end: Column) -> DataFrame:
+    """Add the readings of each row's group at two numbers, as ``_start`` and ``_end``."""
+    readings = materialize(readings)
+    for name, at in {"_start": start, "_end": end}.items():
+        rows = lookup(rows.withColumn("_at", at), readings.toDF(*by, "_at", name), [*by, "_at"])
+    return rows.drop("_at")
+
+
+def with_totals(
+    rows: DataFrame, events: DataFrame, on: Sequence[str], span: Span, at: Column, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add to every row the sum of each of the ``amounts`` over the events of its key whose ``at`` lies in its span.
+
+    Amounts should be integers or decimals, and a null one counts as 0. A row with a null key or an empty span gets
+    zeros, and an event with a null key or time counts nowhere.
+
+    This is a range join followed by a sum, but without the pairs, of which a busy key has its spans times its events.
+    The events are summed per number and then along each key, and a span's total is the difference between its ends.
+    """
+    start, end = (F.when(span.is_filled(), edge) for edge in (span.first.cast("long") - 1, span.last.cast("long")))
+    asked = rows.select(*on, F.explode(F.array(start, end)).alias("_at"), F.lit(True).alias("_asked"))
+    given = events.select(*on, at.cast("long").alias("_at"), *[amount.alias(name) for name, amount in amounts.items()])
+    points = (
+        stack([asked, given])
+        .dropna(subset=[*on, "_at"])
+        .groupBy(*on, "_at")
+        .agg(F.max("_asked").alias("_asked"), *sums(*amounts))
+    )
+    swept = running(points, on, ["_at"], dict.fromkeys(amounts, F.sum)).where("_asked")
+    rows = _with_readings(rows, swept.select(*on, "_at", F.struct(*amounts).alias("reading")), on, start, end)
+    totals = {name: F.zeroifnull(F.col("_end")[name]) - F.zeroifnull(F.col("_start")[name]) for name in amounts}
+    return rows.withColumns(totals).drop("_start", "_end")
+
+
 def with_overlaps(rows: DataFrame, by: Sequence[str], span: Span, weight: Column) -> DataFrame:
     """Add how each row's span overlaps the others of its group. Rows with a null key or an empty span are left out.
 
@@ -104,13 +138,11 @@ def with_overlaps(rows: DataFrame, by: Sequence[str], span: Span, weight: Column
         (F.col("opened") - F.col("open")).alias("closed"),
         (F.col("open").cast("decimal(18,0)") * F.col("at") - F.col("moment")).alias("covered"),
     )
-    readings = materialize(swept.select(*by, "at", reading.alias("reading")))
-    for name, at in {"_start": start, "_end": end}.items():
-        rows = lookup(rows.withColumn("_at", at), readings.toDF(*by, "_at", name), [*by, "_at"])
+    rows = _with_readings(rows, swept.select(*by, "at", reading.alias("reading")), by, start, end)
     figures = {
         "overlaps": F.col("_end.opened_before") - F.col("_start.closed") - 1,
         "overlap_length": (F.col("_end.covered") - F.col("_start.covered")).cast("long") - (end - start),
         "open_at_start": F.col("_start.open") - 1,
         "weight_at_start": F.col("_start.weight") - weight,
     }
-    return rows.withColumns(figures).drop("_at", "_start", "_end")
+    return rows.withColumns(figures).drop("_start", "_end")

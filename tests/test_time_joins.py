@@ -1,7 +1,8 @@
 """As-of and overlap joins against comparing all pairs. One key has half the rows, so it spans several slices."""
 
+import operator
 import random
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import accumulate
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from caudal import jobs
 from caudal.operators.asof import asof_join
-from caudal.operators.intervals import Span, merge_spans, overlap_join, with_overlaps
+from caudal.operators.intervals import Span, merge_spans, overlap_join, with_overlaps, with_totals
 from caudal.operators.running import running
-from tests.support import NAN, executed_plan, frame, tuples, write_tables
+from tests.support import NAN, executed_plan, frame, session_with, tuples, write_tables
 
 KEYS = ["hot"] * 4 + ["a", "A", "", None]
 SPANS = "id int, key string, begins int, ends int, weight bigint"
@@ -48,7 +49,14 @@ def test_running_sums_carry_on_across_slices(cluster, inclusive):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"inclusive": False, "tolerance": 7}, {"forward": True}, {"forward": True, "inclusive": False}],
+    [
+        {},
+        {"inclusive": False, "tolerance": 7},
+        {"direction": "forward"},
+        {"direction": "forward", "inclusive": False},
+        {"direction": "nearest"},
+        {"direction": "nearest", "inclusive": False, "tolerance": 7},
+    ],
     ids=str,
 )
 def test_an_event_gets_the_nearest_report_of_its_key(cluster, options):
@@ -58,10 +66,11 @@ def test_an_event_gets_the_nearest_report_of_its_key(cluster, options):
     reports = [(key, time, draw.choice([None, 1, 2])) for key, time in sorted(times, key=str)]
 
     def nearest(key: str | None, time: int | None) -> tuple:
-        sign, least = -1 if options.get("forward") else 1, 0 if options.get("inclusive", True) else 1
+        away = {"forward": operator.neg, "nearest": abs}.get(options.get("direction"), operator.pos)
+        least = 0 if options.get("inclusive", True) else 1
         own = [row[1:] for row in reports if row[0] == key and None not in (key, time, row[1])]
-        allowed = [row for row in own if least <= sign * (time - row[0]) <= options.get("tolerance", 999)]
-        return min(allowed, key=lambda row: abs(time - row[0]), default=(None, None))
+        allowed = [row for row in own if least <= away(time - row[0]) <= options.get("tolerance", 999)]
+        return min(allowed, key=lambda row: (abs(time - row[0]), row[0]), default=(None, None))
 
     asking = frame(cluster, "id int, key string, at int", events)
     given = frame(cluster, "key string, since int, value int", reports)
@@ -77,6 +86,18 @@ def test_dates_without_a_key_within_a_tolerance_and_without_moving_the_events(sp
     assert "hashpartitioning" not in executed_plan(joined)
     with pytest.raises(ValueError, match="both have"):
         asof_join(events, events, [], "day", "day")
+    with pytest.raises(ValueError, match="direction"):
+        asof_join(events, reports, [], "day", "since", direction="sideways")
+
+
+def test_a_tolerance_is_elapsed_time_also_when_the_clocks_change(spark):
+    session = session_with(spark, {"spark.sql.session.timeZone": "America/New_York"})
+    spring, autumn = datetime(2025, 3, 9, 6, tzinfo=UTC), datetime(2025, 11, 2, 5, tzinfo=UTC)
+    later = [(1, spring + timedelta(hours=2)), (2, autumn + timedelta(hours=2, microseconds=1))]
+    events = frame(session, "id int, at timestamp", later)
+    reports = frame(session, "since timestamp, season string", [(spring, "spring"), (autumn, "autumn")])
+    joined = asof_join(events, reports, [], "at", "since", tolerance=timedelta(hours=2))
+    assert tuples(joined, "id", "season") == [(1, "spring"), (2, None)]
 
 
 @pytest.mark.parametrize("bin_width", [1, 16, 10_000])
@@ -112,6 +133,23 @@ def test_overlap_figures_equal_those_of_all_pairs(cluster):
     assert tuples(with_overlaps(frame(cluster, SPANS, rows), ["key"], span(), F.col("weight"))) == expected
 
 
+def test_totals_within_spans_equal_those_of_all_pairs(cluster):
+    rows, events, expected = random_spans(6, 200, [-1, 0, 1, 15, 200]), random_spans(7, 900, [0]), []
+    for row in rows:
+        covered = set() if row[1] is None else numbers(row)
+        weights = [event[4] or 0 for event in events if event[1] == row[1] and event[2] in covered]
+        expected.append((*row, len(weights), sum(weights)))
+    amounts = {"events": F.lit(1), "total": F.col("weight")}
+    sides = frame(cluster, SPANS, rows), frame(cluster, SPANS, events)
+    assert tuples(with_totals(*sides, ["key"], span(), F.col("begins"), amounts)) == expected
+
+
+def test_totals_of_a_key_with_very_many_spans_and_events_need_no_pairs(spark):
+    many = spark.range(200_000).selectExpr("'one' AS key", "id AS begins", "id + 200000 AS ends")
+    totals = with_totals(many, many, ["key"], span(), F.col("begins"), {"events": F.lit(1)})
+    assert tuples(totals.select(F.col("events") + F.col("begins")).distinct()) == [(200_000,)]
+
+
 def test_a_borrower_with_very_many_loans_needs_no_pairs(spark):
     many = spark.range(300_000).selectExpr("'one' AS key", "id % 1000 AS begins", "5000 AS ends")
     assert tuples(with_overlaps(many, ["key"], span(), F.lit(1)).select("overlaps").distinct()) == [(299_999,)]
@@ -150,3 +188,44 @@ def test_reported_figures_by_hand(spark, tmp_path):
     found = tuples(jobs.transactions_asof_kpis(spark, data_dir), "row_id", "total_portfolio", "npl_ratio", "age_days")
     nothing = (None, None, None)
     assert [row[1:] for row in found] == [nothing, (100, 0.1, 0), (200, None, 23), nothing, nothing]
+
+
+def test_payment_cover_by_hand(spark, tmp_path):
+    """The window is 6 to 20 January. Loan A runs on all of it, B from the 10th to the 14th, and C ended before."""
+    terms = [("A", 1, 31, 100.0), ("B", 10, 15, NAN), ("C", 1, 6, 1.0)]
+    flows = [("T1", 5, "Crédito", 9.0), ("T2", 6, "Crédito", 70.0), ("T3", 14, "Pago", 1.005)]
+    flows += [("T4", 15, "Crédito", 9.0), ("T4", 15, "Crédito", 30.0)]
+    flows += [("T5", 20, None, 9.0), ("T6", 21, "Pago", 9.0), ("T7", 10, "Crédito", -9.0)]
+    loans = [
+        {"loan_id": name, "customer_id": "C", "monthly_payment": payment}
+        | {"disbursement_date": date(2025, 1, first), "maturity_date": date(2025, 1, last)}
+        for name, first, last, payment in terms
+    ]
+    transactions = [
+        {"transaction_id": name, "customer_id": "C", "status": "Aprobada"}
+        | {"transaction_date": date(2025, 1, day), "transaction_type": kind, "amount": amount}
+        for name, day, kind, amount in flows
+    ]
+    data_dir = write_tables(tmp_path, fact_cartera_creditos=loans, fact_transacciones=transactions)
+    assert tuples(jobs.loan_payment_cover(spark, data_dir, as_of=date(2025, 1, 20), window_days=15)) == [
+        ("A", "C", 15, 4, 100, Decimal("1.01"), 100 / 50),
+        ("B", "C", 5, 1, 0, Decimal("1.01"), None),
+    ]
+
+
+def test_pass_through_by_hand(spark, tmp_path):
+    """B gets two receipts at once and sends on just 80% of the larger. C's transfers come too early or too late."""
+    moves = [("A", "B", 0, 5_000), ("A", "B", 0, 10_000), ("B", "X", 1, 4_000), ("B", "Y", 72, 4_000)]
+    moves += [("A", "B", 2, 4_999), ("B", "B", 3, 9_000), ("B", "X", 3, -50), ("B", None, 3, 50)]
+    moves += [("A", "C", 5, 5_000), ("C", "X", 5, 4_500), ("C", "X", 78, 4_500)]
+    entries = [
+        {"entry_id": number, "customer_id": payer, "counterparty_id": payee, "amount": Decimal(amount)}
+        | {"posted_at": datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=hour)}
+        for number, (payer, payee, hour, amount) in enumerate(moves)
+    ]
+    traced = jobs.aml_pass_through(spark, write_tables(tmp_path, core_movimientos=entries + entries[:3]))
+    assert tuples(traced, "entry_id", "customer_id", "received", "transfers_out", "passed_on", "is_alert") == [
+        (0, "B", 5_000, 0, 0, False),
+        (1, "B", 10_000, 2, 8_000, True),
+        (8, "C", 5_000, 0, 0, False),
+    ]
