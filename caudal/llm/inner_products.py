@@ -7,7 +7,8 @@ by every coordinate, so the ranges of the anchor's few largest coordinates are s
 that lie in all of them are multiplied out.
 
 The rows are dealt into shards and the anchors into blocks, both of bounded size. A task searches one shard for one
-block and returns each anchor's best few.
+block and returns each anchor's best few. Only rows that may answer an anchor are dealt out together with it, so a
+search within labels costs each label's anchors times its own rows.
 """
 
 import math
@@ -16,14 +17,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from caudal.functions.values import sums
 from caudal.llm import batches
 from caudal.llm.vectors import directions, matrix
-from caudal.operators.combine import stack
+from caudal.operators.combine import lookup, stack
 from caudal.operators.versions import top_per_key
 from caudal.session import parallelism
+from caudal.sources.storage import materialize
 
 # Vectors must be shorter than the root of this, so that all scores lie within it.
 SCORE_LIMIT = 2**62
@@ -134,9 +137,36 @@ def _search_tile(tile: pa.Table, count: int, same_label: bool) -> pa.Table:
     return pa.table(columns, ["anchor_id", "band", "vec_id", "score"])
 
 
-def _parts(rows: DataFrame) -> int:
-    """How many parts it takes to keep each near ``VALUES_PER_SIDE``. A row's other columns count as 16 values."""
-    return math.ceil((rows.agg(F.sum(F.size("vector") + 16)).first()[0] or 1) / VALUES_PER_SIDE)
+def _grid(anchors: DataFrame, rows: DataFrame, peers: list[str]) -> DataFrame:
+    """The number of ``blocks`` and ``shards`` for each group of peers that has both anchors and rows.
+
+    A part stays near ``VALUES_PER_SIDE``, with a row's other columns counting as 16 values. A group is cut finer if it
+    would not otherwise get its share of the tasks.
+    """
+
+    def values(side: DataFrame, name: str) -> DataFrame:
+        return side.select(*peers, (F.col("size") + 16).alias(name))
+
+    sizes = stack([values(anchors, "asking"), values(rows, "asked")]).groupBy(*peers).agg(*sums("asking", "asked"))
+    total = values(rows, "asked").agg(F.sum("asked")).scalar()
+    blocks, tasks = F.ceil(F.col("asking") / VALUES_PER_SIDE), F.col("asked") / total * parallelism(rows.sparkSession)
+    shards = F.ceil(F.greatest(F.col("asked") / VALUES_PER_SIDE, tasks / blocks))
+    met = sizes.dropna(subset=["asking", "asked"])
+    return materialize(met.select(*peers, blocks.alias("blocks"), shards.alias("shards")))
+
+
+def deal_tiles(anchors: DataFrame, rows: DataFrame, same_label: bool) -> GroupedData:
+    """The anchors and rows grouped into tiles, so that an anchor meets every row that may answer it in just one."""
+    peers = ["label", "size"] if same_label else ["size"]
+    anchors, rows = (side.withColumn("size", F.size("vector")) for side in (anchors, rows))
+    grid = _grid(anchors, rows, peers)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup(side, grid, peers, "inner").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+
+    sides = stack([dealt(rows, "shard", "block"), dealt(anchors, "block", "shard")])
+    return sides.drop("blocks", "shards").groupBy(*peers, "shard", "block")
 
 
 def top_inner_products(anchors: DataFrame, rows: DataFrame, count: int, same_label: bool) -> DataFrame:
@@ -147,17 +177,10 @@ def top_inner_products(anchors: DataFrame, rows: DataFrame, count: int, same_lab
     in it. Only rows of the anchor's size take part, and only those with its label or only the others. Ties go to the
     lower id.
     """
-    blocks = _parts(anchors)
-    shards = max(_parts(rows), math.ceil(parallelism(rows.sparkSession) / blocks))
-
-    def dealt(side: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, count, same_label)
 
-    sides = [dealt(rows, "shard", shards, "block", blocks), dealt(anchors, "block", blocks, "shard", shards)]
-    tiles = stack(sides).groupBy("shard", "block", F.size("vector"))
+    tiles = deal_tiles(anchors, rows, same_label)
     found = tiles.applyInArrow(search, "anchor_id bigint, band bigint, vec_id bigint, score bigint")
     return top_per_key(found, ["anchor_id", "band"], [F.desc("score"), "vec_id"], count, "rank")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caudal.llm.inner_products import LengthBucket, length_buckets
+from caudal.llm.inner_products import LengthBucket, deal_tiles, length_buckets
 from caudal.llm.negatives import Mining, mine_hard_negatives
 from tests.llm.support import ODD_VECTORS, embeddings
 from tests.support import tuples
@@ -68,6 +68,18 @@ def test_pruning_keeps_every_row_that_reaches_the_score_and_few_others():
     assert found[scores >= needed[:, None]].all() and found.sum() < long_enough.sum() / 4
 
 
+def test_a_search_within_labels_splits_the_large_label_and_copies_no_other(cluster, monkeypatch):
+    """Label 0 has a third of the rows, twenty labels share most of the rest, and label 99 has no anchor."""
+    monkeypatch.setattr("caudal.llm.inner_products.VALUES_PER_SIDE", 100 * 18)
+    label = "CASE WHEN id < 1000 THEN 0 WHEN id < 2900 THEN 1 + id DIV 5 % 20 ELSE 99 END AS label"
+    rows = cluster.range(3_000).selectExpr("id AS vec_id", label, "array(1, 2) AS vector")
+    anchors = rows.where("vec_id % 5 = 0 AND label <> 99").withColumn("bands", F.lit(1))
+    tiles = deal_tiles(anchors, rows, same_label=True).agg(F.count_if(F.isnull("bands")).alias("rows"))
+    sizes = tuples(tiles, "label", "rows")
+    assert [row for row in sizes if row[0] != 0] == [(label, 95) for label in range(1, 21)]
+    assert sum(size for label, size in sizes if label == 0) == 2 * 1_000 and max(size for _, size in sizes) < 150
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="percentage"):
         Mining(lowest_percent=101)
