@@ -12,6 +12,7 @@ from caudal.sources.schemas import TRANSACTIONS
 from caudal.sources.storage import output_folder
 from caudal.streaming.feeds import BATCHES, catch_up, table_feed
 from caudal.streaming.sinks import BatchTable, each_batch
+from caudal.streaming.state import pin_parameters
 
 DAYS_OPEN = 7
 STATE_PARTITIONS = 4
@@ -48,6 +49,7 @@ class DailyTotals:
 
     def __init__(self, spark: SparkSession, out_dir: str | None, days_open: int = DAYS_OPEN):
         self.folder = f"{output_folder(spark, out_dir)}/daily_totals"
+        pin_parameters(spark, self.folder, days_open=days_open)
         self._days_open = days_open
         self._totals = BatchTable(spark, f"{self.folder}/totals", _TOTALS)
 

@@ -20,7 +20,7 @@ from caudal.sources.schemas import LEDGER, TRANSACTIONS
 from caudal.sources.storage import output_folder
 from caudal.streaming.feeds import BATCHES, catch_up, table_feed
 from caudal.streaming.sinks import BatchTable, each_batch
-from caudal.streaming.state import first_deliveries, stateful_session
+from caudal.streaming.state import first_deliveries, pin_parameters, stateful_session
 
 DAYS_TO_POST = 3
 _NEEDED = {
@@ -56,6 +56,7 @@ class PostingMonitor:
 
     def __init__(self, spark: SparkSession, out_dir: str | None, days_to_post: int = DAYS_TO_POST):
         self.folder = f"{output_folder(spark, out_dir)}/posting_monitor"
+        pin_parameters(spark, self.folder, days_to_post=days_to_post)
         self._days = days_to_post
         self._stored = BatchTable(spark, f"{self.folder}/outcomes", _STORED, ["kind"])
 

@@ -14,7 +14,9 @@ from caudal.sources.schemas import LEDGER
 from caudal.sources.storage import output_folder
 from caudal.streaming.feeds import BATCHES, catch_up, table_feed
 from caudal.streaming.sinks import BatchTable, each_batch
+from caudal.streaming.state import pin_parameters
 
+_LIMITS_USED = ("reporting_limit", "structuring_floor", "structuring_count", "structuring_days")
 _NEEDED = ["entry_id", "customer_id", "posted_at", "amount"]
 _ENTRY = "entry_id bigint, customer_id string, posted_at timestamp"
 _ALERT = f"{_ENTRY}, window_entries bigint, window_amount {MONEY}"
@@ -30,6 +32,7 @@ class StructuringAlerts:
 
     def __init__(self, spark: SparkSession, out_dir: str | None, limits: Thresholds = STANDARD_THRESHOLDS):
         self.folder = f"{output_folder(spark, out_dir)}/structuring"
+        pin_parameters(spark, self.folder, **{name: getattr(limits, name) for name in _LIMITS_USED})
         self._limits = limits
         self._suspects = BatchTable(spark, f"{self.folder}/suspects", f"{_ENTRY}, cents bigint, slot bigint", ["slot"])
         self._alerts = BatchTable(spark, f"{self.folder}/alerts", _ALERT)

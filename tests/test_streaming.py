@@ -8,10 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from caudal import jobs
+from caudal.plans.aml.alerts import Thresholds
 from caudal.sources.schemas import BRANCHES, CUSTOMERS, LANDED_LINES, LEDGER, LOAN_CHANGES, TRANSACTIONS
 from caudal.sources.tables import table_path
+from caudal.streaming.daily_totals import DailyTotals
 from caudal.streaming.feeds import table_feed
+from caudal.streaming.reconciliation import PostingMonitor
 from caudal.streaming.sinks import BatchTable
+from caudal.streaming.structuring import StructuringAlerts
 from tests.support import assert_matches_sql, stopping_at, write_tables
 
 FEEDS = {TRANSACTIONS: "load_date", LEDGER: "posted_at", LOAN_CHANGES: "effective_date"}
@@ -105,3 +109,18 @@ def test_a_lost_checkpoint_is_an_error(spark, tmp_path):
     assert table.read().count() == 2
     with pytest.raises(RuntimeError, match="checkpoint was lost"):
         table.write(spark.range(1), 0)
+
+
+@pytest.mark.parametrize(
+    ("stream", "started", "compatible", "other"),
+    [
+        (DailyTotals, 7, 7, 8),
+        (PostingMonitor, 3, 3, 2),
+        (StructuringAlerts, Thresholds(), Thresholds(spike_deviations=9), Thresholds(structuring_days=8)),
+    ],
+)
+def test_a_stream_resumes_only_with_the_parameters_of_its_state(spark, tmp_path, stream, started, compatible, other):
+    for parameters in (started, compatible):
+        stream(spark, str(tmp_path), parameters)
+    with pytest.raises(ValueError, match="was started with"):
+        stream(spark, str(tmp_path), other)
