@@ -1,6 +1,6 @@
 """Bronze for senders who deliver Parquet: one table that grows new columns, and a quarantine of unreadable files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,14 @@ from caudal.operators.bounded import distinct_values
 from caudal.operators.combine import stack
 from caudal.plans.nights import NightLog, changed_nights, in_batches, night_marks
 from caudal.session import side_by_side
-from caudal.sources.drifting import converted_columns, declared_rows, evolved, find_layouts, joined_layouts
+from caudal.sources.drifting import (
+    converted_columns,
+    declared_rows,
+    evolved,
+    find_layouts,
+    isolating_split,
+    joined_layouts,
+)
 from caudal.sources.files import Files
 from caudal.sources.folders import name_within, read_files
 from caudal.sources.schemas import TRANSACTION_FIELDS, ddl
@@ -35,6 +42,10 @@ def _sent_name(column: str) -> str:
     return column.removeprefix(_CLASH) if column.lower().replace(_CLASH, "") in _LINEAGE else column
 
 
+def _delivery_of(name: str) -> str:
+    return name.partition("/")[0]
+
+
 def _split_name(rows: DataFrame) -> DataFrame:
     """Cut a ``file_name`` within the landing folder into its ``delivery`` and the rest."""
     steps = F.split("file_name", "/", 2)
@@ -80,33 +91,46 @@ class ParquetBronze:
         pending = changed_nights(night_marks(files, ["file_name", "bytes", "modified"], "delivery"), done)
         for deliveries in in_batches(pending, deliveries_per_batch):
             names = distinct_values(files.where(F.col("delivery").isin(*deliveries)), "path", MOST_FILES_PER_BATCH)
-            loaded = self._store_rows(landing, names, list(deliveries))
-            restate_partitions(self._unreadable(landing, names, loaded), self._quarantine, "delivery", deliveries)
+            self._store_rows(landing, names, {})
+            unreadable = self._unreadable(landing, names)
+            if self._salvage(landing, names, unreadable):
+                unreadable = self._unreadable(landing, names)
+            restate_partitions(unreadable.drop("damaged"), self._quarantine, "delivery", deliveries)
             self._log.record(deliveries)
 
-    def _store_rows(self, landing: str, names: list[str], deliveries: list[str]) -> DataFrame:
-        """Replace the rows of these deliveries and return them as read back."""
-        spark = self._spark
-        paths = {delivery: [] for delivery in deliveries}
+    def _salvage(self, landing: str, names: list[str], unreadable: DataFrame) -> bool:
+        """Load anew each delivery in which damage may have hidden sound row groups, and tell whether there was any."""
+        damaged = distinct_values(unreadable, "damaged", MOST_FILES_PER_BATCH)
+        sizes = side_by_side(self._spark, lambda name: isolating_split(self._spark, f"{landing}/{name}"), damaged)
+        splits = {name: size for name, size in zip(damaged, sizes, strict=True) if size}
+        if deliveries := set(map(_delivery_of, splits)):
+            self._store_rows(landing, [name for name in names if _delivery_of(name) in deliveries], splits)
+        return bool(deliveries)
+
+    def _store_rows(self, landing: str, names: list[str], splits: Mapping[str, int]) -> None:
+        """Replace the rows of the deliveries that these files make up. Some files have their own size of ``splits``."""
+        spark, paths = self._spark, {}
         for name in names:
-            paths[name.partition("/")[0]].append(f"{landing}/{name}")
+            paths.setdefault(_delivery_of(name), []).append(f"{landing}/{name}")
         found = side_by_side(spark, lambda own: find_layouts(spark, own), paths.values())
-        layouts = joined_layouts([layout for own in found for layout in own])
+        split_by_path = {f"{landing}/{name}": size for name, size in splits.items()}
+        layouts = joined_layouts([layout for own in found for layout in own], split_by_path)
         columns = evolved(self._columns(), layouts)
         schema = self._schema(columns)
 
         parts = [no_rows(spark, schema)]
         for layout in layouts:
             values, unparsed = converted_columns(layout.schema, columns)
-            rows = layout.read(spark).select(F.lit(None), name_within(spark, landing), unparsed, *values)
-            parts.append(_split_name(rows.toDF(*schema.names)))
-        restate_partitions(stack(parts), self.path, "delivery", deliveries)
-        return read_stored(spark, self.path, schema).where(F.col("delivery").isin(deliveries))
-
-    def _unreadable(self, landing: str, names: list[str], loaded: DataFrame) -> DataFrame:
-        """The files without a footer, and those that gave fewer rows than their footer declares."""
-        spark = self._spark
-        listed = spark.createDataFrame(pa.table({"file_name": names}))
+            wanted = [F.lit(""), name_within(spark, landing), unparsed, *values]
+            named = [value.alias(name) for value, name in zip(wanted, schema.names, strict=True)]
+            parts.append(_split_name(layout.read(spark, *named)))
+        restate_partitions(stack(parts), self.path, "delivery", list(paths))
+
+    def _unreadable(self, landing: str, names: list[str]) -> DataFrame:
+        """The files without a footer, and the ``damaged`` ones, which gave fewer rows than their footer declares."""
+        spark, is_asked = self._spark, F.col("delivery").isin(*set(map(_delivery_of, names)))
+        loaded = read_stored(spark, self.path, "delivery string, file_name string").where(is_asked)
+        listed = spark.createDataFrame(pa.table({"file_name": names, "path": names}))
         declared = declared_rows(spark, [f"{landing}/{name}" for name in names], name_within(spark, landing))
         files = materialize(listed.join(declared, "file_name", "left"))
 
@@ -118,7 +142,8 @@ class ParquetBronze:
         short = F.format_string("only %d of %d rows could be read", F.zeroifnull("count"), "declared")
         reason = F.when(F.col("declared").isNull(), "no readable Parquet footer")
         reason = reason.when(F.zeroifnull("count") < F.col("declared"), short)
-        return materialize(compared.select("delivery", "file_name", reason.alias("reason")).dropna())
+        found = reason.alias("reason"), F.when(F.col("declared").isNotNull(), F.col("path")).alias("damaged")
+        return materialize(compared.select("delivery", "file_name", *found).dropna(subset="reason"))
 
 
 def bronze_ingest_parquet(
@@ -131,7 +156,7 @@ def bronze_ingest_parquet(
 ) -> DataFrame:
     """Land Parquet deliveries in one bronze table although their columns change, and quarantine unreadable files.
 
-    Here ``data_dir`` holds a folder of files for each delivery. Of a damaged file the rows before the damage are
+    Here ``data_dir`` holds a folder of files for each delivery. Of a damaged file every sound row group is
     loaded. ``again`` names deliveries to load although they haven't changed, as after an outage of their storage. The
     result is all of bronze, and a row for each quarantined file that names it as ``corrupt_file``.
     """

@@ -1,6 +1,7 @@
 """Reading Parquet files whose columns differ from file to file, and some of which may be damaged."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -10,22 +11,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, IntegralType, StructField, StructType
 
 from caudal.functions.values import quoted
+from caudal.session import with_settings
+from caudal.sources.files import Files
 from caudal.sources.folders import literal_path
+from caudal.sources.storage import read_stored, replace_table, scratch_path
 
-# A damaged file gives the rows before the damage instead of an error. ``declared_rows`` tells whether any are missing.
+MOST_SPLITS_PER_FILE = 10_000
+
+# A damaged split gives the rows before the damage instead of an error. ``declared_rows`` tells whether any are missing.
 _FORGIVING = {"ignoreCorruptFiles": "true", "parquet.page.verify-checksum.enabled": "true"}
 _NO_FOOTER = "UNABLE_TO_INFER_SCHEMA"
 _NO_COMMON_SCHEMA = ("CANNOT_MERGE", "PARQUET_TYPE", "COLUMN_ALREADY_EXISTS")
 
 
 class Layout(NamedTuple):
-    """Files that can be read together, and all their columns."""
+    """Files that can be read together, all their columns, and the size of their splits if it isn't the session's."""
 
     schema: StructType
     paths: list[str]
+    split_bytes: int | None = None
+
+    def read(self, spark: SparkSession, *columns: Column) -> DataFrame:
+        """The size of splits is a setting of the session, so finer ones are read in another and handed over stored."""
+        if self.split_bytes:
+            fine = with_settings(spark, {"spark.sql.files.maxPartitionBytes": self.split_bytes})
+            rows, path = self._replace(split_bytes=None).read(fine, *columns), scratch_path(spark)
+            return read_stored(spark, path, replace_table(rows, path).schema)
+        reader = spark.read.schema(self.schema).options(**_FORGIVING)
+        return reader.parquet(*map(literal_path, self.paths)).select(*columns)
+
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).options(**_FORGIVING).parquet(*map(literal_path, self.paths))
+def isolating_split(spark: SparkSession, path: str) -> int | None:
+    """A size of splits at which damage to one row group of the file costs no other; None if it has just one.
+
+    Spark gives up on the rest of a damaged split, and a row group belongs to the split that holds its middle. Only row
+    groups that are closer than the file's share of ``MOST_SPLITS_PER_FILE`` may still go together. The size is a power
+    of two, so that any number of files can be read in a few scans.
+    """
+    middles = Files(spark, path).row_group_middles()
+    if len(middles) < 2:
+        return None
+    closest = min(later - earlier for earlier, later in pairwise(middles))
+    return 2 ** (max(closest, 2 * middles[-1] // MOST_SPLITS_PER_FILE, 1).bit_length() - 1)
 
 
 def find_layouts(spark: SparkSession, paths: list[str]) -> list[Layout]:
@@ -46,18 +73,21 @@ def find_layouts(spark: SparkSession, paths: list[str]) -> list[Layout]:
     return find_layouts(spark, paths[:half]) + find_layouts(spark, paths[half:])
 
 
-def joined_layouts(layouts: Sequence[Layout]) -> list[Layout]:
-    """One layout for each different schema."""
-    joined: dict[str, Layout] = {}
-    for schema, paths in layouts:
-        joined.setdefault(schema.simpleString(), Layout(schema, [])).paths.extend(paths)
+def joined_layouts(layouts: Sequence[Layout], splits: Mapping[str, int | None]) -> list[Layout]:
+    """One layout for each different schema and size of splits, which ``splits`` gives for the paths that need one."""
+    joined: dict[tuple, Layout] = {}
+    for layout in layouts:
+        columns = layout.schema.simpleString()
+        for path in layout.paths:
+            split = splits.get(path)
+            joined.setdefault((columns, split), Layout(layout.schema, [], split)).paths.append(path)
     return list(joined.values())
 
 
 def declared_rows(spark: SparkSession, paths: list[str], file_name: Column) -> DataFrame:
     """The ``declared`` number of rows of each file that has a footer and any rows. No column is read."""
-    blank = Layout(StructType.fromDDL("_no_such_column int"), paths).read(spark)
-    return blank.groupBy(file_name.alias("file_name")).agg(F.count("*").alias("declared"))
+    blank = Layout(StructType.fromDDL("_no_such_column int"), paths).read(spark, file_name.alias("file_name"))
+    return blank.groupBy("file_name").agg(F.count("*").alias("declared"))
 
 
 def evolved(schema: StructType, layouts: Sequence[Layout]) -> StructType:

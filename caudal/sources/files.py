@@ -51,6 +51,12 @@ class Files:
         finally:
             stream.close()
 
+    def row_group_middles(self, name: str = "") -> list[int]:
+        """Where the middle of each row group lies in a Parquet file. Only the footer is read."""
+        reader = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        groups = reader.readFooter(self._system.getConf(), self._path(name)).getBlocks()
+        return sorted(group.getStartingPos() + group.getCompressedSize() // 2 for group in groups)
+
     def create_text(self, name: str, text: str) -> None:
         """Make a new file that appears whole or not at all. An existing one is never replaced."""
         draft = self._path(f"_draft-{uuid.uuid4().hex}")

@@ -70,6 +70,27 @@ def test_unreadable_files_are_quarantined_until_they_are_sent_again(spark, tmp_p
     assert run() == run() == (10_000, footless)
 
 
+def test_row_groups_behind_a_damaged_one_are_loaded(spark, tmp_path):
+    landing, out_dir = tmp_path / "landing [1]", str(tmp_path / "out")
+    send(landing / "a" / "sound.parquet", row_id=[-1])
+    send(landing / "b" / "sound.parquet", row_id=[-2])
+    for name, count, groups in [("a/deep/two holes.parquet", 20_001, (0, 3)), ("b/one group.parquet", 99, (0,))]:
+        path = send(landing / name, row_id=list(range(count)), amount=["1.5"] * count, fee=[2] * count)
+        content = bytearray(path.read_bytes())
+        for start in (pq.read_metadata(path).row_group(group).column(0).dictionary_page_offset for group in groups):
+            content[start : start + 64] = b"\xff" * 64
+        path.write_bytes(content)
+
+    loaded = jobs.bronze_ingest_parquet(spark, str(landing), out_dir).where("corrupt_file IS NULL")
+    salvaged = [("a", row_id, 1.5, 2) for row_id in [*range(5_000, 15_000), 20_000]]
+    expected = [("a", -1, None, None), *salvaged, ("b", -2, None, None)]
+    assert tuples(loaded, "delivery", "row_id", "amount", "fee") == expected
+    assert tuples(ParquetBronze(spark, out_dir).quarantine()) == [
+        ("a", "deep/two holes.parquet", "only 10001 of 20001 rows could be read"),
+        ("b", "one group.parquet", "only 0 of 99 rows could be read"),
+    ]
+
+
 def catalogue(*step_ids: str) -> str:
     return json.dumps({"tracks": [{"id": "t", "steps": [{"id": step_id} for step_id in step_ids]}]}, indent=2)
 
