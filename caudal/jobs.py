@@ -70,6 +70,7 @@ from caudal.plans.reporting.forecast import portfolio_forecast
 from caudal.plans.reporting.retention import approx_customer_retention
 from caudal.plans.reporting.transactions import dense_numbering, first_match_join
 from caudal.plans.risk.concentration import top_exposures
+from caudal.plans.risk.contagion import cross_default_periods
 from caudal.plans.risk.cover import loan_payment_cover
 from caudal.plans.risk.measures import publish_risk_measures
 from caudal.plans.risk.metrics import borrower_risk_cube, delinquency_aging, portfolio_risk_metrics
@@ -180,6 +181,7 @@ BY_SUBJECT = {
         publish_risk_measures,
         concurrent_loans,
         loan_payment_cover,
+        cross_default_periods,
     ],
     "Reporting": [
         branch_monthly_ranking,

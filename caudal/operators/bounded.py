@@ -7,7 +7,7 @@ MOST_VALUES = 50_000
 
 def distinct_values(rows: DataFrame, value: Column | str, most: int = MOST_VALUES) -> list:
     """The distinct non-null values in ascending order. More than ``most`` is an error, never a cut."""
-    fetched = rows.select(value).dropna().distinct().limit(most + 1).collect()
+    fetched = rows.select(value).toDF("value").dropna().distinct().limit(most + 1).collect()
     if len(fetched) > most:
         raise ValueError(f"expected at most {most} distinct values of {value}")
     return sorted(row[0] for row in fetched)

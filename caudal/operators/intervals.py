@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.values import holds, sums
+from caudal.operators.bounded import distinct_values
 from caudal.operators.combine import lookup, stack
 from caudal.operators.running import running
 from caudal.sources.storage import materialize
 
+# Each width of bins is eight times the one before, up to the widest that fits into 64 bits. That makes 22 widths.
+_WIDENING_BITS = 3
+_WIDEST_BITS = 62
+
 
 class Span(NamedTuple):
     """The numbers from ``first`` to ``last``, both included. It is empty if they are reversed or one is null."""
@@ -21,17 +26,31 @@ class Span(NamedTuple):
     def is_filled(self) -> Column:
         return self.first <= self.last
 
-    def meets(self, other: "Span") -> Column:
-        return (self.first <= other.last) & (other.first <= self.last)
+    def common(self, other: "Span") -> "Span":
+        """The numbers that are in both of two filled spans."""
+        return Span(F.greatest(self.first, other.first), F.least(self.last, other.last))
+
+
+def _bin(number: Column, width: Column | int) -> Column:
+    """The bin that a number is in. Bin 0 runs from 0 to just below ``width``."""
+    rounded_up = number % width < 0
+    return F.call_function("div", number.cast("long"), F.lit(width)) - rounded_up.cast("int")
 
 
-def _bin(number: Column, width: int) -> Column:
-    """The multiple of ``width`` at or below a number."""
-    return number - F.pmod(number, F.lit(width))
+def _fitting_width(span: Span) -> Column:
+    """The narrowest width of bins that is no shorter than the span, so that it covers two of them at most."""
+    length = F.try_subtract(span.last.cast("long"), span.first) + 1.0
+    bits = F.least(F.ceil(F.log2(length) / _WIDENING_BITS) * _WIDENING_BITS, F.lit(_WIDEST_BITS))
+    return F.when(span.is_filled(), F.call_function("shiftleft", F.lit(1).cast("long"), bits.cast("int")))
 
 
 def overlap_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_span: Span, right_span: Span, bin_width: int
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    bin_width: int | None = None,
 ) -> DataFrame:
     """Every pair of rows with equal, non-null keys whose spans have a number in common, once.
 
@@ -39,17 +58,36 @@ def overlap_join(
     span covers, and the bin becomes part of the join key. Rows then only meet those of their own time, and a busy key
     is spread over its bins. A pair is kept in the bin where its overlap begins.
 
-    ``bin_width`` changes no result and is best near a typical span's length. The two tables may have only the columns
-    ``on`` in common. Where overlaps are merely to be counted, ``with_overlaps`` needs no pairs.
-    """
+    Each span gets bins of about its own length, and a pair meets in the grid of its longer span. So a row is copied
+    about twice for each width that the other table has, even if instants are mixed with spans that never end. Finding
+    those widths takes a pass over both tables. One ``bin_width`` for all spares that pass and changes no result, but
+    suits only spans that are at most a few times as long.
 
-    def binned(rows: DataFrame, span: Span) -> DataFrame:
-        bins = F.sequence(_bin(span.first, bin_width), _bin(span.last, bin_width), F.lit(bin_width))
-        return rows.withColumn("_bin", F.explode(F.when(span.is_filled(), bins)))
+    The two tables may have only the columns ``on`` in common. Where overlaps are merely to be counted,
+    ``with_overlaps`` needs no pairs.
+    """
 
-    met = lookup(binned(left, left_span), binned(right, right_span), [*on, "_bin"], "inner")
-    begins_here = F.col("_bin") == _bin(F.greatest(left_span.first, right_span.first), bin_width)
-    return met.where(left_span.meets(right_span) & begins_here).drop("_bin")
+    def widths(rows: DataFrame, span: Span) -> tuple[Column, list[int]]:
+        if bin_width:
+            return F.lit(bin_width), [bin_width]
+        return _fitting_width(span), distinct_values(rows, _fitting_width(span)) or [1]
+
+    (left_width, left_widths), (right_width, right_widths) = widths(left, left_span), widths(right, right_span)
+    # A grid is a width, the left rows that enter it and the right ones. Two shorter spans never meet in a wide bin.
+    grids = [(width, left_width == width, right_width <= width) for width in left_widths if width >= right_widths[0]]
+    grids += [(width, left_width < width, right_width == width) for width in right_widths if width > left_widths[0]]
+    grid_widths, left_enters, right_enters = zip(*grids, strict=True)
+    width = F.col("_width")
+
+    def binned(rows: DataFrame, span: Span, enters: Sequence[Column]) -> DataFrame:
+        entered = F.posexplode(F.array(*map(F.when, enters, grid_widths))).alias("_grid", "_width")
+        bins = F.sequence(_bin(span.first, width), _bin(span.last, width))
+        return rows.select("*", entered).withColumn("_bin", F.explode(F.when(span.is_filled(), bins)))
+
+    sides = binned(left, left_span, left_enters), binned(right, right_span, right_enters).drop("_width")
+    shared = left_span.common(right_span)
+    met = lookup(*sides, [*on, "_grid", "_bin"], "inner")
+    return met.where(shared.is_filled() & (F.col("_bin") == _bin(shared.first, width))).drop("_grid", "_width", "_bin")
 
 
 def merge_spans(rows: DataFrame, by: Sequence[str], span: Span, gap: int = 0) -> DataFrame:

@@ -1,8 +1,9 @@
 """Each loan's delinquency classification as periods of validity."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal import bank
@@ -12,9 +13,13 @@ from caudal.sources.schemas import LOAN_CHANGES, LOANS
 from caudal.sources.storage import output_folder, replace_table
 from caudal.sources.tables import read_tables
 
+CLASSIFICATION = ("dpd_bucket", "status")
 
-def classification_periods(loans: DataFrame, changes: DataFrame, as_of: date = bank.AS_OF) -> DataFrame:
-    """One row per unbroken period in which a loan exists with the same stored bucket and status.
+
+def classification_periods(
+    loans: DataFrame, changes: DataFrame, as_of: date = bank.AS_OF, tracked: Sequence[Column | str] = CLASSIFICATION
+) -> DataFrame:
+    """One row per unbroken period in which a loan exists with the same ``tracked`` values.
 
     ``loans`` is the book on ``as_of``, so changes up to that day are ignored. ``valid_to`` is the first day
     after a period. Changes are first cut down to one per loan and day, which bounds what the window has to
@@ -24,7 +29,7 @@ def classification_periods(loans: DataFrame, changes: DataFrame, as_of: date = b
         "loan_id",
         "change_id",
         F.coalesce("effective_date", F.lit(as_of)).alias("valid_from"),
-        F.when(~is_delete(), F.struct("dpd_bucket", "status")).alias("state"),
+        F.when(~is_delete(), F.struct(*tracked)).alias("state"),
     )
     timeline = Window.partitionBy("loan_id").orderBy("valid_from")
     periods = (

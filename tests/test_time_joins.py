@@ -5,12 +5,14 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from caudal import jobs
 from caudal.operators.asof import asof_join
+from caudal.operators.combine import lookup
 from caudal.operators.intervals import Span, merge_spans, overlap_join, with_overlaps, with_totals
 from caudal.operators.running import running
 from tests.support import NAN, executed_plan, frame, session_with, tuples, write_tables
@@ -100,7 +102,7 @@ def test_a_tolerance_is_elapsed_time_also_when_the_clocks_change(spark):
     assert tuples(joined, "id", "season") == [(1, "spring"), (2, None)]
 
 
-@pytest.mark.parametrize("bin_width", [1, 16, 10_000])
+@pytest.mark.parametrize("bin_width", [None, 1, 16, 10_000])
 def test_overlapping_pairs_are_found_once_at_any_bin_width(cluster, bin_width):
     left, right = (random_spans(seed, 150, [-1, 0, 0, 1, 15, 16, 200]) for seed in (1, 2))
     others = frame(cluster, SPANS, right).toDF("other", "key", "other_begins", "other_ends", "other_weight")
@@ -111,6 +113,32 @@ def test_overlapping_pairs_are_found_once_at_any_bin_width(cluster, bin_width):
     assert "NestedLoop" not in executed_plan(pairs) and "Cartesian" not in executed_plan(pairs)
 
 
+def test_instants_and_endless_spans_are_paired_in_one_join(cluster):
+    draw, lowest, highest = random.Random(8), -(2**63), 2**63 - 1
+
+    def spans() -> list[tuple]:
+        starts = [draw.randrange(-(8**power), 8**power) for power in range(20) for _ in range(6)]
+        drawn = [(at, at + 8 ** draw.randrange(20) + draw.choice([-2, -1, 0])) for at in starts]
+        extreme = [(lowest, highest), (lowest, lowest), (highest, highest), (5, highest), (lowest, -5)]
+        return [(number, *ends) for number, ends in enumerate(drawn + extreme)]
+
+    left, right, schema = spans(), spans(), "id int, begins bigint, ends bigint"
+    own, others = frame(cluster, schema, left), frame(cluster, schema, right).toDF("other", "its_begins", "its_ends")
+    expected = [(a[0], b[0]) for a in left for b in right if max(a[1], b[1]) <= min(a[2], b[2])]
+    assert tuples(overlap_join(own, others, [], span(), span("its_")), "id", "other") == expected
+    assert overlap_join(own, others.limit(0), [], span(), span("its_")).isEmpty()
+
+
+def test_an_endless_span_does_not_make_the_short_ones_meet(cluster):
+    """Each side has 5,000 instants and one span without an end, all under one key."""
+    rows = cluster.range(5_001).selectExpr("id AS begins", f"if(id = 0, {2**62}, id) AS ends")
+    with mock.patch("caudal.operators.intervals.lookup", wraps=lookup) as join:
+        pairs = overlap_join(rows, rows.toDF("its_begins", "its_ends"), [], span(), span("its_"))
+    assert pairs.count() == 3 * 5_000 + 1
+    assert all(side.count() < 2.1 * 5_000 for side in join.call_args.args[:2])
+    assert lookup(*join.call_args.args).count() < 3.1 * 5_000
+
+
 @pytest.mark.parametrize("gap", [0, 6])
 def test_spans_within_the_gap_are_merged(cluster, gap):
     rows, runs = random_spans(3, 200, [-1, 0, 0, 0, 1, 3, 30]), []
@@ -229,3 +257,25 @@ def test_pass_through_by_hand(spark, tmp_path):
         (1, "B", 10_000, 2, 8_000, True),
         (8, "C", 5_000, 0, 0, False),
     ]
+
+
+def test_cross_default_by_hand(spark, tmp_path):
+    """X's loan A is cured on day 10 and fails again on day 40. X's loan B passes to Y, who pays, on day 50."""
+
+    def day(number: int) -> date:
+        return date(2026, 4, 30) + timedelta(number)
+
+    book = [("A", "X", 91), ("B", "X", 90), ("unknown", "X", -1), ("C", "Y", 0), ("D", None, 200), ("E", None, 0)]
+    updates = [("B", "X", 3, 5), ("A", "X", 0, 10), ("A", "X", 95, 40), ("B", "Y", 0, 50)]
+    names = ["loan_id", "customer_id", "days_past_due"]
+    loans = [dict(zip(names, loan, strict=True)) for loan in book]
+    changes = [dict(zip(names, loan, strict=True), op="U", effective_date=day(at)) for *loan, at in updates]
+    data_dir = write_tables(tmp_path, fact_cartera_creditos=loans, cambios_cartera=changes)
+    assert tuples(jobs.cross_default_periods(spark, data_dir, probation_days=29)) == [
+        ("A", "X", day(0), day(10), day(39)),
+        ("B", "X", day(0), day(0), day(39)),
+        ("B", "X", day(40), day(40), day(50)),
+    ]
+    unbroken = [("A", "X", day(0), day(10), day(40)), ("B", "X", day(0), day(0), day(50))]
+    assert tuples(jobs.cross_default_periods(spark, data_dir, probation_days=30)) == unbroken
+    assert tuples(jobs.cross_default_periods(spark, data_dir, as_of=day(50))) == [("B", "X", day(50), day(50), None)]
