@@ -10,7 +10,7 @@ are one edit apart stay within one edit when reduced, and no near word is missed
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,8 @@ from caudal.sources.storage import materialize
 LETTERS = "A-Za-zÀ-ÿ"
 # Code points are hashed to this many slots, which are then dealt out over the symbols.
 LETTER_SLOTS = 1_024
+# The sizes of alphabet to choose from. With sixteen symbols, natural letters are told apart almost as well as with all.
+ALPHABET_SIZES = range(8, 17)
 # The sieve has a 64-bit cell for every two words, up to 32 MiB. A fuller one merely lets more through to the join.
 MOST_SIEVE_CELLS = 2**22
 # Up to this length it is cheapest to copy a word to each of its neighbours and to compare it letter by letter.
@@ -42,16 +44,18 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 class SpellingRules:
     """Words need ``min_length`` letters and ``min_count`` occurrences. A form is ``dominance`` times as frequent.
 
-    The number of ``symbols`` changes no result. More of them make more neighbours and fewer false candidates.
+    The number of ``symbols`` changes no result. More of them make more neighbours and fewer false candidates. If it is
+    left out, the fewest are taken that leave a word about one such candidate, so a crowded vocabulary gets more.
     """
 
     min_length: int = 7
     min_count: int = 2
     dominance: int = 10
-    symbols: int = 8
+    symbols: int | None = None
 
     def __post_init__(self):
-        if min(self.min_length, self.min_count, self.symbols) < 1 or self.dominance < 2:
+        symbols = ALPHABET_SIZES.start if self.symbols is None else self.symbols
+        if min(self.min_length, self.min_count, symbols) < 1 or self.dominance < 2:
             raise ValueError("a form must be at least twice as frequent, and the other settings at least 1")
 
 
@@ -69,8 +73,25 @@ def _letter_slots(words: pa.Array) -> np.ndarray:
     return np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4") % LETTER_SLOTS
 
 
-def _alphabet(vocabulary: DataFrame, symbols: int) -> np.ndarray:
-    """The symbol, from 1, of each letter slot. They get even shares of the letters, so that few words reduce alike."""
+def _deal_letters(uses: Sequence[tuple[int, int]], symbols: int) -> tuple[np.ndarray, float]:
+    """An alphabet whose symbols get even shares of the slots' uses, and the chance that two letters reduce alike."""
+    alphabet, shares = np.ones(LETTER_SLOTS, np.uint64), np.zeros(symbols)
+    for count, slot in sorted(uses, reverse=True):
+        alphabet[slot] = shares.argmin() + 1
+        shares[shares.argmin()] += count
+    return alphabet, np.square(shares / max(shares.sum(), 1)).sum()
+
+
+def _chance_meetings(lengths: Mapping[int, int], alike: float) -> float:
+    """About how many candidates there would be among random words, given how many words have each length."""
+    return sum(
+        words * (words * length + 2 * lengths.get(length + 1, 0) * (length + 1) * alike) * alike ** (length - 1)
+        for length, words in lengths.items()
+    )
+
+
+def _alphabet(vocabulary: DataFrame, symbols: int | None) -> np.ndarray:
+    """The symbol, from 1, of each letter slot. Chance meetings grow with the square of the words, and set the size."""
 
     def count(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrived:
@@ -78,10 +99,12 @@ def _alphabet(vocabulary: DataFrame, symbols: int) -> np.ndarray:
             yield pa.record_batch({"slot": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
     counted = vocabulary.select("word").mapInArrow(count, "slot bigint, uses bigint").groupBy("slot").agg(*sums("uses"))
-    alphabet, shares = np.ones(LETTER_SLOTS, np.uint64), np.zeros(symbols)
-    for uses, slot in sorted(counted.select("uses", "slot").collect(), reverse=True):
-        alphabet[slot] = shares.argmin() + 1
-        shares[shares.argmin()] += uses
+    uses, length = counted.select("uses", "slot").collect(), F.length("word")
+    lengths = dict(vocabulary.where(length <= SHORT_WORD).groupBy(length).count().collect())
+    for size in [symbols] if symbols else ALPHABET_SIZES:
+        alphabet, alike = _deal_letters(uses, size)
+        if _chance_meetings(lengths, alike) <= sum(lengths.values()):
+            break
     return alphabet
 
 
@@ -126,7 +149,7 @@ def _with_keys(vocabulary: DataFrame, alphabet: np.ndarray, cells: int) -> DataF
     return vocabulary.mapInArrow(reduce, "word string, n bigint, key bigint, cell bigint, bits bigint")
 
 
-def _candidates(vocabulary: DataFrame, symbols: int) -> DataFrame:
+def candidate_pairs(vocabulary: DataFrame, symbols: int | None) -> DataFrame:
     """Each ``word`` with every ``other`` whose reduced word is within one edit of its own, once, and ``other_n``."""
     alphabet = _alphabet(vocabulary, symbols)
     cells = min(2 ** (vocabulary.count() // 2).bit_length(), MOST_SIEVE_CELLS)
@@ -138,7 +161,7 @@ def _candidates(vocabulary: DataFrame, symbols: int) -> DataFrame:
     def generate(arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrived:
             reduced, found = _ReducedWords(batch["word"], alphabet), []
-            for keys in reduced.edits(symbols):
+            for keys in reduced.edits(int(alphabet.max())):
                 cell, mask = _sieve_marks(keys, cells)
                 passes = sieve.value[cell] & mask == mask
                 found.append(pa.table({"owner": reduced.owner[passes], "key": keys[passes].view(np.int64)}))
@@ -199,7 +222,7 @@ def group_spellings(occurrences: DataFrame, rules: SpellingRules = SpellingRules
     """
     counts = occurrences.where(F.length("word") >= rules.min_length).groupBy("word").agg(F.count("*").alias("n"))
     vocabulary = materialize(counts.where(F.col("n") >= rules.min_count))
-    verified = _candidates(vocabulary, rules.symbols).where(one_edit_apart(F.col("word"), F.col("other")))
+    verified = candidate_pairs(vocabulary, rules.symbols).where(one_edit_apart(F.col("word"), F.col("other")))
     best = F.min(F.struct(-F.col("other_n"), F.col("other").alias("form"), F.col("other_n").alias("form_n")))
     near = verified.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
 

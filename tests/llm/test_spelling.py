@@ -4,11 +4,12 @@ import random
 import re
 from collections import Counter
 from itertools import product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from caudal.llm.spelling import SpellingRules, group_spellings, letter_runs, one_edit_apart
+from caudal.llm.spelling import SpellingRules, candidate_pairs, group_spellings, letter_runs, one_edit_apart
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import frame, tuples
 
@@ -45,7 +46,7 @@ def grouped(session, texts: list, rules: SpellingRules) -> list[tuple]:
     return tuples(group_spellings(letter_runs(documents(session, texts)).withColumn("n", F.lit("extra")), rules))
 
 
-@pytest.mark.parametrize(("symbols", "sieve_cells"), [(1, 2**22), (3, 1), (8, 2**22)])
+@pytest.mark.parametrize(("symbols", "sieve_cells"), [(1, 2**22), (3, 1), (8, 2**22), (None, 2**22)])
 def test_groups_match_brute_force_with_any_alphabet_and_a_full_sieve(cluster, monkeypatch, symbols, sieve_cells):
     monkeypatch.setattr("caudal.llm.spelling.MOST_SIEVE_CELLS", sieve_cells)
     draw, rules = random.Random(5), SpellingRules(min_length=1, dominance=2, symbols=symbols)
@@ -55,6 +56,18 @@ def test_groups_match_brute_force_with_any_alphabet_and_a_full_sieve(cluster, mo
     assert grouped(cluster, texts, rules) == brute_force([run for text in texts for run in plain_runs(text)], rules)
 
 
+def test_a_crowded_vocabulary_gets_more_symbols_and_keeps_its_near_words(spark):
+    def candidates(length: int, symbols: int | None) -> list[tuple]:
+        draw = random.Random(3)
+        words = {("".join(draw.choices(ascii_lowercase, k=length)), 2) for _ in range(15_000)}
+        return tuples(candidate_pairs(frame(spark, "word string, n bigint", list(words)), symbols), "word", "other")
+
+    fixed, chosen = candidates(5, 8), candidates(5, None)
+    assert len(chosen) < len(fixed) / 5
+    assert [pair for pair in chosen if is_near(*pair)] == [pair for pair in fixed if is_near(*pair)]
+    assert candidates(8, None) == candidates(8, 8)
+
+
 def test_forms_ties_and_chains_by_hand(spark):
     uses = {"receive": 2_000, "deceive": 2_000, "reeceive": 200, "reeceives": 20, "reeceivés": 2, "reeceivez": 21}
     texts = [f"{word.title()}-{word}9" * (n // 2) + word * (n % 2) for word, n in uses.items()]
