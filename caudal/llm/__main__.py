@@ -19,5 +19,6 @@ main(
         queries.spelling_variants,
         queries.hard_negatives,
         queries.semantic_duplicate_classes,
+        queries.semantic_duplicate_recall,
     ]
 )

@@ -1,5 +1,6 @@
 """Product quantisation under coarse inverted lists (Jégou, Douze and Schmid, "Product quantization for nearest neighbor
 search", 2011).
+
 A vector's direction goes into the list of its nearest centre. What is left over is cut into subspaces of four
 coordinates, and each part is replaced by the number of its nearest code word, one byte. A query isn't quantised: its
 products with all code words are put into a table once, and its distance to a coded vector is then a sum of lookups.

@@ -13,6 +13,7 @@ from caudal.llm.mixing import Mix, plan_mix
 from caudal.llm.negatives import Mining, mine_hard_negatives
 from caudal.llm.packing import ID_BYTES, pack_documents
 from caudal.llm.quality import judge_quality
+from caudal.llm.recall import link_recall
 from caudal.llm.semantic_duplicates import IndexSettings, embedding_classes
 from caudal.llm.similarity import similarity_classes
 from caudal.llm.spelling import SpellingRules, group_spellings, letter_runs
@@ -129,3 +130,11 @@ def semantic_duplicate_classes(
 ) -> DataFrame:
     """Give every embedding the class of those of its label that are linked with it by a cosine of 0.93 or more."""
     return embedding_classes(read_corpus(spark, data_dir, "embeddings"), settings=index)
+
+
+def semantic_duplicate_recall(
+    spark: SparkSession, data_dir: str, *, audit_every: int = ANCHOR_EVERY, index: IndexSettings = IndexSettings()
+) -> DataFrame:
+    """Measure per label what share of their links the index finds, for the ids that ``audit_every`` divides."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return link_recall(embeddings, embedding_classes(embeddings, settings=index), F.col("vec_id") % audit_every == 0)

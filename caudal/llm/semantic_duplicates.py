@@ -2,10 +2,10 @@
 
 1. Equal vectors of a label become one *member*. The quantiser is fitted on a bounded sample of them and codes them all.
 2. A label's lists are dealt into as many *shards* as its size calls for. A member lives in the shard of its own list,
-and asks in those of the lists that it probes. Both sides of a crowded shard are cut into blocks, and every pair of
-blocks is a *tile*, so no list is ever capped. 3. A task looks up the distances from a tile's queries to the codes in
-their lists. A member's stored coding error bounds how wrong such a distance is, so no link is lost here. The few pairs
-left are judged by their exact cosine.
+   and asks in those of the lists that it probes. Both sides of a crowded shard are cut into blocks, and every pair of
+   blocks is a *tile*, so no list is ever capped.
+3. A task looks up the distances from a tile's queries to the codes in their lists. A member's stored coding error bounds
+   how wrong such a distance is, so no link is lost here. The few pairs left are judged by their exact cosine.
 
 Only a pair of which neither probes the other's list is missed.
 """
@@ -55,6 +55,11 @@ class IndexSettings:
     seed: int = 42
 
 
+def can_link() -> Column:
+    """Whether a row has a label and a vector with a direction."""
+    return F.col("label").isNotNull() & holds(F.log(squared_length("embedding")) < math.inf)
+
+
 def _fit(members: DataFrame, peers: DataFrame, threshold: float, settings: IndexSettings) -> Quantiser:
     """Fit on vectors of the size that the largest label has."""
     largest, size = peers.agg(F.max(F.struct("members", "size"))).first()[0]
@@ -164,9 +169,8 @@ def embedding_classes(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    usable = F.col("label").isNotNull() & holds(F.log(squared_length("embedding")) < math.inf)
     key = F.struct("label", F.xxhash64("embedding").alias("hash"), F.xxhash64("label", "embedding").alias("check"))
-    rows = labelled_vectors(embeddings).withColumn("key", F.when(usable, key))
+    rows = labelled_vectors(embeddings).withColumn("key", F.when(can_link(), key))
     copies = rows.dropna(subset="key").groupBy("key", "label", "embedding", F.size("embedding").alias("size"))
     members = materialize(copies.agg(F.min("vec_id").alias("member"), F.count("*").alias("copies")))
     if members.isEmpty():

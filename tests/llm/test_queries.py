@@ -39,6 +39,7 @@ EVERYTHING = [
     queries.spelling_variants,
     queries.hard_negatives,
     queries.semantic_duplicate_classes,
+    queries.semantic_duplicate_recall,
 ]
 
 

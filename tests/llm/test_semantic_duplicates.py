@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from caudal.llm.quantisation import DistanceTables, Quantiser
+from caudal.llm.recall import link_recall
 from caudal.llm.semantic_duplicates import THRESHOLD, IndexSettings, embedding_classes
 from caudal.llm.vectors import directions
 from tests.llm.support import ODD_VECTORS, embeddings
-from tests.support import tuples
+from tests.support import frame, tuples
 
 
 def planted(seed: int, pairs: int, crowd: int) -> list[tuple]:
@@ -48,6 +50,21 @@ def test_recall_is_high_even_at_the_threshold_and_no_link_is_false_or_doubled(cl
         assert found[kind, 1].sum() >= 0.97 * true[kind, 1].sum()
 
 
+def test_the_audit_counts_the_true_links_across_tiles_and_shows_the_missed_ones(cluster, monkeypatch):
+    """The classes are made up for the test: they lack every link of label 2."""
+    monkeypatch.setattr("caudal.llm.inner_products.VALUES_PER_SIDE", 50 * 80)
+    rows = planted(4, pairs=150, crowd=150)
+    labels, true = {key: label for key, _, label in rows}, {int(row[0]): int(row[1]) for row in brute_force(rows)}
+    classes = frame(cluster, "vec_id bigint, n_links bigint", [row for row in true.items() if labels[row[0]] != 2])
+    odd = [(3_000 + 3 * key, vector, 0) for key, vector in enumerate(ODD_VECTORS) if vector != [1e30] * 6]
+    given = embeddings(cluster, [*rows, *rows[:9], *odd, (6_000, [1.0], None), (None, [1.0], 9), (6_003, [1.0], 9)])
+    expected = []
+    for label in (0, 1, 2, 5):
+        links = [true[key] for key in true if labels[key] == label and key % 3 == 0]
+        expected.append((label, len(links), sum(links), sum(links) * (label != 2), float(label != 2)))
+    assert tuples(link_recall(given, classes, F.col("vec_id") % 3 == 0)) == [*expected, (9, 1, 0, 0, None)]
+
+
 def test_looked_up_distances_are_within_the_stored_errors():
     vectors = directions(np.random.default_rng(3).normal(size=(2_000, 30)))
     quantiser = Quantiser.fit(vectors[:1_000], 4, THRESHOLD, 0.99)
