@@ -1,11 +1,13 @@
 """Customers who fall silent, and alerts for when they come back.
 
-Spark's state store holds each customer's last active day, with a timeout for the day after their allowed silence. The
-clock is the latest load date in the stream, so a customer is marked dormant although no row of theirs arrives.
+Spark's state store holds each customer's last active day. Handing a key's rows and state to Python takes milliseconds,
+however few they are, so the key is a shard of customers, with a timeout for the day after the first of their allowed
+silences ends. The clock is the latest load date in the stream, so a customer is marked dormant although no row of
+theirs arrives.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 
 import pandas as pd
@@ -27,6 +29,7 @@ from caudal.streaming.sinks import append_to
 from caudal.streaming.state import pin_parameters, stateful_session
 
 SILENT_DAYS = 90
+SHARDS = 1_024
 DORMANT, REACTIVATED, WITHDRAWN = "dormant", "reactivated", "withdrawn"
 
 _NEEDED = ["row_id", "transaction_id", "customer_id", "transaction_date", "status", "load_date"]
@@ -72,30 +75,39 @@ def _activity(transactions: DataFrame) -> DataFrame:
     )
 
 
+def _in_order(chunks: Iterable[pd.DataFrame]) -> list[tuple]:
+    """The first row of each customer and day, in order of arrival. No other rows are held."""
+    firsts = {}
+    for chunk in chunks:
+        columns = [chunk[name].tolist() for name in ("night", "row_id", "transaction_id", "customer_id", "day")]
+        for row in zip(*columns, strict=True):
+            if row < firsts.setdefault(customer_day := row[-2:], row):
+                firsts[customer_day] = row
+    return sorted(firsts.values())
+
+
 def _follower(silent_days: int) -> Callable:
-    def follow(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Go through a customer's new activity in order of arrival. At most one row per day is held."""
-        last, dormant = state.get if state.exists else (None, False)
-        arrivals, events = {}, []
-        for chunk in () if state.hasTimedOut else chunks:
-            columns = [chunk[name].tolist() for name in ("day", "night", "row_id", "transaction_id")]
-            for day, *arrival in zip(*columns, strict=True):
-                arrivals[day] = min(arrivals.get(day, arrival), arrival)
-        for day in sorted(arrivals, key=arrivals.get):
+    def follow(_: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Go through a shard's new activity, and then mark those of its customers whose time has run out."""
+        active, dormant = state.get if state.exists else ({}, {})
+        events = []
+        for _night, _row_id, transaction_id, customer, day in _in_order(() if state.hasTimedOut else chunks):
+            last = active.get(customer, dormant.get(customer))
             if last is None or day > last:
                 if last is not None and day - last > silent_days:
-                    events.append((*key, last, REACTIVATED, day, arrivals[day][-1]))
-                elif dormant:
-                    events.append((*key, last, WITHDRAWN, None, None))
-                last, dormant = day, False
-
-        deadline = (last + silent_days) * _MILLIS_PER_DAY
-        if not dormant and deadline < state.getCurrentWatermarkMs():
-            events.append((*key, last, DORMANT, None, None))
-            dormant = True
-        state.update((last, dormant))
-        if not dormant:
-            state.setTimeoutTimestamp(deadline)
+                    events.append((customer, last, REACTIVATED, day, transaction_id))
+                elif customer in dormant:
+                    events.append((customer, last, WITHDRAWN, None, None))
+                active[customer] = day
+                dormant.pop(customer, None)
+
+        earliest_allowed = state.getCurrentWatermarkMs() // _MILLIS_PER_DAY - silent_days
+        for customer in [customer for customer, last in active.items() if last < earliest_allowed]:
+            dormant[customer] = active.pop(customer)
+            events.append((customer, dormant[customer], DORMANT, None, None))
+        state.update((active, dormant))
+        if active:
+            state.setTimeoutTimestamp((min(active.values()) + silent_days) * _MILLIS_PER_DAY)
         if events:
             yield pd.DataFrame(events, columns=[column.split()[0] for column in _EVENT.split(",")])
 
@@ -107,23 +119,30 @@ class DormancyWatch:
 
     ``dormant`` says that it has lasted over ``silent_days``. ``reactivated`` is the alert for activity dated after such
     a silence, and is never taken back. ``withdrawn`` takes a dormant mark back, because a late row fell into the
-    silence. A folder keeps the ``silent_days`` that it was started with.
+    silence.
+
+    The number of ``shards`` changes no result. A task holds the customers and new active days of one shard at a time,
+    so a bank with tens of millions of customers should take more. A folder keeps the ``silent_days`` and ``shards``
+    that it was started with.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None, silent_days: int = SILENT_DAYS):
-        self._spark, self._silent_days = spark, silent_days
+    def __init__(self, spark: SparkSession, out_dir: str | None, silent_days: int = SILENT_DAYS, shards: int = SHARDS):
+        if shards < 1:
+            raise ValueError("a watch needs at least one shard")
+        self._spark, self._silent_days, self._shards = spark, silent_days, shards
         self.folder = f"{output_folder(spark, out_dir)}/dormancy"
-        pin_parameters(spark, self.folder, silent_days=silent_days)
+        pin_parameters(spark, self.folder, silent_days=silent_days, shards=shards)
 
     def writer(self, transactions: DataFrame) -> DataStreamWriter:
         """The stream that logs the events, ready to be started. Within a batch, rows count by load date and row id."""
         events = (
             _activity(transactions)
-            .groupBy("customer_id")
+            .withColumn("shard", F.pmod(F.xxhash64("customer_id"), F.lit(self._shards)))
+            .groupBy("shard")
             .applyInPandasWithState(
                 _follower(self._silent_days),
                 outputStructType=_EVENT.format(day="int"),
-                stateStructType="last_active int, dormant boolean",
+                stateStructType="active map<string, int>, dormant map<string, int>",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
             )
@@ -151,13 +170,14 @@ def stream_dormant_accounts(
     silent_days: int = SILENT_DAYS,
     through: date | None = None,
     batches: int = BATCHES,
+    shards: int = SHARDS,
 ) -> DataFrame:
     """Watch for customers who fall dormant, and raise an alert when one of them becomes active again.
 
     The order of arrival matters here. So the loads that are new or have grown, up to ``through``, are delivered to the
     stream oldest first, and each delivery is one batch. Delivering a row again changes nothing.
     """
-    watch, streaming = DormancyWatch(spark, out_dir, silent_days), stateful_session(spark)
+    watch, streaming = DormancyWatch(spark, out_dir, silent_days, shards), stateful_session(spark)
     transactions = read_table(spark, data_dir, TRANSACTIONS).select(*_NEEDED)
     deliveries, log = f"{watch.folder}/deliveries", NightLog(spark, f"{watch.folder}/finished_nights")
     loads = night_marks(transactions, ["row_id"], "load_date")

@@ -8,7 +8,9 @@ import pytest
 from caudal import jobs
 from caudal.plans.nights import NightLog
 from caudal.streaming.dormancy import DormancyWatch
-from tests.support import stopping_at, tuples, write_tables
+from caudal.streaming.sinks import checkpoint_of
+from caudal.streaming.state import stateful_session
+from tests.support import session_with, stopping_at, tuples, write_tables
 
 
 def day(number: int | None) -> date | None:
@@ -68,3 +70,41 @@ def test_a_watch_cannot_resume_with_another_silence(spark, tmp_path):
     assert tuples(jobs.stream_dormant_accounts(spark, data_dir, str(tmp_path), silent_days=12)) == []
     with pytest.raises(ValueError, match="was started with"):
         jobs.stream_dormant_accounts(spark, data_dir, str(tmp_path), silent_days=13)
+
+
+def test_many_customers_share_few_state_keys(spark, tmp_path):
+    rows = [sent(f"C{number}", dated, dated) for number in range(5_000) for dated in (0, number % 200)]
+    data_dir, out_dir = write_tables(tmp_path / "data", fact_transacciones=rows), str(tmp_path)
+    assert tuples(jobs.stream_dormant_accounts(spark, data_dir, out_dir, batches=1)) == brute_force(rows, 90)
+    state = stateful_session(spark).read.format("statestore").load(checkpoint_of(DormancyWatch(spark, out_dir).folder))
+    assert 500 < state.count() <= 1_024
+
+
+def test_customers_of_one_shard_fall_dormant_each_on_their_own_day(cluster, tmp_path):
+    rows = [sent("first", 0, 2), sent("second", 1, 2), sent("third", 2, 2), sent(None, None, 91), sent(None, None, 92)]
+    rows += [sent("first", 93, 93)]
+    data_dir, out_dir = write_tables(tmp_path / "data", fact_transacciones=rows), str(tmp_path)
+    for today, dormant in {91: ["first"], 92: ["first", "second"], 93: ["second", "third"]}.items():
+        found = jobs.stream_dormant_accounts(cluster, data_dir, out_dir, through=day(today), batches=1, shards=1)
+        assert [who for who, outcome in tuples(found, "customer_id", "outcome") if outcome == "dormant"] == dormant
+    assert DormancyWatch(cluster, out_dir, shards=1).events().count() == 4
+
+
+def test_a_shard_that_comes_in_unordered_chunks_is_read_in_order_of_arrival(spark, tmp_path):
+    draw, rows = random.Random(3), []
+    for number in range(1_500):
+        loaded = draw.randrange(120)
+        row = sent(draw.choice(["hot"] * 40 + [*map(str, range(80))]), loaded - draw.choice([0, 0, 1, 20, -4]), loaded)
+        rows.append({**row, "row_id": number, "transaction_id": f"T{number}"})
+    data_dir = write_tables(tmp_path / "data", fact_transacciones=draw.sample(rows, len(rows)))
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.execution.arrow.maxRecordsPerBatch": "25"}
+    found = jobs.stream_dormant_accounts(session_with(spark, settings), data_dir, silent_days=9, shards=2)
+    assert tuples(found) == brute_force(rows, 9)
+
+
+def test_a_watch_needs_shards_and_cannot_resume_with_another_number(spark, tmp_path):
+    with pytest.raises(ValueError, match="at least one shard"):
+        DormancyWatch(spark, str(tmp_path), shards=0)
+    DormancyWatch(spark, str(tmp_path), shards=4)
+    with pytest.raises(ValueError, match="was started with"):
+        DormancyWatch(spark, str(tmp_path), shards=8)
