landing_to_warehouse: compute each stored table once

Symptom: landing_to_warehouse read 48.1 million rows to load 2.0 million transactions and 0.3 million landed lines.
Evidence: In the event log on the large input, every merge derived its months twice, once only to learn which came out empty (8.8 million rows), and the starting load was copied, joined to an empty history and then to itself (16.0 million rows).
Fix: Empty partitions are told from the file listing after the one write, and the first batch goes straight into the history and builds the table from one scan of it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2114 -> 2012 s, shuffle 3.25 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 7.88 -> 5.35 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 470 -> 604 MB; at 6 GB of input CPU 8335 -> 6221 s, shuffle 20.67 -> 12.82 GB, spill 4.85 -> 4.31 GB, read 43.94 -> 30.44 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 2365 -> 1610 s, shuffle 3.25 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 5.31 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 470 -> 604 MB.

@@ -28,6 +28,10 @@ _LINES_PER_NIGHT = 10**13
 _ID = "transaction_id"
 
 
+def _as_versions(rows: DataFrame) -> DataFrame:
+    return conform(rows.withColumn("load_month", month_start("load_date")), _VERSION)
+
+
 def _current(versions: DataFrame) -> DataFrame:
     """The version of each transaction that counts, and as ``outcome`` what it did to the starting warehouse."""
     fields = F.struct(*FIELDS)
@@ -59,7 +63,7 @@ class Warehouse:
     def start_from(self, transactions: DataFrame) -> None:
         """Store the existing transactions unless that is done. Any landed record beats them."""
         if not self.table.log.batches:
-            self._store(current_transactions(transactions), {})
+            self.table.take_in(_as_versions(current_transactions(transactions)), [], {})
 
     def load(self, landing: str, customers: DataFrame, nights_per_batch: int) -> None:
         """Merge every night of the landing folder whose files are new or have changed in size."""
@@ -77,10 +81,7 @@ class Warehouse:
             "source_file": F.col("file_name"),
         }
         valid = judged.where(F.col("reason").isNull()).withColumns(lineage)
-        self._store(latest_per_key(valid, [_ID, "batch_date"]), nights)
-
-    def _store(self, rows: DataFrame, nights: Marks) -> None:
-        versions = conform(rows.withColumn("load_month", month_start("load_date")), _VERSION)
+        versions = _as_versions(latest_per_key(valid, [_ID, "batch_date"]))
         self.table.take_in(materialize(versions), nights, nights)
 
     def outcomes(self) -> DataFrame:

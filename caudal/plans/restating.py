@@ -2,12 +2,15 @@
 
 Every step overwrites whole partitions with what follows from the history, so any of them can be repeated. The periods
 to be rewritten are noted before the history changes, and the nights are recorded last. After a stop at any point the
-next run therefore finds both what is left to load and what is left to rewrite.
+next run therefore finds both what is left to load and what is left to rewrite. The first batch needs no such note:
+it builds the whole table, and does so again if it was stopped.
 """
 
 from collections.abc import Callable, Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caudal.operators.bounded import distinct_values
 from caudal.operators.combine import stack
@@ -43,22 +46,35 @@ class DerivedTable:
         return read_stored(self.history.spark, self.path, self._derive(self.history.read()).schema)
 
     def take_in(self, versions: DataFrame, loads: Collection, nights: Marks) -> None:
-        """Put stored ``versions`` in place of what ``loads`` brought before, and record ``nights`` as finished.
+        """Put ``versions`` in place of what ``loads`` brought before, and record ``nights`` as finished.
 
         All periods that the keys of either have ever been in are rewritten, so also those that a correction has left.
+        The first batch reads ``versions`` once. Later ones read them several times, so theirs should be stored.
         """
         history, period = self.history, self._period
-        earlier = history.versions_of(stack([versions, history.brought_by(loads)]))
-        noted = f"{self._progress}/changed_periods/batch_no={self.log.batches}"
-        stack([versions, earlier]).select(period).distinct().write.parquet(noted, mode="append")
-        history.replace(versions, loads)
+        if self.log.batches:
+            periods = self._note_periods(versions, loads)
+            history.replace(versions, loads)
+            changed = is_among(periods, period)
+            needed = history.versions_of(history.read().where(changed))
+        else:
+            periods = distinct_values(self.read(), period)
+            history.replace(versions, loads)
+            changed = F.col(period).isNotNull()
+            needed = history.read().where(F.col(history.key).isNotNull())
 
-        periods = distinct_values(read_stored(history.spark, noted, f"{period} date"), period)
-        changed = is_among(periods, period)
-        rows = self._derive(history.versions_of(history.read().where(changed))).where(changed)
+        rows = self._derive(needed).where(changed)
         if self._compare_first:
             rows, stored = materialize(rows), self.read().where(changed)
             periods = distinct_values(stack([rows.exceptAll(stored), stored.exceptAll(rows)]), period)
             rows = rows.where(is_among(periods, period))
         restate_partitions(rows, self.path, period, periods)
         self.log.record(nights)
+
+    def _note_periods(self, versions: DataFrame, loads: Collection) -> list[date]:
+        """Note the periods that this batch changes, and return them with those that a stopped attempt noted."""
+        history, period = self.history, self._period
+        earlier = history.versions_of(stack([versions, history.brought_by(loads)]))
+        noted = f"{self._progress}/changed_periods/batch_no={self.log.batches}"
+        stack([versions, earlier]).select(period).distinct().write.parquet(noted, mode="append")
+        return distinct_values(read_stored(history.spark, noted, f"{period} date"), period)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from caudal.functions.values import quoted
-from caudal.operators.bounded import distinct_values
 from caudal.session import is_local
 from caudal.sources.files import Files
 from caudal.sources.tables import no_rows
@@ -76,14 +75,17 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def restate_partitions(rows: DataFrame, path: str, partition: str, values: Collection) -> None:
-    """Make ``rows`` the whole content of the partitions with these values, emptying those that it has nothing for."""
-    stored = {unquote(name.partition("=")[2]): name for name in Files(rows.sparkSession, path).names()}
-    vacated = stored.keys() & map(str, values)
-    if vacated:
-        vacated -= set(map(str, distinct_values(rows, partition)))
+    """Make ``rows`` the whole content of the partitions with these values, emptying those that it has nothing for.
+
+    The rows are computed once. Every write names its files anew, so a partition that keeps its files got no rows.
+    """
+    files = Files(rows.sparkSession, path)
+    stored = {unquote(name.partition("=")[2]): name for name in files.names()}
+    before = {stored[value]: files.names(stored[value]) for value in stored.keys() & map(str, values)}
     _overwrite(rows, path, [partition], "dynamic")
-    for value in vacated:
-        _overwrite(no_rows(rows.sparkSession, rows.drop(partition).schema), f"{path}/{stored[value]}", [], "static")
+    for folder, parts in before.items():
+        if files.names(folder) == parts:
+            _overwrite(no_rows(rows.sparkSession, rows.drop(partition).schema), f"{path}/{folder}", [], "static")
 
 
 @cache
