@@ -1,11 +1,11 @@
 """Matching the transaction stream with the ledger stream.
 
 Spark's stream-to-stream outer join needs a watermark. It would drop late postings and hold back the last rows of the
-stream. Both sides are instead added up in one running aggregate per transaction id and day, so either may come first,
-a batch touches only its own keys, and an id that is repeated many times is summed before the shuffle.
+stream. Both sides are instead added up in one running aggregate per transaction id and span of days, so either may come
+first, a batch touches only its own keys, and an id that is repeated many times is summed before the shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,21 +34,45 @@ _STORED = f"""
 """
 
 
+def _span_start(day: Column, span: int) -> Column:
+    return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(span)))
+
+
+def _day_totals(day: Column, days_to_post: int) -> Column:
+    """Aggregate: the approved rows of that day, and the postings that are in time for it."""
+    in_time = F.datediff("posted_on", day).between(0, days_to_post - 1)
+    return F.struct(
+        day.alias("transaction_date"),
+        F.count(F.when(F.col("transaction_date") == day, F.col("row_id"))).alias("rows"),
+        F.count(F.when(in_time, F.col("entry_id"))).alias("entries"),
+        to_money(total(F.when(in_time, F.col("cents")))).alias("posted_amount"),
+        F.min(F.when(in_time, F.col("posted_at"))).alias("first_posted_at"),
+    )
+
+
+def _outcome() -> Column:
+    return F.when(F.col("entries") > 0, "posted").when(F.col("entries") == 0, "overdue")
+
+
 def posting_outcomes(approved: DataFrame, postings: DataFrame, days_to_post: int) -> DataFrame:
     """Per approved id and day, the distinct postings made in the ``days_to_post`` UTC days that begin with that day.
 
-    A posting is counted under each day that it would be in time for. Both sides may be streams or tables.
+    A posting is counted under each day that it would be in time for. Days are summed side by side in spans of that
+    length, so a posting is shuffled for two spans at most, not for every day. Both sides may be streams or tables.
     """
-    days = F.array(*[F.date_sub(utc_day("posted_at"), wait) for wait in range(days_to_post)])
-    both = stack([approved, postings.withColumn("transaction_date", F.explode(days))])
-    summed = both.groupBy(*_KEY).agg(
-        F.count("row_id").alias("rows"),
-        F.count("entry_id").alias("entries"),
-        to_money(total(decimal_cents("amount"))).alias("posted_amount"),
-        F.min("posted_at").alias("first_posted_at"),
+    span = max(days_to_post, 1)
+    starts = F.array(*[_span_start(F.date_sub("posted_on", wait), span) for wait in (0, span - 1)])
+    dated = postings.withColumns({"posted_on": utc_day("posted_at"), "cents": decimal_cents("amount")})
+    both = stack(
+        [
+            approved.withColumn("span_start", _span_start(F.col("transaction_date"), span)),
+            dated.withColumn("span_start", F.explode(F.array_distinct(starts))),
+        ]
     )
-    outcome = F.when(F.col("entries") > 0, "posted").otherwise("overdue")
-    return summed.where(F.col("rows") > 0).withColumn("outcome", outcome).drop("rows")
+    days = F.array(*[_day_totals(F.date_add("span_start", offset), days_to_post) for offset in range(span)])
+    spans = both.groupBy("transaction_id", "span_start").agg(days.alias("days"))
+    summed = spans.select("transaction_id", F.inline("days"))
+    return summed.where(F.col("rows") > 0).withColumn("outcome", _outcome()).drop("rows")
 
 
 class PostingMonitor:
@@ -71,8 +95,9 @@ class PostingMonitor:
     def read(self) -> DataFrame:
         """The current outcome of every approved row."""
         stored, is_row = self._stored.read(), F.col("kind") == "row"
-        outcomes = latest_per_key(stored.where(~is_row), _KEY, ["batch_no"]).drop("row_id", "kind", "batch_no")
-        return lookup(stored.where(is_row).select("row_id", *_KEY), outcomes, _KEY).drop("transaction_date")
+        totals = latest_per_key(stored.where(~is_row), _KEY, ["batch_no"]).drop("row_id", "outcome", "kind", "batch_no")
+        matched = lookup(stored.where(is_row).select("row_id", *_KEY), totals, _KEY)
+        return matched.withColumn("outcome", _outcome()).drop("transaction_date")
 
 
 def stream_reconciliation(

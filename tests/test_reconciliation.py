@@ -3,9 +3,14 @@
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
+import pytest
+
 from caudal import jobs
 from caudal.plans.nights import NightLog
-from tests.support import NAN, stopping_at, tuples, write_tables
+from caudal.sources.schemas import LEDGER, TRANSACTIONS
+from caudal.streaming.reconciliation import posting_outcomes
+from caudal.streaming.state import stateful_session
+from tests.support import NAN, stopping_at, table, tuples, write_tables
 
 
 def approved(transaction_id: str, amount: float, day: int = 1) -> dict:
@@ -75,3 +80,39 @@ def test_breaks_open_age_clear_and_open_again_across_runs_and_a_stop(spark, tmp_
         ("A", date(2026, 1, 9), None, Decimal("-9.99"), Decimal("-9.99"), 23),
         ("fee", date(2026, 2, 1), None, -1, -1, 0),
     ]
+
+
+def midnight(day: int) -> datetime:
+    return datetime(2026, 4, day, tzinfo=timezone.utc)
+
+
+@pytest.mark.parametrize("days_to_post", [0, 1, 3, 4])
+def test_a_posting_counts_for_every_day_that_it_is_in_time_for(spark, days_to_post):
+    days, posting_days = range(1, 13), [3, 4, 5, 5, 10]
+    rows = table(spark, TRANSACTIONS, [approved("T", 1.0, day) for day in days])
+    postings = table(spark, LEDGER, [entry("T", str(day)) | {"posted_at": midnight(day)} for day in posting_days])
+    outcomes = posting_outcomes(rows.select("row_id", "transaction_id", "transaction_date"), postings, days_to_post)
+
+    def expected(day: int) -> tuple:
+        timely = [posted for posted in posting_days if day <= posted < day + days_to_post]
+        first, outcome = (midnight(min(timely)), "posted") if timely else (None, "overdue")
+        return "T", date(2026, 4, day), len(timely), sum(timely), first, outcome
+
+    assert tuples(outcomes) == [expected(day) for day in days]
+
+
+def test_the_stream_keeps_two_totals_for_a_posting_at_most_and_takes_odd_rows(spark, tmp_path):
+    transactions = [approved("T", 1.0), approved("T", 1.0) | {"row_id": 1}, approved(None, 1.0), approved("", 1.0)]
+    transactions += [approved("T", 1.0) | {"transaction_date": None}]
+    timely = {"posted_at": midnight(2)}
+    ledger = [entry("T", "1") | timely, entry("T", "1") | timely | {"entry_id": 1}, entry(None, "1") | timely]
+    ledger += [entry("", "1") | {"posted_at": None}]
+    data_dir = write_tables(tmp_path / "data", fact_transacciones=transactions, core_movimientos=ledger)
+    assert tuples(jobs.stream_reconciliation(spark, data_dir, str(tmp_path))) == [
+        (1, "T", 1, 1, midnight(2), "posted"),
+        (1, "T", 1, 1, midnight(2), "posted"),
+        (3, None, None, None, None, None),
+        (4, "", 0, 0, None, "overdue"),
+    ]
+    state = stateful_session(spark).read.format("statestore").load(str(tmp_path / "posting_monitor/checkpoint"))
+    assert 1 <= state.where("key.transaction_id = 'T'").count() <= 2
