nightly_break_register: stop rescanning ledger and history in a batch

Symptom: nightly_break_register read 32.7 million rows for 3.8 million rows of input.
Evidence: In the event log on the large input, each of the three batches scanned the whole ledger, since Parquet cannot filter on the computed arrival day, and the later two joined the history to itself to find the keys of the changed months (7.4 million rows).
Fix: A batch also filters on posted_at, which skips ledger files, and a window over the bucketed history replaces the self-join. The key ranges now leave out null keys, one of which could crash a batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1313 -> 1176 s, shuffle 2.05 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 4.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 280 -> 201 MB; at 6 GB of input CPU 6006 -> 4063 s, shuffle 12.58 -> 12.07 GB, spill 0.00 -> 0.00 GB, read 32.87 -> 19.45 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1292 -> 1128 s, shuffle 2.05 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 4.07 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 280 -> 201 MB.

@@ -90,6 +90,13 @@ def _booked() -> Column:
     return F.struct("row_id", F.zeroifnull(F.when(is_approved(), to_cents("amount"))).alias("cents"))
 
 
+def _posted_for(days: Marks) -> Column:
+    """The hours in which the entries that arrive on these days were posted. Unlike their day, this skips files."""
+    first, last = (F.unix_date(F.to_date(F.lit(day))).cast("long") for day in (min(days), max(days)))
+    start, end = F.timestamp_seconds((first - 1) * 86_400), F.timestamp_seconds(last * 86_400)
+    return (F.col("posted_at") >= start) & (F.col("posted_at") < end)
+
+
 def nightly_break_register(
     spark: SparkSession,
     data_dir: str,
@@ -111,5 +118,6 @@ def nightly_break_register(
     marks = night_marks(stack([bookings, postings]), ["row_id", "entry_id"], "day")
     register = BreakRegister(spark, output_folder(spark, out_dir))
     for days in in_batches(changed_nights(marks, register.table.log.finished, through), days_per_batch):
-        register.process(bookings, postings, days)
+        # Spark finds posted_at beneath the projection and hands the filter to the ledger's scan.
+        register.process(bookings, postings.where(_posted_for(days)), days)
     return register.read()

@@ -56,7 +56,7 @@ class DerivedTable:
             periods = self._note_periods(versions, loads)
             history.replace(versions, loads)
             changed = is_among(periods, period)
-            needed = history.versions_of(history.read().where(changed))
+            needed = history.versions_of_keys_with(changed)
         else:
             periods = distinct_values(self.read(), period)
             history.replace(versions, loads)

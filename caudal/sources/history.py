@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.functions.values import any_of
@@ -23,7 +23,7 @@ def _in_key_ranges(rows: DataFrame, key: str) -> Column:
     Ids are mostly a prefix and a rising number. With a range per prefix, loads older than any of the keys are skipped.
     """
     prefix = F.pmod(F.xxhash64(F.rtrim(key, F.lit("0123456789"))), F.lit(KEY_RANGES))
-    ranges = rows.groupBy(prefix).agg(F.array(F.min(key), F.max(key)).alias("range"))
+    ranges = rows.dropna(subset=key).groupBy(prefix).agg(F.array(F.min(key), F.max(key)).alias("range"))
     return any_of([F.lit(False), *(F.col(key).between(*ends) for ends in distinct_values(ranges, "range"))])
 
 
@@ -65,6 +65,12 @@ class History:
         keys = rows.select(self.key).distinct().repartition(self._buckets, self.key)
         return self.read().where(_in_key_ranges(rows, self.key)).join(keys, self.key, "left_semi")
 
+    def versions_of_keys_with(self, condition: Column) -> DataFrame:
+        """All versions of the keys that meet ``condition`` in some version, without joining the table to itself."""
+        candidates = self.read().where(_in_key_ranges(self.read().where(condition), self.key))
+        wanted = F.bool_or(condition).over(Window.partitionBy(self.key))
+        return candidates.withColumn("_wanted", wanted).where(F.col("_wanted")).drop("_wanted")
+
     def replace(self, rows: DataFrame, loads: Collection) -> None:
         """Store rows, at most one per key and load, in place of all that ``loads`` brought before."""
         nothing = no_rows(self.spark, self.read().drop(self.load).schema)

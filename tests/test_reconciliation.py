@@ -1,16 +1,18 @@
 """Reconciliation outcomes on cases worked by hand."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
 from caudal import jobs
 from caudal.plans.nights import NightLog
+from caudal.plans.reconciliation import breaks
 from caudal.sources.schemas import LEDGER, TRANSACTIONS
 from caudal.streaming.reconciliation import posting_outcomes
 from caudal.streaming.state import stateful_session
-from tests.support import NAN, stopping_at, table, tuples, write_tables
+from tests.support import NAN, executed_plan, session_with, stopping_at, table, tuples, write_tables
 
 
 def approved(transaction_id: str, amount: float, day: int = 1) -> dict:
@@ -116,3 +118,20 @@ def test_the_stream_keeps_two_totals_for_a_posting_at_most_and_takes_odd_rows(sp
     ]
     state = stateful_session(spark).read.format("statestore").load(str(tmp_path / "posting_monitor/checkpoint"))
     assert 1 <= state.where("key.transaction_id = 'T'").count() <= 2
+
+
+def test_a_batch_of_days_scans_only_its_hours_of_the_ledger_and_loses_no_entry(spark, tmp_path):
+    last_instant = midnight(3) - timedelta(microseconds=1)
+    times = {"first": midnight(2), "last": last_instant, "next": midnight(3), "never": None, None: midnight(2)}
+    ledger = [entry(name, "1") | {"posted_at": time} for name, time in times.items()]
+    data_dir = write_tables(tmp_path / "data", core_movimientos=[*ledger, ledger[0] | {"entry_id": 1}])
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "2000"})
+    with mock.patch.object(breaks, "materialize", wraps=breaks.materialize) as stored:
+        register = jobs.nightly_break_register(session, data_dir, str(tmp_path), days_per_batch=1)
+    assert tuples(register, "transaction_id", "opened_on", "last_gap") == [
+        ("first", date(2026, 4, 3), -1),
+        ("last", date(2026, 4, 3), -1),
+        ("next", date(2026, 4, 4), -1),
+    ]
+    plan = executed_plan(stored.call_args.args[0])
+    assert "GreaterThanOrEqual(posted_at" in plan and "LessThan(posted_at" in plan

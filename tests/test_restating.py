@@ -6,12 +6,13 @@ from unittest import mock
 from pyspark.sql import functions as F
 
 from caudal.operators.versions import latest_per_key
+from caudal.plans import restating
 from caudal.plans.nights import NightLog
 from caudal.plans.restating import DerivedTable
 from caudal.sources.history import History
 from caudal.sources.schemas import ddl
 from caudal.sources.storage import read_stored, restate_partitions
-from tests.support import frame, stopping_at, tuples
+from tests.support import executed_plan, frame, stopping_at, tuples
 
 MARCH, APRIL = date(2026, 3, 1), date(2026, 4, 1)
 VERSION = {"id": "string", "month": "date", "batch_no": "int"}
@@ -62,3 +63,13 @@ def test_a_first_batch_that_was_stopped_leaves_no_trace(spark, tmp_path):
     table = latest_versions(spark, tmp_path)
     table.take_in(versions(spark), [0], {})
     assert tuples(table.read()) == []
+
+
+def test_changed_periods_are_derived_from_one_scan_without_a_shuffle(cluster, tmp_path):
+    table = latest_versions(cluster, tmp_path)
+    table.take_in(versions(cluster, ("moved", MARCH, 0), ("quiet", MARCH, 0), ("undated", MARCH, 0)), [0], {})
+    with mock.patch.object(restating, "restate_partitions", wraps=restate_partitions) as restate:
+        table.take_in(versions(cluster, ("moved", APRIL, 1), ("undated", None, 1), (None, APRIL, 1)), [1], {})
+    assert tuples(table.read()) == [("moved", APRIL, 1), ("quiet", MARCH, 0)]
+    plan = executed_plan(restate.call_args.args[0])
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
